@@ -1,0 +1,16 @@
+"""The fifth of the labelled rows that models never see, so that their quality can be measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HOLD_OUT_ONE_IN = 5
+TRAIN = "train"
+TEST = "test"
+
+
+def split_of(row_number: str, label: Column, unlabelled: str) -> Column:
+    """``train`` or ``test`` by a stable number of the row, or ``unlabelled`` without a label."""
+    held_out = F.col(row_number) % HOLD_OUT_ONE_IN == 0
+    return F.when(label.isNull(), unlabelled).when(held_out, TEST).otherwise(TRAIN)
