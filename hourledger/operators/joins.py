@@ -32,7 +32,7 @@ def lookup(
     if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # At most 2 / _LEAST_HOT_SHARE hashes, however large the table is.
     hot = frequent_values(rows, key_hash, max(0.25 / partitions, _LEAST_HOT_SHARE)).collect()

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from datetime import UTC, datetime
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,6 +28,14 @@ _REPLY_FIELDS = [
 _PAGE_FIELDS = [("entity", pa.string()), ("page_no", pa.int64()), ("page_token", pa.string())]
 
 
+class Stretch(NamedTuple):
+    """A part of an entity's view that has a chain of page tokens of its own."""
+
+    entity: str
+    name: str | None
+    first_page_no: int
+
+
 def send_requests(
     transport: Transport, pace: Pace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -44,34 +52,33 @@ def send_requests(
 
 
 def fetch_stretches(
-    transport: Transport, pace: Pace, attempts: int, batches: Iterator[pa.RecordBatch]
+    transport: Transport,
+    stretches: list[Stretch],
+    pace: Pace,
+    attempts: int,
+    reader_numbers: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Page through each row's stretch, giving back every fetch as soon as it is made."""
-    turns = Turns(pace, TaskContext.get().partitionId())
+    """Page through this reader's share of the stretches, giving back each fetch as it is made."""
+    (reader,) = [number for batch in reader_numbers for number in batch["id"].to_pylist()]
+    turns = Turns(pace, reader)
     schema = pa.schema([*_PAGE_FIELDS, *_REPLY_FIELDS])
     with closing(transport):
-        for batch in batches:
-            for stretch in batch.to_pylist():
-                for fetch in follow_tokens(transport, turns, attempts, **stretch):
-                    yield pa.RecordBatch.from_pylist([fetch], schema)
+        for stretch in stretches[reader :: pace.writers]:
+            for fetch in follow_tokens(transport, stretch, turns, attempts):
+                yield pa.RecordBatch.from_pylist([fetch], schema)
 
 
 def follow_tokens(
-    transport: Transport,
-    turns: Turns,
-    attempts: int,
-    entity: str,
-    stretch: str | None,
-    first_page_no: int,
+    transport: Transport, stretch: Stretch, turns: Turns, attempts: int
 ) -> Iterator[dict[str, Any]]:
     """Every fetch of one stretch, which ends early at a page that stays unreadable."""
     token, seen = None, set()
-    for page_no in count(first_page_no):
+    for page_no in count(stretch.first_page_no):
         for attempt in range(attempts):
             for _ in range(2**attempt - 1):
                 turns.wait()
-            fetch = _call(transport.fetch, PageRequest(entity, stretch, token), turns)
-            yield {"entity": entity, "page_no": page_no, "page_token": token, **fetch}
+            fetch = _call(transport.fetch, PageRequest(stretch.entity, stretch.name, token), turns)
+            yield {"entity": stretch.entity, "page_no": page_no, "page_token": token, **fetch}
             if page := _readable_page(fetch):
                 break
         if not page or page.get("offset") is None:

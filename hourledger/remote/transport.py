@@ -49,9 +49,9 @@ class Transport:
         """Read a page. A good reply is ``{"records": [...], "offset": <the next token>}``."""
         raise NotImplementedError
 
-    def stretches(self, entity: str) -> Sequence[str | None]:
-        """Disjoint parts of the entity's view in scan order, which are paged side by side."""
-        return [None]
+    def stretches(self, entity: str) -> Sequence[str]:
+        """Disjoint parts of the entity's view, in scan order; none if it is read in one piece."""
+        return []
 
     def close(self) -> None:
         """Release whatever this task's copy has opened."""

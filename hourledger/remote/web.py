@@ -41,8 +41,8 @@ class WebTransport(Transport):
         query = "&".join(filter(None, [query, request.stretch]))
         return self._exchange(Request(f"{self._url(request.entity)}?{query}"))
 
-    def stretches(self, entity: str) -> Sequence[str | None]:
-        return self.filters.get(entity) or [None]
+    def stretches(self, entity: str) -> Sequence[str]:
+        return self.filters.get(entity, [])
 
     def _url(self, entity: str) -> str:
         return f"{self.base_url.rstrip('/')}/{quote(self.tables[entity], safe='')}"

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -19,7 +18,7 @@ from hourledger.errors import IncompleteScan
 from hourledger.operators.latest import latest
 from hourledger.operators.ordering import in_order, split_window, sum_before
 from hourledger.remote.pacing import Pace
-from hourledger.remote.tasks import FETCH_SCHEMA, fetch_stretches
+from hourledger.remote.tasks import FETCH_SCHEMA, Stretch, fetch_stretches
 from hourledger.remote.transport import OK, Transport
 from hourledger.session import concurrently
 from hourledger.sources.schemas import SCHEMAS
@@ -47,19 +46,15 @@ def fetch_pages(
     storage as they come, and the stretches that the transport offers are read side by side.
     """
     stretches = [
-        {"entity": entity.name, "stretch": stretch, "first_page_no": place * _PAGES_PER_STRETCH}
+        Stretch(entity.name, name, first_page_no=place * _PAGES_PER_STRETCH)
         for entity in ENTITIES
-        for place, stretch in enumerate(transport.stretches(entity.name))
+        for place, name in enumerate(transport.stretches(entity.name) or [None])
     ]
     readers = min(pace.writers, len(stretches)) if pace.interval_ms else len(stretches)
-    dealt = [{**stretch, "reader": place % readers} for place, stretch in enumerate(stretches)]
-    work = spark.createDataFrame(
-        pa.Table.from_pylist(dealt), "entity string, stretch string, first_page_no long, reader int"
-    )
-    task = partial(fetch_stretches, transport, pace._replace(writers=readers), attempts)
-    fetches = work.repartitionById(readers, F.col("reader")).drop("reader")
+    task = partial(fetch_stretches, transport, stretches, pace._replace(writers=readers), attempts)
     named = (
-        fetches.mapInArrow(task, FETCH_SCHEMA)
+        spark.range(readers, numPartitions=readers)
+        .mapInArrow(task, FETCH_SCHEMA)
         .withColumnsRenamed({"sent_at": "fetched_at", "reply": "body"})
         .withColumn("fetch_id", F.monotonically_increasing_id())
     )
