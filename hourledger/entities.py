@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +43,11 @@ class Entity:
         """The mapped columns that an update can change, which is all of them but the key."""
         return [field.column for field in self.fields if field.column != self.key]
 
+    @property
+    def common_names(self) -> dict[str, str]:
+        """What the key and the name are called where both entities share a table."""
+        return {self.key: "record_key", self.name_column: "name"}
+
     @property
     def links_to_clients(self) -> bool:
         return any(field.is_link for field in self.fields)
@@ -91,11 +95,9 @@ ENTITIES = (CLIENTS, PROJECTS)
 
 def stack_entities(clients: DataFrame, projects: DataFrame) -> DataFrame:
     """Both tables in one, led by an ``entity`` column; a column that one lacks is null."""
-    labelled = [
-        rows.select(F.lit(entity.name).alias("entity"), "*")
-        for entity, rows in zip(ENTITIES, (clients, projects))
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    clients = clients.select(F.lit(CLIENTS.name).alias("entity"), "*")
+    projects = projects.select(F.lit(PROJECTS.name).alias("entity"), "*")
+    return clients.unionByName(projects, allowMissingColumns=True)
 
 
 def per_entity(build: Callable[[Entity], DataFrame]) -> DataFrame:
@@ -105,4 +107,4 @@ def per_entity(build: Callable[[Entity], DataFrame]) -> DataFrame:
 
 def with_common_names(rows: DataFrame, entity: Entity) -> DataFrame:
     """Call the entity's key ``record_key`` and its name ``name``, so that entities stack."""
-    return rows.withColumnsRenamed({entity.key: "record_key", entity.name_column: "name"})
+    return rows.withColumnsRenamed(entity.common_names)

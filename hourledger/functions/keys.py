@@ -17,6 +17,12 @@ def key_text(source_id: Column | str) -> Column:
     return source_id.cast("string")
 
 
+def number_key_text(key: Column) -> Column:
+    """The text of a key that a store keeps in a number field: 7.0 reads '7'."""
+    whole = key.try_cast("long")
+    return F.when(whole == key, key_text(whole)).otherwise(key_text(key))
+
+
 def is_id_text(key: Column) -> Column:
     """Whether the key is the plain decimal text of a signed 64-bit integer."""
     return key.rlike(rf"\A(?:{_ID_TEXT})\z") & key.try_cast("long").isNotNull()

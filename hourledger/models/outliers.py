@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from hourledger.audits.source import HOURS_IN_A_DAY
 from hourledger.functions.money import entry_billing, entry_cost, finite
-from hourledger.models.billable import with_project_flag
-from hourledger.operators.financials import PRICING_COLUMNS, sums_of
+from hourledger.operators.financials import PRICING_COLUMNS
 from hourledger.operators.joins import lookup
+from hourledger.operators.latest import latest
 from hourledger.operators.ordering import with_position
 from hourledger.sources.tables import Tables
 from hourledger.workspace import pin
@@ -22,6 +22,8 @@ from hourledger.workspace import pin
 LEAST_SCORE = 4.0
 
 _MEASURES = ("hours", "cost_rate", "billable_rate")
+_MOMENTS = ("count", "sum", "squares")
+_SHOWN = ("entry_id", "project_id", "user_id", "task", "cost", "billing")
 # How many entries' worth of weight the task's habits have beside the person's own.
 _TASK_WEIGHT = 4
 # Without a floor, a yearly raise would stand out from a rate that never varied before.
@@ -37,86 +39,100 @@ def unusual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_unusual(
     entries: DataFrame, projects: DataFrame, least_score: float = LEAST_SCORE
 ) -> DataFrame:
-    """Entries that score ``least_score`` or more.
+    """Entries that score ``least_score`` or more, each with its strongest finding.
 
     More hours than a day has, and billing on a project that is not billable, always do.
     """
-    # Inside a struct, a null task joins like any other.
-    booked = entries.select("id", "user_id", F.struct("task").alias("work"), *PRICING_COLUMNS)
-    person_habits, task_habits = learn_habits(booked)
-    known = lookup(with_project_flag(booked, projects), task_habits, "work", row_id="id")
-    known = lookup(known, person_habits, ["user_id", "work"], row_id="id")
-
-    findings = {measure: _finding(measure) for measure in _MEASURES}
-    impossible = F.abs(finite("hours")) > HOURS_IN_A_DAY
-    hours_score = F.greatest(findings["hours"]["score"], F.when(impossible, least_score))
-    not_to_be_billed = F.when(
-        ~F.col("is_billable") & (entry_billing() != 0),
-        _described(F.lit(least_score), "project_not_billable", F.col("billable_rate"), F.lit(0.0)),
-    )
-    strongest = F.greatest(
-        findings["hours"].withField("score", hours_score),
-        findings["cost_rate"],
-        findings["billable_rate"],
-        not_to_be_billed,
-    )
-    scored = known.select(
+    booked = entries.select(
         F.col("id").alias("entry_id"),
-        "project_id",
+        *PRICING_COLUMNS,
         "user_id",
-        "work.task",
+        "task",
+        # Inside a struct, an unknown person or task joins like any other.
+        F.struct("user_id", "task").alias("role"),
         entry_cost().alias("cost"),
         entry_billing().alias("billing"),
-        F.inline(F.array(strongest)),
     )
-    flagged = pin(scored.where(F.col("score") >= least_score), "unusual-entries")
-    return with_position(flagged, F.desc("score"), "entry_id").withColumnRenamed("position", "rank")
+    impossible = (F.col("reason") == "hours") & (F.abs("observed") > HOURS_IN_A_DAY)
+    scored = score_measures(booked, learn_habits(booked)).withColumn(
+        "score", F.greatest("score", F.when(impossible, least_score))
+    )
+    findings = scored.where(F.col("score") >= least_score).unionByName(
+        _wrongly_billed(booked, projects).withColumn("score", F.lit(least_score))
+    )
+    strongest = latest(findings, ["entry_id"], ["score", "reason"])
+    ranked = with_position(strongest, F.desc("score"), "entry_id")
+    return ranked.withColumnRenamed("position", "review_rank")
 
 
-def learn_habits(booked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Moments of each measure per person and task, and its mean and variance per task."""
-    moments, habits = {}, {}
+def learn_habits(booked: DataFrame) -> DataFrame:
+    """Per ``role``, the moments of each measure, with the task's share mixed in."""
+    moments = {}
     for measure in _MEASURES:
-        size = _log_size(measure)
-        count, total, squares = _moment_names(measure)
-        moments |= {count: F.count(size), total: F.sum(size), squares: F.sum(size * size)}
-        mean = F.try_divide(total, count)
-        habits[f"{measure}_task_mean"] = mean
-        habits[f"{measure}_task_variance"] = F.try_divide(squares, count) - mean * mean
-    people = booked.groupBy("user_id", "work").agg(*(m.alias(name) for name, m in moments.items()))
-    people = pin(people, "habits")
-    tasks = people.groupBy("work").agg(*sums_of(*moments)).withColumns(habits).drop(*moments)
-    return people, tasks
-
-
-def _finding(measure: str) -> Column:
-    size = _log_size(measure)
-    task_mean, task_variance = F.col(f"{measure}_task_mean"), F.col(f"{measure}_task_variance")
-    count, total, squares = (
-        F.zeroifnull(F.col(name) - own)
-        for name, own in zip(_moment_names(measure), (1, size, size * size))
+        size = _log_size(F.col(measure))
+        for moment, total in zip(_MOMENTS, (F.count(size), F.sum(size), F.sum(size * size))):
+            moments[f"{measure}_{moment}"] = (total, f"{measure}_count")
+
+    roles = booked.groupBy("user_id", "task").agg(
+        *(total.alias(name) for name, (total, _) in moments.items())
+    )
+    roles = pin(roles, "habits").withColumn("work", F.struct("task"))
+    per_entry = [
+        F.try_divide(F.sum(name), F.sum(count)).alias(name) for name, (_, count) in moments.items()
+    ]
+    tasks = roles.groupBy("work").agg(F.struct(*per_entry).alias("typical"))
+    return lookup(roles, tasks, "work", row_id="user_id").select(
+        F.struct("user_id", "task").alias("role"),
+        *((F.col(name) + _TASK_WEIGHT * F.col("typical")[name]).alias(name) for name in moments),
     )
-    weight = count + _TASK_WEIGHT
-    mean = (total + _TASK_WEIGHT * task_mean) / weight
-    mean_square = (squares + _TASK_WEIGHT * (task_variance + task_mean * task_mean)) / weight
-    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_LEAST_DEVIATION**2)))
-    score = F.rint(F.abs(size - mean) / deviation * 100) / 100
-    return _described(score, measure, F.col(measure), F.rint(F.exp(mean) * 100) / 100)
-
-
-def _described(score: Column, reason: str, observed: Column, usual: Column) -> Column:
-    return F.struct(
-        score.alias("score"),
-        F.lit(reason).alias("reason"),
-        observed.alias("observed"),
-        usual.alias("usual"),
+
+
+def score_measures(booked: DataFrame, habits: DataFrame) -> DataFrame:
+    """One row per entry and finite measure: the ``reason``, ``observed``, ``usual``, ``score``."""
+    measures = [
+        F.struct(
+            F.lit(measure).alias("reason"),
+            finite(measure).alias("observed"),
+            _log_size(F.col(measure)).alias("size"),
+            *(F.col(f"{measure}_{moment}").alias(moment) for moment in _MOMENTS),
+        )
+        for measure in _MEASURES
+    ]
+    size, others = F.col("size"), F.col("count") - 1
+    mean = (F.col("sum") - size) / others
+    variance = (F.col("squares") - size * size) / others - mean * mean
+    distance = F.abs(size - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_DEVIATION**2)))
+    return (
+        lookup(booked, habits, "role", row_id="entry_id")
+        .select(*_SHOWN, F.inline(F.array(*measures)))
+        .select(
+            *_SHOWN,
+            "reason",
+            "observed",
+            _two_places(F.exp(mean)).alias("usual"),
+            _two_places(distance).alias("score"),
+        )
+    )
+
+
+def _wrongly_billed(booked: DataFrame, projects: DataFrame) -> DataFrame:
+    unbillable = projects.where(~F.col("is_billable")).select(F.col("id").alias("project_id"))
+    billed = booked.where(F.col("billing") != 0)
+    # Few projects are affected, so finding them first spares the entries a shuffle.
+    affected = billed.select("project_id").distinct().join(unbillable, "project_id", "left_semi")
+    found = lookup(billed, pin(affected, "unbillable"), "project_id", "left_semi", row_id="entry_id")
+    return found.select(
+        *_SHOWN,
+        F.lit("project_not_billable").alias("reason"),
+        F.col("billable_rate").alias("observed"),
+        F.lit(0.0).alias("usual"),
     )
 
 
-def _log_size(measure: str) -> Column:
+def _log_size(value: Column) -> Column:
     """Null for zero. A negative correction is judged by its size."""
-    return F.log(F.abs(finite(measure)))
+    return F.log(F.abs(finite(value)))
 
 
-def _moment_names(measure: str) -> tuple[str, str, str]:
-    return f"{measure}_count", f"{measure}_sum", f"{measure}_squares"
+def _two_places(value: Column) -> Column:
+    return F.rint(value * 100) / 100

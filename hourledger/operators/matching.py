@@ -11,9 +11,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hourledger.entities import CLIENTS, CREATE, UPDATE, Entity
-from hourledger.functions.keys import key_text
+from hourledger.functions.keys import key_text, number_key_text
 from hourledger.operators.joins import lookup
 from hourledger.operators.latest import latest
 
@@ -40,8 +41,11 @@ def visible(records: DataFrame) -> DataFrame:
 
 
 def matchable(records: DataFrame, entity: Entity) -> DataFrame:
-    """The visible records that have a key. Several may share one."""
-    return visible(records).where(F.col(entity.key).isNotNull())
+    """The visible records that have a key, as text. Several may share one."""
+    keyed = visible(records).where(F.col(entity.key).isNotNull())
+    if isinstance(records.schema[entity.key].dataType, NumericType):
+        return keyed.withColumn(entity.key, number_key_text(F.col(entity.key)))
+    return keyed
 
 
 def key_index(records: DataFrame, entity: Entity, *stored: str) -> DataFrame:
@@ -79,6 +83,14 @@ def differs(*columns: str) -> Column:
     return F.col("record_id").isNotNull() & reduce(or_, changes)
 
 
+def changes_only(compared: DataFrame, entity: Entity) -> DataFrame:
+    """After ``compare_records``: drop idle updates, and name the others' columns in ``changed``."""
+    names = [F.when(differs(column), column) for column in entity.value_columns]
+    needed = (F.col("action") == CREATE) | differs(*entity.value_columns)
+    changed = F.array_compact(F.array(*names))
+    return compared.where(needed).withColumn("changed", changed).drop("stored")
+
+
 def with_client_links(rows: DataFrame, client_records: DataFrame) -> DataFrame:
     """Add ``client_record_id``: the record that each project's client matches, else null."""
     links = key_index(client_records, CLIENTS).select(

@@ -21,6 +21,18 @@ def payload(entity: Entity) -> Column:
     )
 
 
+def sparse_payload(entity: Entity, changed: Column) -> Column:
+    """Like ``payload``, but an update has only the fields whose column the array names."""
+    members = [
+        F.when(F.array_contains(changed, field.column), _member(_labelled(field)))
+        for field in entity.fields_for(UPDATE)
+    ]
+    update = F.format_string(
+        '{%s,"fields":{%s}}', _member(F.col("record_id").alias("id")), F.concat_ws(",", *members)
+    )
+    return F.when(F.col("action") == UPDATE, update).otherwise(payload(entity))
+
+
 def request_body(payloads: Column) -> Column:
     """The body of one write call, from an array of payloads."""
     return F.concat(F.lit('{"records":['), F.array_join(payloads, ","), F.lit("]}"))
@@ -32,3 +44,9 @@ def _fields(entity: Entity, action: str) -> Column:
 
 def _labelled(field: Field) -> Column:
     return (link_list(field.column) if field.is_link else F.col(field.column)).alias(field.label)
+
+
+def _member(labelled: Column) -> Column:
+    """One ``"label":value`` of a JSON object."""
+    braced = F.to_json(F.struct(labelled), _KEEP_NULLS)
+    return F.substring(braced, 2, F.length(braced) - 2)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from hourledger.entities import CLIENTS, CREATE, UPDATE, Entity
 from hourledger.errors import CallBudgetSpent, KeylessRecords
 from hourledger.operators.matching import (
+    changes_only,
     compare_records,
-    differs,
     match_records,
     visible,
     with_client_links,
@@ -49,7 +49,7 @@ class SyncOptions:
             run before any write, since each may be a client or project about to be duplicated.
         link_new_clients: Link projects to clients that this run creates. By default links are
             resolved before any write, and the next run fills the missing ones.
-        changed_only: Leave out the updates that would change no stored value.
+        changed_only: Update only the records, and send only the fields, that differ.
         max_calls: Stop with ``CallBudgetSpent`` after this many batches.
         batch_size: The records per batch.
     """
@@ -113,8 +113,7 @@ def plan_entity(
         rows = with_client_links(rows, destination.read(CLIENTS))
     records = destination.read(entity)
     if options.changed_only:
-        needed = (F.col("action") == CREATE) | differs(*entity.value_columns)
-        matched = compare_records(rows, records, entity).where(needed).drop("stored")
+        matched = changes_only(compare_records(rows, records, entity), entity)
     else:
         matched = match_records(rows, records, entity)
     return Mutations.plan(matched, entity, options.batch_size)

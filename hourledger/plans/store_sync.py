@@ -7,6 +7,7 @@ to a stand-in, which has no rate limit to wait for.
 from __future__ import annotations
 
 import logging
+import time
 from functools import reduce
 from itertools import count
 
@@ -28,6 +29,7 @@ from hourledger.sinks.store_api import (
     WRITTEN,
     RemoteStore,
     accepted,
+    as_write_log,
     no_results,
     send_calls,
     write_calls,
@@ -52,16 +54,18 @@ def sync_live(
 ) -> DataFrame:
     """Sync a live database into a live store; return the outcome of every mutation.
 
-    Both sides are first landed in the new ``folder``, where they stay as the run's evidence.
-    Reads and writes of the store keep to the same ``pace``.
+    Reads and writes of the store keep to the same ``pace``. The source, the raw pages and the
+    log of calls stay in the new ``folder``, so the audits can be run on it afterwards.
     """
-    landed = Tables(spark, folder)
+    landed, run_id = Tables(spark, folder), int(time.time())
     concurrently(
         spark,
         lambda: land_source(spark, database, folder),
         lambda: fetch_pages(spark, transport, landed.path("dest_pages"), pace),
     )
-    return sync_pages(landed, transport, folder, options, pace)
+    store = sync_pages(landed, transport, folder, options, pace)
+    save(as_write_log(store.calls(), run_id), landed.path("write_calls"))
+    return store.save_results()
 
 
 def sync_pages(
@@ -70,11 +74,10 @@ def sync_pages(
     folder: str,
     options: SyncOptions = SyncOptions(),
     pace: Pace = Pace(),
-) -> DataFrame:
+) -> RemoteStore:
     """Sync landed source tables into the store whose raw pages are landed beside them.
 
-    Returns the outcome of every mutation. Raises ``IncompleteScan``, and sends nothing, if a
-    page has no readable fetch.
+    Raises ``IncompleteScan``, and sends nothing, if a page has no readable fetch.
     """
     source, scan = concurrently(
         tables.spark, lambda: extract(tables), lambda: land_scan(tables.fetches, f"{folder}/scan")
@@ -82,7 +85,7 @@ def sync_pages(
     scan.require_complete()
     store = RemoteStore(tables.spark, scan.of, transport, folder, pace)
     sync(tables.spark, source, store, options)
-    return store.save_results()
+    return store
 
 
 def destination_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +113,10 @@ def paged_store_sync(
 
     A rehearsal keeps the requests in a folder. After an incomplete scan there are no rows.
     """
-    folder = new_folder(spark, "store-run")
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "store-run")
     transport, pace = _or_stand_in(transport, pace, FolderTransport(f"{folder}/requests"))
     try:
-        results = sync_pages(Tables(spark, data_dir), transport, folder, LENIENT, pace)
+        results = sync_pages(tables, transport, folder, LENIENT, pace).save_results()
     except IncompleteScan as failure:
         log.error("the run failed and sent nothing: %s; see %s/scan/quarantine", failure, folder)
         results = no_results(spark)

@@ -85,7 +85,7 @@ def follow_tokens(
             return
         token = str(page["offset"])
         if token in seen:
-            raise RuntimeError(f"the pages of {entity} run in a circle at token {token}")
+            raise RuntimeError(f"the pages of {stretch.entity} run in a circle at token {token}")
         seen.add(token)
 
 

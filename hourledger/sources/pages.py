@@ -6,6 +6,7 @@ any fetch may be an error or cut off. The last readable fetch of a page is the o
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,9 +66,7 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Add ``problem``, null if the fetch is readable, its JSON ``records`` and ``next_token``."""
     # Spark stops reading after the first JSON value. Wrapping the body exposes what follows it.
     wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, _WRAPPED_PAGE, _STRICT_JSON)
-    # Out of a generator, the parse is not copied into every later filter that looks at it.
-    rows = fetches.select("*", F.explode(F.array(parsed)).alias("parsed"))
+    rows = fetches.withColumn("parsed", _once(F.from_json(wrapped, _WRAPPED_PAGE, _STRICT_JSON)))
     page = F.get("parsed.pages", 0)
     well_formed = (
         F.col("parsed.complete") & F.col("parsed.corrupt").isNull() & (F.size("parsed.pages") == 1)
@@ -113,18 +112,19 @@ def parse_records(rows: DataFrame, json: str) -> DataFrame:
     Key and name become ``record_key`` and ``name``. A value of the wrong JSON type is null,
     except that a text column takes a number's digits.
     """
-    parsed, values = {}, {"record_id": []}
-    for entity in (PROJECTS, CLIENTS):
-        record = F.from_json(json, record_schema(entity), _STRICT_JSON)
-        parsed[entity.table] = F.when(F.col("entity") == entity.name, record)
-        values["record_id"].append(F.col(entity.table)["id"])
-        common = {entity.key: "record_key", entity.name_column: "name"}
+    attempts, values = [], defaultdict(list)
+    for entity in ENTITIES:
+        attempt = F.from_json(json, record_schema(entity), _STRICT_JSON)
+        attempts.append(F.when(F.col("entity") == entity.name, attempt).alias(entity.name))
+        record = F.col("parsed")[entity.name]
+        values["record_id"].append(record["id"])
         for field in (*entity.fields, NOTES):
-            value = F.col(entity.table)["fields"][field.label]
-            name = common.get(field.column, field.column)
-            values.setdefault(name, []).append(F.get(value, 0) if field.is_link else value)
+            value = record["fields"][field.label]
+            name = entity.common_names.get(field.column, field.column)
+            values[name].append(F.get(value, 0) if field.is_link else value)
+    parsed = rows.withColumn("parsed", _once(F.struct(*attempts)))
     typed = {name: F.coalesce(*choices) for name, choices in values.items()}
-    return rows.withColumns(parsed).withColumns(typed).drop(json, *parsed)
+    return parsed.withColumns(typed).drop(json, "parsed")
 
 
 @dataclass(frozen=True)
@@ -190,3 +190,8 @@ def _scanned_records(fetches: DataFrame, pages: DataFrame) -> DataFrame:
         "entity", (F.col("first_pos") + F.col("place")).alias("scan_pos"), "page_no", "record"
     )
     return parse_records(placed, "record")
+
+
+def _once(parse: Column) -> Column:
+    """The same value out of a generator, which Spark cannot copy into the filters above it."""
+    return F.explode(F.array(parse))

@@ -38,7 +38,7 @@ class StreamJob(ABC):
         """The job's table as it is stored now."""
 
 
-def read_feed(spark: SparkSession, table: str, folder: str, max_bytes: str = "64g") -> DataFrame:
+def read_feed(spark: SparkSession, table: str, folder: str, max_bytes: int = 2**36) -> DataFrame:
     """Stream the parquet files that land in ``folder``, at most ``max_bytes`` per increment."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes)
     return reader.option("recursiveFileLookup", "true").parquet(folder)
@@ -71,7 +71,8 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first delivery of each key, however far apart its copies arrive.
 
     Spark's streaming deduplication shuffles every copy to one task. So copies are first thinned
-    out under a salt, which leaves that task a few at most.
+    out under a salt, which leaves that task a few at most. The stream must not have been
+    shuffled yet, so that a retried task reads its rows in the same order and salts them alike.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _COPY_SPREAD)
+    salted = stream.withColumn("_salt", (F.rand(seed=0) * _COPY_SPREAD).cast("int"))
     return salted.dropDuplicates([key, "_salt"]).dropDuplicates([key]).drop("_salt")
