@@ -64,14 +64,13 @@ def merge_duplicates(client_records: DataFrame, project_records: DataFrame) -> M
     )
     survivor = F.coalesce("survivor_id", "record_id")
     kept = survivor == F.col("record_id")
-    judged = lookup(client_records, groups, ["client_id", "in_view"], row_id="record_id").withColumns(
-        {
-            "survivor_id": survivor,
-            "kept": kept,
-            "notes": F.when(kept, F.coalesce("group_notes", "notes")),
-        }
-    )
-    judged = pin(judged.drop("group_notes"), "survivors")
+    fate = {
+        "survivor_id": survivor,
+        "kept": kept,
+        "notes": F.when(kept, F.coalesce("group_notes", "notes")),
+    }
+    grouped = lookup(client_records, groups, ["client_id", "in_view"], row_id="record_id")
+    judged = pin(grouped.withColumns(fate).drop("group_notes"), "survivors")
 
     moves = judged.where(~F.col("kept")).select(
         F.col("record_id").alias("client_record_id"), "survivor_id"

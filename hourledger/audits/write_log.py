@@ -27,7 +27,8 @@ def failed_write_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     planned = [with_common_names(planned_rows(tables, e), e) for e in (CLIENTS, PROJECT_DETAILS)]
     plan = stack_entities(*planned).select(*_KEY, F.col("action").alias("next_action"), "record_id")
-    return unwritten_keys(tables.write_calls).join(plan, _KEY, "left").fillna({"next_action": "drop"})
+    unwritten = unwritten_keys(tables.write_calls)
+    return unwritten.join(plan, _KEY, "left").fillna({"next_action": "drop"})
 
 
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.money import entry_billing, entry_cost, exact_sum, finite
 from hourledger.operators.financials import project_owners, sums_of
-from hourledger.operators.frequent import frequent_values
+from hourledger.operators.frequent import frequent_values, merge_shard
 from hourledger.sources.tables import Tables
 from hourledger.workspace import pin
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-QUANTILE_RANK_ERROR = 0.001
 HEAVY_SHARE = 0.0015
 SAMPLE_ONE_IN = 10
 
 # A HyperLogLog sketch of 2**13 registers has a standard error of 1.2%.
 _PEOPLE_SKETCH_BITS = 13
+# A KLL sketch of this size is within 0.15% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 2000
 
 
 def approx_people_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,25 +73,34 @@ def count_people(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(entries: DataFrame) -> DataFrame:
     """Per task and measure: the exact count and range, and estimated ``QUANTILES``."""
     measures = {"hours": finite("hours"), "cost": entry_cost(), "billing": entry_billing()}
-    accuracy = round(1 / QUANTILE_RANK_ERROR)
     summaries = [
         F.struct(
             F.lit(measure).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.percentile_approx(value, list(QUANTILES.values()), accuracy).alias("quantiles"),
-            F.max(value).alias("max_value"),
+            F.count(measure).alias("value_count"),
+            F.min(measure).alias("min_value"),
+            F.max(measure).alias("max_value"),
+            F.kll_sketch_agg_double(measure, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        for measure, value in measures.items()
+        for measure in measures
     ]
-    quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
-    return (
-        entries.groupBy("task")
+    shards = (
+        entries.withColumns(measures)
+        .groupBy("task", merge_shard())
         .agg(F.array(*summaries).alias("summaries"))
         .select("task", F.inline("summaries"))
         .where(F.col("value_count") > 0)
-        .select("task", "measure", "value_count", "min_value", *quantiles, "max_value")
     )
+    merged = shards.groupBy("task", "measure").agg(
+        *sums_of("value_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in QUANTILES.items()
+    ]
+    return merged.select("task", "measure", "value_count", "min_value", *quantiles, "max_value")
 
 
 def draw_sample(entries: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> DataFrame:

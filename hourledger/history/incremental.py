@@ -93,7 +93,8 @@ def altered_projects(
 
     ``stored`` and ``corrections`` are balances. Only projects that a feed names are compared.
     """
-    touched = project_changes.select("project_id").union(corrections.select("project_id")).distinct()
+    named = project_changes.select("project_id").union(corrections.select("project_id"))
+    touched = named.distinct()
     old_projects = projects.select(*SYNCED_COLUMNS["src_projects"]).join(
         touched.toDF("id"), "id", "left_semi"
     )

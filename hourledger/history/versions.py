@@ -44,25 +44,31 @@ def financials_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_versions(projects: DataFrame, changes: DataFrame) -> DataFrame:
     """A type 2 history: the stored row, then every change that alters a tracked value.
 
-    One project may own much of the feed, so its changes are split over many tasks.
+    One project may own much of the feed, so its changes are split over many tasks. Projects
+    that the feed does not name have one version, and are not sorted at all.
     """
     stored = projects.withColumn("is_deleted", F.lit(False)).select(
         F.col("id").alias("project_id"), _state()
     )
     changed = changes.select(
         "project_id", _state(), "change_id", F.col("changed_at").alias("valid_from")
-    ).distinct()
-    states = in_order(changed.unionByName(stored, allowMissingColumns=True), "project_id", "change_id")
-    compared = split_window(states, "project_id", before=last_before(F.col("state")))
+    )
+    named = changes.select("project_id").distinct()
+    states = changed.distinct().unionByName(
+        stored.join(named, "project_id", "left_semi"), allowMissingColumns=True
+    )
+    ordered = in_order(states, "project_id", F.asc_nulls_first("change_id"))
+    compared = split_window(ordered, "project_id", before=last_before(F.col("state")))
     versions = split_window(
         compared.where(~F.equal_null("state", "before")),
         "project_id",
         earlier_versions=sum_before(F.lit(1)),
         valid_to=first_after(F.col("valid_from")),
     )
-    return versions.select(
+    unchanged = stored.join(named, "project_id", "left_anti")
+    return versions.unionByName(unchanged, allowMissingColumns=True).select(
         "project_id",
-        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
+        (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),
         "state.*",
         "valid_from",
         "valid_to",

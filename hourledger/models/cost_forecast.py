@@ -21,6 +21,7 @@ from hourledger.workspace import pin
 BACKTEST_MONTH = date(2024, 11, 1)
 
 _MONTHS_LOOKED_BACK = 3
+_CLOSING_DAYS = 10
 _LEAST_EXAMPLES = 50
 _REGULARIZATION = 1e-3
 
@@ -28,7 +29,7 @@ _REGULARIZATION = 1e-3
 def forecast_project_cost(
     spark: SparkSession, data_dir: str, month: date = BACKTEST_MONTH
 ) -> DataFrame:
-    """Each running project's forecast for ``month``, beside that month's and the last one's cost."""
+    """Each running project's forecast for ``month``, beside its actual and its last cost."""
     tables = Tables(spark, data_dir)
     return forecast_month(tables.entries, tables.projects, month)
 
@@ -55,7 +56,9 @@ def forecast_month(entries: DataFrame, projects: DataFrame, month: date) -> Data
         regression = LinearRegression(solver="normal", regParam=_REGULARIZATION)
         coming = regression.fit(past).transform(coming)
         predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(highest)))
-    return coming.select("project_id", "last_cost", "actual_cost", predicted.alias("predicted_cost"))
+    return coming.select(
+        "project_id", "last_cost", "actual_cost", predicted.alias("predicted_cost")
+    )
 
 
 def project_months(entries: DataFrame, projects: DataFrame, last_month: date) -> DataFrame:
@@ -69,7 +72,7 @@ def project_months(entries: DataFrame, projects: DataFrame, last_month: date) ->
         .groupBy("project_id", F.trunc("spent_date", "month").alias("worked_month"))
         .agg(
             as_money(exact_sum(entry_cost())).alias("cost"),
-            F.sum(F.when(days_left < 10, entry_cost())).alias("closing_cost"),
+            F.sum(F.when(days_left < _CLOSING_DAYS, entry_cost())).alias("closing_cost"),
             F.sum(finite("hours")).alias("hours"),
             F.count("*").alias("entries"),
             F.max("spent_date").alias("last_day"),
@@ -80,7 +83,8 @@ def project_months(entries: DataFrame, projects: DataFrame, last_month: date) ->
         return F.zeroifnull(F.max(F.when(F.col("ago") == months, F.col(column))))
 
     earlier = F.col("ago") > 0
-    before = Window.partitionBy("project_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy("project_id").orderBy("month")
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     months = (
         worked.repartition("project_id")
         .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_LOOKED_BACK))))

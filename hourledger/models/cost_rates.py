@@ -45,14 +45,19 @@ class CostRateModel:
     @classmethod
     def fit(cls, priced: DataFrame) -> CostRateModel:
         """Learn from entries with a finite ``cost_rate``, in one pass over them."""
-        cells = _with_inputs(priced).groupBy("user_id", "work").agg(
-            F.count("*").alias("entries"),
-            F.sum("cost_rate").alias("rates"),
-            F.min("cost_rate").alias("least"),
-            F.max("cost_rate").alias("greatest"),
+        cells = (
+            _with_inputs(priced)
+            .groupBy("user_id", "work")
+            .agg(
+                F.count("*").alias("entries"),
+                F.sum("cost_rate").alias("rates"),
+                F.min("cost_rate").alias("least"),
+                F.max("cost_rate").alias("greatest"),
+            )
         )
         cells = pin(cells, "rate-cells")
-        overall = cells.agg(F.struct(_mean("rates").alias("rate"), F.min("least").alias("least"), F.max("greatest").alias("greatest")))
+        bounds = [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
+        overall = cells.agg(F.struct(_mean("rates").alias("rate"), *bounds))
         going_rates = cells.groupBy("work").agg(_mean("rates").alias("going_rate"))
         person_years = (
             lookup(cells.dropna(subset="user_id"), going_rates, "work", row_id="user_id")

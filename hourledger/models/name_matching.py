@@ -31,7 +31,7 @@ _WORD = r"(?U)\S{1,32}"
 def match_keyless_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested client for each record without a key, and for held-out records that have one."""
     tables = Tables(spark, data_dir)
-    ids = tables.clients.select(key_text("id").alias("client_id"), F.col("id").alias("true_client_id"))
+    ids = tables.clients.select(key_text("id"), "id").toDF("client_id", "true_client_id")
     records = (
         lookup(tables.client_records, ids, "client_id", row_id="record_id")
         .where(F.col("client_id").isNull() | F.col("true_client_id").isNotNull())
@@ -90,11 +90,8 @@ def name_variants(named: DataFrame) -> DataFrame:
     others = [column for column in named.columns if column != "name"]
     words = F.regexp_extract_all(F.lower("name"), F.lit(_WORD), 0)
     hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
-    hashed = (
-        named.withColumn("words", words)
-        .where(F.size("words") > 0)
-        .withColumn("whole", F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
-    )
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    hashed = named.withColumn("words", words).where(F.size("words") > 0).withColumn("whole", whole)
 
     letters = F.nullif(F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]", ""), F.lit(""))
     last = F.size("words") - 1

@@ -120,8 +120,8 @@ def _wrongly_billed(booked: DataFrame, projects: DataFrame) -> DataFrame:
     billed = booked.where(F.col("billing") != 0)
     # Few projects are affected, so finding them first spares the entries a shuffle.
     affected = billed.select("project_id").distinct().join(unbillable, "project_id", "left_semi")
-    found = lookup(billed, pin(affected, "unbillable"), "project_id", "left_semi", row_id="entry_id")
-    return found.select(
+    affected = pin(affected, "wrongly-billed")
+    return lookup(billed, affected, "project_id", "left_semi", row_id="entry_id").select(
         *_SHOWN,
         F.lit("project_not_billable").alias("reason"),
         F.col("billable_rate").alias("observed"),

@@ -28,14 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         moves.append(pin(_least_neighbours(edges, pass_no), "moves"))
-        edges = pin(_simplified(_moved(_moved(edges, "a", moves[-1]), "b", moves[-1])), "edges")
+        moved = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            moved = _moved(moved, end, moves[-1], row_id="edge")
+        edges = pin(_simplified(moved), "edges")
 
     if not moves:
         return edges.toDF("node", "component")
     # Going backwards, each join is as small as the graph had become by that pass.
     labels = moves.pop()
     for earlier in reversed(moves):
-        labels = _moved(earlier, "target", labels)
+        labels = _moved(earlier, "target", labels, row_id="node")
     return labels.select("node", F.col("target").alias("component"))
 
 
@@ -53,9 +56,8 @@ def _least_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("end")["target"].alias("target"))
 
 
-def _moved(pairs: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in one column of ``pairs`` by their targets, where they have one."""
-    (other,) = [name for name in pairs.columns if name != column]
+def _moved(rows: DataFrame, column: str, moves: DataFrame, row_id: str) -> DataFrame:
+    """Replace the nodes in one column by their targets, where they have one."""
     renamed = moves.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
-    joined = lookup(pairs, renamed, column, row_id=other)
-    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*pairs.columns)
+    joined = lookup(rows, renamed, column, row_id=row_id)
+    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)

@@ -19,6 +19,7 @@ from hourledger.entities import (
     stack_entities,
 )
 from hourledger.operators.matching import (
+    changes_only,
     compare_records,
     differs,
     match_records,
@@ -27,7 +28,7 @@ from hourledger.operators.matching import (
 )
 from hourledger.operators.mutations import BATCH_SIZE, Mutations
 from hourledger.operators.ordering import with_position
-from hourledger.operators.payloads import payload
+from hourledger.operators.payloads import payload, sparse_payload
 from hourledger.plans.extract import source_rows
 from hourledger.remote.pacing import CALL_INTERVAL_MS
 from hourledger.session import concurrently
@@ -49,9 +50,8 @@ def planned_rows(tables: Tables, entity: Entity) -> DataFrame:
 def client_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client in name order, with the update or create that it would get."""
     planned = with_position(planned_rows(Tables(spark, data_dir), CLIENTS), *CLIENTS.order())
-    return planned.select(
-        F.col("source_id").alias("client_id"), "name", "is_active", "action", "record_id", "position"
-    )
+    client_id = F.col("source_id").alias("client_id")
+    return planned.select(client_id, "name", "is_active", "action", "record_id", "position")
 
 
 def project_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +145,32 @@ def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def changes(entity: Entity) -> DataFrame:
-        compared = compare_records(linked_rows(tables, entity), tables.records(entity), entity)
+        compared = _compared_rows(tables, entity)
         fields = [F.when(differs(column), _change(column)) for column in entity.value_columns]
         return compared.select("record_id", F.inline(F.array(*fields))).dropna(subset="field_name")
 
     return per_entity(changes)
 
 
+def changed_only_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON of only those updates that change something, each with just the differing fields."""
+    tables = Tables(spark, data_dir)
+
+    def updates(entity: Entity) -> DataFrame:
+        needed = changes_only(_compared_rows(tables, entity), entity)
+        return needed.where(F.col("action") == UPDATE).select(
+            "record_id",
+            F.size("changed").alias("field_count"),
+            sparse_payload(entity, F.col("changed")).alias("payload"),
+        )
+
+    return per_entity(updates)
+
+
+def _compared_rows(tables: Tables, entity: Entity) -> DataFrame:
+    return compare_records(linked_rows(tables, entity), tables.records(entity), entity)
+
+
 def _change(column: str) -> Column:
     values = [F.col("stored")[column], F.col(column)]
     nothing = [F.lit(None), F.lit(None)]

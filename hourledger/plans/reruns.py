@@ -78,6 +78,7 @@ def full_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     except CallBudgetSpent as stop:
         log.warning("%s; starting again", stop)
     destination, _ = sync_tables(spark, data_dir, folder, data_dir, LENIENT)
+    final = {CLIENTS: just_written(destination, CLIENTS), PROJECTS: linked_projects(destination)}
 
     def traced(entity: Entity) -> DataFrame:
         created_in = (
@@ -88,10 +89,7 @@ def full_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         copies = key_index(destination.read(entity), entity).select(
             entity.key, F.col("records").alias("visible_records")
         )
-        records = (
-            linked_projects(destination) if entity is PROJECTS else just_written(destination, entity)
-        )
-        counted = records.join(copies, entity.key).withColumn("created_in", created_in)
+        counted = final[entity].join(copies, entity.key).withColumn("created_in", created_in)
         return with_common_names(counted, entity)
 
     return per_entity(traced).select(

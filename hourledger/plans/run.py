@@ -99,8 +99,8 @@ def sync(
             raise CallBudgetSpent(f"stopped within the {name} after {options.max_calls} calls")
         destination.write(mutations)
         calls += mutations.calls()
-        read, counts = census[name], mutations.counts
-        reports.append(EntityReport(name, read.records, read.keyless, counts[UPDATE], counts[CREATE]))
+        updates, creates = mutations.counts[UPDATE], mutations.counts[CREATE]
+        reports.append(EntityReport(**census[name].asDict(), updates=updates, creates=creates))
         log.info("synced %s", reports[-1])
     return reports
 
@@ -125,7 +125,7 @@ def _check_keys(
     counts = [
         visible(destination.read(entity)).agg(
             F.lit(entity.name).alias("entity"),
-            F.count("*").alias("records"),
+            F.count("*").alias("records_read"),
             F.count_if(F.col(entity.key).isNull()).alias("keyless"),
         )
         for entity in entities

@@ -194,12 +194,13 @@ def send_halving(
     half = F.ceil(size / 2).cast("int")
     halves = F.array(F.slice("members", 1, half), F.slice("members", half + 1, size))
     refused = F.col("http_status").eqNullSafe(REFUSED)
+    to_halve = refused & (size > 1)
 
     calls, settled = write_calls(mutations), []
     for round_no in count(1):
         replies = send_calls(calls, transport, pace, f"{folder}/calls/{round_no}")
-        settled.append(replies.where(~refused | (size == 1)).withColumn("round_no", F.lit(round_no)))
-        divisible = replies.where(refused & (size > 1))
+        settled.append(replies.where(~to_halve).withColumn("round_no", F.lit(round_no)))
+        divisible = replies.where(to_halve)
         if divisible.isEmpty():
             break
         calls = divisible.select(*calls.columns).withColumn("members", F.explode(halves))

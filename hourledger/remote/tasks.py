@@ -43,8 +43,8 @@ def send_requests(
     turns = Turns(pace, TaskContext.get().partitionId())
     with closing(transport):
         for batch in batches:
-            requests = [WriteRequest(**row) for row in batch.select(WriteRequest._fields).to_pylist()]
-            replies = [_call(transport.send, request, turns) for request in requests]
+            rows = batch.select(WriteRequest._fields).to_pylist()
+            replies = [_call(transport.send, WriteRequest(**row), turns) for row in rows]
             answered = batch.drop_columns(["body", "idempotency_key"])
             for name, kind in _REPLY_FIELDS:
                 answered = answered.append_column(name, pa.array([r[name] for r in replies], kind))
@@ -75,6 +75,7 @@ def follow_tokens(
     token, seen = None, set()
     for page_no in count(stretch.first_page_no):
         for attempt in range(attempts):
+            # Back off by letting ever more turns pass.
             for _ in range(2**attempt - 1):
                 turns.wait()
             fetch = _call(transport.fetch, PageRequest(stretch.entity, stretch.name, token), turns)

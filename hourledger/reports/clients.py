@@ -81,7 +81,8 @@ def top_projects(projects: DataFrame, totals: DataFrame, places: int = TOP_PROJE
     billing = totals.select("project_id", to_cents("total_billing").alias("billing")).dropna()
     billed = projects.join(billing, "project_id")
     best_first = Window.partitionBy("client_id").orderBy(F.desc("billing"), "project_id")
-    top = billed.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    placed = billed.withColumn("place", F.row_number().over(best_first))
+    top = placed.where(F.col("place") <= places)
     whole = billed.groupBy("client_id").agg(F.sum("billing").cast("double").alias("client_billing"))
     own = F.col("billing").cast("double")
     return top.join(whole, "client_id").select(

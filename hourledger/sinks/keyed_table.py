@@ -40,8 +40,7 @@ class KeyedTable:
         paths = self._versions.current(before)
         rows = self._with_initial(paths)
         if among is not None:
-            row_id = next((name for name in self.key if name not in among.columns), self.key[0])
-            rows = lookup(rows, among, among.columns, "left_semi", row_id=row_id)
+            rows = self._among(rows, among)
         return (latest(rows, self.key, [_STEP]) if paths else rows).select(*self.columns)
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
@@ -57,6 +56,12 @@ class KeyedTable:
         written = self._read(self._versions.write(stamped, step, whole=whole))
         return written.where(F.col(_STEP) == step).select(*self.columns)
 
+    def _among(self, rows: DataFrame, values: DataFrame) -> DataFrame:
+        # Only a part of the key can be shared by many rows.
+        if rest_of_key := [name for name in self.key if name not in values.columns]:
+            return lookup(rows, values, values.columns, "left_semi", row_id=rest_of_key[0])
+        return rows.join(values, values.columns, "left_semi")
+
     def _with_initial(self, paths: list[str]) -> DataFrame:
         return self._initial.unionByName(self._read(*paths)) if paths else self._initial
 

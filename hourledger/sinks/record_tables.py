@@ -67,7 +67,8 @@ class RecordTables:
 
 def apply_updates(records: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` of the records that ``updates`` address by id. Nulls overwrite too."""
-    new = updates.select("record_id", F.struct(*columns, F.lit(UPDATE).alias("action")).alias("new"))
+    values = F.struct(*columns, F.lit(UPDATE).alias("action"))
+    new = updates.select("record_id", values.alias("new"))
     overwritten = {
         column: F.when(F.col("new").isNull(), F.col(column)).otherwise(F.col("new")[column])
         for column in (*columns, "action")

@@ -2,7 +2,8 @@
 
 Plain parquet cannot be changed in place, and a job that is killed midway leaves half a folder.
 So every attempt writes a folder of its own, and only one with Spark's success marker counts.
-One job at a time may write. Superseded folders are left to the storage's expiry rules.
+One job at a time may write. Nothing is removed here, but no new reader needs the folders that
+are older than the newest finished whole version.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from hourledger.entities import CLIENTS, ENTITIES, NOTES, PROJECTS, Entity
+from hourledger.entities import ENTITIES, NOTES, Entity
 from hourledger.errors import IncompleteScan
 from hourledger.operators.latest import latest
 from hourledger.operators.ordering import in_order, split_window, sum_before

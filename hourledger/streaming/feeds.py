@@ -63,7 +63,8 @@ class ChangeLanding(StreamJob):
         # A file holds a run of change ids: a quiet day is not scattered, a busy one is shared.
         run = F.shiftright("change_id", _CHANGE_ID_BITS_PER_FILE)
         once = self._dated(drop_copies(changes, "change_id")).repartition("change_date", run)
-        return once.writeStream.format("parquet").partitionBy("change_date").option("path", self.path)
+        files = once.writeStream.format("parquet").option("path", self.path)
+        return files.partitionBy("change_date")
 
     def result(self) -> DataFrame:
         nothing = self._dated(empty_table(self.spark, SCHEMAS["entry_changes"]))
@@ -105,9 +106,9 @@ class EntriesWithProjects(StreamJob):
 
     def writer(self, entry_changes: DataFrame, project_changes: DataFrame) -> DataStreamWriter:
         live = ~F.col("is_deleted") & F.col("project_id").isNotNull()
-        both = entry_changes.where(live).select(*self._ENTRY).unionByName(
-            project_changes.where(live).select(*self.arrivals.columns), allowMissingColumns=True
-        )
+        entries = entry_changes.where(live).select(*self._ENTRY)
+        projects = project_changes.where(live).select(*self.arrivals.columns)
+        both = entries.unionByName(projects, allowMissingColumns=True)
         return both.writeStream.foreachBatch(self.apply)
 
     def apply(self, both: DataFrame, step: int) -> None:
@@ -118,16 +119,17 @@ class EntriesWithProjects(StreamJob):
         projects = self.arrivals.read(among=due.select("project_id").distinct()).select(
             "project_id", F.struct("client_id", "loaded_at").alias("project")
         )
-        released_at = F.when(F.col("project").isNotNull(), F.greatest("loaded_at", "project.loaded_at"))
+        both_landed = F.greatest("loaded_at", "project.loaded_at")
+        released_at = F.when(F.col("project").isNotNull(), both_landed)
         joined = lookup(due, projects, "project_id", row_id="change_id").withColumns(
             {"client_id": F.col("project.client_id"), "released_at": released_at}
         )
         self.entries.upsert(joined, step)
 
     def result(self) -> DataFrame:
-        waited = (F.col("released_at") > F.col("loaded_at")).alias("waited")
+        waited = F.col("released_at") > F.col("loaded_at")
         released = self.entries.read().where(F.col("released_at").isNotNull())
-        return released.select("change_id", "entry_id", "project_id", "client_id", "released_at", waited)
+        return released.withColumn("waited", waited).drop("loaded_at")
 
     def waiting(self) -> DataFrame:
         """The entry changes whose project has not appeared yet."""
@@ -136,6 +138,7 @@ class EntriesWithProjects(StreamJob):
     def _note_arrivals(self, changes: DataFrame, step: int) -> DataFrame:
         """Store and return the projects that are new, or that appeared earlier than was known."""
         known = self.arrivals.read(before=step, among=changes.select("project_id").distinct())
-        offered = known.withColumn("new", F.lit(False)).union(changes.withColumn("new", F.lit(True)))
+        new = changes.withColumn("new", F.lit(True))
+        offered = known.withColumn("new", F.lit(False)).unionByName(new)
         first = earliest(offered, ["project_id"], ["loaded_at", "change_id", "new"])
         return self.arrivals.upsert(first.where("new"), step)

@@ -71,8 +71,10 @@ class _RecordSync(StreamJob):
     def __init__(self, folder: str, entity: Entity, records: DataFrame):
         super().__init__(folder)
         self.entity = entity
-        untouched = {"action": F.lit(KEEP), "last_change_id": F.lit(None).cast("long")}
-        self.records = KeyedTable(f"{folder}/records", ["record_id"], records.withColumns(untouched))
+        untouched = records.withColumns(
+            {"action": F.lit(KEEP), "last_change_id": F.lit(None).cast("long")}
+        )
+        self.records = KeyedTable(f"{folder}/records", ["record_id"], untouched)
 
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Write rows with distinct keys, unless a record has seen a newer ``last_change_id``."""
@@ -82,7 +84,8 @@ class _RecordSync(StreamJob):
             entity.key, "record_id", F.struct(*columns).alias("stored")
         )
         outdated = (F.col("last_change_id") <= F.col("stored.last_change_id")).eqNullSafe(True)
-        plan = Mutations.plan(with_action(rows.join(matches, entity.key, "left").where(~outdated)), entity)
+        matched = with_action(rows.join(matches, entity.key, "left"))
+        plan = Mutations.plan(matched.where(~outdated), entity)
 
         written = [*entity.value_columns, "last_change_id"]
         origin = F.when(F.col("stored.action") == CREATE, CREATE).otherwise(UPDATE).alias("action")

@@ -142,5 +142,6 @@ def _windows(calls: DataFrame) -> DataFrame:
     return (
         calls.groupBy("run_id", F.window("sent_at", WINDOW, WINDOW_STEP))
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .select("run_id", F.col("window.start").alias("window_start"), *counts, alert.alias("alert"))
+        .select("run_id", F.col("window.start").alias("window_start"), *counts)
+        .withColumn("alert", alert)
     )

@@ -75,9 +75,8 @@ class ProjectTotals(StreamJob):
 
     def result(self) -> DataFrame:
         totals = self.totals.read().withColumns(money_columns(*TOTALS))
-        return self.projects.join(totals, "project_id", "left").select(
-            "project_id", "client_id", "project_name", F.zeroifnull("entries").alias("entries"), *TOTALS
-        )
+        projects = self.projects.select("project_id", "client_id", "project_name")
+        return projects.join(totals, "project_id", "left").fillna({"entries": 0})
 
 
 class DailyTotals(StreamJob):
@@ -138,7 +137,9 @@ class CorrectedTotals(StreamJob):
         """Apply one increment, and return the new balances of the projects that it touched."""
         arrived = newest_versions(versions)
         known = self.versions.read(before=step, among=arrived.select("entry_id")).select(
-            "entry_id", F.col("change_id").alias("known_id"), F.struct(*CONTRIBUTION).alias("replaced")
+            "entry_id",
+            F.col("change_id").alias("known_id"),
+            F.struct(*CONTRIBUTION).alias("replaced"),
         )
         newer = F.col("known_id").isNull() | (F.col("change_id") > F.col("known_id"))
         accepted = self.versions.upsert(arrived.join(known, "entry_id", "left").where(newer), step)

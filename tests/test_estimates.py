@@ -84,7 +84,7 @@ def test_yearly_people_sketches_combine_for_a_large_client(spark):
     entries = spark.range(150_000).select(
         (F.col("id") % 7).alias("project_id"),
         (F.col("id") % 100_000).alias("user_id"),
-        F.make_date(2022 + (F.col("id") >= 75_000).cast("int"), F.lit(1), F.lit(1)).alias("spent_date"),
+        F.expr("make_date(2022 + id div 75000, 1, 1)").alias("spent_date"),
     )
     owners = spark.range(7).select(F.col("id").alias("project_id"), F.lit(1).alias("client_id"))
     people = dict(rows_of(count_people(people_sketches(entries, owners)), "period", "people"))

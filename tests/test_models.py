@@ -139,18 +139,20 @@ def test_the_forecast_beats_repeating_last_month(spark, sample):
     assert known.to_dict("records") == exact
 
     scaled = np.log1p(forecast.clip(lower=0))
-    errors = [np.linalg.norm(scaled[c] - scaled.actual_cost) for c in ("predicted_cost", "last_cost")]
-    assert forecast.predicted_cost.min() >= 0 and errors[0] < 0.85 * errors[1]
+    error = np.linalg.norm(scaled.predicted_cost - scaled.actual_cost)
+    assert error < 0.85 * np.linalg.norm(scaled.last_cost - scaled.actual_cost)
+    assert forecast.predicted_cost.min() >= 0
 
 
 def test_the_forecast_does_not_see_its_own_month(spark):
     tables = Tables(spark, sample_dir("sf0.001"))
+
+    def predictions(entries):
+        forecast = forecast_month(entries, tables.projects, BACKTEST_MONTH)
+        return dict(rows_of(forecast, "project_id", "predicted_cost"))
+
     past_only = tables.entries.where(F.col("spent_date") < BACKTEST_MONTH)
-    with_future, without = (
-        dict(rows_of(forecast_month(e, tables.projects, BACKTEST_MONTH), "project_id", "predicted_cost"))
-        for e in (tables.entries, past_only)
-    )
-    assert with_future == pytest.approx(without, rel=1e-6)
+    assert predictions(tables.entries) == pytest.approx(predictions(past_only), rel=1e-6)
 
 
 def test_planted_mistakes_lead_the_review_list(large_spark, tmp_path):

@@ -31,7 +31,7 @@ ROWS = 9000
 def skewed(spark, hot_key=7):
     scattered = F.pmod(F.xxhash64("id"), F.lit(500))
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(scattered)
-    return spark.range(ROWS).select("id", key.alias("key"), F.pmod(F.hash("id"), F.lit(9)).alias("n"))
+    return spark.range(ROWS).withColumns({"key": key, "n": F.pmod(F.hash("id"), F.lit(9))})
 
 
 def largest_task_share(rows):
@@ -118,7 +118,8 @@ def test_frequent_values_are_found_among_many_more_than_the_summary_holds(spark,
     value = F.when(place < 3000, -1).when(place < 5600, -2).when(place < 7000, -3).otherwise(place)
     found = frequent_values(spark.range(200_000), value, share=0.01).collect()
     assert {row.total for row in found} == {200_000}
-    assert {row.value: row.estimate for row in found} == pytest.approx({-1: 3000, -2: 2600}, abs=500)
+    estimates = {row.value: row.estimate for row in found}
+    assert estimates == pytest.approx({-1: 3000, -2: 2600}, abs=500)
 
 
 def test_a_bloom_filter_is_small_misses_nothing_and_rarely_errs(spark, tmp_path):
@@ -133,7 +134,8 @@ def test_a_bloom_filter_is_small_misses_nothing_and_rarely_errs(spark, tmp_path)
 
 def test_a_numeric_key_column_is_matched_by_its_digits(spark):
     stored = [("recA", 0, True, 7.0), ("recB", 1, True, 8.5), ("recC", 2, True, 2e10)]
-    records = frame(spark, "record_id string, scan_pos long, in_view boolean, client_id double", stored)
+    schema = "record_id string, scan_pos long, in_view boolean, client_id double"
+    records = frame(spark, schema, stored)
     rows = client_rows(frame(spark, "src_clients", [(7,), (8,), (2 * 10**10,)]))
     matched = rows_of(match_records(rows, records, CLIENTS), "source_id", "record_id")
     assert matched == [(7, "recA"), (8, None), (2 * 10**10, "recC")]

@@ -90,7 +90,9 @@ def test_only_the_fields_that_changed_are_sent_on_request(send, tmp_path):
     assert all(len(record["fields"]) == 7 for record in sent["projects", "create"])
 
 
-@pytest.mark.parametrize(("count", "sizes"), [(0, []), (10, [10]), (11, [10, 1]), (25, [10, 10, 5])])
+@pytest.mark.parametrize(
+    ("count", "sizes"), [(0, []), (10, [10]), (11, [10, 1]), (25, [10, 10, 5])]
+)
 def test_a_list_goes_out_in_tens(send, count, sizes):
     calls = sorted(send(AcceptingTransport(), clients(count)).calls().collect())
     assert [len(call.members) for call in calls] == sizes
@@ -158,7 +160,8 @@ def test_only_refused_calls_are_halved(spark, tmp_path, status, unwritten):
     fates = send_halving(plan, transport, str(tmp_path), UNPACED)
 
     assert fates.count() == 12
-    assert rows_of(fates.where("status != 'written'"), "record_key", "status", "round_no") == unwritten
+    left_out = fates.where("status != 'written'")
+    assert rows_of(left_out, "record_key", "status", "round_no") == unwritten
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert quarantine.count() == (status == 422)
 

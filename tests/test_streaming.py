@@ -88,8 +88,11 @@ def test_a_late_entry_corrects_a_day_that_is_already_written(feeding, firm):
 def test_an_older_change_never_undoes_a_newer_one(feeding, firm):
     deliver = feeding(lambda folder: CorrectedTotals(folder, firm.entries), "entry_changes")
 
-    assert 12 not in by_key(deliver([change(5, entry_id=3, is_deleted=True)]).result(), "project_id")
-    late_edit, move = change(4, entry_id=3, **booking(12, 9.0)), change(6, entry_id=1, project_id=11)
+    delete = change(5, entry_id=3, is_deleted=True)
+    assert 12 not in by_key(deliver([delete]).result(), "project_id")
+
+    late_edit = change(4, entry_id=3, **booking(12, 9.0))
+    move = change(6, entry_id=1, project_id=11)
     totals = by_key(deliver([late_edit, move, move]).result(), "project_id")
     assert 12 not in totals
     assert (totals[10], totals[11]) == ((10, 1, 60.0, None), (11, 1, None, None))
@@ -124,7 +127,8 @@ def test_project_changes_apply_in_their_own_order_and_spare_the_totals(feeding,
         lambda folder: ProjectSync(folder, firm.project_records, firm.clients, firm.client_records),
         "project_changes",
     )
-    deliver([change(5, project_id=10, name="Newer", client_id=2), change(1, project_id=20, client_id=1)])
+    rename = change(5, project_id=10, name="Newer", client_id=2)
+    deliver([rename, change(1, project_id=20, client_id=1)])
     job = deliver(
         [
             change(4, project_id=10, name="Older", client_id=1),
@@ -153,7 +157,9 @@ def test_each_change_lands_once_in_the_folder_of_its_day(feeding, spark):
 
 def test_an_entry_waits_for_the_first_appearance_of_its_project(feeding, firm):
     deliver = feeding(
-        lambda folder: EntriesWithProjects(folder, firm.projects), "entry_changes", "project_changes"
+        lambda folder: EntriesWithProjects(folder, firm.projects),
+        "entry_changes",
+        "project_changes",
     )
     shown = ("change_id", "client_id", "waited")
 

@@ -77,7 +77,8 @@ def test_a_run_writes_mapped_fields_and_leaves_the_rest(spark, firm, folder):
     assert ("recC2a", 2, True, "2", "Birch", False, "keep") in clients
     assert ("recP11", 1, True, "11", "2", "App", "recC2a", False, None, None, "keep") in projects
     assert ("recP15", 2, True, "15", "3", "Move", None, True, 0.01, 60.0, "keep") in projects
-    unchanged = {row[0] for table in DESTINATION.values() for row in table if row in clients + projects}
+    before = DESTINATION["dest_clients"] + DESTINATION["dest_projects"]
+    unchanged = {row[0] for row in before if row in clients + projects}
     assert unchanged == {"recC1", "recC2z", "recC4", "recC5", "recC9", "recP10", "recP88"}
 
 
@@ -95,7 +96,8 @@ def test_the_second_run_fills_links_and_the_third_changes_nothing(spark, firm):
 def test_linking_new_clients_leaves_nothing_for_a_second_run(spark, firm, folder):
     destination, _ = sync_tables(spark, firm, folder, firm, SyncOptions(link_new_clients=True))
     cedar = destination.read(CLIENTS).where("client_id = '3'").first()
-    assert by_key(destination.read(PROJECTS), "project_id")["12"].client_record_id == cedar.record_id
+    audit = destination.read(PROJECTS).where("project_id = '12'").first()
+    assert audit.client_record_id == cedar.record_id
 
     versions = sorted(Path(folder).glob("*/*"))
     _, reports = sync_tables(spark, firm, folder, firm, SyncOptions(changed_only=True))
