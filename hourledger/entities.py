@@ -33,7 +33,19 @@ class Entity:
     key: str
     name_column: str
     fields: tuple[Field, ...]
-    order: Callable[[], list[Column]]
+    sort_column: str
+    descending: bool = False
+
+    def order(self, collation: str | None = None) -> list[Column]:
+        """The write order of source rows: null is the greatest value, and ties go by id.
+
+        Names are compared as bytes unless a ``collation`` such as ``UNICODE`` is given.
+        """
+        value = F.col(self.sort_column)
+        if collation and self.sort_column == self.name_column:
+            value = F.collate(value, collation)
+        placed = value.desc_nulls_first() if self.descending else value.asc_nulls_last()
+        return [placed, F.asc("source_id")]
 
     def fields_for(self, action: str) -> list[Field]:
         return [field for field in self.fields if action == CREATE or not field.create_only]
@@ -68,7 +80,7 @@ CLIENTS = Entity(
         Field("client_id", "client_id"),
         Field("is_active", "Is Active?"),
     ),
-    order=lambda: [F.asc_nulls_last("name"), F.asc("source_id")],
+    sort_column="name",
 )
 PROJECTS = Entity(
     name="projects",
@@ -84,7 +96,8 @@ PROJECTS = Entity(
         Field("total_cost", "total_cost"),
         Field("total_billing", "total_billing"),
     ),
-    order=lambda: [F.desc_nulls_first("created_at"), F.asc("source_id")],
+    sort_column="created_at",
+    descending=True,
 )
 NOTES = Field("notes", "Notes")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hourledger.entities import TOTALS
 from hourledger.functions.money import entry_billing, entry_cost, exact_sum, finite, money_columns
 from hourledger.operators.joins import lookup
+from hourledger.workspace import pin
 
 PRICING_COLUMNS = ("project_id", "hours", "cost_rate", "billable_rate")
 MEASURES = ("total_hours", *TOTALS)
@@ -117,6 +118,7 @@ def entry_detail(clients: DataFrame, projects: DataFrame, entries: DataFrame) ->
         "client_id",
         row_id="project_id",
     )
+    described = pin(described, "projects")
     priced = price_entries(entries).withColumnRenamed("project_id", "entry_project_id")
     booked = lookup(
         priced,

@@ -28,9 +28,15 @@ class Mutations:
     batch_size: int = BATCH_SIZE
 
     @classmethod
-    def plan(cls, matched: DataFrame, entity: Entity, batch_size: int = BATCH_SIZE) -> Mutations:
+    def plan(
+        cls,
+        matched: DataFrame,
+        entity: Entity,
+        batch_size: int = BATCH_SIZE,
+        collation: str | None = None,
+    ) -> Mutations:
         """Put rows that have an ``action`` into the entity's write order."""
-        numbered, counts = number_lists(matched, "action", entity.order())
+        numbered, counts = number_lists(matched, "action", entity.order(collation))
         return cls(entity, numbered, counts, batch_size)
 
     def rows(self, action: str | None = None) -> DataFrame:

@@ -1,0 +1,32 @@
+"""Reading only those parts of a large table that can hold some given ids."""
+
+from __future__ import annotations
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_BLOCK_BITS = 16
+_MOST_BLOCKS = 100_000
+_MOST_RANGES = 64
+
+
+def near_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Filter ``rows`` to a few ranges of the integer ``column`` that cover all of ``ids``.
+
+    A join does not reach the scan, but these ranges do, and parquet then skips the row groups
+    outside them. That pays where ids grow with time and changes gather on recent rows. If the
+    ids are scattered too widely for that, all rows are returned.
+    """
+    cells = ids.dropna(subset=column).groupBy(F.shiftright(column, _BLOCK_BITS))
+    blocks = sorted(cells.agg(F.min(column), F.max(column)).take(_MOST_BLOCKS + 1))
+    if len(blocks) > _MOST_BLOCKS:
+        return rows
+    if not blocks:
+        return rows.limit(0)
+    gaps = [(high, low) for (_, _, high), (_, low, _) in pairwise(blocks)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = sorted([blocks[0][1], blocks[-1][2], *(edge for gap in widest for edge in gap)])
+    ranges = [f"{column} BETWEEN {low} AND {high}" for low, high in zip(edges[::2], edges[1::2])]
+    return rows.where(" OR ".join(ranges))

@@ -52,6 +52,7 @@ class SyncOptions:
         changed_only: Update only the records, and send only the fields, that differ.
         max_calls: Stop with ``CallBudgetSpent`` after this many batches.
         batch_size: The records per batch.
+        name_collation: How client names are ordered, such as ``UNICODE``; by default as bytes.
     """
 
     skip_keyless: bool = False
@@ -59,6 +60,7 @@ class SyncOptions:
     changed_only: bool = False
     max_calls: int | None = None
     batch_size: int = BATCH_SIZE
+    name_collation: str | None = None
 
 
 LENIENT = SyncOptions(skip_keyless=True)
@@ -116,7 +118,7 @@ def plan_entity(
         matched = changes_only(compare_records(rows, records, entity), entity)
     else:
         matched = match_records(rows, records, entity)
-    return Mutations.plan(matched, entity, options.batch_size)
+    return Mutations.plan(matched, entity, options.batch_size, options.name_collation)
 
 
 def _check_keys(

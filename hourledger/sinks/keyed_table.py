@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.operators.joins import lookup
+from hourledger.operators.joins import is_small, lookup
 from hourledger.operators.latest import latest
+from hourledger.operators.pruning import near_ids
 from hourledger.sinks.versions import Versions
 
 _STEP = "_step"
@@ -60,6 +61,8 @@ class KeyedTable:
         # Only a part of the key can be shared by many rows.
         if rest_of_key := [name for name in self.key if name not in values.columns]:
             return lookup(rows, values, values.columns, "left_semi", row_id=rest_of_key[0])
+        if dict(values.dtypes)[self.key[0]] == "bigint" and not is_small(rows):
+            rows = near_ids(rows, values, self.key[0])
         return rows.join(values, values.columns, "left_semi")
 
     def _with_initial(self, paths: list[str]) -> DataFrame:

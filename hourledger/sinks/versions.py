@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.workspace import child_names, exists
 
-_NAME = re.compile(r"v(?P<number>\d+)-(?P<attempt>\d+)-(?P<kind>whole|part)")
+_NAME = re.compile(r"\d+/v(?P<number>\d+)-(?P<attempt>\d+)-(?P<kind>whole|part)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Versions are shelved in subfolders, so that finding the newest stays quick as they pile up.
+_VERSIONS_PER_SHELF = 100
 
 
 class Versions:
@@ -28,12 +31,13 @@ class Versions:
 
     def write(self, rows: DataFrame, number: int, *, whole: bool) -> str:
         """Store a version and return its path. Storing a number again replaces that version."""
-        path = f"{self.folder}/v{number:08d}-{time.time_ns()}-{'whole' if whole else 'part'}"
+        name = f"v{number:08d}-{time.time_ns()}-{'whole' if whole else 'part'}"
+        path = f"{self.folder}/{number // _VERSIONS_PER_SHELF:06d}/{name}"
         rows.write.option(_MARK_SUCCESS, "true").parquet(path)
         return path
 
     def next_number(self) -> int:
-        return 1 + max((int(name["number"]) for name in self._attempts()), default=0)
+        return 1 + next((int(name["number"]) for name in self._attempts()), 0)
 
     def current(self, before: int | None = None) -> list[str]:
         """The paths of the versions numbered ``before``, newest first, back to a whole one."""
@@ -47,6 +51,9 @@ class Versions:
                     break
         return list(paths.values())
 
-    def _attempts(self) -> list[re.Match[str]]:
-        newest_first = sorted(child_names(self.spark, self.folder), reverse=True)
-        return [match for match in map(_NAME.fullmatch, newest_first) if match]
+    def _attempts(self) -> Iterator[re.Match[str]]:
+        """Newest first."""
+        for shelf in sorted(child_names(self.spark, self.folder), reverse=True):
+            for name in sorted(child_names(self.spark, f"{self.folder}/{shelf}"), reverse=True):
+                if attempt := _NAME.fullmatch(f"{shelf}/{name}"):
+                    yield attempt

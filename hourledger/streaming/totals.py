@@ -120,7 +120,7 @@ class CorrectedTotals(StreamJob):
 
     A change counts only if it is newer than the entry's known version. It then takes that
     version out of its project and puts its own in, so no project is ever summed again. An
-    increment scans five columns of the entries for those versions, and writes only what moved.
+    increment reads only the id ranges that it touches, and writes only what moved.
     """
 
     def __init__(self, folder: str, entries: DataFrame):

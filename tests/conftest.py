@@ -4,17 +4,31 @@ from hourledger.session import build_session
 from tests.support import AS_IF_LARGE, session_with
 
 
+# The tests are many tiny queries. These settings cut what each costs to start, and no plan.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that tries each task twice, as a cluster would after losing an executor."""
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    settings = QUICK_START | {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
-        # The tests are many short queries, which the optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -40,11 +40,18 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
 def test_a_version_that_was_never_finished_does_not_count(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     finished = versions.write(spark.range(1), versions.next_number(), whole=True)
-    (tmp_path / "v00000002-1-whole").mkdir()
+    Path(versions.write(spark.range(1), versions.next_number(), whole=True), "_SUCCESS").unlink()
     assert versions.current() == [finished]
     assert versions.current(before=1) == []
 
 
+def test_versions_are_found_across_shelves(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    paths = [versions.write(spark.range(1), n, whole=n < 100) for n in (9, 99, 100, 1000)]
+    assert versions.current() == paths[:0:-1]
+    assert versions.next_number() == 1001
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda *rows: frame(spark, "key long, value string", rows)

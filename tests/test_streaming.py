@@ -45,8 +45,7 @@ def feeding(spark, tmp_path):
             streams = [read_feed(spark, table, str(tmp_path / table)) for table in tables]
             job = make_job(str(tmp_path / "job"))
             job.start(*streams).awaitTermination()
-            for name in (str(increment), f".{increment}.crc"):
-                Path(job.folder, "progress", "commits", name).unlink()
+            Path(job.folder, "progress", "commits", str(increment)).unlink()
             job.start(*streams).awaitTermination()
             return job
 

@@ -99,10 +99,10 @@ def test_linking_new_clients_leaves_nothing_for_a_second_run(spark, firm, folder
     audit = destination.read(PROJECTS).where("project_id = '12'").first()
     assert audit.client_record_id == cedar.record_id
 
-    versions = sorted(Path(folder).glob("*/*"))
+    versions = sorted(Path(folder).rglob("*"))
     _, reports = sync_tables(spark, firm, folder, firm, SyncOptions(changed_only=True))
     assert [(report.updates, report.creates) for report in reports] == [(0, 0), (0, 0)]
-    assert sorted(Path(folder).glob("*/*")) == versions
+    assert sorted(Path(folder).rglob("*")) == versions
 
 
 def test_writing_only_changes_gives_the_same_tables(spark, firm, folder):
@@ -158,6 +158,14 @@ def test_a_key_created_again_after_its_record_was_hidden_gets_a_new_id(spark, tm
     assert len(by_key(destination.read(CLIENTS), "record_id")) == 2
 
 
+@pytest.mark.parametrize(("collation", "order"), [(None, "Zaé"), ("UNICODE", "aéZ")])
+def test_clients_are_created_in_name_order(spark, tmp_path, folder, collation, order):
+    source = write_tables(tmp_path / "source", src_clients=[(1, "é"), (2, "a"), (3, "Z")])
+    options = SyncOptions(name_collation=collation)
+    destination, _ = sync_tables(spark, source, folder, options=options)
+    assert rows_of(destination.read(CLIENTS), "scan_pos", "name") == list(enumerate(order))
+
+
 def test_an_empty_source_writes_nothing(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path / "no-source", **DESTINATION)
     sync_tables(spark, data_dir, folder, data_dir)
