@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.functions.money import finite
-from hourledger.models.holdout import TRAIN, split_of
+from hourledger.models.evaluation import TRAIN, repeatable, split_of
 from hourledger.operators.joins import lookup
 from hourledger.sources.tables import Tables
 from hourledger.workspace import pin
@@ -73,7 +73,8 @@ class BillableModel:
         if self.classifier is None:
             return entries.withColumn("score", F.lit(self.base_rate))
         scored = self.classifier.transform(entries.withColumn("terms", _terms()))
-        return scored.select(*entries.columns, vector_to_array("probability")[1].alias("score"))
+        score = repeatable(vector_to_array("probability")[1], places=6)
+        return scored.select(*entries.columns, score.alias("score"))
 
 
 def _terms() -> Column:

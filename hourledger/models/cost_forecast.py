@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.functions.money import as_money, entry_cost, exact_sum, finite
+from hourledger.models.evaluation import repeatable
 from hourledger.sources.tables import Tables
 from hourledger.workspace import pin
 
@@ -55,7 +56,8 @@ def forecast_month(entries: DataFrame, projects: DataFrame, month: date) -> Data
     else:
         regression = LinearRegression(solver="normal", regParam=_REGULARIZATION)
         coming = regression.fit(past).transform(coming)
-        predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(highest)))
+        within_experience = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(highest))
+        predicted = repeatable(F.expm1(within_experience), places=2)
     return coming.select(
         "project_id", "last_cost", "actual_cost", predicted.alias("predicted_cost")
     )

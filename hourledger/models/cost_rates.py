@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.functions.money import finite
-from hourledger.models.holdout import TRAIN, split_of
+from hourledger.models.evaluation import TRAIN, repeatable, split_of
 from hourledger.operators.financials import sums_of
 from hourledger.operators.joins import lookup
 from hourledger.sources.tables import Tables
@@ -79,6 +79,7 @@ class CostRateModel:
             F.col("yearly_rates")[F.col("work.year")],
             F.coalesce("going_rate", "overall.rate") + F.zeroifnull("usual_excess"),
         )
+        rate = repeatable(rate, places=6)
         bounded = F.least(F.greatest(rate, "overall.least"), "overall.greatest")
         return known.withColumn("overall", self.overall.scalar()).select(
             *entries.columns, bounded.alias("predicted_rate")

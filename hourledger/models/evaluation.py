@@ -1,4 +1,4 @@
-"""The fifth of the labelled rows that models never see, so that their quality can be measured."""
+"""What makes a model's quality measurable: rows that it never sees, and repeatable output."""
 
 from __future__ import annotations
 
@@ -14,3 +14,8 @@ def split_of(row_number: str, label: Column, unlabelled: str) -> Column:
     """``train`` or ``test`` by a stable number of the row, or ``unlabelled`` without a label."""
     held_out = F.col(row_number) % HOLD_OUT_ONE_IN == 0
     return F.when(label.isNull(), unlabelled).when(held_out, TEST).otherwise(TRAIN)
+
+
+def repeatable(estimate: Column, places: int) -> Column:
+    """Drop the last digits of a model's output, which depend on the order that rows were added."""
+    return F.rint(estimate * 10**places) / 10**places

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.functions.keys import key_text
-from hourledger.models.holdout import TRAIN, split_of
+from hourledger.models.evaluation import TRAIN, split_of
 from hourledger.operators.joins import lookup
 from hourledger.operators.latest import earliest
 from hourledger.sources.tables import Tables

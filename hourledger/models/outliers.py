@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourledger.audits.source import HOURS_IN_A_DAY
 from hourledger.functions.money import entry_billing, entry_cost, finite
+from hourledger.models.evaluation import repeatable
 from hourledger.operators.financials import PRICING_COLUMNS
 from hourledger.operators.joins import lookup
 from hourledger.operators.latest import latest
@@ -67,24 +68,19 @@ def rank_unusual(
 
 def learn_habits(booked: DataFrame) -> DataFrame:
     """Per ``role``, the moments of each measure, with the task's share mixed in."""
-    moments = {}
+    moments, per_entry = {}, []
     for measure in _MEASURES:
         size = _log_size(F.col(measure))
         for moment, total in zip(_MOMENTS, (F.count(size), F.sum(size), F.sum(size * size))):
-            moments[f"{measure}_{moment}"] = (total, f"{measure}_count")
+            name = f"{measure}_{moment}"
+            moments[name] = total.alias(name)
+            per_entry.append(F.try_divide(F.sum(name), F.sum(f"{measure}_count")).alias(name))
 
-    roles = booked.groupBy("user_id", "task").agg(
-        *(total.alias(name) for name, (total, _) in moments.items())
-    )
-    roles = pin(roles, "habits").withColumn("work", F.struct("task"))
-    per_entry = [
-        F.try_divide(F.sum(name), F.sum(count)).alias(name) for name, (_, count) in moments.items()
-    ]
+    roles = pin(booked.groupBy("role").agg(*moments.values()), "habits")
+    roles = roles.withColumn("work", F.struct("role.task"))
     tasks = roles.groupBy("work").agg(F.struct(*per_entry).alias("typical"))
-    return lookup(roles, tasks, "work", row_id="user_id").select(
-        F.struct("user_id", "task").alias("role"),
-        *((F.col(name) + _TASK_WEIGHT * F.col("typical")[name]).alias(name) for name in moments),
-    )
+    mixed = [(F.col(name) + _TASK_WEIGHT * F.col("typical")[name]).alias(name) for name in moments]
+    return lookup(roles, tasks, "work", row_id="role").select("role", *mixed)
 
 
 def score_measures(booked: DataFrame, habits: DataFrame) -> DataFrame:
@@ -109,8 +105,8 @@ def score_measures(booked: DataFrame, habits: DataFrame) -> DataFrame:
             *_SHOWN,
             "reason",
             "observed",
-            _two_places(F.exp(mean)).alias("usual"),
-            _two_places(distance).alias("score"),
+            repeatable(F.exp(mean), places=2).alias("usual"),
+            repeatable(distance, places=2).alias("score"),
         )
     )
 
@@ -132,7 +128,3 @@ def _wrongly_billed(booked: DataFrame, projects: DataFrame) -> DataFrame:
 def _log_size(value: Column) -> Column:
     """Null for zero. A negative correction is judged by its size."""
     return F.log(F.abs(finite(value)))
-
-
-def _two_places(value: Column) -> Column:
-    return F.rint(value * 100) / 100

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,50 +18,54 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._listed: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        """The table's files are listed once, so every use sees the same ones."""
+        if table not in self._listed:
+            self._listed[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self._listed[table]
 
     def records(self, entity: Entity) -> DataFrame:
         """The destination's snapshot of one entity, hidden records included."""
         return self.read(entity.table)
 
-    @cached_property
+    @property
     def clients(self) -> DataFrame:
         return self.read("src_clients")
 
-    @cached_property
+    @property
     def projects(self) -> DataFrame:
         return self.read("src_projects")
 
-    @cached_property
+    @property
     def entries(self) -> DataFrame:
         return self.read("time_entries")
 
-    @cached_property
+    @property
     def entry_changes(self) -> DataFrame:
         return self.read("entry_changes")
 
-    @cached_property
+    @property
     def project_changes(self) -> DataFrame:
         return self.read("project_changes")
 
-    @cached_property
+    @property
     def client_records(self) -> DataFrame:
         return self.records(CLIENTS)
 
-    @cached_property
+    @property
     def project_records(self) -> DataFrame:
         return self.records(PROJECTS)
 
-    @cached_property
+    @property
     def fetches(self) -> DataFrame:
         return self.read("dest_pages")
 
-    @cached_property
+    @property
     def write_calls(self) -> DataFrame:
         return self.read("write_calls")
 

@@ -4,14 +4,13 @@ from hourledger.session import build_session
 from tests.support import AS_IF_LARGE, session_with
 
 
-# The tests are many tiny queries. These settings cut what each costs to start, and no plan.
+# The tests are many tiny queries. These settings start each sooner and change no plan.
 QUICK_START = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
