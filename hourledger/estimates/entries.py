@@ -49,13 +49,18 @@ def sampled_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_sketches(entries: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per client and year, the entry count and a sketch of the people, which others can join."""
+    """Per client and year, the entry count and a sketch of the people, which others can join.
+
+    Entries are counted per person first, because Spark sorts the input of a sketch aggregation
+    that has many groups.
+    """
+    people = F.hll_sketch_agg("user_id", _PEOPLE_SKETCH_BITS)
     return (
         entries.dropna(subset=["user_id", "spent_date"])
         .groupBy("project_id", F.year("spent_date").alias("work_year"), "user_id")
         .agg(F.count("*").alias("entries"))
         .groupBy("project_id", "work_year")
-        .agg(*sums_of("entries"), F.hll_sketch_agg("user_id", _PEOPLE_SKETCH_BITS).alias("sketch"))
+        .agg(*sums_of("entries"), people.alias("sketch"))
         .join(owners, "project_id")
         .groupBy("client_id", "work_year")
         .agg(*_merged_sketches())

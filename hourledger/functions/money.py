@@ -41,7 +41,8 @@ def exact_sum(amount: Column | str) -> Column:
     Summing a wide decimal allocates objects for every row and is several times slower than the
     scan that feeds it. Instead each amount becomes a whole number of hundred-millionths, cut
     into three pieces that are summed as longs and put together once per group. The two low
-    pieces have 20 bits, so a group may hold 2**43 rows. A sum of 1e21 or more fails the query.
+    pieces have 20 bits, so a group may hold 2**43 rows. A sum of 1e21 or more overflows, which
+    fails the query in Spark's default ANSI mode.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     return _assembled(*map(F.sum, _pieces(amount)))
