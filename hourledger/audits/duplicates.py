@@ -16,7 +16,7 @@ from hourledger.operators.joins import lookup
 from hourledger.operators.matching import SCAN_ORDER, matchable
 from hourledger.session import concurrently
 from hourledger.sources.tables import Tables
-from hourledger.workspace import new_folder, pin, save
+from hourledger.workspace import output_folder, pin, save
 
 
 class Merge(NamedTuple):
@@ -27,12 +27,14 @@ class Merge(NamedTuple):
     project_records: DataFrame
 
 
-def merge_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fold client records that share a key into one, in a new copy of both tables.
 
     Returns every original record with its survivor and its links before and after.
     """
-    tables, copy = Tables(spark, data_dir), Tables(spark, new_folder(spark, "merged"))
+    tables, copy = Tables(spark, data_dir), Tables(spark, output_folder(spark, out_dir, "merged"))
     merge = merge_duplicates(tables.client_records, tables.project_records)
     _, relinked = concurrently(
         spark,

@@ -19,16 +19,16 @@ from hourledger.operators.joins import lookup
 from hourledger.operators.matching import SCAN_ORDER, matchable, visible
 from hourledger.plans.extract import source_rows
 from hourledger.sources.tables import Tables
-from hourledger.workspace import pin
+from hourledger.workspace import output_folder, save
 
 
-def sync_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_preflight(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per table, counts of bad keys and whether a strict run may start.
 
     The offending records are kept in a report.
     """
-    tables = Tables(spark, data_dir)
-    offenders = pin(per_entity(lambda e: key_problems(tables.records(e), e)), "key-problems")
+    tables, report = Tables(spark, data_dir), output_folder(spark, out_dir, "key-problems")
+    offenders = save(per_entity(lambda e: key_problems(tables.records(e), e)), report)
     return per_entity(
         lambda e: _verdict(tables.records(e), offenders.where(F.col("entity") == e.name))
     )

@@ -21,14 +21,14 @@ from hourledger.operators.joins import lookup
 from hourledger.session import concurrently
 from hourledger.sources.schemas import SCHEMAS, SYNCED_COLUMNS
 from hourledger.sources.tables import Tables
-from hourledger.workspace import new_folder, pin, save
+from hourledger.workspace import output_folder, pin, save
 
 HOURS_IN_A_DAY = 24
 
 
-def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per source row and problem. The offending rows are kept whole in a report."""
-    tables, report = Tables(spark, data_dir), new_folder(spark, "source-problems")
+    tables, report = Tables(spark, data_dir), output_folder(spark, out_dir, "source-problems")
     tables.require_columns({name: SCHEMAS[name].names for name in SYNCED_COLUMNS})
     checks = {
         "src_clients": partial(client_problems, tables.clients),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from hourledger.catalog import all_jobs
-from hourledger.entities import CLIENTS, PROJECTS
+from hourledger.entities import CLIENTS, ENTITIES, PROJECTS
 from hourledger.errors import SyncError
 from hourledger.plans.run import SyncOptions
 from hourledger.plans.store_sync import sync_live
@@ -54,11 +54,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(given: argparse.Namespace) -> None:
-    result = all_jobs()[given.job](build_session(), given.data)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=40)
+    job, arguments = all_jobs()[given.job], [build_session(), given.data]
+    if not given.output:
+        job(*arguments).show(truncate=40)
+        return
+    if "out_dir" in inspect.signature(job).parameters:
+        arguments.append(f"{given.output}/written")
+    job(*arguments).write.parquet(f"{given.output}/result")
 
 
 def _sync_tables(given: argparse.Namespace) -> None:
@@ -71,13 +73,14 @@ def _sync_store(given: argparse.Namespace) -> None:
     login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
     source_tables = {table: f"{given.schema}.{name}" for table, name in _DATABASE_TABLES.items()}
     store_tables = {CLIENTS.name: given.clients_table, PROJECTS.name: given.projects_table}
+    filters = {CLIENTS.name: given.clients_filters, PROJECTS.name: given.projects_filters}
     results = sync_live(
         build_session(),
         Database(given.jdbc_url, login, source_tables, given.connections),
-        WebTransport(given.store_url, store_tables, os.environ[STORE_TOKEN], given.view),
+        WebTransport(given.store_url, store_tables, os.environ[STORE_TOKEN], given.view, filters),
         given.run_folder,
         _options(given),
-        Pace(given.interval_ms, given.writers),
+        Pace(given.interval_ms, given.writers, given.retries),
     )
     if failed := results.where(F.col("status") == FAILED).count():
         raise SyncError(f"{failed} records were not written; see {given.run_folder}/results")
@@ -113,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("run", _run_job, "run one job over a folder of tables")
     add("job", choices=sorted(all_jobs()), metavar="JOB")
     add("--data", required=True, help="the folder of input tables")
-    add("--output", help="a new folder for the result; without it the first rows are shown")
+    add("--output", help="a new folder for all that the job gives; else some rows are shown")
 
     add = command("sync-tables", _sync_tables, "sync landed tables into tables", [shared])
     add("--source", required=True, help="the folder of source tables")
@@ -128,7 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--clients-table", required=True)
     add("--projects-table", required=True)
     add("--view", help="the view that records are matched in")
+    for entity in ENTITIES:
+        add(f"--{entity.name}-filters", nargs="*", help="query strings that cut the view in parts")
     add("--run-folder", required=True, help="a new folder for what the run reads and sends")
     add("--interval-ms", type=float, default=Pace().interval_ms, help="least time between calls")
     add("--writers", type=int, default=Pace().writers, help="tasks that share the calls")
+    add("--retries", type=int, default=4, help="how often a throttled write is sent again")
     return parser

@@ -9,7 +9,7 @@ from hourledger.functions.money import entry_billing, entry_cost, exact_sum, fin
 from hourledger.operators.financials import project_owners, sums_of
 from hourledger.operators.frequent import frequent_values, merge_shard
 from hourledger.sources.tables import Tables
-from hourledger.workspace import pin
+from hourledger.workspace import output_folder, save
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_SHARE = 0.0015
@@ -21,11 +21,13 @@ _PEOPLE_SKETCH_BITS = 13
 _QUANTILE_SKETCH_SIZE = 2000
 
 
-def approx_people_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_people_per_client(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """About how many different people worked for each client, per year and over all time."""
     tables = Tables(spark, data_dir)
-    owners = project_owners(tables.projects, tables.clients)
-    return count_people(pin(people_sketches(tables.entries, owners), "people-sketches"))
+    sketches = people_sketches(tables.entries, project_owners(tables.projects, tables.clients))
+    return count_people(save(sketches, output_folder(spark, out_dir, "people-sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +44,11 @@ def approx_heavy_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy.toDF("project_id", "estimated_entries", "total_entries")
 
 
-def sampled_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_financials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a repeatable tenth of the entries for audit, and estimate yearly totals from it."""
     dated = Tables(spark, data_dir).entries.dropna(subset="spent_date")
-    return estimate_years(dated, pin(draw_sample(dated), "audit-sample"))
+    sample = save(draw_sample(dated), output_folder(spark, out_dir, "audit-sample"))
+    return estimate_years(dated, sample)
 
 
 def people_sketches(entries: DataFrame, owners: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from hourledger.operators.bloom import build_filter, probe_filter
 from hourledger.operators.frequent import merge_shard
 from hourledger.operators.matching import matchable
 from hourledger.sources.tables import Tables
-from hourledger.workspace import pin
+from hourledger.workspace import output_folder, save
 
 # A theta sketch of 2**14 hashes has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -26,14 +26,14 @@ def approx_sync_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Screen every project against a stored Bloom filter of the destination's keys.
 
     A project that is not ``maybe_present`` is a sure create and needs no lookup in the store.
     """
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "key-filter")
     keys = matchable(tables.project_records, PROJECTS)
-    bloom = pin(build_filter(keys, F.col(PROJECTS.key)), "key-filter")
+    bloom = save(build_filter(keys, F.col(PROJECTS.key)), folder)
     projects = tables.projects.select(F.col("id").alias("project_id"))
     return probe_filter(projects, key_text("project_id"), bloom, "maybe_present")
 

@@ -18,21 +18,26 @@ from hourledger.session import concurrently
 from hourledger.sinks.ledger import Ledger
 from hourledger.sources.schemas import SYNCED_COLUMNS
 from hourledger.sources.tables import Tables
-from hourledger.workspace import new_folder, pin
+from hourledger.workspace import new_folder, output_folder, pin, save
 
 _SYNCED_VALUES = ("project_name", "is_active", "client_id", *TOTALS)
 
 
-def entry_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_changes_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the time entries with the feed's inserts, edits and deletes, and return them."""
     tables = Tables(spark, data_dir)
-    return pin(merge_feed(tables.entries, tables.entry_changes, "entry_id"), "time_entries")
+    merged = merge_feed(tables.entries, tables.entry_changes, "entry_id")
+    return save(merged, output_folder(spark, out_dir, "merged-entries"))
 
 
-def incremental_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_financials(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the project totals, correct those that the feed touches, and show which moved."""
     tables = Tables(spark, data_dir)
-    ledger, corrections = _ledger_and_corrections(tables)
+    ledger, corrections = _ledger_and_corrections(tables, output_folder(spark, out_dir, "balances"))
     ledger.post(corrections, step=0)
 
     old = settled(ledger.opening).toDF("project_id", "old_entries", "old_cost", "old_billing")
@@ -53,7 +58,7 @@ def incremental_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_project_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan writes for only those projects whose synced values the two feeds alter."""
     tables = Tables(spark, data_dir)
-    ledger, corrections = _ledger_and_corrections(tables)
+    ledger, corrections = _ledger_and_corrections(tables, new_folder(spark, "balances"))
     altered = altered_projects(
         tables.clients, tables.projects, tables.project_changes, ledger.opening, corrections
     )
@@ -119,10 +124,10 @@ def altered_projects(
     return pin(differing.select("project_id", reason.alias("reason"), "new.*"), "altered-projects")
 
 
-def _ledger_and_corrections(tables: Tables) -> tuple[Ledger, DataFrame]:
+def _ledger_and_corrections(tables: Tables, folder: str) -> tuple[Ledger, DataFrame]:
     ledger, corrections = concurrently(
         tables.spark,
-        lambda: Ledger(new_folder(tables.spark, "balances"), opening_balances(tables.entries)),
+        lambda: Ledger(folder, opening_balances(tables.entries)),
         lambda: pin(feed_balances(tables.entries, tables.entry_changes), "corrections"),
     )
     return ledger, corrections

@@ -24,15 +24,16 @@ from hourledger.operators.ordering import (
     sum_before,
 )
 from hourledger.sources.tables import Tables
-from hourledger.workspace import pin
+from hourledger.workspace import output_folder, save
 
 _TRACKED = ("name", "is_active", "client_id")
 
 
-def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every version of each project's name, status and client with its period."""
     tables = Tables(spark, data_dir)
-    return pin(project_versions(tables.projects, tables.project_changes), "project-history")
+    history = project_versions(tables.projects, tables.project_changes)
+    return save(history, output_folder(spark, out_dir, "project-history"))
 
 
 def financials_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from hourledger.plans.run import LENIENT, SyncOptions, sync
 from hourledger.plans.table_sync import just_written, linked_projects, sync_tables, working_copy
 from hourledger.sinks.record_tables import RecordTables
 from hourledger.sources.tables import Tables
-from hourledger.workspace import new_folder, pin
+from hourledger.workspace import output_folder, pin
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,10 @@ log = logging.getLogger(__name__)
 _RUNS_TO_SETTLE = 3
 
 
-def full_sync_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_sync_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync twice, which links projects to new clients; return each project's final record."""
     tables = Tables(spark, data_dir)
-    source, destination = _totalled_once(tables), working_copy(tables)
+    source, destination = _totalled_once(tables), working_copy(tables, out_dir)
     sync(spark, source, destination, LENIENT)
     first_run = just_written(destination, PROJECTS).select(
         "record_id",
@@ -62,13 +62,13 @@ def full_sync_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_sync_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop a run halfway through its project creates, and start again from what is stored.
 
     Returns each client and project with the run that made its record and the number of visible
     records under its key, which shows that the restart lost none and doubled none.
     """
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "destination")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "destination")
     planned = {row.entity: row for row in count_writes(tables).collect()}
     clients, projects = planned[CLIENTS.name], planned[PROJECTS.name]
     budget = clients.update_batches + clients.create_batches
@@ -103,10 +103,10 @@ def full_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sync_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_until_stable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync until a run changes nothing; return what each run did to each table."""
     tables = Tables(spark, data_dir)
-    return settle(_totalled_once(tables), working_copy(tables), LENIENT)
+    return settle(_totalled_once(tables), working_copy(tables, out_dir), LENIENT)
 
 
 def settle(source: Source, destination: RecordTables, options: SyncOptions) -> DataFrame:

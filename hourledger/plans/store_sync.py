@@ -37,7 +37,7 @@ from hourledger.sinks.store_api import (
 from hourledger.sources.database import Database, land_source
 from hourledger.sources.pages import fetch_pages, land_scan, parse_records
 from hourledger.sources.tables import Tables
-from hourledger.workspace import new_folder, save
+from hourledger.workspace import output_folder, save
 
 log = logging.getLogger(__name__)
 
@@ -88,9 +88,9 @@ def sync_pages(
     return store
 
 
-def destination_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed records of the store's raw pages, numbered per entity in scan order."""
-    scan = land_scan(Tables(spark, data_dir).fetches, new_folder(spark, "scan"))
+    scan = land_scan(Tables(spark, data_dir).fetches, output_folder(spark, out_dir, "scan"))
     return scan.records.select(
         "entity",
         "scan_pos",
@@ -107,13 +107,18 @@ def destination_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_store_sync(
-    spark: SparkSession, data_dir: str, transport: Transport | None = None, pace: Pace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    pace: Pace | None = None,
 ) -> DataFrame:
     """Go from raw pages to write requests; return each mutation as it was sent.
 
     A rehearsal keeps the requests in a folder. After an incomplete scan there are no rows.
     """
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "store-run")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
     transport, pace = _or_stand_in(transport, pace, FolderTransport(f"{folder}/requests"))
     try:
         results = sync_pages(tables, transport, folder, LENIENT, pace).save_results()
@@ -135,12 +140,17 @@ def paged_store_sync(
 
 
 def paced_write(
-    spark: SparkSession, data_dir: str, transport: Transport | None = None, pace: Pace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    pace: Pace | None = None,
 ) -> DataFrame:
     """Send names, flags and links; return each call with its start under the store's limit."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
     transport, pace = _or_stand_in(transport, pace, AcceptingTransport())
-    store = RemoteStore(spark, tables.records, transport, new_folder(spark, "store-run"), pace)
+    store = RemoteStore(spark, tables.records, transport, folder, pace)
     sync(spark, extract(tables, CLIENTS, PROJECT_DETAILS), store, LENIENT)
     return store.calls().select(
         "call_no",
@@ -154,24 +164,34 @@ def paced_write(
 
 
 def write_results(
-    spark: SparkSession, data_dir: str, transport: Transport | None = None, pace: Pace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    pace: Pace | None = None,
 ) -> DataFrame:
     """Send a whole run and return each mutation's outcome. The stand-in refuses unset links."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
     transport, pace = _or_stand_in(transport, pace, LinkCheckingTransport())
-    store = RemoteStore(spark, tables.records, transport, new_folder(spark, "store-run"), pace)
+    store = RemoteStore(spark, tables.records, transport, folder, pace)
     sync(spark, extract(tables), store, LENIENT)
     return store.save_results().drop("call_no", "payload")
 
 
 def isolate_rejected_records(
-    spark: SparkSession, data_dir: str, transport: Transport | None = None, pace: Pace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    pace: Pace | None = None,
 ) -> DataFrame:
     """Send the projects, halving refused calls; return the last call that held each project."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
     transport, pace = _or_stand_in(transport, pace, LinkCheckingTransport())
-    planned = planned_rows(Tables(spark, data_dir), PROJECT_DETAILS)
-    mutations = Mutations.plan(planned, PROJECT_DETAILS)
-    return send_halving(mutations, transport, new_folder(spark, "store-run"), pace).select(
+    mutations = Mutations.plan(planned_rows(tables, PROJECT_DETAILS), PROJECT_DETAILS)
+    return send_halving(mutations, transport, folder, pace).select(
         F.col("record_key").cast("long").alias("project_id"),
         "action",
         "batch_no",

@@ -1,7 +1,7 @@
 """Syncs whose destination is a pair of tables.
 
 The jobs that take one ``data_dir`` read the source and the destination's snapshot from it, skip
-keyless records, and keep the tables that they write in the shared folder.
+keyless records, and write the tables to a new folder.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from hourledger.session import concurrently
 from hourledger.sinks.record_tables import RecordTables
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.workspace import new_folder
+from hourledger.workspace import output_folder
 
 _SYNCED_VALUES = ("name", "is_active", "client_id", "client_record_id", *TOTALS)
 
@@ -59,9 +59,9 @@ def sync_tables(
     return destination, sync(spark, source, destination, options)
 
 
-def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all clients, then all projects; return every record of both tables afterwards."""
-    folder = new_folder(spark, "destination")
+    folder = output_folder(spark, out_dir, "destination")
     destination, _ = sync_tables(spark, data_dir, folder, data_dir, LENIENT)
     records = per_entity(lambda e: with_common_names(with_ref(destination.read(e), e), e))
     return records.select(
@@ -69,19 +69,19 @@ def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the clients alone; return the client table afterwards."""
-    return _sync_one(Tables(spark, data_dir), CLIENTS)
+    return _sync_one(Tables(spark, data_dir), CLIENTS, out_dir)
 
 
-def project_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the projects alone, with totals and client links; return their table afterwards."""
-    return _sync_one(Tables(spark, data_dir), PROJECTS)
+    return _sync_one(Tables(spark, data_dir), PROJECTS, out_dir)
 
 
-def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def initial_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill an empty destination; return each new record with the batch that it belongs to."""
-    destination, _ = sync_tables(spark, data_dir, new_folder(spark, "destination"))
+    destination, _ = sync_tables(spark, data_dir, output_folder(spark, out_dir, "destination"))
     # The records of an empty table are scanned in the order of their creation, from 0.
     batch_no = F.call_function("div", F.col("scan_pos"), F.lit(BATCH_SIZE))
     return per_entity(lambda entity: with_common_names(destination.read(entity), entity)).select(
@@ -89,10 +89,10 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def same_run_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_run_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync so that no second run is needed; return each project with its linked client."""
     options = replace(LENIENT, link_new_clients=True)
-    folder = new_folder(spark, "destination")
+    folder = output_folder(spark, out_dir, "destination")
     destination, _ = sync_tables(spark, data_dir, folder, data_dir, options)
     return linked_projects(destination).select(
         F.col("project_id").cast("long"),
@@ -106,10 +106,10 @@ def same_run_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the existing project records and create none; return the table afterwards."""
     tables = Tables(spark, data_dir)
-    destination = working_copy(tables)
+    destination = working_copy(tables, out_dir)
     plan = plan_entity(extract(tables, PROJECTS)[PROJECTS], PROJECTS, destination)
     destination.write(plan.only(UPDATE))
     record_id, *others = SCHEMAS[PROJECTS.table].names
@@ -117,10 +117,10 @@ def update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return destination.read(PROJECTS).select(record_id, updated, *others)
 
 
-def create_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the missing project records, delivering them twice as a retry would; return the new."""
     tables = Tables(spark, data_dir)
-    destination = working_copy(tables)
+    destination = working_copy(tables, out_dir)
     creates = plan_entity(extract(tables, PROJECTS)[PROJECTS], PROJECTS, destination).only(CREATE)
     destination.write(creates)
     destination.write(creates)
@@ -129,9 +129,10 @@ def create_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return gained.select(PROJECTS.key, *others)
 
 
-def working_copy(snapshot: Tables) -> RecordTables:
-    """A new destination in the shared folder that starts as the snapshot."""
-    return RecordTables(snapshot.spark, new_folder(snapshot.spark, "destination"), snapshot)
+def working_copy(snapshot: Tables, out_dir: str | None = None) -> RecordTables:
+    """A new destination that starts as the snapshot."""
+    folder = output_folder(snapshot.spark, out_dir, "destination")
+    return RecordTables(snapshot.spark, folder, snapshot)
 
 
 def with_ref(records: DataFrame, entity: Entity) -> DataFrame:
@@ -158,7 +159,7 @@ def linked_projects(destination: RecordTables) -> DataFrame:
     return lookup(projects, clients, "client_record_id", row_id="record_id")
 
 
-def _sync_one(tables: Tables, entity: Entity) -> DataFrame:
-    destination = working_copy(tables)
+def _sync_one(tables: Tables, entity: Entity, out_dir: str | None) -> DataFrame:
+    destination = working_copy(tables, out_dir)
     sync(tables.spark, extract(tables, entity), destination, LENIENT)
     return with_ref(destination.read(entity), entity)

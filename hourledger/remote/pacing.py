@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 # The store allows five calls a second.
@@ -23,11 +23,13 @@ class Pace(NamedTuple):
     """The least time between two calls, and how many tasks share the calls.
 
     The full rate is reached while a reply takes less than ``writers`` intervals. An interval of
-    zero turns pacing off, and every partition then sends at once.
+    zero turns pacing off, and every partition then sends at once. A write that the store throttles
+    was surely not made, so it alone may be sent again, up to ``throttle_retries`` times.
     """
 
     interval_ms: float = CALL_INTERVAL_MS
     writers: int = 8
+    throttle_retries: int = 0
 
 
 UNPACED = Pace(interval_ms=0)
@@ -49,6 +51,13 @@ class Turns:
         self._sleep = sleep
         self._turn = -1
 
+    def attempts(self, most: int) -> Iterator[int]:
+        """Count attempts at one call, letting twice as many turns pass before each further one."""
+        for attempt in range(most):
+            for _ in range(2**attempt - 1):
+                self.wait()
+            yield attempt
+
     def wait(self) -> None:
         """Return at the start of the writer's next turn; one that it oversleeps is given up."""
         while self._rotation:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from hourledger.remote.pacing import Pace, Turns
-from hourledger.remote.transport import OK, PageRequest, Reply, Transport, WriteRequest
+from hourledger.remote.transport import OK, THROTTLED, PageRequest, Reply, Transport, WriteRequest
 
 REPLY_SCHEMA = "sent_at timestamp_ntz, latency_ms int, http_status int, reply string"
 FETCH_SCHEMA = f"entity string, page_no bigint, page_token string, {REPLY_SCHEMA}"
@@ -41,10 +41,18 @@ def send_requests(
 ) -> Iterator[pa.RecordBatch]:
     """Send each row's request, and give the row back with the reply in place of the request."""
     turns = Turns(pace, TaskContext.get().partitionId())
+
+    def send(request: WriteRequest) -> dict[str, Any]:
+        for _ in turns.attempts(1 + pace.throttle_retries):
+            reply = _call(transport.send, request, turns)
+            if reply["http_status"] != THROTTLED:
+                break
+        return reply
+
     with closing(transport):
         for batch in batches:
             rows = batch.select(WriteRequest._fields).to_pylist()
-            replies = [_call(transport.send, WriteRequest(**row), turns) for row in rows]
+            replies = [send(WriteRequest(**row)) for row in rows]
             answered = batch.drop_columns(["body", "idempotency_key"])
             for name, kind in _REPLY_FIELDS:
                 answered = answered.append_column(name, pa.array([r[name] for r in replies], kind))
@@ -74,10 +82,7 @@ def follow_tokens(
     """Every fetch of one stretch, which ends early at a page that stays unreadable."""
     token, seen = None, set()
     for page_no in count(stretch.first_page_no):
-        for attempt in range(attempts):
-            # Back off by letting ever more turns pass.
-            for _ in range(2**attempt - 1):
-                turns.wait()
+        for _ in turns.attempts(attempts):
             fetch = _call(transport.fetch, PageRequest(stretch.entity, stretch.name, token), turns)
             yield {"entity": stretch.entity, "page_no": page_no, "page_token": token, **fetch}
             if page := _readable_page(fetch):

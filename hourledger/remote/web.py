@@ -42,7 +42,7 @@ class WebTransport(Transport):
         return self._exchange(Request(f"{self._url(request.entity)}?{query}"))
 
     def stretches(self, entity: str) -> Sequence[str]:
-        return self.filters.get(entity, [])
+        return self.filters.get(entity) or []
 
     def _url(self, entity: str) -> str:
         return f"{self.base_url.rstrip('/')}/{quote(self.tables[entity], safe='')}"

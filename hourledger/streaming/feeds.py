@@ -16,36 +16,40 @@ from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
 from hourledger.streaming.job import StreamJob, drop_copies, replay
 from hourledger.streaming.totals import CHANGE_COLUMNS
-from hourledger.workspace import empty_table, exists, new_folder, save
+from hourledger.workspace import empty_table, exists, output_folder, save
 
 log = logging.getLogger(__name__)
 
 _CHANGE_ID_BITS_PER_FILE = 20
 
 
-def stream_change_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The entry feed as landed in daily folders, each change once, with its delay."""
-    job = ChangeLanding(new_folder(spark, "change-landing"), spark)
+    job = ChangeLanding(output_folder(spark, out_dir, "change-landing"), spark)
     delay = F.floor(seconds_between(F.col("changed_at"), F.col("loaded_at"))).cast("long")
     return replay(job, Tables(spark, data_dir).entry_changes).select(
         *CHANGE_COLUMNS, "notes", "changed_at", "change_date", delay.alias("delay_seconds")
     )
 
 
-def stream_entries_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entries_with_projects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each entry change with its project's client, held back until the project has landed.
 
     The changes that are still waiting at the end go to a report.
     """
-    tables = Tables(spark, data_dir)
-    job = EntriesWithProjects(new_folder(spark, "entries-with-projects"), tables.projects)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "joined-feeds")
+    job = EntriesWithProjects(folder, tables.projects)
     shared = ["change_id", "project_id", "is_deleted", "loaded_at"]
     released = replay(
         job,
         tables.entry_changes.select(*shared, "entry_id"),
         tables.project_changes.select(*shared, "client_id"),
     )
-    report = f"{job.folder}/still-waiting"
+    report = f"{folder}/still-waiting"
     if waiting := save(job.waiting(), report).count():
         log.warning("%d entry changes still wait for their project; see %s", waiting, report)
     return released

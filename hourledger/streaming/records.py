@@ -36,27 +36,29 @@ from hourledger.sinks.record_tables import RecordTables, new_records
 from hourledger.sources.tables import Tables
 from hourledger.streaming.job import StreamJob, replay
 from hourledger.streaming.totals import CHANGE_COLUMNS, CorrectedTotals
-from hourledger.workspace import new_folder
+from hourledger.workspace import output_folder
 
 
-def stream_client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_client_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The client table, after the source's clients have streamed into it."""
     tables = Tables(spark, data_dir)
-    job = ClientSync(new_folder(spark, "client-sync"), tables.client_records)
+    job = ClientSync(output_folder(spark, out_dir, "client-sync"), tables.client_records)
     return replay(job, tables.clients).drop(*SCAN_ORDER, "last_change_id")
 
 
-def stream_project_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_project_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The project table, after renames, status changes, moves and new projects have streamed in."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "project-sync")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "project-sync")
     job = ProjectSync(folder, tables.project_records, tables.clients, tables.client_records)
     return replay(job, tables.project_changes).drop(*SCAN_ORDER, "in_view")
 
 
-def stream_totals_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_totals_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The project table, synced once and then kept current under the stream of entry changes."""
     tables = Tables(spark, data_dir)
-    job = TotalsSync(new_folder(spark, "totals-sync"), tables)
+    job = TotalsSync(output_folder(spark, out_dir, "totals-sync"), tables)
     records = replay(job, tables.entry_changes.select(*CHANGE_COLUMNS))
     return records.select("action", "ref", "project_id", "client_record_id", *TOTALS, "notes")
 

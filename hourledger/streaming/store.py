@@ -22,7 +22,7 @@ from hourledger.sources.pages import (
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
 from hourledger.streaming.job import StreamJob, drop_copies, replay
-from hourledger.workspace import empty_table, new_folder
+from hourledger.workspace import empty_table, output_folder
 
 WINDOW = "60 seconds"
 WINDOW_STEP = "30 seconds"
@@ -32,15 +32,17 @@ _KEY = ["entity", "record_key"]
 _SIGHTING = [*PAGE, "record_key"]
 
 
-def stream_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_key_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The index from key to record id, after the store's raw pages have streamed in."""
-    job = KeyIndex(new_folder(spark, "key-index"), spark)
+    job = KeyIndex(output_folder(spark, out_dir, "key-index"), spark)
     return replay(job, Tables(spark, data_dir).fetches)
 
 
-def stream_write_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_write_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each minute of each run with its failures, after the write log has streamed in."""
-    job = WriteMonitor(new_folder(spark, "write-monitor"), spark)
+    job = WriteMonitor(output_folder(spark, out_dir, "write-monitor"), spark)
     return replay(job, Tables(spark, data_dir).write_calls)
 
 

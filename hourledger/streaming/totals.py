@@ -32,31 +32,37 @@ from hourledger.sinks.ledger import Ledger
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
 from hourledger.streaming.job import StreamJob, replay
-from hourledger.workspace import cached, empty_table, new_folder, pin
+from hourledger.workspace import cached, empty_table, output_folder, pin
 
 CHANGE_COLUMNS = ("change_id", "entry_id", "is_deleted", *PRICING_COLUMNS)
 
 
-def stream_project_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_project_financials(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every synced project's totals, after the time entries have streamed in."""
     tables = Tables(spark, data_dir)
     projects = synced_projects(tables.projects, tables.clients)
-    job = ProjectTotals(new_folder(spark, "project-totals"), projects)
+    job = ProjectTotals(output_folder(spark, out_dir, "project-totals"), projects)
     return replay(job, tables.entries.select(*PRICING_COLUMNS))
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Hours, cost and billing per client and booking day, after the entries have streamed in."""
     tables = Tables(spark, data_dir)
     owners = pin(project_owners(tables.projects, tables.clients), "owners")
-    job = DailyTotals(new_folder(spark, "daily-totals"), owners)
+    job = DailyTotals(output_folder(spark, out_dir, "daily-totals"), owners)
     return replay(job, tables.entries.select(*PRICING_COLUMNS, "created_at"))
 
 
-def stream_corrected_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_financials(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every project's totals, after the edits, moves and deletes of entries have streamed in."""
     tables = Tables(spark, data_dir)
-    job = CorrectedTotals(new_folder(spark, "corrected-totals"), tables.entries)
+    job = CorrectedTotals(output_folder(spark, out_dir, "corrected-totals"), tables.entries)
     return replay(job, tables.entry_changes.select(*CHANGE_COLUMNS))
 
 

@@ -6,6 +6,7 @@ only its running tasks. Nothing here overwrites or removes a file.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,8 +37,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, filed under the application's id."""
     application = spark.sparkContext.applicationId
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    system, path = _resolve(spark, f"{shared_root(spark)}/hourledger/{application}/{name}")
-    return system.makeQualified(path).toString()
+    return _qualified(spark, f"{shared_root(spark)}/hourledger/{application}/{name}")
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """Where a job keeps what it writes: the new ``out_dir``, or else in the shared folder."""
+    if out_dir and exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists already")
+    folder = _qualified(spark, out_dir) if out_dir else new_folder(spark, purpose)
+    log.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -87,6 +98,11 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not publish {staged} as {target}")
 
 
+def _qualified(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

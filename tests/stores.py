@@ -60,3 +60,13 @@ class DyingWriter(FolderTransport):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("the executor is gone")
         return reply
+
+
+class BusyStore(AcceptingTransport):
+    """Throttles the first two calls of each task."""
+
+    calls = 0
+
+    def send(self, request):
+        self.calls += 1
+        return Reply(429, "slow down") if self.calls <= 2 else super().send(request)

@@ -14,9 +14,15 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 
 def test_a_job_writes_its_result(spark, tmp_path):
-    data_dir, output = write_tables(tmp_path / "firm", **TABLES), str(tmp_path / "result")
+    data_dir, output = write_tables(tmp_path / "firm", **TABLES), str(tmp_path / "output")
     assert main(["run", "orphan_records", "--data", data_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 3
+    assert spark.read.parquet(f"{output}/result").count() == 3
+
+
+def test_a_job_keeps_its_report_beside_its_result(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "firm", **TABLES), str(tmp_path / "output")
+    assert main(["run", "sync_preflight", "--data", data_dir, "--output", output]) == 0
+    assert spark.read.parquet(f"{output}/written").count() == 3
 
 
 def test_a_stopped_sync_fails_the_command_until_it_is_told_to_go_on(spark, tmp_path):

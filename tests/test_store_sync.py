@@ -16,7 +16,7 @@ from hourledger.remote.rehearsal import AcceptingTransport, FolderTransport, Lin
 from hourledger.sinks.store_api import RemoteStore, as_write_log
 from hourledger.sources.tables import Tables
 from tests.small_firm import SOURCE, TABLES
-from tests.stores import DyingWriter, TouchyStore, page, recorded_requests
+from tests.stores import BusyStore, DyingWriter, TouchyStore, page, recorded_requests
 from tests.support import rows_of, write_tables
 
 
@@ -111,6 +111,12 @@ def test_the_run_goes_on_after_a_failed_call(send, status, error):
     assert {row.error_text for row in written} == {None}
 
 
+@pytest.mark.parametrize(("retries", "status"), [(1, 429), (2, 200)])
+def test_a_throttled_call_is_sent_again_as_often_as_allowed(send, retries, status):
+    store = send(BusyStore(), clients(3), pace=Pace(1, throttle_retries=retries))
+    assert rows_of(store.calls(), "http_status") == [(status,)]
+
+
 def test_reading_the_results_sends_nothing_again(send, tmp_path):
     results = send(FolderTransport(str(tmp_path)), clients(25)).save_results()
     written = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.json")}
@@ -174,6 +180,6 @@ def test_nothing_is_sent_after_an_incomplete_scan(spark, tmp_path, caplog):
 
     with pytest.raises(IncompleteScan, match="projects page 0"):
         sync_pages(Tables(spark, data_dir), transport, str(tmp_path / "run"))
-    assert paged_store_sync(spark, data_dir, transport).isEmpty()
+    assert paged_store_sync(spark, data_dir, transport=transport).isEmpty()
     assert "the run failed" in caplog.text
     assert recorded_requests(tmp_path) == []
