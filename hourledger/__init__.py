@@ -1 +1,20 @@
 """Project financials from time entries, synced into a keyed record store, on Spark."""
+
+from hourledger.entities import CLIENTS, PROJECTS
+from hourledger.operators.financials import roll_up
+from hourledger.plans.run import SyncOptions
+from hourledger.plans.store_sync import sync_live
+from hourledger.plans.table_sync import sync_tables
+from hourledger.session import build_session
+from hourledger.sources.tables import Tables
+
+__all__ = [
+    "CLIENTS",
+    "PROJECTS",
+    "SyncOptions",
+    "Tables",
+    "build_session",
+    "roll_up",
+    "sync_live",
+    "sync_tables",
+]

@@ -49,8 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    lines = [f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items()]
+    print("".join(lines), end="")
 
 
 def _run_job(given: argparse.Namespace) -> None:

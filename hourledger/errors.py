@@ -22,4 +22,4 @@ class IncompleteScan(SyncError):
 
 
 class CallBudgetSpent(SyncError):
-    """A run reached its limit of write calls. What it wrote stays; the next run does the rest."""
+    """A run reached its limit of write calls. What it wrote stays."""

@@ -50,7 +50,8 @@ class SyncOptions:
         link_new_clients: Link projects to clients that this run creates. By default links are
             resolved before any write, and the next run fills the missing ones.
         changed_only: Update only the records, and send only the fields, that differ.
-        max_calls: Stop with ``CallBudgetSpent`` after this many batches.
+        max_calls: Stop with ``CallBudgetSpent`` after this many batches. Together with
+            ``changed_only``, each such run takes up where the last one stopped.
         batch_size: The records per batch.
         name_collation: How client names are ordered, such as ``UNICODE``; by default as bytes.
     """

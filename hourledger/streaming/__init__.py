@@ -1,6 +1,6 @@
 """The totals and the sync kept current by Structured Streaming.
 
 Each class is a job that takes any streaming DataFrame. Each ``stream_*`` function replays landed
-tables through one. No result depends on how a stream is cut, ordered or restarted, and there
-are no watermarks, because a booking counts however late it comes.
+tables through one. No result depends on how a stream is cut, ordered or restarted, and no
+row is dropped for being late, because a booking counts whenever it comes.
 """

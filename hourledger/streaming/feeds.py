@@ -56,19 +56,23 @@ def stream_entries_with_projects(
 
 
 class ChangeLanding(StreamJob):
-    """Appends each entry change, whole and exactly once, to the folder of its day."""
+    """Appends each entry change, whole and exactly once, to the folder of its day.
 
-    def __init__(self, folder: str, spark: SparkSession):
+    It remembers every change id, unless ``forget_after`` says how far apart copies can be.
+    """
+
+    def __init__(self, folder: str, spark: SparkSession, forget_after: str | None = None):
         super().__init__(folder)
+        self.forget_after = forget_after
         self.spark = spark
         self.path = f"{folder}/changes"
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
+        once = self._dated(drop_copies(changes, "change_id", self.forget_after))
         # A file holds a run of change ids: a quiet day is not scattered, a busy one is shared.
         run = F.shiftright("change_id", _CHANGE_ID_BITS_PER_FILE)
-        once = self._dated(drop_copies(changes, "change_id")).repartition("change_date", run)
-        files = once.writeStream.format("parquet").option("path", self.path)
-        return files.partitionBy("change_date")
+        files = once.repartition("change_date", run).writeStream.format("parquet")
+        return files.option("path", self.path).partitionBy("change_date")
 
     def result(self) -> DataFrame:
         nothing = self._dated(empty_table(self.spark, SCHEMAS["entry_changes"]))

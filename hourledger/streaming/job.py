@@ -67,12 +67,23 @@ def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame
     return job.result()
 
 
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+def drop_copies(stream: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
     """Keep the first delivery of each key, however far apart its copies arrive.
 
+    An interval ``forget_after``, such as ``30 days``, bounds the state. It counts from a key's
+    arrival, so no row is dropped for being old, but a copy that comes later still passes again.
+
     Spark's streaming deduplication shuffles every copy to one task. So copies are first thinned
     out under a salt, which leaves that task a few at most. The stream must not have been
     shuffled yet, so that a retried task reads its rows in the same order and salts them alike.
     """
     salted = stream.withColumn("_salt", (F.rand(seed=0) * _COPY_SPREAD).cast("int"))
-    return salted.dropDuplicates([key, "_salt"]).dropDuplicates([key]).drop("_salt")
+    if forget_after is None:
+        return salted.dropDuplicates([key, "_salt"]).dropDuplicates([key]).drop("_salt")
+    return (
+        salted.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", forget_after)
+        .dropDuplicatesWithinWatermark([key, "_salt"])
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_salt", "_arrival")
+    )

@@ -113,6 +113,17 @@ def test_a_split_window_equals_a_plain_one_and_spreads_the_hot_group(large_spark
     assert largest_task_share(split.where("key = 7")) < 0.8
 
 
+def test_results_are_rebuilt_alike_after_all_shuffle_output_is_lost(large_spark):
+    table = large_spark.range(400).toDF("key").withColumn("found", F.lit(True))
+    result = lookup(with_position(skewed(large_spark), "n", "id"), table, "key", row_id="id")
+    first = sorted(result.collect())
+
+    environment = large_spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert sorted(result.collect()) == first
+
+
 def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     nodes = random.Random(1).sample(range(10_000), 700)
     groups = [nodes[:400], nodes[400:600], *(nodes[n : n + 2] for n in range(600, 700, 2))]

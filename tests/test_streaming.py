@@ -15,13 +15,13 @@ from hourledger.operators.financials import project_owners, synced_projects
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
 from hourledger.streaming.feeds import ChangeLanding, EntriesWithProjects
-from hourledger.streaming.job import read_feed
+from hourledger.streaming.job import read_feed, replay
 from hourledger.streaming.records import ClientSync, ProjectSync, TotalsSync
 from hourledger.streaming.store import KeyIndex, WriteMonitor
 from hourledger.streaming.totals import CorrectedTotals, DailyTotals, ProjectTotals
 from tests.small_firm import TABLES
 from tests.stores import page
-from tests.support import arrow_table, by_key, rows_of, write_tables
+from tests.support import arrow_table, by_key, frame, rows_of, write_tables
 
 NOON = datetime(2025, 1, 10, 12)
 
@@ -154,6 +154,13 @@ def test_each_change_lands_once_in_the_folder_of_its_day(feeding, spark):
     assert len(list(Path(job.path).glob("change_date=*"))) == 2
 
 
+@pytest.mark.parametrize(("forget_after", "landed"), [("1 day", 2), ("1 millisecond", 3)])
+def test_landing_can_forget_old_change_ids(spark, tmp_path, forget_after, landed):
+    changes = frame(spark, "entry_changes", [change(number) for number in (1, 2, 1)])
+    job = ChangeLanding(str(tmp_path), spark, forget_after)
+    assert replay(job, changes.coalesce(1)).count() == landed
+
+
 def test_an_entry_waits_for_the_first_appearance_of_its_project(feeding, firm):
     deliver = feeding(
         lambda folder: EntriesWithProjects(folder, firm.projects),

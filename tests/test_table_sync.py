@@ -125,6 +125,14 @@ def test_a_stopped_run_is_completed_by_the_next(spark, firm, folder, max_calls,
     assert list(map(len, stored(destination))) == [9, 6]
 
 
+def test_short_runs_that_write_only_changes_get_there_in_the_end(spark, firm, folder):
+    options = SyncOptions(changed_only=True, max_calls=2)
+    with pytest.raises(CallBudgetSpent):
+        sync_tables(spark, firm, folder, firm, options)
+    _, reports = sync_tables(spark, firm, folder, firm, options)
+    assert [(report.updates, report.creates) for report in reports] == [(0, 0), (2, 2)]
+
+
 def test_a_crash_between_the_two_tables_doubles_nothing(spark, firm, folder):
     class Crashing(RecordTables):
         def write(self, mutations):
