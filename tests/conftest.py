@@ -6,9 +6,7 @@ from tests.support import AS_IF_LARGE, session_with
 
 # The tests are many tiny queries. These settings start each sooner and change no plan.
 QUICK_START = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
