@@ -1,33 +1,44 @@
-"""Finding jobs by name. A job is a public function that starts with ``(spark, data_dir)``."""
+"""Finding jobs by name, for the command line."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourledger.streaming.job import StreamJob
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOB_PACKAGES = ("plans", "reports", "audits", "history", "streaming", "estimates", "models")
 
 
 def all_jobs() -> dict[str, Job]:
-    jobs = {}
-    for package_name in JOB_PACKAGES:
-        package = importlib.import_module(f"{__package__}.{package_name}")
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs |= {name: job for name, job in members.items() if _is_job(job, found.name)}
-    return jobs
-
-
-def _is_job(member: object, module_name: str) -> bool:
-    return (
-        inspect.isfunction(member)
-        and member.__module__ == module_name
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )
+    """Every public function whose parameters start with ``(spark, data_dir)``."""
+    return {
+        function.__name__: function
+        for package in JOB_PACKAGES
+        for function in _defined_in(package, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def all_streams() -> dict[str, type[StreamJob]]:
+    """Every streaming job's class."""
+    return {
+        job.__name__: job
+        for job in _defined_in("streaming", inspect.isclass)
+        if issubclass(job, StreamJob) and not inspect.isabstract(job)
+    }
+
+
+def _defined_in(package_name: str, kind: Callable[[Any], bool]) -> Iterator[Any]:
+    package = importlib.import_module(f"{__package__}.{package_name}")
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for name, member in vars(importlib.import_module(module.name)).items():
+            if kind(member) and member.__module__ == module.name and not name.startswith("_"):
+                yield member

@@ -10,17 +10,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from hourledger.catalog import all_jobs
+from hourledger.catalog import all_jobs, all_streams
 from hourledger.entities import CLIENTS, ENTITIES, PROJECTS
 from hourledger.errors import SyncError
 from hourledger.plans.run import SyncOptions
 from hourledger.plans.store_sync import sync_live
 from hourledger.plans.table_sync import sync_tables
 from hourledger.remote.pacing import Pace
+from hourledger.remote.rehearsal import ReadOnlyTransport
 from hourledger.remote.web import WebTransport
 from hourledger.session import build_session
 from hourledger.sinks.store_api import FAILED
 from hourledger.sources.database import Database
+from hourledger.sources.tables import Tables
+from hourledger.streaming.job import read_feed
+from hourledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,27 +67,42 @@ def _run_job(given: argparse.Namespace) -> None:
     job(*arguments).write.parquet(f"{given.output}/result")
 
 
+def _run_stream(given: argparse.Namespace) -> None:
+    spark = build_session()
+    job = all_streams()[given.job].over(Tables(spark, given.data), given.folder)
+    streams = [read_feed(spark, table, f"{given.inbox}/{table}") for table in job.feeds]
+    job.start(*streams, every=given.every).awaitTermination()
+    if given.output:
+        job.result().write.parquet(given.output)
+
+
 def _sync_tables(given: argparse.Namespace) -> None:
     sync_tables(build_session(), given.source, given.destination, given.snapshot, _options(given))
 
 
 def _sync_store(given: argparse.Namespace) -> None:
+    transport, spark = _web_transport(given), build_session()
+    folder = output_folder(spark, given.run_folder, "store-run")
+    if given.dry_run:
+        transport = ReadOnlyTransport(transport, f"{folder}/requests")
+    pace = Pace(given.interval_ms, given.writers, given.retries)
+    results = sync_live(spark, _database(given), transport, folder, _options(given), pace)
+    if failed := results.where(F.col("status") == FAILED).count():
+        raise SyncError(f"{failed} records were not written; see {folder}/results")
+
+
+def _database(given: argparse.Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
+    tables = {table: f"{given.schema}.{name}" for table, name in _DATABASE_TABLES.items()}
+    return Database(given.jdbc_url, login, tables, given.connections)
+
+
+def _web_transport(given: argparse.Namespace) -> WebTransport:
     if STORE_TOKEN not in os.environ:
         raise SyncError(f"set {STORE_TOKEN} to the record store's access token")
-    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
-    source_tables = {table: f"{given.schema}.{name}" for table, name in _DATABASE_TABLES.items()}
-    store_tables = {CLIENTS.name: given.clients_table, PROJECTS.name: given.projects_table}
+    tables = {CLIENTS.name: given.clients_table, PROJECTS.name: given.projects_table}
     filters = {CLIENTS.name: given.clients_filters, PROJECTS.name: given.projects_filters}
-    results = sync_live(
-        build_session(),
-        Database(given.jdbc_url, login, source_tables, given.connections),
-        WebTransport(given.store_url, store_tables, os.environ[STORE_TOKEN], given.view, filters),
-        given.run_folder,
-        _options(given),
-        Pace(given.interval_ms, given.writers, given.retries),
-    )
-    if failed := results.where(F.col("status") == FAILED).count():
-        raise SyncError(f"{failed} records were not written; see {given.run_folder}/results")
+    return WebTransport(given.store_url, tables, os.environ[STORE_TOKEN], given.view, filters)
 
 
 def _options(given: argparse.Namespace) -> SyncOptions:
@@ -118,6 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--data", required=True, help="the folder of input tables")
     add("--output", help="a new folder for all that the job gives; else some rows are shown")
 
+    add = command("stream", _run_stream, "run a streaming job, or resume it")
+    add("job", choices=sorted(all_streams()))
+    add("--data", required=True, help="the folder of the tables that stay fixed")
+    add("--inbox", required=True, help="where files land, in a subfolder named for their table")
+    add("--folder", required=True, help="the folder that keeps the job's tables and progress")
+    add("--every", help="keep running, as in '1 minute'; else stop once caught up")
+    add("--output", help="a new folder for the job's result once it has caught up")
+
     add = command("sync-tables", _sync_tables, "sync landed tables into tables", [shared])
     add("--source", required=True, help="the folder of source tables")
     add("--destination", required=True, help="the folder that keeps the synced tables")
@@ -134,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     for entity in ENTITIES:
         add(f"--{entity.name}-filters", nargs="*", help="query strings that cut the view in parts")
     add("--run-folder", required=True, help="a new folder for what the run reads and sends")
+    add("--dry-run", action="store_true", help="keep the requests in that folder; send none")
     add("--interval-ms", type=float, default=Pace().interval_ms, help="least time between calls")
     add("--writers", type=int, default=Pace().writers, help="tasks that share the calls")
     add("--retries", type=int, default=4, help="how often a throttled write is sent again")

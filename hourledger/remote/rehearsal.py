@@ -1,13 +1,14 @@
-"""Transports for rehearsing a run without touching a real store."""
+"""Transports for rehearsing a run without writing to a real store."""
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 
 from pyarrow import fs
 
-from hourledger.remote.transport import OK, REFUSED, Reply, Transport, WriteRequest
+from hourledger.remote.transport import OK, REFUSED, PageRequest, Reply, Transport, WriteRequest
 
 
 class AcceptingTransport(Transport):
@@ -54,5 +55,23 @@ class FolderTransport(AcceptingTransport):
             self._file = None
 
 
+class ReadOnlyTransport(FolderTransport):
+    """Reads a real store through ``reader``, but keeps the writes in a folder."""
+
+    def __init__(self, reader: Transport, folder: str):
+        super().__init__(folder)
+        self.reader = reader
+
+    def fetch(self, request: PageRequest) -> Reply:
+        return self.reader.fetch(request)
+
+    def stretches(self, entity: str) -> Sequence[str]:
+        return self.reader.stretches(entity)
+
+    def close(self) -> None:
+        super().close()
+        self.reader.close()
+
+
 def _made_up_id(request: WriteRequest, place: int) -> str:
     return "rec" + hashlib.sha256(f"{request.idempotency_key}:{place}".encode()).hexdigest()[:28]

@@ -79,25 +79,35 @@ def fetch_stretches(
 def follow_tokens(
     transport: Transport, stretch: Stretch, turns: Turns, attempts: int
 ) -> Iterator[dict[str, Any]]:
-    """Every fetch of one stretch, which ends early at a page that stays unreadable."""
+    """Every fetch of one stretch.
+
+    It ends early, with a page that has no readable fetch, if the attempts run out or a token
+    comes a second time. Either makes the scan incomplete.
+    """
     token, seen = None, set()
     for page_no in count(stretch.first_page_no):
+        asked = {"entity": stretch.entity, "page_no": page_no, "page_token": token}
+        if token in seen:
+            yield {**asked, "sent_at": _now(), "reply": "the page tokens run in a circle"}
+            return
+        seen.add(token)
         for _ in turns.attempts(attempts):
             fetch = _call(transport.fetch, PageRequest(stretch.entity, stretch.name, token), turns)
-            yield {"entity": stretch.entity, "page_no": page_no, "page_token": token, **fetch}
+            yield asked | fetch
             if page := _readable_page(fetch):
                 break
         if not page or page.get("offset") is None:
             return
         token = str(page["offset"])
-        if token in seen:
-            raise RuntimeError(f"the pages of {stretch.entity} run in a circle at token {token}")
-        seen.add(token)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _call(method: Callable[[Any], Reply], request: Any, turns: Turns) -> dict[str, Any]:
     turns.wait()
-    sent_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
+    sent_at, started = _now(), time.monotonic()
     try:
         status, body = method(request)
     except OSError as error:

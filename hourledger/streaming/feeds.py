@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def stream_entries_with_projects(
     The changes that are still waiting at the end go to a report.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "joined-feeds")
-    job = EntriesWithProjects(folder, tables.projects)
+    job = EntriesWithProjects.over(tables, folder)
     shared = ["change_id", "project_id", "is_deleted", "loaded_at"]
     released = replay(
         job,
@@ -61,12 +62,18 @@ class ChangeLanding(StreamJob):
     It remembers every change id, unless ``forget_after`` says how far apart copies can be.
     """
 
+    feeds = ("entry_changes",)
+
     def __init__(self, folder: str, spark: SparkSession, forget_after: str | None = None):
         super().__init__(folder)
         self.forget_after = forget_after
         self.spark = spark
         self.path = f"{folder}/changes"
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.spark)
+
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         once = self._dated(drop_copies(changes, "change_id", self.forget_after))
         # A file holds a run of change ids: a quiet day is not scattered, a busy one is shared.
@@ -93,6 +100,7 @@ class EntriesWithProjects(StreamJob):
     turn up. A stream-stream join can do neither, so both sides are kept as tables.
     """
 
+    feeds = ("entry_changes", "project_changes")
     _ENTRY = ("change_id", "entry_id", "project_id", "loaded_at")
 
     def __init__(self, folder: str, projects: DataFrame):
@@ -112,6 +120,10 @@ class EntriesWithProjects(StreamJob):
         self.arrivals = KeyedTable(f"{folder}/projects", ["project_id"], fixed)
         self.entries = KeyedTable(f"{folder}/entries", ["change_id"], no_entries)
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.projects)
+
     def writer(self, entry_changes: DataFrame, project_changes: DataFrame) -> DataStreamWriter:
         live = ~F.col("is_deleted") & F.col("project_id").isNotNull()
         entries = entry_changes.where(live).select(*self._ENTRY)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourledger.sources.schemas import SCHEMAS
+from hourledger.sources.tables import Tables
 from hourledger.workspace import exists, new_folder, publish
 
 _COPY_SPREAD = 64
@@ -18,11 +20,19 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress in ``folder``.
 
     A job that is built again on the same folder resumes where the last one stopped.
+    ``feeds`` names the tables whose rows its streams carry.
     """
 
+    feeds: ClassVar[tuple[str, ...]]
+
     def __init__(self, folder: str):
         self.folder = folder
 
+    @classmethod
+    @abstractmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        """The job with its fixed inputs taken from ``tables``."""
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep running with a trigger ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

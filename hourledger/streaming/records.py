@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -42,7 +44,7 @@ from hourledger.workspace import output_folder
 def stream_client_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The client table, after the source's clients have streamed into it."""
     tables = Tables(spark, data_dir)
-    job = ClientSync(output_folder(spark, out_dir, "client-sync"), tables.client_records)
+    job = ClientSync.over(tables, output_folder(spark, out_dir, "client-sync"))
     return replay(job, tables.clients).drop(*SCAN_ORDER, "last_change_id")
 
 
@@ -50,15 +52,15 @@ def stream_project_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The project table, after renames, status changes, moves and new projects have streamed in."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "project-sync")
-    job = ProjectSync(folder, tables.project_records, tables.clients, tables.client_records)
+    tables = Tables(spark, data_dir)
+    job = ProjectSync.over(tables, output_folder(spark, out_dir, "project-sync"))
     return replay(job, tables.project_changes).drop(*SCAN_ORDER, "in_view")
 
 
 def stream_totals_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The project table, synced once and then kept current under the stream of entry changes."""
     tables = Tables(spark, data_dir)
-    job = TotalsSync(output_folder(spark, out_dir, "totals-sync"), tables)
+    job = TotalsSync.over(tables, output_folder(spark, out_dir, "totals-sync"))
     records = replay(job, tables.entry_changes.select(*CHANGE_COLUMNS))
     return records.select("action", "ref", "project_id", "client_record_id", *TOTALS, "notes")
 
@@ -103,9 +105,15 @@ class _RecordSync(StreamJob):
 class ClientSync(_RecordSync):
     """Upserts a stream of source clients."""
 
+    feeds = ("src_clients",)
+
     def __init__(self, folder: str, client_records: DataFrame):
         super().__init__(folder, CLIENTS, client_records)
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.client_records)
+
     def writer(self, clients: DataFrame) -> DataStreamWriter:
         return client_rows(clients).writeStream.foreachBatch(self.apply)
 
@@ -120,6 +128,8 @@ class ProjectSync(_RecordSync):
     Deletes are ignored, as records are never removed, and so are changes to an unknown client.
     """
 
+    feeds = ("project_changes",)
+
     def __init__(
         self, folder: str, project_records: DataFrame, clients: DataFrame, client_records: DataFrame
     ):
@@ -127,6 +137,10 @@ class ProjectSync(_RecordSync):
         self.clients = clients
         self.client_records = client_records
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.project_records, tables.clients, tables.client_records)
+
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         states = changes.where(~F.col("is_deleted")).select(
             "project_id",
@@ -160,6 +174,10 @@ class TotalsSync(CorrectedTotals):
             sync(tables.spark, source, destination, LENIENT)
         self.records = KeyedTable(f"{folder}/records", ["record_id"], destination.read(PROJECTS))
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables)
+
     def correct(self, versions: DataFrame, step: int) -> DataFrame:
         touched = super().correct(versions, step)
         totals = settled(touched).select(key_text("project_id").alias("project_id"), *TOTALS)

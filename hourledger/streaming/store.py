@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,6 +56,8 @@ class KeyIndex(StreamJob):
     that an increment brings. Unreadable fetches go to ``quarantine``.
     """
 
+    feeds = ("dest_pages",)
+
     def __init__(self, folder: str, spark: SparkSession):
         super().__init__(folder)
         no_fetches = empty_table(spark, SCHEMAS["dest_pages"])
@@ -62,6 +66,10 @@ class KeyIndex(StreamJob):
         self.sightings = KeyedTable(f"{folder}/sightings", _SIGHTING, no_sightings)
         self.index = KeyedTable(f"{folder}/index", _KEY, _last_sightings(no_sightings))
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.spark)
+
     def writer(self, fetches: DataFrame) -> DataStreamWriter:
         return of_synced_entities(fetches).writeStream.foreachBatch(self.apply)
 
@@ -88,11 +96,17 @@ class KeyIndex(StreamJob):
 class WriteMonitor(StreamJob):
     """Counts a stream of logged calls in sliding windows, and flags those with many failures."""
 
+    feeds = ("write_calls",)
+
     def __init__(self, folder: str, spark: SparkSession):
         super().__init__(folder)
         no_windows = _windows(_sized(empty_table(spark, SCHEMAS["write_calls"])))
         self.windows = KeyedTable(f"{folder}/windows", ["run_id", "window_start"], no_windows)
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.spark)
+
     def writer(self, calls: DataFrame) -> DataStreamWriter:
         moved = _windows(drop_copies(_sized(calls), "call_id")).writeStream.outputMode("update")
         return moved.foreachBatch(self.windows.upsert)

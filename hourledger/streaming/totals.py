@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -42,8 +44,7 @@ def stream_project_financials(
 ) -> DataFrame:
     """Every synced project's totals, after the time entries have streamed in."""
     tables = Tables(spark, data_dir)
-    projects = synced_projects(tables.projects, tables.clients)
-    job = ProjectTotals(output_folder(spark, out_dir, "project-totals"), projects)
+    job = ProjectTotals.over(tables, output_folder(spark, out_dir, "project-totals"))
     return replay(job, tables.entries.select(*PRICING_COLUMNS))
 
 
@@ -52,8 +53,7 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Hours, cost and billing per client and booking day, after the entries have streamed in."""
     tables = Tables(spark, data_dir)
-    owners = pin(project_owners(tables.projects, tables.clients), "owners")
-    job = DailyTotals(output_folder(spark, out_dir, "daily-totals"), owners)
+    job = DailyTotals.over(tables, output_folder(spark, out_dir, "daily-totals"))
     return replay(job, tables.entries.select(*PRICING_COLUMNS, "created_at"))
 
 
@@ -62,19 +62,25 @@ def stream_corrected_financials(
 ) -> DataFrame:
     """Every project's totals, after the edits, moves and deletes of entries have streamed in."""
     tables = Tables(spark, data_dir)
-    job = CorrectedTotals(output_folder(spark, out_dir, "corrected-totals"), tables.entries)
+    job = CorrectedTotals.over(tables, output_folder(spark, out_dir, "corrected-totals"))
     return replay(job, tables.entry_changes.select(*CHANGE_COLUMNS))
 
 
 class ProjectTotals(StreamJob):
     """Sums a stream of new time entries per project. Spark's state holds one row for each."""
 
+    feeds = ("time_entries",)
+
     def __init__(self, folder: str, projects: DataFrame):
         super().__init__(folder)
         self.projects = projects
         no_entries = empty_table(projects.sparkSession, SCHEMAS["time_entries"])
         self.totals = KeyedTable(f"{folder}/totals", ["project_id"], project_totals(no_entries))
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, synced_projects(tables.projects, tables.clients))
+
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         moved = project_totals(entries).writeStream.outputMode("update")
         return moved.foreachBatch(self.totals.upsert)
@@ -92,6 +98,7 @@ class DailyTotals(StreamJob):
     cannot do, and is then added to the days that are already written.
     """
 
+    feeds = ("time_entries",)
     _KEY = ("client_id", "booked_date")
 
     def __init__(self, folder: str, owners: DataFrame):
@@ -101,6 +108,10 @@ class DailyTotals(StreamJob):
         no_days = self._per_client(self._per_project(no_entries))
         self.days = KeyedTable(f"{folder}/days", self._KEY, no_days)
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, pin(project_owners(tables.projects, tables.clients), "owners"))
+
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         dated = entries.select(*PRICING_COLUMNS, "created_at").dropna(subset="created_at")
         return dated.writeStream.foreachBatch(self.add)
@@ -129,6 +140,8 @@ class CorrectedTotals(StreamJob):
     increment reads only the id ranges that it touches, and writes only what moved.
     """
 
+    feeds = ("entry_changes",)
+
     def __init__(self, folder: str, entries: DataFrame):
         super().__init__(folder)
         self.ledger = Ledger(f"{folder}/balances", opening_balances(entries))
@@ -136,6 +149,10 @@ class CorrectedTotals(StreamJob):
         first_versions = entry_versions(entries).withColumn("replaced", nothing)
         self.versions = KeyedTable(f"{folder}/versions", ["entry_id"], first_versions)
 
+    @classmethod
+    def over(cls, tables: Tables, folder: str) -> Self:
+        return cls(folder, tables.entries)
+
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         return change_versions(changes).writeStream.foreachBatch(self.correct)
 

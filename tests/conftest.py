@@ -13,7 +13,6 @@ QUICK_START = {
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.ui.explainMode": "simple",
 }
 
 

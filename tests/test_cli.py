@@ -3,7 +3,7 @@ from hourledger.cli import main
 from hourledger.entities import PROJECTS
 from hourledger.sinks.record_tables import RecordTables
 from tests.small_firm import SOURCE, TABLES
-from tests.support import write_tables
+from tests.support import by_key, frame, write_tables
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -25,6 +25,16 @@ def test_a_job_keeps_its_report_beside_its_result(spark, tmp_path):
     assert spark.read.parquet(f"{output}/written").count() == 3
 
 
+def test_a_stream_resumes_with_the_files_that_landed_since(spark, tmp_path):
+    data_dir, landing = write_tables(tmp_path / "firm", **TABLES), tmp_path / "inbox/time_entries"
+    places = [f"--data={data_dir}", f"--inbox={landing.parent}", f"--folder={tmp_path}/job"]
+    for night in (1, 2):
+        frame(spark, "time_entries", [(night, 10, 2.0, 3.0)]).write.parquet(f"{landing}/{night}")
+        output = str(tmp_path / f"night-{night}")
+        assert main(["stream", "ProjectTotals", *places, f"--output={output}"]) == 0
+        assert by_key(spark.read.parquet(output), "project_id")[10].total_cost == 6.0 * night
+
+
 def test_a_stopped_sync_fails_the_command_until_it_is_told_to_go_on(spark, tmp_path):
     data_dir = write_tables(tmp_path / "firm", **SOURCE, dest_clients=[("recC1", 0, True, None)])
     folder = str(tmp_path / "destination")

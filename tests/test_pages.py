@@ -8,8 +8,7 @@ import pytest
 from hourledger.audits.scans import audit_pages
 from hourledger.entities import CLIENTS
 from hourledger.errors import IncompleteScan
-from hourledger.remote.pacing import UNPACED, Pace, Turns
-from hourledger.remote.tasks import Stretch, follow_tokens
+from hourledger.remote.pacing import UNPACED, Pace
 from hourledger.remote.transport import Reply
 from hourledger.sources.pages import fetch_pages, land_scan, parse_fetches, parse_records
 from tests.stores import PagedStore, page
@@ -109,8 +108,11 @@ def test_a_page_that_stays_unreadable_makes_the_scan_incomplete(spark, tmp_path)
         scan.require_complete()
 
 
-def test_tokens_that_run_in_a_circle_are_an_error():
+def test_tokens_that_run_in_a_circle_make_the_scan_incomplete(spark, tmp_path):
     again = [Reply(200, page(offset="again"))]
     store = PagedStore({("clients", None, None): again, ("clients", None, "again"): again})
-    with pytest.raises(RuntimeError, match="circle"):
-        list(follow_tokens(store, Stretch("clients", None, 0), Turns(UNPACED, 0), attempts=1))
+    fetches = fetch_pages(spark, store, str(tmp_path / "pages"), UNPACED)
+    scan = land_scan(fetches, str(tmp_path / "scan"))
+    assert "circle" in scan.quarantine.first().body
+    with pytest.raises(IncompleteScan, match="clients page 2"):
+        scan.require_complete()
