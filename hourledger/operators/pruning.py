@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 _BLOCK_BITS = 16
 _MOST_BLOCKS = 100_000
-_MOST_RANGES = 64
+# A much longer filter makes a generated method too large for the JVM to compile.
+_MOST_RANGES = 16
 
 
-def near_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+def near_ids(
+    rows: DataFrame, ids: DataFrame, column: str, most_ranges: int = _MOST_RANGES
+) -> DataFrame:
     """Filter ``rows`` to a few ranges of the integer ``column`` that cover all of ``ids``.
 
     A join does not reach the scan, but these ranges do, and parquet then skips the row groups
@@ -26,7 +29,7 @@ def near_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     if not blocks:
         return rows.limit(0)
     gaps = [(high, low) for (_, _, high), (_, low, _) in pairwise(blocks)]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most_ranges - 1]
     edges = sorted([blocks[0][1], blocks[-1][2], *(edge for gap in widest for edge in gap)])
     ranges = [f"{column} BETWEEN {low} AND {high}" for low, high in zip(edges[::2], edges[1::2])]
     return rows.where(" OR ".join(ranges))

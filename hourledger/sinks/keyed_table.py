@@ -11,6 +11,7 @@ from hourledger.operators.joins import is_small, lookup
 from hourledger.operators.latest import latest
 from hourledger.operators.pruning import near_ids
 from hourledger.sinks.versions import Versions
+from hourledger.workspace import pin
 
 _STEP = "_step"
 
@@ -58,10 +59,14 @@ class KeyedTable:
         return written.where(F.col(_STEP) == step).select(*self.columns)
 
     def _among(self, rows: DataFrame, values: DataFrame) -> DataFrame:
+        if is_small(rows):
+            return rows.join(values, values.columns, "left_semi")
+        # Once stored, the values have a known size, and few of them spare the rows a shuffle.
+        values = pin(values, "wanted-keys")
         # Only a part of the key can be shared by many rows.
         if rest_of_key := [name for name in self.key if name not in values.columns]:
             return lookup(rows, values, values.columns, "left_semi", row_id=rest_of_key[0])
-        if dict(values.dtypes)[self.key[0]] == "bigint" and not is_small(rows):
+        if dict(values.dtypes)[self.key[0]] == "bigint":
             rows = near_ids(rows, values, self.key[0])
         return rows.join(values, values.columns, "left_semi")
 

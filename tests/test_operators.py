@@ -63,15 +63,16 @@ def test_small_means_under_the_sessions_broadcast_limit(spark):
     assert not is_small(session.range(1_000_000))
 
 
-def test_id_ranges_reach_the_scan_and_cover_every_id(spark, tmp_path, capsys):
+@pytest.mark.parametrize(("settings", "kept"), [({"most_ranges": 64}, 1 / 3), ({}, 1 / 2)])
+def test_id_ranges_reach_the_scan_and_cover_every_id(spark, tmp_path, capsys, settings, kept):
     stored = save(spark.range(-(10**9), 10**9, 10**5), str(tmp_path / "ids"))
     wanted = [-(2**63), *range(-(10**9), 0, 10**7), *range(9 * 10**8, 10**9, 10**5), 2**63 - 1]
     ids = frame(spark, "id long", [(None,), *((one,) for one in wanted)])
 
-    near = near_ids(stored, ids, "id")
+    near = near_ids(stored, ids, "id", **settings)
 
     assert {row.id for row in near.collect()} >= set(wanted[1:-1])
-    assert near.count() < stored.count() / 3
+    assert near.count() < stored.count() * kept
     near.explain("formatted")
     assert "PushedFilters: [Or(" in capsys.readouterr().out
     assert near_ids(stored, ids.limit(0), "id").isEmpty()
