@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hourledger.errors import DuplicateIds
 from hourledger.operators.financials import project_owners, synced_projects
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
@@ -111,6 +112,13 @@ def test_entry_changes_reach_the_synced_records_and_no_others(feeding, firm):
     ]
 
 
+def test_the_continuous_sync_checks_its_source_like_any_other(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "firm", src_projects=[(1,), (1,)]))
+    with pytest.raises(DuplicateIds):
+        TotalsSync(str(tmp_path / "job"), tables)
+    assert not (tmp_path / "job").exists()
+
+
 def test_a_client_that_comes_again_updates_the_record_that_it_created(feeding, firm):
     deliver = feeding(lambda folder: ClientSync(folder, firm.client_records), "src_clients")
     (created,) = deliver([(3, "Cedar", True)] * 2).result().where("action = 'create'").collect()
