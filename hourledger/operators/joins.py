@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.operators.frequent import frequent_values
+from hourledger.session import shuffle_partitions
 
 _SALT = "_salt"
 _LEAST_HOT_SHARE = 1e-4
-_PIECES_PER_PARTITION = 8
+_PIECES_PER_PARTITION = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, row_id: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    row_id: str,
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has each key once; ``how`` is inner or a left join.
+    """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
     If either side is under the session's broadcast limit, a plain join has no large task.
-    Otherwise the key columns of ``rows`` are read once to find the hot keys, null among them.
-    Their rows are spread over many tasks by a hash of ``row_id``, so that a retried task
-    spreads them alike, and only the table rows of those keys are copied.
+    Otherwise the rows of the hot keys, null among them, are spread over as many tasks as each
+    key's share calls for. That goes by a hash of ``row_id``, so that a retried task spreads them
+    alike, and only the table rows of those keys are copied.
+
+    Finding the hot keys takes one pass over the key columns of ``rows``. If ``table`` is stored
+    and already counts the rows of each key, name that column in ``counted_in`` to spare the pass.
 
     Adaptive execution cannot be left to do this: it does not split a join whose other side
     comes straight from an aggregation, as every key index does.
@@ -33,17 +44,18 @@ def lookup(
         return rows.join(table, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
+    share = max(0.25 / partitions, _LEAST_HOT_SHARE)
     # At most 2 / _LEAST_HOT_SHARE hashes, however large the table is.
-    hot = frequent_values(rows, key_hash, max(0.25 / partitions, _LEAST_HOT_SHARE)).collect()
+    if counted_in:
+        hot = _counted_shares(table, key_hash, counted_in, share)
+    else:
+        found = frequent_values(rows, key_hash, share).collect()
+        hot = {key.value: key.estimate / key.total for key in found}
     if not hot:
         return rows.join(table, keys, how)
 
-    hottest_share = max(key.estimate / key.total for key in hot)
-    pieces = F.when(
-        key_hash.isin([key.value for key in hot]),
-        math.ceil(hottest_share * partitions * _PIECES_PER_PARTITION),
-    ).otherwise(1)
+    pieces = _pieces(key_hash, hot, partitions)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
@@ -54,3 +66,21 @@ def is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= limit
+
+
+def _counted_shares(
+    table: DataFrame, key_hash: Column, counted_in: str, share: float
+) -> dict[int, float]:
+    total = table.agg(F.sum(counted_in)).first()[0] or 0
+    hot = table.where(F.col(counted_in) > total * share).select(key_hash, counted_in)
+    return {value: count / total for value, count in hot.collect()}
+
+
+def _pieces(key_hash: Column, shares: dict[int, float], partitions: int) -> Column:
+    """Into how many pieces a key is cut: a power of two, which keeps the expression short."""
+    hashes_by_pieces = defaultdict(list)
+    for value, share in shares.items():
+        needed = math.ceil(share * partitions * _PIECES_PER_PARTITION)
+        hashes_by_pieces[1 << (needed - 1).bit_length()].append(value)
+    choices = [F.when(key_hash.isin(hashes), n) for n, hashes in sorted(hashes_by_pieces.items())]
+    return F.coalesce(*choices, F.lit(1))

@@ -1,7 +1,7 @@
 """Talking to a record store from inside Spark tasks.
 
-This is the only code of the library that runs in Python on the executors. It travels with each
-task, so the executors need no installation of the package.
+This is the only code of the sync that runs in Python on the executors. It travels with each task,
+so the executors need no installation of the package.
 """
 
 import sys

@@ -6,8 +6,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 
-from pyarrow import fs
-
+from hourledger.remote.files import locate
 from hourledger.remote.transport import OK, REFUSED, PageRequest, Reply, Transport, WriteRequest
 
 
@@ -35,16 +34,18 @@ class FolderTransport(AcceptingTransport):
     """Accepts every call and keeps the requests in a shared folder, as lines of JSON.
 
     Each task writes one file, named for its first request, so a retried task leaves no copy.
+    The folder is made at once, so that one out of reach stops a run before its first call.
     """
 
     def __init__(self, folder: str):
+        system, path = locate(folder)
+        system.create_dir(path)
         self.folder = folder
         self._file = None
 
     def send(self, request: WriteRequest) -> Reply:
         if self._file is None:
-            system, path = fs.FileSystem.from_uri(self.folder)
-            system.create_dir(path)
+            system, path = locate(self.folder)
             self._file = system.open_output_stream(f"{path}/{request.idempotency_key}.json")
         self._file.write(json.dumps(request._asdict()).encode() + b"\n")
         return super().send(request)

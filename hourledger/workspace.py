@@ -1,7 +1,8 @@
 """The shared folder that holds intermediate tables, and small file system helpers.
 
 Lineage is cut by writing parquet below ``spark.checkpoint.dir``, so that a lost executor costs
-only its running tasks. Nothing here overwrites or removes a file.
+only its running tasks. Nothing here overwrites a file, and only ``scratch`` removes any: the
+folder that it made itself.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -27,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hourledger-"))
     return context.getCheckpointDir()
@@ -36,8 +41,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, filed under the application's id."""
     application = spark.sparkContext.applicationId
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    return _qualified(spark, f"{shared_root(spark)}/hourledger/{application}/{name}")
+    return _qualified(spark, f"{shared_root(spark)}/hourledger/{application}/{_unique(purpose)}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -58,7 +62,24 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def pin(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and return the stored copy."""
-    return save(rows, new_folder(rows.sparkSession, purpose))
+    return _pin_in(_scratch_folder.get(), rows, purpose)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Put the tables pinned inside the block into a new folder, and remove it afterwards.
+
+    Yields a function like ``pin`` for the results that must outlive the block.
+    """
+    keep = partial(_pin_in, _scratch_folder.get())
+    folder = new_folder(spark, "scratch")
+    outer = _scratch_folder.set(folder)
+    try:
+        yield keep
+    finally:
+        _scratch_folder.reset(outer)
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
 
 
 @contextmanager
@@ -98,6 +119,15 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not publish {staged} as {target}")
 
 
+def _pin_in(folder: str | None, rows: DataFrame, purpose: str) -> DataFrame:
+    path = f"{folder}/{_unique(purpose)}" if folder else new_folder(rows.sparkSession, purpose)
+    return save(rows, path)
+
+
+def _unique(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def _qualified(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
     return system.makeQualified(path).toString()
