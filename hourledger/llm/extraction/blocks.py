@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +25,7 @@ _UNSHOWN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_WEIGHTS = {"h1": 6, "h2": 5, "h3": 4, "h4": 3, "h5": 2, "h6": 1}
 # Elements whose end tag may be left out before the next of their kind.
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 
@@ -42,48 +45,74 @@ _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_COUNTS = ("words", "link_words", "in_article", "in_furniture", "in_header", "is_heading")
+_COUNTS = "words link_words article_marks in_furniture in_header heading beside_bulk".split()
 BLOCKS_TYPE = f"array<struct<text:string,{','.join(f'{name}:int' for name in _COUNTS)}>>"
 _BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(_COUNTS, pa.int32())))
 
 
+class _Block(NamedTuple):
+    """``article_marks`` is 2 inside an article element, and 1 inside one that is named like it."""
+
+    text: str
+    words: int
+    link_words: int
+    article_marks: int
+    in_furniture: int
+    in_header: int
+    heading: int
+
+
+@dataclass(slots=True)
+class _Extent:
+    """The blocks of an element. ``prose`` weighs the plain words in it and in its children."""
+
+    parent: _Extent | None
+    first: int
+    is_part_of_article: bool = False
+    end: float = math.inf
+    prose: int = 0
+
+
 class _Context(NamedTuple):
     """What the open elements say about the text inside the innermost, ``tag``."""
 
+    extent: _Extent
     tag: str = ""
     block_tag: str = ""
     unshown: bool = False
     link: bool = False
-    article: bool = False
+    article: int = 0
     frame: bool = False
     aside: bool = False
     header: bool = False
-    heading: bool = False
+    heading: int = 0
 
-    def entering(self, tag: str, attributes: dict[str, str | None]) -> _Context:
+    def entering(self, tag: str, attributes: dict[str, str | None], extent: _Extent) -> _Context:
         names = {tag} if tag in ("html", "body", "main") else {tag, *_named(attributes)}
         frame, aside = bool(names & _FRAME_WORDS), bool(names & _ASIDE_WORDS)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         # A layout's wrapper may be named after its sidebar, and some sites wrap all in a form.
         starts_afresh = tag in ("article", "main")
         return _Context(
+            extent,
             tag,
             self.block_tag if tag in _INLINE else tag,
             self.unshown or hidden or tag in _UNSHOWN,
             self.link or (tag == "a" and "href" in attributes),
-            self.article or bool(names & _ARTICLE_WORDS),
+            max(self.article, bool(names & _ARTICLE_WORDS) + (tag == "article")),
             frame or (self.frame and not starts_afresh),
             aside or self.aside or tag in ("nav", "footer"),
             "header" in names or (self.header and not starts_afresh),
-            self.heading or tag in _HEADINGS,
+            _HEADING_WEIGHTS.get(tag, self.heading),
         )
 
 
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple] = []
-        self._open = [_Context()]
+        self.blocks: list[_Block] = []
+        self.extents = [_Extent(None, 0)]
+        self._open = [_Context(self.extents[0])]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_words = 0
@@ -101,16 +130,22 @@ class _Flattener(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         if tag not in _VOID:
-            self._open.append(self._open[-1].entering(tag, dict(attrs)))
+            outer = self._open[-1]
+            if tag not in _INLINE:
+                self.extents.append(_Extent(outer.extent, len(self.blocks), outer.article > 1))
+            extent = outer.extent if tag in _INLINE else self.extents[-1]
+            self._open.append(outer.entering(tag, dict(attrs), extent))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self._depths[tag]:
-            closed = self._open.pop().tag
-            self._depths[closed] -= 1
-            if closed not in _INLINE and closed not in _UNSHOWN:
-                self._end_block()
-            if closed == tag:
+            closed = self._open.pop()
+            self._depths[closed.tag] -= 1
+            if closed.tag not in _INLINE:
+                if closed.tag not in _UNSHOWN:
+                    self._end_block()
+                closed.extent.end = len(self.blocks)
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -139,9 +174,13 @@ class _Flattener(HTMLParser):
             return
         if place := self._context:
             words = "".join(self._parts).split()
-            flags = place.article, place.frame or place.aside, place.header, place.heading
-            counts = len(words), min(self._link_words, len(words)), *map(int, flags)
-            self.blocks.append((" ".join(words), *counts))
+            linked = min(self._link_words, len(words))
+            furniture = int(place.frame or place.aside)
+            marks = place.article, furniture, int(place.header), place.heading
+            self.blocks.append(_Block(" ".join(words), len(words), linked, *marks))
+            for extent in (place.extent, place.extent.parent):
+                if extent and not furniture:
+                    extent.prose += (len(words) - linked) * (1 + place.article)
         self._parts, self._link_words, self._context = [], 0, None
 
 
@@ -159,7 +198,32 @@ def _blocks_of(html: str) -> list[tuple]:
     html = re.sub(r"&#0*[1-9][0-9]{7,};?", "\ufffd", re.sub(r"&#0{2,}", "&#0", html))
     flattener.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     flattener.close()
-    return flattener.blocks
+    blocks, bulk = flattener.blocks, _bulk(flattener.blocks, flattener.extents)
+    return [(*block, int(not bulk.first <= n < bulk.end)) for n, block in enumerate(blocks)]
+
+
+def _bulk(blocks: list[_Block], extents: list[_Extent]) -> _Extent:
+    """The element with the most prose, widened until it holds the headline that leads to it.
+
+    Without a headline it must hold most of the page's plain words. An article is never divided.
+    """
+    bulk = max(extents, key=lambda extent: extent.prose)
+    headings = [
+        (block.heading, -abs(place - bulk.first), place)
+        for place, block in enumerate(blocks)
+        if block.heading and place < bulk.end and not block.in_furniture
+    ]
+    plain = [0, *accumulate((b.words - b.link_words) * (1 - b.in_furniture) for b in blocks)]
+    headline = max(headings)[-1] if headings else None
+
+    def is_wide_enough(extent: _Extent) -> bool:
+        if headline is not None:
+            return extent.first <= headline
+        return 2 * (plain[min(extent.end, len(blocks))] - plain[extent.first]) >= plain[-1]
+
+    while bulk.is_part_of_article or not is_wide_enough(bulk):
+        bulk = bulk.parent
+    return bulk
 
 
 def _named(attributes: dict[str, str | None]) -> list[str]:

@@ -22,6 +22,11 @@ _MARKED_LAYOUTS = (
     "<div class='ad'>{line}</div>{body}<form>{line}</form></div>"
     "<div><h4>{label}</h4>{prose}</div><div>{links}</div>",
     "<article>{headline}{body}</article>",
+    "<article>{headline}{body}<aside>{prose}</aside>{more}<div class='related'>{menu}</div>"
+    "<div class='comments'><article>{prose}</article></div></article><article>{prose}</article>",
+    "<article><section>{body}</section><section>{more}</section></article><div>{prose}</div>",
+    "<main><div>{line}</div><article>{headline}{body}{more}</article><div>{prose}</div></main>",
+    "<main>{headline}{body}{more}</main><article><h3>{label}</h3>{prose}</article>",
 )
 # Layouts in which only the blocks themselves tell.
 _UNMARKED_LAYOUTS = (
@@ -31,6 +36,8 @@ _UNMARKED_LAYOUTS = (
     "<header><h1>{label}</h1></header><div class='cookie'>{prose}</div><nav>{menu}</nav>"
     "{headline}{body}<div class='comments'>{prose}</div><footer>{line}</footer>",
     "{menu}{headline}{body}{menu}<h4>{label}</h4>{menu}<div>{line}</div>",
+    "<div>{prose}</div><div>{menu}</div><div>{headline}{body}{more}</div>"
+    "<div><h3>{label}</h3><div>{prose}</div><div>{prose}</div></div><div>{line}</div>",
     "{headline}{body}",
     "{body}",
 )
@@ -54,17 +61,21 @@ class _Writer:
 
     def page(self, layout: str, is_marked: bool) -> dict[str, str]:
         headline = self._words(1, 14)
-        body = [self._block(is_marked) for _ in range(self._random.randint(1, 9))]
+        body, more = (
+            [self._block(is_marked) for _ in range(self._random.randint(1, 9))] for _ in range(2)
+        )
         html = layout.format(
             headline=f"<h1>{headline}</h1>",
             body="".join(markup for markup, _ in body),
+            more="".join(markup for markup, _ in more),
             label=self._words(1, 4),
             line=self._words(4, 14),
             prose=f"<p>{self._words(8, 70)}</p>",
             links=" | ".join(self._links()),
             menu=f"<ul><li>{'<li>'.join(self._links())}</ul>",
         )
-        lines = [headline] * ("{headline}" in layout) + [text for _, text in body]
+        blocks = body + more * ("{more}" in layout)
+        lines = [headline] * ("{headline}" in layout) + [text for _, text in blocks]
         return {"html": html, "text": "\n".join(lines)}
 
     def _block(self, is_marked: bool) -> tuple[str, str]:

@@ -3,7 +3,7 @@
 After Kohlschütter, Fankhauser and Nejdl (2010), a decision tree looks at the word count and link
 density of each block and of its two neighbours. It also sees the region that the markup puts the
 block in, since an advert or a reader's comment can have just the shape of a paragraph. Python only
-tokenizes the HTML; features, tree and text are SQL over each page's array, without a shuffle.
+flattens the HTML; features, tree and text are SQL over each page's array, without a shuffle.
 """
 
 from __future__ import annotations
@@ -31,31 +31,31 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
     if classifier is None:
         classifier = train_block_classifier(pages.sparkSession.createDataFrame(labelled_pages()))
 
-    def main_blocks(has_article: Column) -> Column:
-        return F.filter("blocks", lambda _, at: predict(classifier, _features(at, has_article)))
+    def main_blocks(page_marks: Column) -> Column:
+        return F.filter("blocks", lambda _, at: predict(classifier, _features(at, page_marks)))
 
-    text = F.array_join(let(_has_article(), main_blocks)["text"], "\n")
+    text = F.array_join(let(_page_marks(), main_blocks)["text"], "\n")
     extracted = _flattened(pages, "page_id", "url").select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def train_block_classifier(
-    labelled: DataFrame, max_depth: int = 7, max_examples: int = 100_000
+    labelled: DataFrame, max_depth: int = 10, max_examples: int = 100_000
 ) -> Tree:
     """Fit the tree on pages ``labelled(html, text)``; a block is main if it is a line of ``text``.
 
     At most ``max_examples`` blocks, chosen by a hash, are collected for the fit.
     """
 
-    def examples(has_article: Column) -> Column:
+    def examples(page_marks: Column) -> Column:
         def example(block: Column, at: Column) -> Column:
-            features = [value.alias(name) for name, value in _features(at, has_article).items()]
+            features = [value.alias(name) for name, value in _features(at, page_marks).items()]
             is_main = F.array_contains(F.split(text_or_empty(), "\n"), block["text"])
             return F.struct(F.xxhash64(block, at).alias("lot"), is_main.alias("is_main"), *features)
 
         return F.transform("blocks", example)
 
-    blocks = _flattened(labelled, "text").select(F.inline(let(_has_article(), examples)))
+    blocks = _flattened(labelled, "text").select(F.inline(let(_page_marks(), examples)))
     table = blocks.orderBy("lot").limit(max_examples).drop("lot").toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_main")
@@ -69,19 +69,23 @@ def _flattened(pages: DataFrame, *carried: str) -> DataFrame:
     return pages.select(*carried, html).mapInArrow(flatten_pages, schema)
 
 
-def _has_article() -> Column:
-    return F.exists("blocks", lambda b: b["in_article"] > b["in_furniture"] + b["in_header"])
+def _page_marks() -> Column:
+    """How clearly the markup calls the bulk of the page an article."""
+    bulk = F.filter("blocks", lambda b: b["beside_bulk"] + b["in_furniture"] + b["in_header"] == 0)
+    return F.zeroifnull(F.array_max(bulk["article_marks"]))
 
 
-def _features(at: Column, has_article: Column) -> dict[str, Column]:
+def _features(at: Column, page_marks: Column) -> dict[str, Column]:
     """The features of the block at an index. A neighbour that is missing has no words."""
     block = F.get("blocks", at)
+    marks, is_heading = block["article_marks"], block["heading"] > 0
     features = {
         "in_furniture": block["in_furniture"],
-        "in_article": block["in_article"],
-        "beside_article": has_article.cast("int") * (1 - block["in_article"]),
-        "in_header": block["in_header"] * (1 - block["is_heading"] * block["in_article"]),
-        "is_heading": block["is_heading"],
+        "in_header": F.when(is_heading & (marks > 0), 0).otherwise(block["in_header"]),
+        "article_marks": marks,
+        "marks_beyond_page": marks - page_marks,
+        "beside_bulk": block["beside_bulk"],
+        "is_heading": is_heading.cast("int"),
     }
     for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
         near = F.get("blocks", at + step)

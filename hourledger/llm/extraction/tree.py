@@ -21,24 +21,13 @@ class Branch(NamedTuple):
 
 Tree = Branch | bool
 
+# A subtree stays only if it gets so many more examples right than a leaf would, per split.
+_LEAST_GAIN = 4
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int) -> Tree:
-    """Split greedily by Gini impurity. Of equally good features the first is taken."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if not max_depth or labels.all() or not labels.any():
-        return majority
-    splits = {name: _best_split(values, labels) for name, values in features.items()}
-    name = min(splits, key=lambda name: splits[name][0])
-    impurity, threshold = splits[name]
-    if impurity == np.inf:
-        return majority
 
-    def subtree(rows: np.ndarray) -> Tree:
-        chosen = {other: values[rows] for other, values in features.items()}
-        return fit_tree(chosen, labels[rows], max_depth - 1)
-
-    low, high = subtree(features[name] <= threshold), subtree(features[name] > threshold)
-    return low if low == high else Branch(name, threshold, low, high)
+def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int) -> Tree:
+    """Split greedily by Gini impurity, then prune. Of equally good features the first is taken."""
+    return _grown(features, labels, max_depth)[0]
 
 
 def predict(tree: Tree, features: Mapping[str, Column]) -> Column:
@@ -48,6 +37,26 @@ def predict(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(goes_low, predict(tree.low, features)).otherwise(predict(tree.high, features))
 
 
+def _grown(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int) -> tuple[Tree, int]:
+    """The tree and its cost: the examples that it gets wrong, plus a charge for each split."""
+    majority = bool(2 * labels.sum() > len(labels))
+    leaf = majority, int((labels != majority).sum())
+    if not depth or leaf[1] <= _LEAST_GAIN:
+        return leaf
+    splits = {name: _best_split(values, labels) for name, values in features.items()}
+    name = min(splits, key=lambda name: splits[name][0])
+    impurity, threshold = splits[name]
+    if impurity == np.inf:
+        return leaf
+
+    (low, low_cost), (high, high_cost) = (
+        _grown({other: values[rows] for other, values in features.items()}, labels[rows], depth - 1)
+        for rows in (features[name] <= threshold, features[name] > threshold)
+    )
+    cost = low_cost + high_cost + _LEAST_GAIN
+    return (Branch(name, threshold, low, high), cost) if cost < leaf[1] else leaf
+
+
 def _best_split(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:

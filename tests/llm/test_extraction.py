@@ -11,7 +11,7 @@ from tests.support import by_key, frame, rows_of, sample_dir
 
 PAGES = "page_id long, url string, html string"
 FIRST = "The harbour reopened on Monday after a winter of repairs to its northern wall and cranes."
-SECOND = "Fishing crews said that the longer quay would let them land their catch at any state of tide."
+SECOND = "Fishing crews said that the longer quay would let them land their catch at any tide."
 OTHER = "I have lived here for forty years and I never thought that I would see this work finished."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>Local news</a><li><a href=/c>Contact</a></ul>"
 STORY = f"<h1>Harbour reopens</h1><p>{FIRST}<p>{SECOND}"
@@ -21,7 +21,7 @@ CASES = [
     (None, ""),
     ("", ""),
     (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
-    (f"<title>T</title><script>a='</p>x'</script><style>p{{}}</style><!-- c --><main>{STORY}", MAIN),
+    (f"<title>T</title><script>'</p>x'</script><style>p{{}}</style><!-- c --><main>{STORY}", MAIN),
     (
         f"<body class='has-sidebar'><div id=cookieNotice>{OTHER}</div><header>{MENU}</header>"
         f"<form><div class='wrap sidebar-left'><article>{STORY}<aside>{OTHER}</aside>"
@@ -30,6 +30,7 @@ CASES = [
         MAIN,
     ),
     (f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{MENU}</div><div>© 2024</div>", MAIN),
+    (f"<div id=a><p>{OTHER}</div><div id=b>{STORY}</div><div id=c><div><p>{OTHER}</div>", MAIN),
     (f"<div role=navigation>{OTHER}</div><div>{STORY}</div><div id=sidebar>{OTHER}</div>", MAIN),
     (
         "<article><p> a&amp;b\n\t<b>c</b>d&nbsp;&#x1F600;<br>e<br><br>f</i></p>g<li>&lt;p&gt;<![x]>",
@@ -58,7 +59,7 @@ def test_blocks_of_held_out_pages_are_classified(spark):
 
 
 def test_the_labels_decide_what_is_extracted(spark):
-    labelled = [(f"{MENU}{STORY}", "Home\nLocal news\nContact"), (None, None)]
+    labelled = [(f"{MENU}{STORY}", "Home\nLocal news\nContact")] * 5 + [(None, None)]
     classifier = train_block_classifier(frame(spark, "html string, text string", labelled))
     page = frame(spark, PAGES, [(None, "u", f"<p>{OTHER}<p><a href=/>Index</a>")] * 2)
     assert rows_of(extract_main_text(page, classifier)) == [(None, "u", "Index", 5)] * 2
