@@ -3,6 +3,7 @@
 Adding doubles gives different cents from one partitioning to the next, and 0.75 * 20.06 is
 15.044999999999998 as a double where an accountant expects 15.05. So each amount is rounded to
 8 decimals, the amounts are added exactly, and the sum is rounded once, halves away from zero.
+A double is rounded as it is spelled, as a cast to decimal does it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,17 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 EXACT = "decimal(29,8)"
 
 _UNITS_PER_WHOLE = 10**8
 _PIECE_BITS = 20
 _PIECE = 1 << _PIECE_BITS
+# A scaled double is off by less than this share from its scaled decimal spelling.
+_SCALING_ERROR = 2.0**-50
+_MOST_DIGITS = 38
+_WIDEST_FACTOR = "decimal(18,10)"
 
 
 def finite(value: Column | str) -> Column:
@@ -41,13 +47,24 @@ def exact_sum(amount: Column | str) -> Column:
     Summing a wide decimal allocates objects for every row and is several times slower than the
     scan that feeds it. Instead each amount becomes a whole number of hundred-millionths, cut
     into three pieces that are summed as longs and put together once per group. The two low
-    pieces have 20 bits, so a group may hold 2**43 rows. A sum of 1e21 or more overflows, which
-    fails the query in Spark's default ANSI mode.
+    pieces have 20 bits, so a group may hold 2**43 rows. An amount of 1e20 or a sum of 1e21
+    overflows, which fails the query in Spark's default ANSI mode.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     return _assembled(*map(F.sum, _pieces(amount)))
 
 
+def decimal_product_sum(factors: dict[str, DecimalType]) -> Column:
+    """Aggregate the product of two decimal columns without any rounding.
+
+    Spark would round a product of very wide types, so those are narrowed to 8 digits before the
+    point and 10 after it. A value that has more fails the query rather than lose a digit.
+    """
+    fits = sum(kind.precision for kind in factors.values()) < _MOST_DIGITS
+    first, second = (F.col(name) if fits else _narrowed(name) for name in factors)
+    return F.sum(first * second)
+
+
 def exact_multiple(amount: Column, times: Column) -> Column:
     """What ``exact_sum`` gives for ``times`` rows of the same amount."""
     return _assembled(*(piece * times for piece in _pieces(amount)))
@@ -68,13 +85,25 @@ def money_columns(*names: str) -> dict[str, Column]:
     return {name: as_money(name) for name in names}
 
 
+def _narrowed(name: str) -> Column:
+    narrow = F.col(name).try_cast(_WIDEST_FACTOR)
+    refusal = F.raise_error(f"a value of {name} does not fit {_WIDEST_FACTOR}")
+    return F.when(narrow.eqNullSafe(F.col(name)), narrow).otherwise(refusal)
+
+
 def _pieces(amount: Column) -> tuple[Column, Column, Column]:
+    """Doubles do the rounding, unless their error could reach a half. Then decimals do."""
     units = amount * float(_UNITS_PER_WHOLE)
-    high = (units * (1 / _PIECE**2)).cast("long")
-    rest = units - high * float(_PIECE**2)
-    # Casts cut toward zero, so this difference rounds halves away from zero.
-    rounded = (rest * 2).cast("long") - rest.cast("long")
-    return high, F.shiftright(rounded, _PIECE_BITS), rounded.bitwiseAND(_PIECE - 1)
+    is_clear = 0.5 - F.abs(units - F.rint(units)) > F.abs(units) * _SCALING_ERROR
+    quick = F.rint(units).cast("long")
+    careful = amount.cast("decimal(28,8)") * F.lit(Decimal(_UNITS_PER_WHOLE))
+    high = F.when(is_clear, F.shiftright(quick, 2 * _PIECE_BITS)).otherwise(
+        F.call_function("div", careful, F.lit(_PIECE**2))
+    )
+    rest = F.when(is_clear, quick.bitwiseAND(_PIECE**2 - 1)).otherwise(
+        (careful % _PIECE**2).cast("long")
+    )
+    return high, F.shiftright(rest, _PIECE_BITS), rest.bitwiseAND(_PIECE - 1)
 
 
 def _assembled(high: Column, middle: Column, low: Column) -> Column:

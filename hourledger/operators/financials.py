@@ -8,9 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from hourledger.entities import TOTALS
-from hourledger.functions.money import entry_billing, entry_cost, exact_sum, finite, money_columns
+from hourledger.functions.money import (
+    decimal_product_sum,
+    entry_billing,
+    entry_cost,
+    exact_sum,
+    finite,
+    money_columns,
+)
 from hourledger.operators.joins import lookup
 from hourledger.workspace import pin
 
@@ -52,11 +60,24 @@ def price_entries(entries: DataFrame) -> DataFrame:
 
 
 def project_totals(entries: DataFrame) -> DataFrame:
-    """Per project id, known or not: ``entries`` and exact totals. Works on streams too."""
+    """Per project id, known or not: ``entries`` and exact totals. Works on streams too.
+
+    Where hours and rate are decimals, their products are not rounded at all.
+    """
+
+    def total(rate: str, amount: Column) -> Column:
+        factors = {name: entries.schema[name].dataType for name in ("hours", rate)}
+        are_decimals = all(isinstance(kind, DecimalType) for kind in factors.values())
+        return decimal_product_sum(factors) if are_decimals else exact_sum(amount)
+
     return (
         entries.where(F.col("project_id").isNotNull())
         .groupBy("project_id")
-        .agg(F.count("*").alias("entries"), *money_sums())
+        .agg(
+            F.count("*").alias("entries"),
+            total("cost_rate", entry_cost()).alias("total_cost"),
+            total("billable_rate", entry_billing()).alias("total_billing"),
+        )
     )
 
 

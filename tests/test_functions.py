@@ -1,7 +1,9 @@
 """Money, key, name and time expressions."""
 
+import math
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 from hypothesis import example, given, settings
@@ -10,7 +12,13 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from hourledger.functions.keys import intended_key, is_id_text, key_digits
-from hourledger.functions.money import as_money, entry_cost, exact_multiple, exact_sum
+from hourledger.functions.money import (
+    as_money,
+    decimal_product_sum,
+    entry_cost,
+    exact_multiple,
+    exact_sum,
+)
 from hourledger.functions.text import clean_name
 from hourledger.functions.times import seconds_between
 from tests.support import frame, session_with
@@ -42,13 +50,46 @@ def test_sums_equal_decimal_arithmetic(spark, entries):
         ([0.000000005, 0.000000025], "0.00000004"),
         ([-0.000000005, -0.000000026], "-0.00000004"),
         ([2.0**60, 0.01, -(2.0**60)], "0.01"),
-        ([2.0**66, 0.25], f"{2**66}.25"),
+        ([7e19, 0.25], f"{7 * 10**19}.25"),
     ],
 )
 def test_each_amount_is_rounded_to_eight_places_and_none_is_lost(spark, amounts, total):
     assert cost_total(spark, [(amount, 1.0) for amount in amounts])[0] == Decimal(total)
 
 
+@pytest.mark.parametrize(
+    ("amount", "cents"),
+    [(2984222092.125, 2984222092.13), (72925887.195, 72925887.20), (0.254999995, 0.26)],
+)
+def test_large_and_borderline_amounts_reach_the_right_cent(spark, amount, cents):
+    assert cost_total(spark, [(amount, 1.0)])[1] == cents
+    assert cost_total(spark, [(amount, -1.0)])[1] == -cents
+
+
+def test_amounts_of_every_size_are_rounded_as_decimals_are(spark):
+    dice = Random(1)
+    sizes = [10 ** dice.uniform(-9, 12) for _ in range(10_000)]
+    sizes += [float(f"{size:.{places}f}5") for size in sizes for places in (2, 8)]
+    sizes += [math.nextafter(size, towards) for size in sizes for towards in (0, math.inf)]
+    amounts = frame(spark, "amount double", [(dice.choice([size, -size]),) for size in set(sizes)])
+    for amount, rounded in amounts.groupBy("amount").agg(exact_sum("amount")).collect():
+        assert rounded == Decimal(repr(amount)).quantize(Decimal("1e-8"), ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("kind", ["decimal(16,10)", "decimal(38,18)"])
+def test_products_of_decimals_lose_no_digit(spark, kind):
+    entries = [(Decimal("0.75"), Decimal("20.0599999999")), (None, Decimal(1))]
+    rows = frame(spark, f"hours {kind}, rate {kind}", entries)
+    total = decimal_product_sum({field.name: field.dataType for field in rows.schema})
+    assert rows.agg(total, as_money(total)).first() == (Decimal("15.044999999925"), 15.04)
+
+
+def test_a_decimal_with_too_many_digits_fails_rather_than_being_rounded(spark):
+    rows = frame(spark, "hours decimal(38,18), rate decimal(38,18)", [(Decimal("1e-11"),) * 2])
+    with pytest.raises(Exception, match="does not fit"):
+        rows.agg(decimal_product_sum({field.name: field.dataType for field in rows.schema})).first()
+
+
 def test_a_total_without_any_finite_amount_is_null(spark):
     entries = [(None, 1.0), (float("nan"), 1.0), (0.0, float("inf")), (1e200, 1e200)]
     assert cost_total(spark, entries) == (None, None)
