@@ -1,9 +1,10 @@
 """One call rate for all writers, without any messages between them.
 
-Wall-clock time is cut into turns of one interval, dealt to the writers in rotation. A writer
-calls only at the start of its own turns, and a missed turn is never made up. So neither a late
-task, nor a retried one, nor the next job can cause a burst. The executors' clocks must agree to
-well within the interval, as they do under ordinary time synchronization.
+Wall-clock time is cut into turns, dealt to the writers in rotation. A turn is one interval plus a
+short grace, and a writer calls only within the grace at the start of its own turns. A missed turn
+is never made up, so neither a late task, nor a retried one, nor the next job can cause a burst.
+Calls leave in order unless a writer misses a turn, which puts it one rotation behind. The
+executors' clocks must agree to within a millisecond, or the interval be longer by the difference.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from typing import NamedTuple
 # The store allows five calls a second.
 CALL_INTERVAL_MS = 200
 
-_LATE_WAKE_UP_SECONDS = 0.005
+_GRACE_SHARE = 0.06
+_LEAST_GRACE_MS = 4
+_CLOCK_ERROR_MS = 1
 
 
 class Pace(NamedTuple):
@@ -31,12 +34,24 @@ class Pace(NamedTuple):
     writers: int = 8
     throttle_retries: int = 0
 
+    @property
+    def grace_seconds(self) -> float:
+        return max(self.interval_ms * _GRACE_SHARE, _LEAST_GRACE_MS) / 1000
+
+    @property
+    def turn_seconds(self) -> float:
+        return (self.interval_ms + _CLOCK_ERROR_MS) / 1000 + self.grace_seconds
+
+    def at_most(self, writers: int) -> Pace:
+        """A writer that has no task slot, or nothing to do, would only let its turns go unused."""
+        return self._replace(writers=max(1, min(self.writers, writers)))
+
 
 UNPACED = Pace(interval_ms=0)
 
 
 class Turns:
-    """The turns of one writer."""
+    """The turns of one writer. The first rotation starts at ``not_before``, with writer 0."""
 
     def __init__(
         self,
@@ -44,12 +59,14 @@ class Turns:
         writer: int,
         clock: Callable[[], float] = time.time,
         sleep: Callable[[float], None] = time.sleep,
+        not_before: float = 0,
     ):
-        self._rotation = pace.writers * pace.interval_ms / 1000
-        self._offset = writer * pace.interval_ms / 1000
+        self._pace = pace
+        self._writer = writer
         self._clock = clock
         self._sleep = sleep
-        self._turn = -1
+        self._first_turn = math.ceil(not_before / pace.turn_seconds)
+        self._rotation = -1
 
     def attempts(self, most: int) -> Iterator[int]:
         """Count attempts at one call, letting twice as many turns pass before each further one."""
@@ -60,10 +77,14 @@ class Turns:
 
     def wait(self) -> None:
         """Return at the start of the writer's next turn; one that it oversleeps is given up."""
-        while self._rotation:
+        pace = self._pace
+        while pace.interval_ms:
             now = self._clock()
-            self._turn = max(self._turn + 1, math.ceil((now - self._offset) / self._rotation))
-            start = self._offset + self._turn * self._rotation
-            self._sleep(max(start - now, 0))
-            if self._clock() - start <= _LATE_WAKE_UP_SECONDS:
+            # A writer joins only at the start of a rotation, so that it cannot overtake the others.
+            due = self._first_turn + (self._writer if self._rotation >= 0 else 0)
+            in_reach = math.ceil((now / pace.turn_seconds - due) / pace.writers)
+            self._rotation = max(self._rotation + 1, in_reach)
+            turn = self._first_turn + self._rotation * pace.writers + self._writer
+            self._sleep(max(turn * pace.turn_seconds - now, 0))
+            if self._clock() - turn * pace.turn_seconds <= pace.grace_seconds:
                 return

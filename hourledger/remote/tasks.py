@@ -37,10 +37,10 @@ class Stretch(NamedTuple):
 
 
 def send_requests(
-    transport: Transport, pace: Pace, batches: Iterator[pa.RecordBatch]
+    transport: Transport, pace: Pace, not_before: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each row's request, and give the row back with the reply in place of the request."""
-    turns = Turns(pace, TaskContext.get().partitionId())
+    turns = Turns(pace, TaskContext.get().partitionId(), not_before=not_before)
 
     def send(request: WriteRequest) -> dict[str, Any]:
         for _ in turns.attempts(1 + pace.throttle_retries):

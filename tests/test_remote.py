@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hourledger.remote.files import as_uri
 from hourledger.remote.pacing import UNPACED, Pace, Turns
 from hourledger.remote.transport import PageRequest, Reply, WriteRequest
 from hourledger.remote.web import WebTransport
@@ -49,13 +50,36 @@ def test_calls_stay_an_interval_apart_however_late_or_slow_writers_are(writers):
         for writer, (start, oversleeps, latencies) in enumerate(writers)
         for time in call_times(pace, writer, Clock(1e9 + start, oversleeps), latencies)
     ]
-    assert all(later - time > 0.194 for time, later in pairwise(sorted(times)))
+    assert all(later - time > 0.2 for time, later in pairwise(sorted(times)))
 
 
 def test_several_writers_reach_the_full_rate_despite_slow_replies():
     pace = Pace(writers=5)
     times = [t for writer in range(5) for t in call_times(pace, writer, Clock(1000), [0.9] * 10)]
-    assert max(times) - min(times) == pytest.approx(49 * 0.2)
+    assert max(times) - min(times) == pytest.approx(49 * pace.turn_seconds)
+    assert pace.turn_seconds < 1.07 * 0.2
+
+
+def test_a_list_starts_with_the_first_writer_whenever_each_is_ready():
+    pace, starts = Pace(writers=4), []
+    for writer, ready_at in enumerate([1000.9, 1000.0, 1000.5, 1000.1]):
+        clock = Clock(ready_at)
+        Turns(pace, writer, clock.read, clock.sleep, not_before=1001).wait()
+        starts.append(clock.now)
+    assert [later - start for start, later in pairwise(starts)] == pytest.approx([0.213] * 3)
+
+
+@pytest.mark.parametrize(
+    ("location", "uri"),
+    [
+        ("file:/runs/my run 100%", "file:///runs/my%20run%20100%25"),
+        ("/runs/a#b?c", "file:///runs/a%23b%3Fc"),
+        ("s3a://made-up-bucket/my run", "s3://made-up-bucket/my%20run"),
+        ("hdfs://names.invalid:8020/runs", "hdfs://names.invalid:8020/runs"),
+    ],
+)
+def test_hadoop_paths_become_uris(location, uri):
+    assert as_uri(location) == uri
 
 
 def test_without_an_interval_nobody_waits():
