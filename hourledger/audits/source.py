@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.errors import SchemaMismatch
 from hourledger.functions.money import (
     as_money,
     entry_billing,
@@ -29,7 +30,10 @@ HOURS_IN_A_DAY = 24
 def source_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per source row and problem. The offending rows are kept whole in a report."""
     tables, report = Tables(spark, data_dir), output_folder(spark, out_dir, "source-problems")
-    tables.require_columns({name: SCHEMAS[name].names for name in SYNCED_COLUMNS})
+    tables.require(*SYNCED_COLUMNS)
+    for name in SYNCED_COLUMNS:
+        if missing := sorted(set(SCHEMAS[name].names) - set(tables.read(name).columns)):
+            raise SchemaMismatch(f"{name} lacks the columns {missing}")
     checks = {
         "src_clients": partial(client_problems, tables.clients),
         "src_projects": partial(project_problems, tables.projects, tables.clients),
@@ -114,8 +118,10 @@ def account_for_entries(entries: DataFrame, projects: DataFrame, clients: DataFr
 def find_repeats(entries: DataFrame) -> DataFrame:
     """One row per group of alike entries. Alike entries cost the same, so none are paired up."""
     numbers = [finite(name).alias(name) for name in ("hours", "cost_rate", "billable_rate")]
+    # Nearly every entry is unique and so reaches the shuffle, but its notes need not.
+    notes = F.unhex(F.sha2("notes", 256)).alias("notes_digest")
     groups = (
-        entries.groupBy("project_id", "user_id", "task", "spent_date", "notes", *numbers)
+        entries.groupBy("project_id", "user_id", "task", "spent_date", notes, *numbers)
         .agg(F.min("id").alias("first_entry_id"), (F.count("*") - 1).alias("extra_entries"))
         .where(F.col("extra_entries") > 0)
     )

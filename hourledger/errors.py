@@ -13,6 +13,10 @@ class DuplicateIds(SyncError):
     """A source table holds an id twice, so totals and records would multiply."""
 
 
+class SourceChanged(SyncError):
+    """The source changed during every attempt to copy it, so no copy is one state of it."""
+
+
 class KeylessRecords(SyncError):
     """A strict run met visible destination records that have no key."""
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.entities import CLIENTS, ENTITIES, PROJECT_DETAILS, PROJECTS, Entity
-from hourledger.errors import DuplicateIds
+from hourledger.errors import DuplicateIds, SchemaMismatch
 from hourledger.operators.financials import project_totals, synced_projects, with_totals
 from hourledger.operators.matching import client_rows, project_rows
 from hourledger.session import concurrently
-from hourledger.sources.schemas import SYNCED_COLUMNS
 from hourledger.sources.tables import Tables
 
 Source = dict[Entity, DataFrame]
@@ -22,6 +21,10 @@ _TABLES_READ = {
     PROJECT_DETAILS: ["src_clients", "src_projects"],
     PROJECTS: ["src_clients", "src_projects", "time_entries"],
 }
+_REFERENCES = {
+    "src_projects": ("client_id", "src_clients"),
+    "time_entries": ("project_id", "src_projects"),
+}
 
 
 def extract(tables: Tables, *entities: Entity) -> Source:
@@ -44,8 +47,13 @@ def source_rows(tables: Tables, entity: Entity) -> DataFrame:
 def check_source(tables: Tables, *entities: Entity) -> None:
     """Fail if a table behind the entities lacks a column, or repeats a client or project id."""
     names = sorted({name for entity in entities for name in _TABLES_READ[entity]})
-    checks = [partial(tables.require_columns, {name: SYNCED_COLUMNS[name] for name in names})]
-    checks += [
+    tables.require(*names)
+    for name in _REFERENCES.keys() & names:
+        column, parent = _REFERENCES[name]
+        # Spark would compare a text with a number as numbers, and so take '035' for 35.
+        if tables.read(name).schema[column].dataType != tables.read(parent).schema["id"].dataType:
+            raise SchemaMismatch(f"{name}.{column} and {parent}.id must have the same type")
+    checks = [
         partial(require_unique_ids, tables.read(name), name)
         for name in names
         if name != "time_entries"

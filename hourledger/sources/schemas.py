@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -95,3 +96,12 @@ SCHEMAS = {
         record_keys=ArrayType(_TEXT),
     ),
 }
+
+
+def source_type(table: str, column: str, stored: DataType) -> DataType:
+    """The type to read a column in: as declared, but a source may keep text ids and decimals."""
+    declared = SCHEMAS[table][column].dataType
+    is_text_id = declared == _LONG and stored == _TEXT
+    is_decimal_amount = declared == _NUMBER and isinstance(stored, DecimalType)
+    is_synced = column in SYNCED_COLUMNS.get(table, ())
+    return stored if is_synced and (is_text_id or is_decimal_amount) else declared

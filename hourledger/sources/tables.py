@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from hourledger.entities import CLIENTS, PROJECTS, Entity
 from hourledger.errors import SchemaMismatch
 from hourledger.session import concurrently
-from hourledger.sources.schemas import SCHEMAS
+from hourledger.sources.schemas import SCHEMAS, SYNCED_COLUMNS, source_type
+from hourledger.workspace import exists
+
+# An extraction publishes the three source tables at once, as a subfolder of this name.
+SOURCE_SNAPSHOT = "source-snapshot"
 
 
 class Tables:
@@ -21,12 +26,18 @@ class Tables:
         self._listed: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self._source_folder if table in SYNCED_COLUMNS else self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """The table's files are listed once, so every use sees the same ones."""
+        """The table's files are listed once, so every use sees the same ones.
+
+        Parquet reads a missing column as nulls, which would quietly blank totals or hide records.
+        So the stored columns are checked first. A source table may lack those that a sync does not
+        read; they are then left out, and a job that needs one fails.
+        """
         if table not in self._listed:
-            self._listed[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+            reader = self.spark.read.schema(self._checked_schema(table))
+            self._listed.setdefault(table, reader.parquet(self.path(table)))
         return self._listed[table]
 
     def records(self, entity: Entity) -> DataFrame:
@@ -69,26 +80,36 @@ class Tables:
     def write_calls(self) -> DataFrame:
         return self.read("write_calls")
 
-    def require_columns(self, needed: dict[str, list[str]]) -> None:
-        """Fail unless each table is stored with the named columns in their declared types.
-
-        Parquet reads a missing column as nulls, which would quietly blank every synced total.
-        """
-        checks = [partial(self._mismatches, table, columns) for table, columns in needed.items()]
-        problems = [problem for found in concurrently(self.spark, *checks) for problem in found]
+    def require(self, *tables: str) -> None:
+        """Check several tables at once, so that a job fails before it writes anything."""
+        concurrently(self.spark, *(partial(self.read, table) for table in tables))
+
+    @cached_property
+    def _source_folder(self) -> str:
+        snapshot = f"{self.folder}/{SOURCE_SNAPSHOT}"
+        return snapshot if exists(self.spark, snapshot) else self.folder
+
+    def _checked_schema(self, table: str) -> StructType:
+        found = self.spark.read.parquet(self.path(table)).schema
+        stored = {field.name.lower(): field.dataType for field in found}
+        needed = SYNCED_COLUMNS.get(table, SCHEMAS[table].names)
+        problems = [f"{table}.{name} is missing" for name in needed if name not in stored]
+        kinds = {
+            name: source_type(table, name, stored[name])
+            for name in SCHEMAS[table].names
+            if name in stored
+        }
+        problems += [
+            f"{table}.{name} should be {kind.simpleString()} but is {stored[name].simpleString()}"
+            for name, kind in kinds.items()
+            if not _reads_as(stored[name], kind)
+        ]
         if problems:
             raise SchemaMismatch("; ".join(problems))
-
-    def _mismatches(self, table: str, columns: list[str]) -> list[str]:
-        stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
-        declared = {name: SCHEMAS[table][name].dataType.simpleString() for name in columns}
-        return [
-            f"{table}.{name} should be {kind} but is {stored.get(name, 'missing')}"
-            for name, kind in declared.items()
-            if not _reads_as(stored.get(name), kind)
-        ]
+        return StructType([StructField(name, kind) for name, kind in kinds.items()])
 
 
-def _reads_as(stored: str | None, declared: str) -> bool:
+def _reads_as(stored: DataType, wanted: DataType) -> bool:
+    names = stored.simpleString(), wanted.simpleString()
     widenings = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
-    return stored == declared or (stored, declared) in widenings
+    return names[0] == names[1] or names in widenings
