@@ -1,4 +1,4 @@
--- uses: destination_scan, clients_by_name, project_financials
+-- uses: destination_scan, clients_by_name, project_financials, page_fetch_audit
 WITH matches AS (
     SELECT entity, record_key, arg_max(record_id, scan_pos) AS record_id
     FROM destination_scan
@@ -23,6 +23,6 @@ SELECT entity, record_key, action, record_id,
        name, is_active, client_record_id, total_cost, total_billing
 FROM batched
 WHERE NOT EXISTS (
-    SELECT 1 FROM dest_pages p ANTI JOIN used_fetches USING (entity, page_no)
-    WHERE p.entity IN ('clients', 'projects')
+    SELECT 1 FROM page_fetch_audit p
+    WHERE p.entity IN ('clients', 'projects') AND p.status IN ('lost', 'broken')
 )

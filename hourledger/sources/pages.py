@@ -21,7 +21,7 @@ from hourledger.operators.ordering import in_order, split_window, sum_before
 from hourledger.remote.pacing import Pace
 from hourledger.remote.tasks import FETCH_SCHEMA, Stretch, fetch_stretches
 from hourledger.remote.transport import OK, Transport
-from hourledger.session import concurrently
+from hourledger.session import concurrently, task_slots
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.workspace import save
 
@@ -33,8 +33,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _WRAPPED_PAGE = (
-    "pages array<struct<records array<string>, offset string>>, complete boolean, corrupt string"
+    "pages array<struct<records array<string>, offset string>>, seal string, corrupt string"
 )
+# The opening quote of a JSON string whose text could itself be read as a JSON object.
+_QUOTED_OBJECT = r'([\[,]\s*")(?=\s*[{\\])'
 _PAGES_PER_STRETCH = 1 << 32
 
 
@@ -51,7 +53,9 @@ def fetch_pages(
         for entity in ENTITIES
         for place, name in enumerate(transport.stretches(entity.name) or [None])
     ]
-    readers = min(pace.writers, len(stretches)) if pace.interval_ms else len(stretches)
+    readers = len(stretches)
+    if pace.interval_ms:
+        readers = pace.at_most(min(readers, task_slots(spark))).writers
     task = partial(fetch_stretches, transport, stretches, pace._replace(writers=readers), attempts)
     named = (
         spark.range(readers, numPartitions=readers)
@@ -64,13 +68,14 @@ def fetch_pages(
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Add ``problem``, null if the fetch is readable, its JSON ``records`` and ``next_token``."""
-    # Spark stops reading after the first JSON value. Wrapping the body exposes what follows it.
-    wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"complete":true}'))
+    # Spark stops reading after the first JSON value. Wrapping the body exposes what follows it,
+    # and a body cannot close the wrapper itself, since it cannot hold its own digest.
+    seal = F.sha1("body")
+    wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"seal":"'), seal, F.lit('"}'))
     rows = fetches.withColumn("parsed", _once(F.from_json(wrapped, _WRAPPED_PAGE, _STRICT_JSON)))
     page = F.get("parsed.pages", 0)
-    well_formed = (
-        F.col("parsed.complete") & F.col("parsed.corrupt").isNull() & (F.size("parsed.pages") == 1)
-    )
+    is_sealed = (F.col("parsed.seal") == seal) & F.col("parsed.corrupt").isNull()
+    well_formed = is_sealed & (F.size("parsed.pages") == 1)
     problem = (
         F.when(F.col("http_status").isNull(), "no_reply")
         .when(F.col("http_status") != OK, "error_status")
@@ -78,8 +83,9 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
         .when(~well_formed.eqNullSafe(True), "malformed")
         .when(page["records"].isNull(), "no_records")
     )
+    records = _without_quoted_objects(page["records"])
     return rows.withColumns(
-        {"problem": problem, "records": page["records"], "next_token": page["offset"]}
+        {"problem": problem, "records": records, "next_token": page["offset"]}
     ).drop("parsed")
 
 
@@ -132,12 +138,13 @@ class Scan:
     """A stored scan of both views.
 
     ``records`` has the columns of ``parse_records``, ``entity``, ``page_no`` and ``scan_pos``.
-    ``lost_pages`` are those without a readable fetch.
+    ``faults`` names the pages that are ``lost``, having no readable fetch, and those where the
+    chain is ``broken``, since no page was read with the token that they give.
     """
 
     records: DataFrame
     quarantine: DataFrame
-    lost_pages: DataFrame
+    faults: DataFrame
 
     def of(self, entity: Entity) -> DataFrame:
         """One entity as a destination table. A record without an id counts as keyless."""
@@ -150,9 +157,9 @@ class Scan:
         return own.withColumns(renamed).select(*SCHEMAS[entity.table].names)
 
     def require_complete(self) -> None:
-        if lost := self.lost_pages.take(5):
-            pages = ", ".join(f"{page.entity} page {page.page_no}" for page in lost)
-            raise IncompleteScan(f"pages without a readable fetch include {pages}")
+        if faults := self.faults.take(5):
+            pages = ", ".join(f"{at.entity} page {at.page_no} is {at.fault}" for at in faults)
+            raise IncompleteScan(f"the store was not read whole: {pages}")
 
 
 def land_scan(fetches: DataFrame, folder: str) -> Scan:
@@ -164,6 +171,8 @@ def land_scan(fetches: DataFrame, folder: str) -> Scan:
     verdicts = parse_fetches(fetches).select(
         *PAGE,
         "fetch_id",
+        "page_token",
+        "next_token",
         "http_status",
         "problem",
         F.size("records").alias("size"),
@@ -172,15 +181,32 @@ def land_scan(fetches: DataFrame, folder: str) -> Scan:
     verdicts = save(verdicts, f"{folder}/fetches")
     usable_id = F.when(readable(), F.col("fetch_id"))
     pages = verdicts.groupBy(*PAGE).agg(
-        F.max(usable_id).alias("fetch_id"), F.max_by("size", usable_id).alias("size")
+        F.max(usable_id).alias("fetch_id"),
+        *(F.max_by(name, usable_id).alias(name) for name in ("size", "page_token", "next_token")),
     )
+    read = pages.select(*PAGE, "fetch_id", "size").dropna()
     records, quarantine = concurrently(
         fetches.sparkSession,
-        lambda: save(_scanned_records(fetches, pages.dropna()), f"{folder}/records", "entity"),
+        lambda: save(_scanned_records(fetches, read), f"{folder}/records", "entity"),
         lambda: save(verdicts.where(~readable()).drop("size"), f"{folder}/quarantine"),
     )
-    lost_pages = pages.where(F.col("fetch_id").isNull()).select(*PAGE)
-    return Scan(records, quarantine, lost_pages)
+    return Scan(records, quarantine, _faults(pages))
+
+
+def _faults(pages: DataFrame) -> DataFrame:
+    """Each page answers one token and gives another; a token given must have been answered."""
+    is_lost = F.col("fetch_id").isNull()
+    answers = F.struct(F.col("page_token").alias("token"), F.lit(True).alias("answered"))
+    gives = F.struct(F.col("next_token").alias("token"), F.lit(False).alias("answered"))
+    fault = F.when(F.col("token").isNull(), "lost").otherwise("broken")
+    return (
+        pages.select(*PAGE, "fetch_id", F.inline(F.array(answers, gives)))
+        .where(F.col("token").isNotNull() | (is_lost & ~F.col("answered")))
+        .groupBy("entity", "token", F.when(is_lost, F.col("page_no")))
+        .agg(F.min("page_no").alias("page_no"), F.bool_or("answered").alias("answered"))
+        .where(~F.col("answered"))
+        .select(*PAGE, fault.alias("fault"))
+    )
 
 
 def _scanned_records(fetches: DataFrame, pages: DataFrame) -> DataFrame:
@@ -192,6 +218,16 @@ def _scanned_records(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     return parse_records(placed, "record")
 
 
+def _without_quoted_objects(records: Column) -> Column:
+    """Spark gives a string element without its quotes, so one that holds JSON looks like a record.
+
+    The rare body that may have such a string is parsed again with those strings spoiled.
+    """
+    spoiled = F.from_json(F.regexp_replace("body", _QUOTED_OBJECT, "$1-"), "records array<string>")
+    objects = F.zip_with(records, spoiled["records"], lambda r, s: F.when(s.startswith("{"), r))
+    return F.when(F.col("body").rlike(_QUOTED_OBJECT), objects).otherwise(records)
+
+
 def _once(parse: Column) -> Column:
     """The same value out of a generator, which Spark cannot copy into the filters above it."""
     return F.explode(F.array(parse))

@@ -184,7 +184,7 @@ class _Maker:
         }
         given = {label: value for label, value in fields.items() if value is not None}
         whole = {"id": record["record_id"], "fields": self.pick([given] * 8 + [fields, {}])}
-        damaged = [None, 7, {"fields": given}, {"id": "recNew"}]
+        damaged = [None, 7, {"fields": given}, {"id": "recNew"}, json.dumps(whole)]
         return whole if self.dice.random() < 0.9 else self.pick(damaged)
 
     def fetches(self, client_records: list[dict], project_records: list[dict]) -> list[dict]:
@@ -197,8 +197,13 @@ class _Maker:
                     served = self.dice.choices(records, k=self.pick([0, 6, 15, 15]))
                     body = {"records": [self.served(record) for record in served]}
                     body |= self.pick([{}, *({"offset": t} for t in (None, "t3", "t5", "t99"))])
+                    # Only the chain of the entity that is not synced may be broken.
+                    if entity != "tasks" and body.get("offset") == "t99":
+                        body["offset"] = "t3"
                     text = json.dumps(body, ensure_ascii=self.pick([True, False]))
                     page["page_token"] = self.pick([None, f"t{page_no}", f"t{page_no}"])
+                    if entity != "tasks" and page_no in (3, 5):
+                        page["page_token"] = f"t{page_no}"
                     fetches.append({**page, "http_status": 200, "body": text})
                     fetches.append({**page, **self.bad_reply(text)})
         fetches.append({"entity": "tasks", "page_no": 99, "fetched_at": TIMES[0]})

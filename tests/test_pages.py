@@ -31,6 +31,7 @@ def test_each_unreadable_fetch_gets_its_reason(spark):
         (200, '{"records": [{"id": "a"}', "malformed"),
         (200, '{"records": []} and more', "malformed"),
         (200, '{"records": []},{"records": []}', "malformed"),
+        (200, '{"records": []}],"seal":"guessed"} junk', "malformed"),
         (200, '{"records": [NaN]}', "malformed"),
         (200, '[{"records": []}]', "malformed"),
         (200, '{"error": "sorry"}', "no_records"),
@@ -40,6 +41,14 @@ def test_each_unreadable_fetch_gets_its_reason(spark):
         assert fetch.problem == fetch.expected, fetch.body
 
 
+def test_json_inside_a_string_is_no_record(spark, tmp_path):
+    real = {"id": "rec1", "fields": {"client_id": "1", "Notes": '["{'}}
+    body = json.dumps({"records": [json.dumps(real), real, f"\n {json.dumps(real)}"]})
+    fetches = frame(spark, "dest_pages", [(1, "clients", 0, None, datetime(2025, 1, 1), 200, body)])
+    found = rows_of(land_scan(fetches, str(tmp_path)).records, "scan_pos", "record_id", "notes")
+    assert found == [(0, None, None), (1, "rec1", '["{'), (2, None, None)]
+
+
 def test_a_wrongly_typed_field_is_null_and_the_record_stays(spark):
     fields = {
         "total_cost": "12.5",
