@@ -77,7 +77,8 @@ def _run_stream(given: argparse.Namespace) -> None:
 
 
 def _sync_tables(given: argparse.Namespace) -> None:
-    sync_tables(build_session(), given.source, given.destination, given.snapshot, _options(given))
+    folders = given.source, given.destination, given.snapshot
+    sync_tables(build_session(), *folders, _options(given), given.report)
 
 
 def _sync_store(given: argparse.Namespace) -> None:
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--source", required=True, help="the folder of source tables")
     add("--destination", required=True, help="the folder that keeps the synced tables")
     add("--snapshot", help="the folder of records that the first run starts from")
+    add("--report", help="a new folder for the run's counts and the records that it skipped")
 
     add = command("sync-store", _sync_store, "sync a database into a record store", [shared])
     add("--jdbc-url", required=True)

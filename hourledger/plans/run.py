@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.entities import CLIENTS, CREATE, UPDATE, Entity
+from hourledger.entities import CLIENTS, CREATE, UPDATE, Entity, per_entity, with_common_names
 from hourledger.errors import CallBudgetSpent, KeylessRecords
 from hourledger.operators.matching import (
     changes_only,
@@ -28,6 +28,7 @@ from hourledger.operators.matching import (
 from hourledger.operators.mutations import BATCH_SIZE, Mutations
 from hourledger.plans.extract import Source
 from hourledger.session import concurrently
+from hourledger.workspace import save
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +109,28 @@ def sync(
     return reports
 
 
+def save_report(
+    spark: SparkSession, reports: list[EntityReport], destination: Destination, folder: str
+) -> None:
+    """Write a finished run's ``counts``, and the keyless records that it ``skipped``."""
+
+    def keyless(entity: Entity) -> DataFrame:
+        records = with_common_names(visible(destination.read(entity)), entity)
+        return records.where(F.col("record_key").isNull()).select("record_id", "scan_pos", "name")
+
+    def as_row(report: EntityReport) -> Column:
+        counts = asdict(report)
+        entity = F.lit(counts.pop("entity")).alias("entity")
+        return F.struct(entity, *(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_row, reports))))
+    concurrently(
+        spark,
+        lambda: save(rows, f"{folder}/counts"),
+        lambda: save(per_entity(keyless), f"{folder}/skipped"),
+    )
+
+
 def plan_entity(
     rows: DataFrame, entity: Entity, destination: Destination, options: SyncOptions = SyncOptions()
 ) -> Mutations:

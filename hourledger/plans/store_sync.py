@@ -19,7 +19,7 @@ from hourledger.errors import IncompleteScan
 from hourledger.operators.mutations import Mutations
 from hourledger.plans.dry_runs import planned_rows
 from hourledger.plans.extract import extract
-from hourledger.plans.run import LENIENT, SyncOptions, sync
+from hourledger.plans.run import LENIENT, SyncOptions, save_report, sync
 from hourledger.remote.pacing import CALL_INTERVAL_MS, UNPACED, Pace
 from hourledger.remote.rehearsal import AcceptingTransport, FolderTransport, LinkCheckingTransport
 from hourledger.remote.transport import REFUSED, Transport
@@ -35,7 +35,7 @@ from hourledger.sinks.store_api import (
     write_calls,
 )
 from hourledger.sources.database import Database, land_source
-from hourledger.sources.pages import fetch_pages, land_scan, parse_records
+from hourledger.sources.pages import Scan, fetch_pages, land_scan, parse_records
 from hourledger.sources.tables import Tables
 from hourledger.workspace import output_folder, save
 
@@ -57,15 +57,12 @@ def sync_live(
     Reads and writes of the store keep to the same ``pace``. The source, the raw pages and the
     log of calls stay in the new ``folder``, so the audits can be run on it afterwards.
     """
-    landed, run_id = Tables(spark, folder), int(time.time())
-    concurrently(
+    landed, _ = concurrently(
         spark,
         lambda: land_source(spark, database, folder),
-        lambda: fetch_pages(spark, transport, landed.path("dest_pages"), pace),
+        lambda: fetch_pages(spark, transport, Tables(spark, folder).path("dest_pages"), pace),
     )
-    store = sync_pages(landed, transport, folder, options, pace)
-    save(as_write_log(store.calls(), run_id), landed.path("write_calls"))
-    return store.save_results()
+    return sync_pages(landed, transport, folder, options, pace)
 
 
 def sync_pages(
@@ -74,18 +71,30 @@ def sync_pages(
     folder: str,
     options: SyncOptions = SyncOptions(),
     pace: Pace = Pace(),
-) -> RemoteStore:
+) -> DataFrame:
     """Sync landed source tables into the store whose raw pages are landed beside them.
 
-    Raises ``IncompleteScan``, and sends nothing, if a page has no readable fetch.
+    Returns the outcome of every mutation. ``folder`` gets those ``results`` and the table
+    ``write_calls`` even if the run stops midway, and a ``report`` once it has finished.
+    Raises ``IncompleteScan``, and sends nothing, if a page is lost or a chain of tokens broken.
     """
-    source, scan = concurrently(
-        tables.spark, lambda: extract(tables), lambda: land_scan(tables.fetches, f"{folder}/scan")
-    )
-    scan.require_complete()
-    store = RemoteStore(tables.spark, scan.of, transport, folder, pace)
-    sync(tables.spark, source, store, options)
-    return store
+    spark, run_id = tables.spark, int(time.time())
+
+    def complete_scan() -> Scan:
+        scan = land_scan(tables.fetches, f"{folder}/scan")
+        scan.require_complete()
+        return scan
+
+    source, scan = concurrently(spark, lambda: extract(tables), complete_scan)
+    store = RemoteStore(spark, scan.of, transport, folder, pace)
+    log_path = Tables(spark, folder).path("write_calls")
+    outputs = [store.save_results, lambda: save(as_write_log(store.calls(), run_id), log_path)]
+    try:
+        reports = sync(spark, source, store, options)
+        outputs.append(lambda: save_report(spark, reports, store, f"{folder}/report"))
+    finally:
+        results, *_ = concurrently(spark, *outputs)
+    return results
 
 
 def destination_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +130,7 @@ def paged_store_sync(
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
     transport, pace = _or_stand_in(transport, pace, FolderTransport(f"{folder}/requests"))
     try:
-        results = sync_pages(tables, transport, folder, LENIENT, pace).save_results()
+        results = sync_pages(tables, transport, folder, LENIENT, pace)
     except IncompleteScan as failure:
         log.error("the run failed and sent nothing: %s; see %s/scan/quarantine", failure, folder)
         results = no_results(spark)

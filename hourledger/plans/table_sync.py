@@ -26,13 +26,14 @@ from hourledger.entities import (
 from hourledger.operators.joins import lookup
 from hourledger.operators.mutations import BATCH_SIZE
 from hourledger.plans.extract import extract
-from hourledger.plans.run import LENIENT, EntityReport, SyncOptions, plan_entity, sync
+from hourledger.plans.run import LENIENT, EntityReport, SyncOptions, plan_entity, save_report, sync
 from hourledger.session import concurrently
 from hourledger.sinks.record_tables import RecordTables
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
 from hourledger.workspace import output_folder
 
+_RECORD_TABLES = [entity.table for entity in ENTITIES]
 _SYNCED_VALUES = ("name", "is_active", "client_id", "client_record_id", *TOTALS)
 
 
@@ -42,31 +43,32 @@ def sync_tables(
     destination_dir: str,
     snapshot_dir: str | None = None,
     options: SyncOptions = SyncOptions(),
+    report_dir: str | None = None,
 ) -> tuple[RecordTables, list[EntityReport]]:
     """Sync the source tables in ``source_dir`` into the tables kept in ``destination_dir``.
 
     The first run starts from the records in ``snapshot_dir``, or from nothing. Every later run
-    with the same arguments, also after a crash, starts from what was last stored.
+    with the same arguments, also after a crash, starts from what was last stored. A new
+    ``report_dir`` gets the run's counts and the records that it skipped.
     """
     snapshot = Tables(spark, snapshot_dir) if snapshot_dir else None
-    declared = {entity.table: SCHEMAS[entity.table].names for entity in ENTITIES}
     source, _ = concurrently(
         spark,
         lambda: extract(Tables(spark, source_dir)),
-        lambda: snapshot and snapshot.require_columns(declared),
+        lambda: snapshot and snapshot.require(*_RECORD_TABLES),
     )
     destination = RecordTables(spark, destination_dir, snapshot)
-    return destination, sync(spark, source, destination, options)
+    reports = sync(spark, source, destination, options)
+    if report_dir:
+        save_report(spark, reports, destination, report_dir)
+    return destination, reports
 
 
 def full_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all clients, then all projects; return every record of both tables afterwards."""
     folder = output_folder(spark, out_dir, "destination")
-    destination, _ = sync_tables(spark, data_dir, folder, data_dir, LENIENT)
-    records = per_entity(lambda e: with_common_names(with_ref(destination.read(e), e), e))
-    return records.select(
-        "entity", "action", "ref", "record_id", "record_key", "in_view", *_SYNCED_VALUES, "notes"
-    )
+    destination, _ = sync_tables(spark, data_dir, folder, data_dir, LENIENT, f"{folder}/report")
+    return all_records(destination)
 
 
 def client_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,6 +137,14 @@ def working_copy(snapshot: Tables, out_dir: str | None = None) -> RecordTables:
     return RecordTables(snapshot.spark, folder, snapshot)
 
 
+def all_records(destination: RecordTables) -> DataFrame:
+    """The records of both tables, each with what the last run did to it."""
+    records = per_entity(lambda e: with_common_names(with_ref(destination.read(e), e), e))
+    return records.select(
+        "entity", "action", "ref", "record_id", "record_key", "in_view", *_SYNCED_VALUES, "notes"
+    )
+
+
 def with_ref(records: DataFrame, entity: Entity) -> DataFrame:
     """Lead with ``action`` and ``ref``: what named the record before the run, its id or key."""
     ref = F.when(F.col("action") == CREATE, F.col(entity.key)).otherwise(F.col("record_id"))

@@ -7,12 +7,13 @@ import pytest
 
 from hourledger.audits.write_log import audit_rates, summarize_runs
 from hourledger.entities import CLIENTS
-from hourledger.errors import IncompleteScan
+from hourledger.errors import CallBudgetSpent, IncompleteScan
 from hourledger.plans.extract import extract
 from hourledger.plans.run import SyncOptions, plan_entity, sync
 from hourledger.plans.store_sync import paged_store_sync, send_halving, sync_pages
 from hourledger.remote.pacing import UNPACED, Pace
 from hourledger.remote.rehearsal import AcceptingTransport, FolderTransport, LinkCheckingTransport
+from hourledger.sinks import store_api
 from hourledger.sinks.store_api import RemoteStore, as_write_log
 from hourledger.sources.tables import Tables
 from tests.small_firm import SOURCE, TABLES
@@ -139,13 +140,23 @@ def test_writers_share_one_rate_and_finish_each_list_first(send):
     calls = store.calls().orderBy("sent_at").collect()
     assert [action for action, _ in groupby(call.action for call in calls)] == ["update", "create"]
     gaps = [(later.sent_at - call.sent_at).total_seconds() for call, later in pairwise(calls)]
-    assert min(gaps) > 0.075
+    assert min(gaps) >= 0.1
     log = as_write_log(store.calls(), run_id=1)
-    assert audit_rates(log, limit=11).where("over_limit").isEmpty()
+    assert audit_rates(log, limit=10).where("over_limit").isEmpty()
     written = rows_of(summarize_runs(log), "write_kind", "records_written")
     assert written == [("create", 80), ("update", 120)]
 
 
+def test_more_writers_than_slots_keep_the_limit_the_order_and_the_rate(send, monkeypatch):
+    monkeypatch.setattr(store_api, "task_slots", lambda spark: 4)
+    store = send(AcceptingTransport(), clients(400), pace=Pace())
+
+    calls = store.calls().orderBy("sent_at").collect()
+    assert [call.call_no for call in calls] == list(range(40))
+    assert audit_rates(as_write_log(store.calls(), 1), limit=5).where("over_limit").isEmpty()
+    assert (calls[-1].sent_at - calls[0].sent_at).total_seconds() <= 1.2 * 39 * 0.2
+
+
 def test_projects_can_link_to_the_ids_that_the_store_just_gave(send):
     store = send(LinkCheckingTransport(), TABLES, SyncOptions(link_new_clients=True))
     results = {(row.entity, row.record_key): row for row in store.save_results().collect()}
@@ -172,14 +183,34 @@ def test_only_refused_calls_are_halved(spark, tmp_path, status, unwritten):
     assert quarantine.count() == (status == 422)
 
 
-def test_nothing_is_sent_after_an_incomplete_scan(spark, tmp_path, caplog):
+@pytest.mark.parametrize(
+    ("reply", "fault"), [((503, ""), "lost"), ((200, page(offset="never-read")), "broken")]
+)
+def test_nothing_is_sent_after_an_incomplete_scan(spark, tmp_path, caplog, reply, fault):
     at = datetime(2025, 1, 1)
-    fetches = [(1, "clients", 0, None, at, 200, page()), (2, "projects", 0, None, at, 503, "")]
+    fetches = [(1, "clients", 0, None, at, 200, page()), (2, "projects", 0, None, at, *reply)]
     data_dir = write_tables(tmp_path / "tables", **SOURCE, dest_pages=fetches)
     transport = FolderTransport(str(tmp_path))
 
-    with pytest.raises(IncompleteScan, match="projects page 0"):
+    with pytest.raises(IncompleteScan, match=f"projects page 0 is {fault}"):
         sync_pages(Tables(spark, data_dir), transport, str(tmp_path / "run"))
     assert paged_store_sync(spark, data_dir, transport=transport).isEmpty()
     assert "the run failed" in caplog.text
     assert recorded_requests(tmp_path) == []
+
+
+def test_a_rehearsal_keeps_its_requests_and_report_in_any_folder(spark, tmp_path):
+    keyless = [(1, "clients", 0, None, datetime(2025, 1, 1), 200, page(("recX", {"Name": "Lost"})))]
+    folder = tmp_path / "run of 100% é"
+    paged_store_sync(spark, write_tables(tmp_path, **clients(12), dest_pages=keyless), str(folder))
+    assert len(recorded_requests(folder / "requests")) == 2
+    skipped = spark.read.parquet(str(folder / "report" / "skipped"))
+    assert rows_of(skipped, "entity", "record_id", "name") == [("clients", "recX", "Lost")]
+
+
+def test_a_stopped_run_keeps_the_results_and_log_of_what_it_sent(spark, tmp_path):
+    tables, folder = Tables(spark, write_tables(tmp_path, **clients(25))), str(tmp_path / "run")
+    with pytest.raises(CallBudgetSpent):
+        sync_pages(tables, AcceptingTransport(), folder, SyncOptions(max_calls=2), UNPACED)
+    assert spark.read.parquet(f"{folder}/results").count() == 20
+    assert rows_of(Tables(spark, folder).write_calls, "batch_no") == [(0,), (1,)]

@@ -1,18 +1,21 @@
 """The sync into tables, against results worked out by hand."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from hourledger.catalog import all_jobs
 from hourledger.entities import CLIENTS, ENTITIES, PROJECTS
 from hourledger.errors import CallBudgetSpent, DuplicateIds, KeylessRecords, SchemaMismatch
 from hourledger.plans.dry_runs import client_upsert, project_upsert
 from hourledger.plans.extract import extract
 from hourledger.plans.reruns import sync_until_stable
+from hourledger.plans.retirement import retire_deleted_projects
 from hourledger.plans.run import EntityReport, SyncOptions, plan_entity, sync
-from hourledger.plans.table_sync import sync_tables, working_copy
+from hourledger.plans.table_sync import full_sync, sync_tables, working_copy
 from hourledger.reports.projects import project_financials
 from hourledger.sinks.record_tables import RecordTables
 from hourledger.sources.tables import Tables
@@ -199,11 +202,73 @@ def test_a_repeated_source_id_stops_the_run_before_any_write(spark, tmp_path, fo
     assert not Path(folder).exists()
 
 
-def test_a_missing_column_stops_the_run_instead_of_blanking_totals(spark, firm, folder):
-    entries = f"{firm}/time_entries.parquet"
-    pq.write_table(pq.read_table(entries).drop_columns("cost_rate"), entries)
-    with pytest.raises(SchemaMismatch, match="time_entries.cost_rate"):
-        sync_tables(spark, firm, folder, firm)
+@pytest.mark.parametrize(
+    ("table", "column", "names"),
+    [
+        ("time_entries", "cost_rate", "full_sync project_upsert project_financials"),
+        ("dest_clients", "in_view", "client_sync stream_client_sync full_sync_rerun"),
+        ("dest_projects", "in_view", "project_sync update_sink create_sink sync_until_stable"),
+        ("dest_projects", "project_id", "stream_project_sync stream_totals_sync"),
+        ("dest_pages", "page_token", "paged_store_sync"),
+    ],
+)
+def test_a_missing_column_stops_a_job_instead_of_reading_as_null(spark, firm, table, column, names):
+    path = f"{firm}/{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    for name in names.split():
+        with pytest.raises(SchemaMismatch, match=f"{table}.{column}"):
+            all_jobs()[name](spark, firm)
+
+
+def retype(spark, firm, folder, **kinds):
+    for table in SOURCE:
+        rows = Tables(spark, firm).read(table)
+        cast = {name: rows[name].cast(kinds[name]) for name in rows.columns if name in kinds}
+        rows.withColumns(cast).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_text_ids_and_decimal_amounts_give_the_same_records(spark, firm, folder):
+    ids = dict.fromkeys(["id", "client_id", "project_id"], "string")
+    amounts = dict.fromkeys(["hours", "cost_rate", "billable_rate"], "decimal(10,2)")
+    source = retype(spark, firm, f"{firm}-2", **ids, **amounts)
+    retyped, _ = sync_tables(spark, source, folder, firm)
+    assert stored(retyped) == stored(sync_tables(spark, firm, f"{folder}-plain", firm)[0])
+
+
+def test_text_ids_are_not_joined_to_numbers(spark, firm, folder):
+    with pytest.raises(SchemaMismatch, match="same type"):
+        sync_tables(spark, retype(spark, firm, f"{firm}-2", id="string"), folder)
+
+
+def test_a_full_sync_writes_its_counts_and_names_what_it_skipped(spark, tmp_path, folder):
+    keyless = [("recP1", 0, True, None, None, "Nameless"), ("recP2", 1, False, None)]
+    full_sync(spark, write_tables(tmp_path / "firm", **SOURCE, dest_projects=keyless), folder)
+    counts, skipped = (spark.read.parquet(f"{folder}/report/{n}") for n in ("counts", "skipped"))
+    assert rows_of(counts) == [("clients", 0, 0, 0, 5), ("projects", 1, 1, 0, 5)]
+    assert rows_of(skipped) == [("projects", "recP1", 0, "Nameless")]
+
+
+def test_only_visible_records_of_projects_that_are_gone_are_retired(spark, tmp_path):
+    at = datetime(2025, 1, 5)
+    # Project 1 is deleted, 2 is deleted and comes back, 3 stays, 4 is new and 9 was never known.
+    changes = [(7, 1, True), (7, 1, True), (9, 2, False), (8, 2, True), (1, 4, False)]
+    source = {
+        "src_projects": [(1,), (2,), (3,)],
+        "project_changes": [(*change, None, None, None, None, at, at) for change in changes],
+    }
+    keys = ["1", "1", "9", "2", "3", "4", None, "", "01", "1.0", " 1", "9" * 24]
+    records = [(f"rec{n}", n, True, key) for n, key in enumerate(keys)] + [("hid", 99, False, "1")]
+
+    data_dir = write_tables(tmp_path / "first", **source, dest_projects=records)
+    result = retire_deleted_projects(spark, data_dir)
+    archived = rows_of(result.where("location = 'archive'"), "record_id", "deleted_at")
+    assert archived == [("rec0", at), ("rec1", at), ("rec2", None)]
+    assert len(by_key(result, "record_id")) == len(records)
+
+    left = rows_of(result.where("location = 'destination'").drop("location", "deleted_at"))
+    again = retire_deleted_projects(spark, write_tables(tmp_path, **source, dest_projects=left))
+    assert rows_of(again, "location") == [("destination",)] * len(left)
 
 
 def test_a_failed_read_fails_the_run(spark, firm, folder):
