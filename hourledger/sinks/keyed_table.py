@@ -1,80 +1,116 @@
-"""A table that is upserted into in numbered steps, at a write cost that follows the change."""
+"""A table that is upserted into in numbered steps, at a cost that follows the change."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hourledger.operators.joins import is_small, lookup
 from hourledger.operators.latest import latest
-from hourledger.operators.pruning import near_ids
 from hourledger.sinks.versions import Versions
-from hourledger.workspace import pin
+from hourledger.workspace import cached, child_names, pin
 
 _STEP = "_step"
+_BUCKETS = "buckets"
+_BUCKET = "bucket"
+_MOST_BUCKET_BITS = 16
 
 
 class KeyedTable:
     """Starts as ``initial``, which also sets the columns. Reading keeps each key's newest row.
 
     A step stores only its own rows, except that every ``compact_every``-th folds all earlier
-    steps in. ``initial`` is never rewritten. A step must be computed from ``read(before=step)``:
-    a retry then replaces its earlier attempt, which gives a stream exactly-once results.
+    steps in. A step must be computed from ``read(before=step)``: a retry then replaces its earlier
+    attempt, which gives a stream exactly-once results.
+
+    ``found_by`` names columns that an upsert never changes, and that rows are looked up by. The
+    steps, and a copy of ``initial`` made when the folder is new, are then partitioned by a hash of
+    those columns, and a lookup reads only the buckets of the values that it asks for.
     """
 
     def __init__(
-        self, folder: str, key: Sequence[str], initial: DataFrame, compact_every: int = 32
+        self,
+        folder: str,
+        key: Sequence[str],
+        initial: DataFrame,
+        found_by: Sequence[str] = (),
+        compact_every: int = 32,
     ):
         self.key = list(key)
         self.columns = initial.columns
+        self._spark = initial.sparkSession
+        self._found_by = list(found_by)
         self._initial = self._stamped(initial, -1)
-        self._versions = Versions(initial.sparkSession, folder)
+        self._versions = Versions(self._spark, f"{folder}/steps")
         self._compact_every = compact_every
+        if found_by:
+            copies = Versions(self._spark, f"{folder}/initial")
+            self._initial_copy = copies.current() or [self._write(copies, self._initial, 0, True)]
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as the steps ``before`` left it, by default all of them.
 
-        ``among`` holds distinct values of columns that an upsert never changes. Only rows with
-        those values are returned, and the others are dropped before any is compared.
+        ``among`` holds distinct values of the columns ``found_by``, in their order, or else of the
+        key. Only rows with those values are returned, and no others are compared.
         """
-        paths = self._versions.current(before)
-        rows = self._with_initial(paths)
-        if among is not None:
-            rows = self._among(rows, among)
-        return (latest(rows, self.key, [_STEP]) if paths else rows).select(*self.columns)
-
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """Like ``read``, but without a shuffle: rows that were superseded may still be there."""
-        return self._with_initial(self._versions.current(before)).select(*self.columns)
+        steps = self._versions.current(before)
+        if not self._found_by:
+            rows = reduce(DataFrame.union, map(self._scan, steps), self._initial)
+            rows = rows if among is None else rows.join(among, self.key, "left_semi")
+        elif among is None:
+            rows = reduce(DataFrame.union, map(self._scan, [*self._initial_copy, *steps]))
+        else:
+            rows = self._among([*self._initial_copy, *steps], among)
+        return (latest(rows, self.key, [_STEP]) if steps else rows).select(*self.columns)
 
     def upsert(self, rows: DataFrame, step: int) -> DataFrame:
         """Store rows with distinct keys as step ``step``, and return them as stored."""
         stamped = self._stamped(rows, step)
         whole = (step + 1) % self._compact_every == 0
         if whole and (earlier := self._versions.current(step)):
-            stamped = latest(self._read(*earlier).unionByName(stamped), self.key, [_STEP])
-        written = self._read(self._versions.write(stamped, step, whole=whole))
+            every_step = reduce(DataFrame.union, map(self._scan, earlier), stamped)
+            stamped = latest(every_step, self.key, [_STEP])
+        written = self._scan(self._write(self._versions, stamped, step, whole))
         return written.where(F.col(_STEP) == step).select(*self.columns)
 
-    def _among(self, rows: DataFrame, values: DataFrame) -> DataFrame:
-        if is_small(rows):
-            return rows.join(values, values.columns, "left_semi")
+    def _among(self, paths: list[str], values: DataFrame) -> DataFrame:
+        layout = self._initial.select(*self._found_by).schema.toNullable()
         # Once stored, the values have a known size, and few of them spare the rows a shuffle.
-        values = pin(values, "wanted-keys")
-        # Only a part of the key can be shared by many rows.
-        if rest_of_key := [name for name in self.key if name not in values.columns]:
-            return lookup(rows, values, values.columns, "left_semi", row_id=rest_of_key[0])
-        if dict(values.dtypes)[self.key[0]] == "bigint":
-            rows = near_ids(rows, values, self.key[0])
-        return rows.join(values, values.columns, "left_semi")
-
-    def _with_initial(self, paths: list[str]) -> DataFrame:
-        return self._initial.unionByName(self._read(*paths)) if paths else self._initial
+        values = pin(values.toDF(*self._found_by).to(layout), "wanted-keys")
+        counts = {path: self._bucket_count(path) for path in paths}
+        touched = [0]
+        if (finest := max(counts.values())) > 1:
+            touched = [row[0] for row in values.select(self._bucket(finest)).distinct().collect()]
+        scans = [self._scan(path, {n % count for n in touched}) for path, count in counts.items()]
+        # Both sides come straight from scans, so adaptive execution splits a hot value by itself.
+        return reduce(DataFrame.union, scans).join(values, self._found_by, "left_semi")
+
+    def _write(self, versions: Versions, rows: DataFrame, number: int, whole: bool) -> str:
+        if not self._found_by:
+            return versions.write(rows, number, whole=whole)
+        with cached(rows):
+            # A power of two near sqrt(rows) / 10, so buckets grow in number and in size alike.
+            buckets = 1 << min(max(rows.count().bit_length() // 2 - 3, 0), _MOST_BUCKET_BITS)
+            placed = rows.withColumns({_BUCKETS: F.lit(buckets), _BUCKET: self._bucket(buckets)})
+            by_bucket = placed.hint("rebalance", _BUCKET)
+            return versions.write(by_bucket, number, _BUCKETS, _BUCKET, whole=whole)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._found_by), F.lit(buckets)).cast("int")
+
+    def _bucket_count(self, path: str) -> int:
+        named = (name.partition("=") for name in child_names(self._spark, path))
+        return next((int(count) for name, _, count in named if name == _BUCKETS), 1)
+
+    def _scan(self, path: str, buckets: set[int] | None = None) -> DataFrame:
+        schema = StructType([*self._initial.schema]).add(_BUCKET, "integer")
+        rows = self._spark.read.schema(schema).parquet(path)
+        if buckets is not None:
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.select(*self.columns, _STEP)
 
     def _stamped(self, rows: DataFrame, step: int) -> DataFrame:
         return rows.select(*self.columns, F.lit(step).cast("long").alias(_STEP))
-
-    def _read(self, *paths: str) -> DataFrame:
-        return self._initial.sparkSession.read.schema(self._initial.schema).parquet(*paths)

@@ -10,14 +10,20 @@ from hourledger.sinks.versions import Versions
 
 
 class Ledger:
-    """Balances in ``folder``. ``opening`` is computed and stored only if the folder is new."""
+    """Balances in ``folder``. ``opening`` is computed and stored only if the folder is new.
 
-    def __init__(self, folder: str, opening: DataFrame):
+    A ledger that will take ``many_steps`` is kept in buckets, so that each reads only its own.
+    """
+
+    def __init__(self, folder: str, opening: DataFrame, many_steps: bool = False):
         spark = opening.sparkSession
         stored = Versions(spark, f"{folder}/opening")
         paths = stored.current() or [stored.write(opening, 0, whole=True)]
         self.opening = spark.read.schema(opening.schema).parquet(*paths)
-        self._table = KeyedTable(f"{folder}/corrected", ["project_id"], self.opening)
+        key = ["project_id"]
+        self._table = KeyedTable(
+            f"{folder}/corrected", key, self.opening, found_by=key if many_steps else ()
+        )
 
     def post(self, corrections: DataFrame, step: int) -> DataFrame:
         """Add ``corrections`` to their projects, and return those projects' new balances."""

@@ -29,11 +29,11 @@ class Versions:
         self.spark = spark
         self.folder = folder
 
-    def write(self, rows: DataFrame, number: int, *, whole: bool) -> str:
+    def write(self, rows: DataFrame, number: int, *partition_by: str, whole: bool) -> str:
         """Store a version and return its path. Storing a number again replaces that version."""
         name = f"v{number:08d}-{time.time_ns()}-{'whole' if whole else 'part'}"
         path = f"{self.folder}/{number // _VERSIONS_PER_SHELF:06d}/{name}"
-        rows.write.option(_MARK_SUCCESS, "true").parquet(path)
+        rows.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
         return path
 
     def next_number(self) -> int:

@@ -15,7 +15,7 @@ from hourledger.operators.latest import earliest
 from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, drop_copies, replay
+from hourledger.streaming.job import StreamJob, drop_copies, each_increment, replay
 from hourledger.streaming.totals import CHANGE_COLUMNS
 from hourledger.workspace import empty_table, exists, output_folder, save
 
@@ -117,8 +117,9 @@ class EntriesWithProjects(StreamJob):
             "change_id long, entry_id long, project_id long, loaded_at timestamp_ntz, "
             "client_id long, released_at timestamp_ntz",
         )
-        self.arrivals = KeyedTable(f"{folder}/projects", ["project_id"], fixed)
-        self.entries = KeyedTable(f"{folder}/entries", ["change_id"], no_entries)
+        project = ["project_id"]
+        self.arrivals = KeyedTable(f"{folder}/projects", project, fixed, found_by=project)
+        self.entries = KeyedTable(f"{folder}/entries", ["change_id"], no_entries, found_by=project)
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
@@ -129,7 +130,7 @@ class EntriesWithProjects(StreamJob):
         entries = entry_changes.where(live).select(*self._ENTRY)
         projects = project_changes.where(live).select(*self.arrivals.columns)
         both = entries.unionByName(projects, allowMissingColumns=True)
-        return both.writeStream.foreachBatch(self.apply)
+        return each_increment(both, self.apply)
 
     def apply(self, both: DataFrame, step: int) -> None:
         is_entry = F.col("entry_id").isNotNull()

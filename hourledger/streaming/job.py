@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.workspace import exists, new_folder, publish
+from hourledger.workspace import exists, new_folder, publish, scratch
 
 _COPY_SPREAD = 64
 
@@ -48,6 +49,18 @@ class StreamJob(ABC):
         """The job's table as it is stored now."""
 
 
+def each_increment(
+    stream: DataFrame, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """Hand each increment and its number to ``apply``, whose pinned tables go when it is done."""
+
+    def apply_in_scratch(rows: DataFrame, step: int) -> None:
+        with scratch(rows.sparkSession):
+            apply(rows, step)
+
+    return stream.writeStream.foreachBatch(apply_in_scratch)
+
+
 def read_feed(spark: SparkSession, table: str, folder: str, max_bytes: int = 2**36) -> DataFrame:
     """Stream the parquet files that land in ``folder``, at most ``max_bytes`` per increment."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes)

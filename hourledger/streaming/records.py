@@ -36,8 +36,9 @@ from hourledger.plans.run import LENIENT, sync
 from hourledger.plans.table_sync import with_ref
 from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sinks.record_tables import RecordTables, new_records
+from hourledger.sinks.versions import Versions
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, replay
+from hourledger.streaming.job import StreamJob, each_increment, replay
 from hourledger.streaming.totals import CHANGE_COLUMNS, CorrectedTotals
 from hourledger.workspace import output_folder
 
@@ -79,7 +80,11 @@ class _RecordSync(StreamJob):
         untouched = records.withColumns(
             {"action": F.lit(KEEP), "last_change_id": F.lit(None).cast("long")}
         )
-        self.records = KeyedTable(f"{folder}/records", ["record_id"], untouched)
+        self.records = _record_table(f"{folder}/records", untouched, entity)
+        # Version n holds the greatest scan position before step n.
+        self._scan_ends = Versions(records.sparkSession, f"{folder}/scan-ends")
+        if not self._scan_ends.current():
+            self._note_scan_end(records, 0)
 
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Write rows with distinct keys, unless a record has seen a newer ``last_change_id``."""
@@ -96,12 +101,17 @@ class _RecordSync(StreamJob):
         origin = F.when(F.col("stored.action") == CREATE, CREATE).otherwise(UPDATE).alias("action")
         kept = [f"stored.{name}" for name in columns if name not in (*written, "action")]
         updated = plan.rows(UPDATE).select(*written, *kept, origin)
-        created = new_records(plan.rows(CREATE), self.records.read_unmerged(step), entity, written)
-        self.records.upsert(updated.unionByName(created, allowMissingColumns=True), step)
+        scan_end = rows.sparkSession.read.parquet(*self._scan_ends.current(before=step + 1))
+        created = new_records(plan.rows(CREATE), scan_end, entity, written)
+        stored = self.records.upsert(updated.unionByName(created, allowMissingColumns=True), step)
+        self._note_scan_end(stored.select("scan_pos").union(scan_end), step + 1)
 
     def result(self) -> DataFrame:
         return with_ref(self.records.read(), self.entity)
 
+    def _note_scan_end(self, records: DataFrame, step: int) -> None:
+        self._scan_ends.write(records.agg(F.max("scan_pos").alias("scan_pos")), step, whole=True)
+
 
 class ClientSync(_RecordSync):
     """Upserts a stream of source clients."""
@@ -116,7 +126,7 @@ class ClientSync(_RecordSync):
         return cls(folder, tables.client_records)
 
     def writer(self, clients: DataFrame) -> DataStreamWriter:
-        return client_rows(clients).writeStream.foreachBatch(self.apply)
+        return each_increment(client_rows(clients), self.apply)
 
     def apply(self, rows: DataFrame, step: int) -> None:
         once = latest(rows, [CLIENTS.key], CLIENTS.value_columns)
@@ -135,8 +145,8 @@ class ProjectSync(_RecordSync):
         self, folder: str, project_records: DataFrame, clients: DataFrame, client_records: DataFrame
     ):
         super().__init__(folder, PROJECT_DETAILS, project_records)
-        self.clients = clients
-        self.client_records = client_records
+        self.clients = KeyedTable(f"{folder}/clients", ["id"], clients.select("id"), ["id"])
+        self.client_records = _record_table(f"{folder}/client-records", client_records, CLIENTS)
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
@@ -151,12 +161,15 @@ class ProjectSync(_RecordSync):
             "created_at",
             F.col("change_id").alias("last_change_id"),
         )
-        return states.writeStream.foreachBatch(self.apply)
+        return each_increment(states, self.apply)
 
     def apply(self, states: DataFrame, step: int) -> None:
-        synced = with_known_client(states.distinct(), self.clients, row_id="last_change_id")
+        named = states.select(F.col("client_id").alias("id")).distinct()
+        clients = self.clients.read(among=named)
+        client_records = self.client_records.read(among=named.select(key_text("id")))
+        synced = with_known_client(states.distinct(), clients, row_id="last_change_id")
         rows = project_rows(latest(synced, ["project_id"], ["last_change_id"]))
-        self.upsert(with_client_links(rows, self.client_records), step)
+        self.upsert(with_client_links(rows, client_records), step)
 
 
 class TotalsSync(CorrectedTotals):
@@ -174,7 +187,7 @@ class TotalsSync(CorrectedTotals):
             projects = synced_projects(tables.projects, tables.clients)
             source = {PROJECTS: project_rows(projects.join(totals, "project_id", "left"))}
             sync(tables.spark, source, destination, LENIENT)
-        self.records = KeyedTable(f"{folder}/records", ["record_id"], destination.read(PROJECTS))
+        self.records = _record_table(f"{folder}/records", destination.read(PROJECTS), PROJECTS)
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
@@ -184,9 +197,14 @@ class TotalsSync(CorrectedTotals):
         touched = super().correct(versions, step)
         totals = settled(touched).select(key_text("project_id").alias("project_id"), *TOTALS)
         # Only totals change after the first sync, so its records serve for every step.
-        synced = self.records.read(before=0).where(F.col("action") != KEEP)
+        records = self.records.read(before=0, among=totals.select("project_id"))
+        synced = records.where(F.col("action") != KEEP)
         self.records.upsert(synced.drop(*TOTALS).join(totals, "project_id"), step)
         return touched
 
     def result(self) -> DataFrame:
         return with_ref(self.records.read(), PROJECTS)
+
+
+def _record_table(folder: str, records: DataFrame, entity: Entity) -> KeyedTable:
+    return KeyedTable(folder, ["record_id"], records, found_by=[entity.key])

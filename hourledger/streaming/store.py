@@ -23,7 +23,7 @@ from hourledger.sources.pages import (
 )
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, drop_copies, replay
+from hourledger.streaming.job import StreamJob, drop_copies, each_increment, replay
 from hourledger.workspace import empty_table, output_folder
 
 WINDOW = "60 seconds"
@@ -52,8 +52,9 @@ class KeyIndex(StreamJob):
     """Keeps each key's last record current under a stream of page fetches.
 
     A later fetch replaces its page whole, so a key can lose an occurrence. The job therefore
-    stores the *sightings* of each key per page, and derives again only the keys of those pages
-    that an increment brings. Unreadable fetches go to ``quarantine``.
+    stores the *sightings* of each key per page, filed once by page and once by key, and derives
+    again only the keys of those pages that an increment brings. Unreadable fetches go to
+    ``quarantine``.
     """
 
     feeds = ("dest_pages",)
@@ -63,7 +64,8 @@ class KeyIndex(StreamJob):
         no_fetches = empty_table(spark, SCHEMAS["dest_pages"])
         no_sightings = _sightings(no_fetches)
         self.quarantine = KeyedTable(f"{folder}/quarantine", ["fetch_id"], _unreadable(no_fetches))
-        self.sightings = KeyedTable(f"{folder}/sightings", _SIGHTING, no_sightings)
+        self.by_page = KeyedTable(f"{folder}/by-page", _SIGHTING, no_sightings, found_by=PAGE)
+        self.by_key = KeyedTable(f"{folder}/by-key", _SIGHTING, no_sightings, found_by=_KEY)
         self.index = KeyedTable(f"{folder}/index", _KEY, _last_sightings(no_sightings))
 
     @classmethod
@@ -71,7 +73,7 @@ class KeyIndex(StreamJob):
         return cls(folder, tables.spark)
 
     def writer(self, fetches: DataFrame) -> DataStreamWriter:
-        return of_synced_entities(fetches).writeStream.foreachBatch(self.apply)
+        return each_increment(of_synced_entities(fetches), self.apply)
 
     def apply(self, fetches: DataFrame, step: int) -> None:
         concurrently(
@@ -84,12 +86,13 @@ class KeyIndex(StreamJob):
         return self.index.read().where(F.col("occurrences") > 0)
 
     def _index_pages(self, fetches: DataFrame, step: int) -> None:
-        known = self.sightings.read(before=step, among=fetches.select(*PAGE).distinct())
+        known = self.by_page.read(before=step, among=fetches.select(*PAGE).distinct())
         both = latest(known.unionByName(_sightings(fetches)), _SIGHTING, ["fetch_id"])
         in_last_fetch = F.col("fetch_id") == F.max("fetch_id").over(Window.partitionBy(*PAGE))
         counted = F.when(in_last_fetch, F.col("occurrences")).otherwise(0)
-        touched = self.sightings.upsert(both.withColumn("occurrences", counted), step)
-        everywhere = self.sightings.read(among=touched.select(*_KEY).distinct())
+        touched = self.by_page.upsert(both.withColumn("occurrences", counted), step)
+        self.by_key.upsert(touched.dropna(subset="record_key"), step)
+        everywhere = self.by_key.read(among=touched.select(*_KEY).distinct())
         self.index.upsert(_last_sightings(everywhere), step)
 
 

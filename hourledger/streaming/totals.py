@@ -33,11 +33,14 @@ from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sinks.ledger import Ledger
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, replay
+from hourledger.streaming.job import StreamJob, each_increment, replay
 from hourledger.workspace import cached, empty_table, output_folder, pin
 
 CHANGE_COLUMNS = ("change_id", "entry_id", "is_deleted", *PRICING_COLUMNS)
 
+_PROJECT = ["project_id"]
+_ENTRY = ["entry_id"]
+
 
 def stream_project_financials(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -103,21 +106,23 @@ class DailyTotals(StreamJob):
 
     def __init__(self, folder: str, owners: DataFrame):
         super().__init__(folder)
-        self.owners = owners
+        self.owners = KeyedTable(f"{folder}/owners", _PROJECT, owners, found_by=_PROJECT)
         no_entries = empty_table(owners.sparkSession, SCHEMAS["time_entries"])
-        no_days = self._per_client(self._per_project(no_entries))
-        self.days = KeyedTable(f"{folder}/days", self._KEY, no_days)
+        no_days = self._per_client(self._per_project(no_entries).join(owners, "project_id"))
+        self.days = KeyedTable(f"{folder}/days", self._KEY, no_days, found_by=self._KEY)
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
-        return cls(folder, pin(project_owners(tables.projects, tables.clients), "owners"))
+        return cls(folder, project_owners(tables.projects, tables.clients))
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         dated = entries.select(*PRICING_COLUMNS, "created_at").dropna(subset="created_at")
-        return dated.writeStream.foreachBatch(self.add)
+        return each_increment(dated, self.add)
 
     def add(self, entries: DataFrame, step: int) -> None:
-        with cached(self._per_client(self._per_project(entries))) as added:
+        subtotals = pin(self._per_project(entries), "subtotals")
+        owners = self.owners.read(among=subtotals.select("project_id").distinct())
+        with cached(self._per_client(subtotals.join(owners, "project_id"))) as added:
             written = self.days.read(before=step, among=added.select(*self._KEY))
             self.days.upsert(self._per_client(written.unionByName(added)), step)
 
@@ -126,7 +131,7 @@ class DailyTotals(StreamJob):
 
     def _per_project(self, entries: DataFrame) -> DataFrame:
         day = F.col("created_at").cast("date").alias("booked_date")
-        return entries.groupBy("project_id", day).agg(*entry_sums()).join(self.owners, "project_id")
+        return entries.groupBy("project_id", day).agg(*entry_sums())
 
     def _per_client(self, subtotals: DataFrame) -> DataFrame:
         return subtotals.groupBy(*self._KEY).agg(*sums_of("entries", *MEASURES))
@@ -137,24 +142,24 @@ class CorrectedTotals(StreamJob):
 
     A change counts only if it is newer than the entry's known version. It then takes that
     version out of its project and puts its own in, so no project is ever summed again. An
-    increment reads only the id ranges that it touches, and writes only what moved.
+    increment reads only the buckets that it touches, and writes only what moved.
     """
 
     feeds = ("entry_changes",)
 
     def __init__(self, folder: str, entries: DataFrame):
         super().__init__(folder)
-        self.ledger = Ledger(f"{folder}/balances", opening_balances(entries))
+        self.ledger = Ledger(f"{folder}/balances", opening_balances(entries), many_steps=True)
         nothing = F.when(F.lit(False), F.struct(*CONTRIBUTION))
         first_versions = entry_versions(entries).withColumn("replaced", nothing)
-        self.versions = KeyedTable(f"{folder}/versions", ["entry_id"], first_versions)
+        self.versions = KeyedTable(f"{folder}/versions", _ENTRY, first_versions, found_by=_ENTRY)
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
         return cls(folder, tables.entries)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return change_versions(changes).writeStream.foreachBatch(self.correct)
+        return each_increment(change_versions(changes), self.correct)
 
     def correct(self, versions: DataFrame, step: int) -> DataFrame:
         """Apply one increment, and return the new balances of the projects that it touched."""

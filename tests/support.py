@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -60,6 +61,21 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], str | None]) -> int:
+    """The input rows of all jobs that ``action`` runs, or of the job group that it returns."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        group = action() or group
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def database_over(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     with duckdb.connect() as database:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourledger.entities import CLIENTS
+from hourledger.operators import joins
 from hourledger.operators.bloom import build_filter, probe_filter
 from hourledger.operators.components import connected_components
 from hourledger.operators.frequent import frequent_values
@@ -22,9 +23,8 @@ from hourledger.operators.ordering import (
     sum_before,
     with_position,
 )
-from hourledger.operators.pruning import near_ids
 from hourledger.workspace import save
-from tests.support import frame, rows_of, session_with
+from tests.support import frame, rows_of, rows_read_by, session_with
 
 ROWS = 9000
 
@@ -63,19 +63,20 @@ def test_small_means_under_the_sessions_broadcast_limit(spark):
     assert not is_small(session.range(1_000_000))
 
 
-@pytest.mark.parametrize(("settings", "kept"), [({"most_ranges": 64}, 1 / 3), ({}, 1 / 2)])
-def test_id_ranges_reach_the_scan_and_cover_every_id(spark, tmp_path, capsys, settings, kept):
-    stored = save(spark.range(-(10**9), 10**9, 10**5), str(tmp_path / "ids"))
-    wanted = [-(2**63), *range(-(10**9), 0, 10**7), *range(9 * 10**8, 10**9, 10**5), 2**63 - 1]
-    ids = frame(spark, "id long", [(None,), *((one,) for one in wanted)])
+def test_counts_in_the_table_spare_the_search_for_hot_keys(large_spark, tmp_path):
+    rows, joined = skewed(large_spark), []
+    table = save(rows.groupBy("key").count(), str(tmp_path / "counts"))
 
-    near = near_ids(stored, ids, "id", **settings)
+    def plan():
+        joined.append(lookup(rows, table, "key", row_id="id", counted_in="count"))
 
-    assert {row.id for row in near.collect()} >= set(wanted[1:-1])
-    assert near.count() < stored.count() * kept
-    near.explain("formatted")
-    assert "PushedFilters: [Or(" in capsys.readouterr().out
-    assert near_ids(stored, ids.limit(0), "id").isEmpty()
+    assert rows_read_by(large_spark, plan) < ROWS / 4
+    assert largest_task_share(joined[0]) < 1 / 5
+
+
+def test_a_mildly_hot_key_is_copied_less_often_than_the_hottest(spark):
+    pieces = joins._pieces(F.col("id"), {0: 1 / 3, 1: 1 / 5000}, partitions=10_000)
+    assert rows_of(spark.range(3).select("id", pieces)) == [(0, 16_384), (1, 8), (2, 1)]
 
 
 def test_positions_run_without_gaps_across_slices(large_spark):

@@ -1,5 +1,6 @@
 """The shared folder, and the tables that are kept in versions."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException
 from hourledger.session import concurrently
 from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sinks.versions import Versions
-from hourledger.workspace import pin, save, shared_root
+from hourledger.workspace import exists, pin, save, scratch, shared_root
 from tests.support import frame, rows_of
 
 
@@ -18,12 +19,26 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(f"{root}/hourledger/" in path for path in pin(spark.range(3), "test").inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    def is_there(rows):
+        return all(exists(spark, path) for path in rows.inputFiles())
+
+    with scratch(spark) as keep:
+        with scratch(spark) as keep_for_outer:
+            (inner,) = concurrently(spark, lambda: pin(spark.range(3), "inner"))
+            outer = keep_for_outer(inner, "outer")
+        assert is_there(outer) and not is_there(inner)
+        result = keep(outer, "result")
+    assert result.count() == 3 and not is_there(outer)
+
+
 def test_nothing_is_ever_overwritten(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
@@ -58,15 +73,16 @@ def pairs(spark):
 
 
 def test_the_newest_row_of_each_key_wins_across_compactions(pairs, spark, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], pairs((0, "first"), (9, "first")), compact_every=3)
+    initial = pairs((0, "first"), (9, "first"))
+    table = KeyedTable(str(tmp_path), ["key"], initial, found_by=["key"], compact_every=3)
     for step in range(5):
         rows = [(0, f"step {step}"), (step + 1, None)]
         assert rows_of(table.upsert(pairs(*rows), step)) == rows
 
     assert rows_of(table.read()) == [(0, "step 4"), *((n, None) for n in range(1, 6)), (9, "first")]
     assert rows_of(table.read(before=2, among=spark.range(1).toDF("key"))) == [(0, "step 1")]
-    folders = {Path(path).parent.name[:9] for path in table.read().inputFiles()}
-    assert folders == {"v00000002", "v00000003", "v00000004"}
+    steps = set(re.findall(r"/steps/\d+/(v\d+)", " ".join(table.read().inputFiles())))
+    assert steps == {"v00000002", "v00000003", "v00000004"}
 
 
 def test_a_retried_step_replaces_its_earlier_attempt(pairs, tmp_path):
