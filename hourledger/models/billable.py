@@ -6,6 +6,7 @@ The billing rate is left out: it gives the answer away, and is missing where the
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.money import finite
 from hourledger.models.evaluation import TRAIN, repeatable, split_of
-from hourledger.operators.joins import lookup
 from hourledger.sources.tables import Tables
-from hourledger.workspace import pin
+from hourledger.workspace import cached, new_folder, save
+
+log = logging.getLogger(__name__)
 
 _HASHED_TERMS = 1 << 16
-_REGULARIZATION = 1e-4
-_ITERATIONS = 20
+_REGULARIZATION = 1e-3
 
 
 def predict_billable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +33,20 @@ def predict_billable(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = tables.entries.select(
         "id", "project_id", "task", "notes", "hours", "billable"
     ).withColumn("split", split_of("id", F.col("billable"), "missing"))
-    training = with_project_flag(entries.where(F.col("split") == TRAIN), tables.projects)
-    others = with_project_flag(entries.where(F.col("split") != TRAIN), tables.projects)
-    scored = BillableModel.fit(training).score(others)
+    flagged = with_project_flag(entries, tables.projects)
+    by_split = save(flagged, new_folder(spark, "flagged-entries"), "split")
+    model = BillableModel.fit(by_split.where(F.col("split") == TRAIN))
+    scored = model.score(by_split.where(F.col("split") != TRAIN))
     return scored.select(F.col("id").alias("entry_id"), "split", "billable", "score")
 
 
 def with_project_flag(entries: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add the project's ``is_billable``, null if the project is unknown."""
+    """Add the project's ``is_billable``, null if the project is unknown.
+
+    Both sides come straight from scans, so adaptive execution splits a hot project by itself.
+    """
     flags = projects.select(F.col("id").alias("project_id"), "is_billable")
-    return lookup(entries, flags, "project_id", row_id="id")
+    return entries.join(flags, "project_id", "left")
 
 
 @dataclass(frozen=True)
@@ -50,23 +55,34 @@ class BillableModel:
 
     base_rate: float
     classifier: PipelineModel | None
+    converged: bool = True
 
     @classmethod
-    def fit(cls, flagged: DataFrame) -> BillableModel:
-        """Learn ``billable``. Entries with equal terms become one weighted example."""
+    def fit(
+        cls, flagged: DataFrame, tolerance: float = 1e-6, max_iterations: int = 500
+    ) -> BillableModel:
+        """Learn ``billable``. Entries with equal terms become one weighted example.
+
+        The fit runs until it improves by less than ``tolerance``. If ``max_iterations`` ends it
+        first, that is logged and the model is not ``converged``.
+        """
         label = F.col("billable").cast("double").alias("label")
-        examples = pin(flagged.groupBy(_terms().alias("terms"), label).count(), "billable-examples")
-        billable, total = examples.agg(
-            F.zeroifnull(F.sum(F.col("label") * F.col("count"))), F.zeroifnull(F.sum("count"))
-        ).first()
-        base_rate = (billable + 1) / (total + 2)
-        if billable in (0, total):
-            return cls(base_rate, None)
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
         regression = LogisticRegression(
-            weightCol="count", regParam=_REGULARIZATION, maxIter=_ITERATIONS, standardization=False
+            weightCol="count", regParam=_REGULARIZATION, tol=tolerance, maxIter=max_iterations
         )
-        return cls(base_rate, Pipeline(stages=[hashing, regression]).fit(examples))
+        with cached(flagged.groupBy(_terms().alias("terms"), label).count()) as examples:
+            billable, total = examples.agg(
+                F.zeroifnull(F.sum(F.col("label") * F.col("count"))), F.zeroifnull(F.sum("count"))
+            ).first()
+            base_rate = (billable + 1) / (total + 2)
+            if billable in (0, total):
+                return cls(base_rate, None)
+            classifier = Pipeline(stages=[hashing, regression]).fit(examples)
+        converged = classifier.stages[-1].summary.totalIterations < max_iterations
+        if not converged:
+            log.warning("the billable model did not converge in %d iterations", max_iterations)
+        return cls(base_rate, classifier, converged)
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1."""

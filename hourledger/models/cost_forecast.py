@@ -23,7 +23,6 @@ BACKTEST_MONTH = date(2024, 11, 1)
 
 _MONTHS_LOOKED_BACK = 3
 _CLOSING_DAYS = 10
-_LEAST_EXAMPLES = 50
 _REGULARIZATION = 1e-3
 
 
@@ -36,7 +35,10 @@ def forecast_project_cost(
 
 
 def forecast_month(entries: DataFrame, projects: DataFrame, month: date) -> DataFrame:
-    """Forecast the month that starts on ``month`` from the entries before it."""
+    """Forecast the month that starts on ``month`` from the entries before it.
+
+    Only if there is no earlier month to learn from is the last cost repeated.
+    """
     features = _features()
     examples = project_months(entries, projects, month).select(
         "project_id",
@@ -51,8 +53,10 @@ def forecast_month(entries: DataFrame, projects: DataFrame, month: date) -> Data
     past, coming = examples.where(F.col("month") < month), examples.where(F.col("month") == month)
 
     count, lowest, highest = past.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if count < _LEAST_EXAMPLES or lowest == highest:
+    if not count:
         predicted = F.greatest("last_cost", F.lit(0.0))
+    elif lowest == highest:
+        predicted = repeatable(F.expm1(F.lit(highest)), places=2)
     else:
         regression = LinearRegression(solver="normal", regParam=_REGULARIZATION)
         coming = regression.fit(past).transform(coming)

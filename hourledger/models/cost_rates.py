@@ -28,7 +28,8 @@ def predict_cost_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = Tables(spark, data_dir).entries.withColumns(
         {"cost_rate": rate, "split": split_of("id", rate, "missing")}
     )
-    model = CostRateModel.fit(entries.where(F.col("split") == TRAIN))
+    training_rate = F.when(F.col("split") == TRAIN, F.col("cost_rate"))
+    model = CostRateModel.fit(entries.withColumn("cost_rate", training_rate))
     return model.predict(entries.where(F.col("split") != TRAIN)).select(
         F.col("id").alias("entry_id"), "split", "cost_rate", "predicted_rate"
     )
@@ -43,13 +44,17 @@ class CostRateModel:
     people: DataFrame
 
     @classmethod
-    def fit(cls, priced: DataFrame) -> CostRateModel:
-        """Learn from entries with a finite ``cost_rate``, in one pass over them."""
+    def fit(cls, entries: DataFrame) -> CostRateModel:
+        """Learn from the finite ``cost_rate`` of those entries that have one, in one pass.
+
+        All entries are counted, so that ``predict`` knows the hot keys without another pass.
+        """
         cells = (
-            _with_inputs(priced)
+            _with_inputs(entries)
             .groupBy("user_id", "work")
             .agg(
-                F.count("*").alias("entries"),
+                F.count("*").alias("rows"),
+                F.count("cost_rate").alias("entries"),
                 F.sum("cost_rate").alias("rates"),
                 F.min("cost_rate").alias("least"),
                 F.max("cost_rate").alias("greatest"),
@@ -57,24 +62,29 @@ class CostRateModel:
         )
         cells = pin(cells, "rate-cells")
         bounds = [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
-        overall = cells.agg(F.struct(_mean("rates").alias("rate"), *bounds))
-        going_rates = cells.groupBy("work").agg(_mean("rates").alias("going_rate"))
+        works = cells.groupBy("work").agg(*sums_of("rows", "entries", "rates"), *bounds)
+        works = pin(works, "rate-works")
+        overall = works.agg(F.struct(_mean("rates").alias("rate"), *bounds))
+        going_rate = F.try_divide("rates", "entries").alias("going_rate")
+        going_rates = works.select("work", going_rate, F.col("rows").alias("work_rows"))
         person_years = (
-            lookup(cells.dropna(subset="user_id"), going_rates, "work", row_id="user_id")
+            lookup(cells, going_rates, "work", row_id="user_id", counted_in="work_rows")
             .withColumn("excess", F.col("rates") - F.col("entries") * F.col("going_rate"))
             .groupBy("user_id", "work.year")
-            .agg(_mean("rates").alias("rate"), *sums_of("excess", "entries"))
+            .agg(_mean("rates").alias("rate"), *sums_of("excess", "entries", "rows"))
         )
         people = person_years.groupBy("user_id").agg(
             F.map_from_entries(F.collect_list(F.struct("year", "rate"))).alias("yearly_rates"),
             _mean("excess").alias("usual_excess"),
+            F.sum("rows").alias("person_rows"),
         )
         return cls(overall, going_rates, pin(people, "rate-people"))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add ``predicted_rate``, within the range of the rates that were learned from."""
-        known = lookup(_with_inputs(entries), self.going_rates, "work", row_id="id")
-        known = lookup(known, self.people, "user_id", row_id="id")
+        known = _with_inputs(entries)
+        known = lookup(known, self.going_rates, "work", row_id="id", counted_in="work_rows")
+        known = lookup(known, self.people, "user_id", row_id="id", counted_in="person_rows")
         rate = F.coalesce(
             F.col("yearly_rates")[F.col("work.year")],
             F.coalesce("going_rate", "overall.rate") + F.zeroifnull("usual_excess"),
@@ -92,4 +102,4 @@ def _with_inputs(entries: DataFrame) -> DataFrame:
 
 
 def _mean(total: str) -> Column:
-    return F.sum(total) / F.sum("entries")
+    return F.try_divide(F.sum(total), F.sum("entries"))

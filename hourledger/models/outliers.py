@@ -14,7 +14,7 @@ from hourledger.audits.source import HOURS_IN_A_DAY
 from hourledger.functions.money import entry_billing, entry_cost, finite
 from hourledger.models.evaluation import repeatable
 from hourledger.operators.financials import PRICING_COLUMNS
-from hourledger.operators.joins import lookup
+from hourledger.operators.joins import is_small, lookup
 from hourledger.operators.latest import latest
 from hourledger.operators.ordering import with_position
 from hourledger.sources.tables import Tables
@@ -24,6 +24,7 @@ LEAST_SCORE = 4.0
 
 _MEASURES = ("hours", "cost_rate", "billable_rate")
 _MOMENTS = ("count", "sum", "squares")
+_NOT_BILLABLE = "project_not_billable"
 _SHOWN = ("entry_id", "project_id", "user_id", "task", "cost", "billing")
 # How many entries' worth of weight the task's habits have beside the person's own.
 _TASK_WEIGHT = 4
@@ -55,74 +56,80 @@ def rank_unusual(
         entry_billing().alias("billing"),
     )
     impossible = (F.col("reason") == "hours") & (F.abs("observed") > HOURS_IN_A_DAY)
-    scored = score_measures(booked, learn_habits(booked)).withColumn(
-        "score", F.greatest("score", F.when(impossible, least_score))
-    )
-    findings = scored.where(F.col("score") >= least_score).unionByName(
-        _wrongly_billed(booked, projects).withColumn("score", F.lit(least_score))
+    roles, booked_projects = _summarize(booked)
+    flagged = _with_wrong_billing(booked, booked_projects, projects)
+    certain = impossible | (F.col("reason") == _NOT_BILLABLE)
+    scored = score_measures(flagged, learn_habits(roles)).withColumn(
+        "score", F.greatest("score", F.when(certain, least_score))
     )
+    findings = scored.where(F.col("score") >= least_score)
     strongest = latest(findings, ["entry_id"], ["score", "reason"])
     ranked = with_position(strongest, F.desc("score"), "entry_id")
     return ranked.withColumnRenamed("position", "review_rank")
 
 
-def learn_habits(booked: DataFrame) -> DataFrame:
-    """Per ``role``, the moments of each measure, with the task's share mixed in."""
-    moments, per_entry = {}, []
-    for measure in _MEASURES:
-        size = _log_size(F.col(measure))
-        for moment, total in zip(_MOMENTS, (F.count(size), F.sum(size), F.sum(size * size))):
-            name = f"{measure}_{moment}"
-            moments[name] = total.alias(name)
-            per_entry.append(F.try_divide(F.sum(name), F.sum(f"{measure}_count")).alias(name))
-
-    roles = pin(booked.groupBy("role").agg(*moments.values()), "habits")
+def learn_habits(roles: DataFrame) -> DataFrame:
+    """Per ``role``, its ``entries`` and each measure's moments, with the task's share mixed in."""
+    per_entry = {
+        f"{measure}_{moment}": F.try_divide(F.sum(f"{measure}_{moment}"), F.sum(f"{measure}_count"))
+        for measure in _MEASURES
+        for moment in _MOMENTS
+    }
+    typical = F.struct(*(share.alias(name) for name, share in per_entry.items())).alias("typical")
     roles = roles.withColumn("work", F.struct("role.task"))
-    tasks = roles.groupBy("work").agg(F.struct(*per_entry).alias("typical"))
-    mixed = [(F.col(name) + _TASK_WEIGHT * F.col("typical")[name]).alias(name) for name in moments]
-    return lookup(roles, tasks, "work", row_id="role").select("role", *mixed)
+    tasks = pin(roles.groupBy("work").agg(typical, F.count("*").alias("roles")), "tasks")
+    mixed = [(F.col(n) + _TASK_WEIGHT * F.col("typical")[n]).alias(n) for n in per_entry]
+    joined = lookup(roles, tasks, "work", row_id="role", counted_in="roles")
+    return pin(joined.select("role", "entries", *mixed), "habits")
 
 
 def score_measures(booked: DataFrame, habits: DataFrame) -> DataFrame:
-    """One row per entry and finite measure: the ``reason``, ``observed``, ``usual``, ``score``."""
-    measures = [
-        F.struct(
-            F.lit(measure).alias("reason"),
-            finite(measure).alias("observed"),
-            _log_size(F.col(measure)).alias("size"),
-            *(F.col(f"{measure}_{moment}").alias(moment) for moment in _MOMENTS),
-        )
-        for measure in _MEASURES
-    ]
-    size, others = F.col("size"), F.col("count") - 1
-    mean = (F.col("sum") - size) / others
-    variance = (F.col("squares") - size * size) / others - mean * mean
-    distance = F.abs(size - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_DEVIATION**2)))
-    return (
-        lookup(booked, habits, "role", row_id="entry_id")
-        .select(*_SHOWN, F.inline(F.array(*measures)))
-        .select(
-            *_SHOWN,
-            "reason",
-            "observed",
-            repeatable(F.exp(mean), places=2).alias("usual"),
-            repeatable(distance, places=2).alias("score"),
-        )
-    )
+    """One row per entry and measure: the ``reason``, ``observed``, ``usual`` and ``score``.
+
+    An entry that is ``wrongly_billed`` gets one more, without a score.
+    """
 
+    def finding(reason: str, observed: Column, usual: Column, score: Column) -> Column:
+        values = {"reason": F.lit(reason), "observed": observed, "usual": usual, "score": score}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
-def _wrongly_billed(booked: DataFrame, projects: DataFrame) -> DataFrame:
-    unbillable = projects.where(~F.col("is_billable")).select(F.col("id").alias("project_id"))
-    billed = booked.where(F.col("billing") != 0)
-    # Few projects are affected, so finding them first spares the entries a shuffle.
-    affected = billed.select("project_id").distinct().join(unbillable, "project_id", "left_semi")
-    affected = pin(affected, "wrongly-billed")
-    return lookup(billed, affected, "project_id", "left_semi", row_id="entry_id").select(
-        *_SHOWN,
-        F.lit("project_not_billable").alias("reason"),
-        F.col("billable_rate").alias("observed"),
-        F.lit(0.0).alias("usual"),
-    )
+    def scored(measure: str) -> Column:
+        count, total, squares = (F.col(f"{measure}_{moment}") for moment in _MOMENTS)
+        size = _log_size(F.col(measure))
+        mean = (total - size) / (count - 1)
+        variance = (squares - size * size) / (count - 1) - mean * mean
+        distance = F.abs(size - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_DEVIATION**2)))
+        usual, score = repeatable(F.exp(mean), places=2), repeatable(distance, places=2)
+        return finding(measure, finite(measure), usual, score)
+
+    billing = finding(_NOT_BILLABLE, F.col("billable_rate"), F.lit(0.0), F.lit(None))
+    findings = F.array(*map(scored, _MEASURES), F.when(F.col("wrongly_billed"), billing))
+    known = lookup(booked, habits, "role", row_id="entry_id", counted_in="entries")
+    return known.select(*_SHOWN, F.inline(findings))
+
+
+def _summarize(booked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In one pass: the moments of each role, and how many entries each project bills."""
+    totals = [F.count("*").alias("entries"), F.count_if(F.col("billing") != 0).alias("billed")]
+    for measure in _MEASURES:
+        size = _log_size(F.col(measure))
+        moments = F.count(size), F.sum(size), F.sum(size * size)
+        totals += [total.alias(f"{measure}_{name}") for name, total in zip(_MOMENTS, moments)]
+    both = booked.groupingSets([["role"], ["project_id"]], "role", "project_id").agg(*totals)
+    both = pin(both, "summaries")
+    return both.dropna(subset="role"), both.where(F.col("role").isNull())
+
+
+def _with_wrong_billing(booked: DataFrame, summary: DataFrame, projects: DataFrame) -> DataFrame:
+    flags = projects.select(F.col("id").alias("project_id"), "is_billable")
+    counted = summary.select("project_id", "entries", "billed").join(flags, "project_id", "left")
+    counted = pin(counted, "booked-projects")
+    # Usually few projects are affected, and knowing them spares the entries a shuffle.
+    affected = pin(counted.where(~F.col("is_billable") & (F.col("billed") > 0)), "wrongly-billed")
+    table = affected if is_small(affected) else counted
+    joined = lookup(booked, table, "project_id", row_id="entry_id", counted_in="entries")
+    is_wrong = ~F.col("is_billable") & (F.col("billing") != 0)
+    return joined.select(*booked.columns, is_wrong.alias("wrongly_billed"))
 
 
 def _log_size(value: Column) -> Column:

@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hourledger.models.billable import predict_billable
+from hourledger.models.billable import BillableModel, predict_billable, with_project_flag
 from hourledger.models.cost_forecast import BACKTEST_MONTH, forecast_month, forecast_project_cost
 from hourledger.models.cost_rates import predict_cost_rates
 from hourledger.models.name_matching import match_keyless_records
 from hourledger.models.outliers import unusual_entries
 from hourledger.sources.tables import Tables
-from tests.support import by_key, rows_of, run_sql, sample_dir, write_tables
+from tests.support import by_key, rows_of, rows_read_by, run_sql, sample_dir, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,22 @@ def test_scores_ignore_held_out_flags_and_billing_rates(spark, tmp_path):
     assert scores[1] == pytest.approx(scores[0], abs=1e-6)
 
 
+def test_the_billable_fit_tells_whether_it_converged(spark, caplog):
+    tables = Tables(spark, sample_dir("sf0.001"))
+    flagged = with_project_flag(tables.entries.dropna(subset="billable"), tables.projects)
+    assert BillableModel.fit(flagged).converged and not caplog.text
+    assert not BillableModel.fit(flagged, max_iterations=2).converged
+    assert "did not converge" in caplog.text
+
+
+@pytest.mark.parametrize("job", [predict_billable, predict_cost_rates, unusual_entries])
+def test_a_model_makes_few_passes_over_the_entries(large_spark, sample, job):
+    def run():
+        job(large_spark, sample).write.format("noop").mode("append").save()
+
+    assert 1 <= rows_read_by(large_spark, run) / len(table(sample, "time_entries")) <= 3
+
+
 def test_scores_exist_even_if_all_known_entries_are_billable(spark, tmp_path):
     entries = [{"id": 1, "billable": True}, {"id": 2, "billable": True}, {"id": 3}]
     scored = predict_billable(spark, write_tables(tmp_path, time_entries=entries))
@@ -144,6 +160,29 @@ def test_the_forecast_beats_repeating_last_month(spark, sample):
     assert forecast.predicted_cost.min() >= 0
 
 
+def forecast_of_falling_costs(spark, tmp_path, examples):
+    # Every project's cost falls to a tenth each month; only a few were running in September.
+    worked = [(n, month) for n in range(150) for month in (9, 10, 11) if month > 9 or n < examples]
+    entries = [
+        {"id": n, "project_id": project, "hours": 10.0 ** (11 - month), "cost_rate": 50.0 + n % 7}
+        | {"spent_date": date(2024, month, 15)}
+        for n, (project, month) in enumerate(worked)
+    ]
+    data_dir = write_tables(tmp_path, time_entries=entries, src_projects=zip(range(150)))
+    return forecast_project_cost(spark, data_dir).toArrow().to_pandas()
+
+
+def test_the_forecast_repeats_the_only_outcome_that_it_has_seen(spark, tmp_path):
+    assert set(forecast_of_falling_costs(spark, tmp_path, examples=1).predicted_cost) == {510}
+
+
+def test_the_forecast_learns_from_few_examples(spark, tmp_path):
+    scaled = np.log1p(forecast_of_falling_costs(spark, tmp_path, examples=49))
+    error = np.linalg.norm(scaled.predicted_cost - scaled.actual_cost)
+    assert len(scaled) == 150
+    assert error <= 0.95 * np.linalg.norm(scaled.last_cost - scaled.actual_cost)
+
+
 def test_the_forecast_does_not_see_its_own_month(spark):
     tables = Tables(spark, sample_dir("sf0.001"))
 
