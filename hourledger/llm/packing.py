@@ -87,8 +87,9 @@ def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     for bins, contents in patterns:
         offset = 0
         for length, count in contents:
-            rows.append((length, used[length], used[length] + bins * count, count, sequence, offset))
+            first = used[length]
             used[length] += bins * count
+            rows.append((length, first, used[length], count, sequence, offset))
             offset += length * count
         sequence += bins
     schema = pa.schema([(name, pa.int64()) for name in _PLACE_COLUMNS])

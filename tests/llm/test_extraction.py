@@ -33,7 +33,8 @@ CASES = [
     (f"<div id=a><p>{OTHER}</div><div id=b>{STORY}</div><div id=c><div><p>{OTHER}</div>", MAIN),
     (f"<div role=navigation>{OTHER}</div><div>{STORY}</div><div id=sidebar>{OTHER}</div>", MAIN),
     (
-        "<article><p> a&amp;b\n\t<b>c</b>d&nbsp;&#x1F600;<br>e<br><br>f</i></p>g<li>&lt;p&gt;<![x]>",
+        "<article><p> a&amp;b\n\t<b>c</b>d&nbsp;&#x1F600;<br>e<br><br>f</i></p>"
+        "g<li>&lt;p&gt;<![x]>",
         "a&b cd 😀 e\nf\ng\n<p>",
     ),
     (f"<article><p>&#{'9' * 5000};", "�"),

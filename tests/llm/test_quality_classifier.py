@@ -30,7 +30,8 @@ def test_one_text_scores_by_its_site_and_a_sparse_site_inherits(large_spark):
         return prose(random, 40) if is_good else prose(random, 40).upper().replace(" ", "!! ")
 
     # Per host and path, the share of good documents.
-    sites = {("good", "a"): 1, ("bad", "a"): 0, ("split", "a"): 1, ("split", "b"): 0, (None, None): 1}
+    sites = {("good", "a"): 1, ("bad", "a"): 0, ("split", "a"): 1, ("split", "b"): 0}
+    sites[None, None] = 1
     known = [(site, bool(share)) for site, share in sites.items() for _ in range(60)]
     probed = [*sites, ("bad", "new"), ("good", "new"), ("new", "new")]
     probe = text(True)

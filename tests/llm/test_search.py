@@ -12,7 +12,8 @@ from tests.support import frame, rows_of, sample_dir
 
 
 def vectors_of(spark, rows):
-    return quantize(with_clashing_columns(frame(spark, "vec_id long, embedding array<double>", rows)))
+    embeddings = frame(spark, "vec_id long, embedding array<double>", rows)
+    return quantize(with_clashing_columns(embeddings))
 
 
 def best_by_brute_force(rows, query_ids, k):
