@@ -45,6 +45,9 @@ _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Prose right under a headline outweighs several times as much elsewhere, such as in comments.
+_HEADLINE_BONUS = 6
+
 _COUNTS = "words link_words article_marks in_furniture in_header heading beside_bulk".split()
 BLOCKS_TYPE = f"array<struct<text:string,{','.join(f'{name}:int' for name in _COUNTS)}>>"
 _BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(_COUNTS, pa.int32())))
@@ -71,6 +74,17 @@ class _Extent:
     is_part_of_article: bool = False
     end: float = math.inf
     prose: int = 0
+    has_headline: bool = False
+
+    def credit(self, block: _Block, place: int) -> None:
+        """Count a block of this element. Its first one counts for the parent too."""
+        for extent in (self, self.parent) if self.parent and place == self.first else (self,):
+            extent.prose += (block.words - block.link_words) * (1 + block.article_marks)
+            extent.has_headline |= block.heading == _HEADING_WEIGHTS["h1"] and extent is not self
+
+    def weight(self) -> int:
+        is_headed = self.has_headline and self.end - self.first > 2
+        return self.prose * (_HEADLINE_BONUS if is_headed else 1)
 
 
 class _Context(NamedTuple):
@@ -92,14 +106,14 @@ class _Context(NamedTuple):
         frame, aside = bool(names & _FRAME_WORDS), bool(names & _ASIDE_WORDS)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         # A layout's wrapper may be named after its sidebar, and some sites wrap all in a form.
-        starts_afresh = tag in ("article", "main")
+        starts_afresh = bool(names & _ARTICLE_WORDS)
         return _Context(
             extent,
             tag,
             self.block_tag if tag in _INLINE else tag,
             self.unshown or hidden or tag in _UNSHOWN,
             self.link or (tag == "a" and "href" in attributes),
-            max(self.article, bool(names & _ARTICLE_WORDS) + (tag == "article")),
+            max(self.article, starts_afresh + (tag == "article")),
             frame or (self.frame and not starts_afresh),
             aside or self.aside or tag in ("nav", "footer"),
             "header" in names or (self.header and not starts_afresh),
@@ -178,9 +192,8 @@ class _Flattener(HTMLParser):
             furniture = int(place.frame or place.aside)
             marks = place.article, furniture, int(place.header), place.heading
             self.blocks.append(_Block(" ".join(words), len(words), linked, *marks))
-            for extent in (place.extent, place.extent.parent):
-                if extent and not furniture:
-                    extent.prose += (len(words) - linked) * (1 + place.article)
+            if not furniture:
+                place.extent.credit(self.blocks[-1], len(self.blocks) - 1)
         self._parts, self._link_words, self._context = [], 0, None
 
 
@@ -207,7 +220,7 @@ def _bulk(blocks: list[_Block], extents: list[_Extent]) -> _Extent:
 
     Without a headline it must hold most of the page's plain words. An article is never divided.
     """
-    bulk = max(extents, key=lambda extent: extent.prose)
+    bulk = max(extents, key=_Extent.weight)
     headings = [
         (block.heading, -abs(place - bulk.first), place)
         for place, block in enumerate(blocks)

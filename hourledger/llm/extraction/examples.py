@@ -22,6 +22,7 @@ _MARKED_LAYOUTS = (
     "<div class='ad'>{line}</div>{body}<form>{line}</form></div>"
     "<div><h4>{label}</h4>{prose}</div><div>{links}</div>",
     "<article>{headline}{body}</article>",
+    "<article>{menu}{headline}{body}{menu}</article>",
     "<article>{headline}{body}<aside>{prose}</aside>{more}<div class='related'>{menu}</div>"
     "<div class='comments'><article>{prose}</article></div></article><article>{prose}</article>",
     "<article><section>{body}</section><section>{more}</section></article><div>{prose}</div>",
@@ -38,6 +39,7 @@ _UNMARKED_LAYOUTS = (
     "{menu}{headline}{body}{menu}<h4>{label}</h4>{menu}<div>{line}</div>",
     "<div>{prose}</div><div>{menu}</div><div>{headline}{body}{more}</div>"
     "<div><h3>{label}</h3><div>{prose}</div><div>{prose}</div></div><div>{line}</div>",
+    "{menu}{body}{more}{menu}",
     "{headline}{body}",
     "{body}",
 )
@@ -88,7 +90,7 @@ class _Writer:
             (f"<h2>{short}</h2>", short),
             (f"<p><a href='/'>{short}</a></p>", short),
         ]
-        return self._random.choices(shapes, weights=(6, 2, 2, 1, is_marked))[0]
+        return self._random.choices(shapes, weights=(12, 4, 4, 2, is_marked))[0]
 
     def _links(self) -> list[str]:
         return [f"<a href='/'>{self._words(1, 6)}</a>" for _ in range(self._random.randint(2, 6))]
