@@ -68,7 +68,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _numbered(pieces: DataFrame, lanes: int) -> DataFrame:
     """Number the rows of each length from 0. A frequent length is spread over all lanes."""
+    # Rows with one id may differ, and a retried task must put them in the same order.
+    hashable = [f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]
     laned = pieces.select(
+        F.xxhash64(*hashable).alias("tie_breaker"),
         F.struct("*").alias("row"),
         "length",
         F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)).alias("lane"),
@@ -76,7 +79,7 @@ def _numbered(pieces: DataFrame, lanes: int) -> DataFrame:
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     counts = laned.groupBy("length", "lane").count()
     before = counts.select("length", "lane", (up_to_lane - F.col("count")).alias("before"))
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
+    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "tie_breaker")
     number = F.col("before") + F.row_number().over(in_lane) - 1
     return laned.join(before, ["length", "lane"]).withColumn("number", number)
 

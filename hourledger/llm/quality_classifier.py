@@ -92,12 +92,12 @@ def classify_quality(
     return with_priors.select("doc_id", score.alias("score"), kept, *parts)
 
 
-def url_host(url: Column) -> Column:
+def url_host(url: Column | str) -> Column:
     """The lower-case host of a URL, without a leading ``www.``; null if there is none."""
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
 
 
-def url_section(url: Column) -> Column:
+def url_section(url: Column | str) -> Column:
     """The first folder in a URL's path; empty for a page at the top."""
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), r"^/([^/]*)/", 1)
 
