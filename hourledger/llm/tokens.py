@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from hourledger.llm.arrays import binary_array, offsets_of, owners, ranges, sliced
 from hourledger.llm.words import text_or_empty
@@ -20,10 +23,11 @@ TOKEN_ID = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _IDS = pa.large_list(pa.uint32())
-_SLICE_BYTES = 16 << 20
-_MOST_REMEMBERED_WORDS = 1_000_000
+_SLICE_BYTES = 6 << 20
+_MOST_REMEMBERED_WORDS = 500_000
 # Only the Latin-1 letters, since some others turn into marks when they are normalized.
-_TRAILING_MARKS = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]+)$"
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_TRAILING_MARKS = rf"^({_LETTER}+)([!#$%&*,.:;?]+)$"
 # Texts on which every assumption of _WordEncoder is tried before it is relied on.
 _PROBES = [
     "The  quick,\tBROWN fox's\r\n\nden: unquestionably (3.14) naïve ÉCOLE!! x1 日本語。",
@@ -54,6 +58,9 @@ def encoder_for(tokenizer: Tokenizer) -> Encoder:
     """A function from texts to their ids, which encodes each word once if the tokenizer allows."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # The model's own cache is never freed, so a worker would grow with every task.
+        tokenizer.model._resize_cache(0)
     whole, by_word = partial(_encode, tokenizer), _WordEncoder(tokenizer)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probes = pa.array(_PROBES + [f"{token} a{token}b {token.upper()}." for token in added])
@@ -65,6 +72,8 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        letters = re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+        self._spellings = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in letters}
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
@@ -86,10 +95,10 @@ class _WordEncoder:
         return self._ids.take(numbered.indices[known:])
 
     def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
-        """Words of plain letters need no normalizing or splitting, and go straight to the model."""
-        plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
-        tokenize = self._tokenizer.model.tokenize
-        direct = ([token.id for token in tokenize(w)] for w in words.filter(plain).to_pylist())
+        """Words of letters alone need no splitting, and go straight to the model."""
+        plain = pc.match_substring_regex(words, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+        spelled = (word.translate(self._spellings) for word in words.filter(plain).to_pylist())
+        direct = ([t.id for t in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
         both = [pa.array(direct, _IDS), _encode(self._tokenizer, words.filter(~plain))]
         return pa.concat_arrays(both).take(np.argsort(np.argsort(~plain, kind="stable")))
 
@@ -97,6 +106,13 @@ class _WordEncoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
 
+def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:
+    normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+    if tokenizer.pre_tokenizer is None:
+        return normal
+    return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+
 def _by_distinct_words(texts: pa.Array, encode: Encoder) -> pa.LargeListArray:
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
@@ -118,6 +134,8 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
 def _cut(
     definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = None
     for batch in sliced(batches, "text", limit=_SLICE_BYTES):
         encode = encode or encoder_for(Tokenizer.from_str(definition))

@@ -100,7 +100,7 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     assert sum(pattern.bins for pattern in plan) < 1.0001 * tokens / 2048
 
 
-fragments = st.sampled_from([*" \n\t.,!'#sİΣé\u0301\xa0\x1c1", "The", "'re", "<|endoftext|>"])
+fragments = st.sampled_from([*" \n\t.,!'#sİΣÉßé\u0301\xa0\x1c1", "The", "'re", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)
