@@ -1,63 +1,37 @@
 """Classes of near-duplicate documents, from ProbMinHash bands and exact verification.
 
-No bucket is expanded into its pairs. Exact copies are folded first. Then each member of a bucket
-is compared with the bucket's first document, which joins up any group of near copies in linear
-work. What that leaves open, the members that ended in different classes, is compared by sketch in
-tiles of bounded size. So a bucket is never capped, and none of its links is lost.
+No bucket is expanded into its pairs, and none is capped:
+
+1. Exact copies are folded into their first.
+2. Each member of a bucket is compared with the bucket's first document, which joins up a group of
+   near copies in linear work.
+3. A bucket crowded with unlike documents, as a common passage makes it, is refiled by a prefix
+   filter.
+4. The members of a bucket that are still in different classes are compared in tiles of bounded
+   size, which give back only the links that connect them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import GOLDEN_GAMMA, mix, numbers, runs_of, sliced, whole_groups
-from hourledger.llm.frames import one_row_per_id, quotient_up, stepwise
-from hourledger.llm.probminhash import probability_jaccard, signatures
-from hourledger.llm.words import hashed_words, shingles_of, text_or_empty
+from hourledger.llm import near_tasks
+from hourledger.llm.frames import one_row_per_id, quotient, quotient_up, stepwise
+from hourledger.llm.near_tasks import TILE, Similarity
+from hourledger.llm.words import text_or_empty
 from hourledger.operators.components import connected_components
 from hourledger.operators.joins import lookup
 from hourledger.session import shuffle_partitions
 from hourledger.workspace import pin
 
-_SIGNED_SCHEMA = "doc_id long, digest binary, buckets array<long>, sketch array<tinyint>"
-_PAIR_SCHEMA = "a long, b long"
-_TILE = ["bucket", "low_block", "high_block"]
-_SKETCH_MARGIN_SIGMAS = 5
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near duplicate, and how candidates are found.
-
-    With the defaults, a pair right at the threshold shares no band 3 times in a million.
-    ``block_size`` only bounds the work of one tile.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_registers: int = 5
-    block_size: int = 512
-
-    @property
-    def registers(self) -> int:
-        return self.bands * self.band_registers
-
-    @property
-    def least_agreement(self) -> int:
-        """Sketches that agree in fewer registers are too far below the threshold to verify."""
-        mean = self.registers * self.threshold
-        return math.floor(mean - _SKETCH_MARGIN_SIGMAS * math.sqrt(mean * (1 - self.threshold)))
+_SIGNED_SCHEMA = "doc_id long, digest binary, load long, buckets array<long>, sketch array<tinyint>"
+_MEMBER_SCHEMA = "bucket long, doc_id long, class_id long, load long"
+_LINK_SCHEMA = "a long, b long"
+# In sizing a block, a text counts once more for every so many bytes.
+_BYTES_PER_LOAD = 32 << 10
 
 
 def near_duplicate_classes(
@@ -76,26 +50,25 @@ def near_duplicate_classes(
         F.col("doc_id").cast("long"), text_or_empty().alias("text")
     )
     with stepwise(documents.sparkSession) as keep:
-        digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        signed = pin(digested.mapInArrow(partial(_sign, similarity), _SIGNED_SCHEMA), "signatures")
+        signed = _signed(texts, similarity)
         copies = pin(_with_first(signed.select("doc_id", "digest"), "digest"), "copies")
         originals = signed.join(copies, "doc_id", "left_anti")
-        sketches = signed.select("doc_id", "sketch")
-
-        banded = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+        banded = originals.select("doc_id", "load", F.explode("buckets").alias("bucket"))
         members = pin(_with_first(banded, "bucket"), "members")
-        spokes = members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-        links = _verified(_screened(spokes, sketches, similarity), texts, similarity)
-        classes = _classes(links)
+        involved = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
+        texts = pin(texts.join(pin(involved, "involved"), "doc_id", "left_semi"), "texts")
 
-        missed = _verified(_open_pairs(members, classes, sketches, similarity), texts, similarity)
-        if not missed.isEmpty():
-            classes = _classes(links.unionByName(missed))
+        classes = _classes(_links_to_firsts(members, signed, texts, similarity))
+        labelled = members.select("bucket", "doc_id", F.col("doc_id").alias("class_id"), "load")
+        undecided = _undecided(_relabelled(labelled, "class_id", classes, row_id="bucket"))
+        thinned = _thinned(undecided, texts, similarity)
+        mergers = _classes(_links_in_tiles(thinned, signed, texts, similarity))
 
-        stand_ins = signed.join(copies, "doc_id", "left").select(
+        found = signed.join(copies, "doc_id", "left").select(
             "doc_id", F.coalesce("first", "doc_id").alias("class_id")
         )
-        return keep(_relabelled(stand_ins, "class_id", classes, row_id="doc_id"), "classes")
+        labels = _followed_by(classes, mergers)
+        return keep(_relabelled(found, "class_id", labels, row_id="doc_id"), "classes")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -105,144 +78,130 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.join(pin(later.select("doc_id"), "duplicates"), "doc_id", "left_anti")
 
 
+def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    load = 1 + quotient(F.octet_length("text"), _BYTES_PER_LOAD)
+    described = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "load": load})
+    return pin(described.mapInArrow(partial(near_tasks.sign, similarity), _SIGNED_SCHEMA), "signed")
+
+
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` a smaller ``doc_id`` has too, with the least such id as ``first``."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     shared = pin(groups.where("size > 1"), "shared")
     joined = lookup(rows, shared, key, "inner", row_id="doc_id", counted_in="size")
-    return joined.where("doc_id != first").select("doc_id", key, "first")
+    return joined.where("doc_id != first").drop("size")
 
 
-def _at_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add ``a_<name>`` and ``b_<name>`` to stored pairs."""
-    for end, other in ("ba", "ab"):
-        side = values.select(F.col("doc_id").alias(end), F.col(name).alias(f"{end}_{name}"))
-        pairs = lookup(pairs, side, end, "inner", row_id=other)
-    return pairs
-
+def _links_to_firsts(
+    members: DataFrame, signed: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    def at_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+        """A first document may have any number of pairs, but another has one per band at most."""
+        a, b = (values.select("doc_id", name).toDF(end, f"{end}_{name}") for end in "ab")
+        return lookup(pin(pairs, "pairs"), a, "a", "inner", row_id="b").join(b, "b")
 
-def _screened(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = members.select("first", "doc_id").distinct().toDF("a", "b")
     same = F.zip_with("a_sketch", "b_sketch", lambda a, b: a == b)
     alike = F.size(F.array_remove(same, False)) >= similarity.least_agreement
-    return _at_both_ends(pin(pairs, "pairs"), sketches, "sketch").where(alike).select("a", "b")
-
+    candidates = at_both_ends(pairs, signed, "sketch").where(alike).select("a", "b")
+    verify = partial(near_tasks.verify_pairs, similarity)
+    return pin(at_both_ends(candidates, texts, "text").mapInArrow(verify, _LINK_SCHEMA), "links")
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = pin(pairs, "candidates")
-    if pairs.isEmpty():
-        return pairs
-    ends = pin(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
-    needed = pin(texts.join(ends, "doc_id", "left_semi"), "texts")
-    # The pairs take little room and much work, so they are spread whatever their size.
-    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    compared = _at_both_ends(spread, needed, "text")
-    return pin(compared.mapInArrow(partial(_verify, similarity), _PAIR_SCHEMA), "links")
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, with the load of the main one and the rest."""
+    members = pin(members, "labelled")
+    main = F.max(F.struct("load", "class_id"))
+    loads = {"main_load": main["load"], "stray_load": F.sum("load") - main["load"]}
+    mixed = (
+        members.groupBy("bucket", "class_id")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("bucket")
+        .agg(main["class_id"].alias("main_class"), *(load.alias(n) for n, load in loads.items()))
+        .where("stray_load > 0")
+    )
+    mixed = pin(mixed, "mixed").withColumn("size", F.col("main_load") + F.col("stray_load"))
+    return lookup(members, mixed, "bucket", "inner", row_id="doc_id", counted_in="size")
 
-def _classes(links: DataFrame) -> DataFrame:
-    """``node`` and ``label``, the least id that links connect it to, unless that is its own."""
-    # Moving each document to its least neighbour collapses the stars, which is most of the graph.
-    hops = pin(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label")), "hops")
-    between = _relabelled(_relabelled(links, "a", hops, row_id="b"), "b", hops, row_id="a")
-    parts = pin(connected_components(between).toDF("doc_id", "component"), "components")
-    merges = pin(_with_first(parts, "component").select("doc_id", "first"), "merges")
-    return pin(_relabelled(hops, "label", merges, row_id="node").union(merges).distinct(), "labels")
 
+def _thinned(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Refile the documents of crowded buckets under their rarest registers.
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, row_id: str) -> DataFrame:
-    """Replace the ids in one column by their labels, where ``labels`` has any."""
-    joined = lookup(rows, labels.toDF(column, "new_label"), column, row_id=row_id)
-    return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
+    Two signatures that differ in at most d registers share one of their d + 1 rarest (Chaudhuri,
+    Ganti and Kaushik, 2006). So like documents still meet, but a common passage unites none.
+    """
+    is_crowded = F.col("stray_load") > similarity.crowded_blocks * similarity.block_size
+    crowd = undecided.where(is_crowded).select("doc_id", "class_id", "load")
+    if crowd.isEmpty():
+        return undecided
+    task = partial(near_tasks.list_registers, similarity)
+    registers = crowd.distinct().join(texts, "doc_id").mapInArrow(task, _MEMBER_SCHEMA)
+    registers = pin(registers, "registers")
+    holders = pin(registers.groupBy("bucket").count(), "holders")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))
+    rarest = F.slice(by_rarity, 1, similarity.registers - similarity.least_agreement + 1)
+    refiled = (
+        lookup(registers, holders, "bucket", "inner", row_id="doc_id", counted_in="count")
+        .groupBy(*crowd.columns)
+        .agg(rarest.alias("rarest"))
+        .select(F.inline("rarest"), *crowd.columns)
+        .where("count > 1")
+    )
+    return undecided.where(~is_crowded).unionByName(_undecided(refiled.drop("count")))
 
 
-def _open_pairs(
-    members: DataFrame, classes: DataFrame, sketches: DataFrame, similarity: Similarity
+def _links_in_tiles(
+    undecided: DataFrame, signed: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that share a bucket and have like sketches, but are not yet of one class.
+    """The links between the classes that share a bucket.
 
     A bucket is cut into blocks, first of its strays and then of its main class. Only tiles with
-    a block of strays are needed, so a huge class with a few strays costs linear work.
+    a block of strays are needed, so a huge class with a few strays costs linear work. Texts are
+    fetched only for the rows whose sketch has a likeness in their tile.
     """
-    labelled = members.select("bucket", "doc_id", F.col("doc_id").alias("class_id"))
-    labelled = pin(_relabelled(labelled, "class_id", classes, row_id="bucket"), "labelled")
-    mixed = (
-        labelled.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class_id")).alias("main"), F.sum("count").alias("size"))
-        .where("size > main.count")
-    )
-    undecided = lookup(
-        labelled, pin(mixed, "mixed"), "bucket", "inner", row_id="doc_id", counted_in="size"
-    )
 
-    is_stray = F.col("class_id") != F.col("main.class_id")
-    stray_blocks = quotient_up(F.col("size") - F.col("main.count"), similarity.block_size)
-    main_blocks = quotient_up(F.col("main.count"), similarity.block_size)
+    def by_tile(rows: DataFrame) -> DataFrame:
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
+        return spread.sortWithinPartitions(*TILE, "block")
+
+    is_stray = F.col("class_id") != F.col("main_class")
+    stray_blocks = quotient_up(F.col("stray_load"), similarity.block_size)
+    main_blocks = quotient_up(F.col("main_load"), similarity.block_size)
     lot = F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(lot, stray_blocks)).otherwise(
         stray_blocks + F.pmod(lot, main_blocks)
     )
     partners = stray_blocks + F.when(is_stray, main_blocks).otherwise(0)
     tiled = (
-        undecided.join(sketches, "doc_id")
+        undecided.join(signed.select("doc_id", "buckets", "sketch"), "doc_id")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .select(*_TILE, "block", "doc_id", "class_id", "sketch")
+        .select("doc_id", *TILE, "block", "class_id", "buckets", "sketch")
     )
-    compare = partial(_compare_tiles, similarity)
-    tiles = tiled.repartition(shuffle_partitions(members.sparkSession), *_TILE)
-    return tiles.sortWithinPartitions(*_TILE, "doc_id").mapInArrow(compare, _PAIR_SCHEMA).distinct()
-
-
-def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def lists(matrix: np.ndarray) -> pa.Array:
-        offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
-        return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-    salts = np.arange(similarity.registers, dtype=np.uint64) * GOLDEN_GAMMA
-    for batch in sliced(batches, "text"):
-        shingles = shingles_of(hashed_words(batch["text"]), similarity.shingle_words)
-        registers = mix(signatures(shingles, len(batch), similarity.registers) + salts)
-        buckets = registers.reshape(len(batch), similarity.bands, -1).sum(axis=2)
-        signed = batch.select(["doc_id", "digest"])
-        signed = signed.append_column("buckets", lists(buckets.astype(np.int64)))
-        yield signed.append_column("sketch", lists(registers.astype(np.int8)))
-
-
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def weighted_sets(texts: pa.Array) -> list[list[np.ndarray]]:
-        shingles = shingles_of(hashed_words(texts), similarity.shingle_words)
-        cuts = runs_of(shingles.text)[0][1:]
-        return [np.split(shingles.hashes, cuts), np.split(shingles.counts, cuts)]
-
-    for batch in sliced(batches, "a_text", "b_text"):
-        sets = weighted_sets(batch["a_text"]) + weighted_sets(batch["b_text"])
-        exact = np.fromiter(map(probability_jaccard, *sets), float)
-        yield batch.select(["a", "b"]).filter(exact >= similarity.threshold - _ROUNDING)
-
-
-def _compare_tiles(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the one 1, 2, ... places further on, in many tiles at once."""
-    for rows in whole_groups(batches, *_TILE):
-        bucket, low, high = numbers(rows, *_TILE)
-        block, doc_id, class_id = numbers(rows, "block", "doc_id", "class_id")
-        sketch = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        starts, sizes = runs_of(bucket, low, high)
-        tile_end = np.repeat(starts + sizes, sizes)
-
-        found, active = [], np.arange(len(rows))
-        for distance in count(1):
-            active = active[active + distance < tile_end[active]]
-            a, b = active, active + distance
-            meet = (class_id[a] != class_id[b]) & ((block[a] != block[b]) | (low[a] == high[a]))
-            a, b = a[meet], b[meet]
-            agreement = (sketch[a] == sketch[b]).sum(axis=1, dtype=np.int32)
-            found.append(doc_id[np.stack([a, b])[:, agreement >= similarity.least_agreement]])
-            if not len(active):
-                break
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b"])
+    screen = partial(near_tasks.screen_tiles, similarity)
+    likely = by_tile(tiled).mapInArrow(screen, tiled.schema).join(texts, "doc_id")
+    link = partial(near_tasks.link_tiles, similarity)
+    return pin(by_tile(likely).mapInArrow(link, _LINK_SCHEMA), "links")
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """``node`` and ``label``, the least id that links connect it to, unless that is its own."""
+    # Moving each document to its least neighbour collapses the stars, which is most of the graph.
+    hops = pin(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label")), "hops")
+    between = _relabelled(_relabelled(links, "a", hops, row_id="b"), "b", hops, row_id="a")
+    parts = pin(connected_components(between).toDF("doc_id", "component"), "components")
+    return _followed_by(hops, _with_first(parts, "component").select("doc_id", "first"))
+
+
+def _followed_by(labels: DataFrame, later: DataFrame) -> DataFrame:
+    """The labels that result if ``later`` is applied to the outcome of ``labels``."""
+    unlabelled = later.toDF("node", "label").join(labels, "node", "left_anti")
+    return pin(_relabelled(labels, "label", later, row_id="node").union(unlabelled), "labels")
+
+
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, row_id: str) -> DataFrame:
+    """Replace the ids in one column by their labels, where ``labels`` has any."""
+    joined = lookup(rows, labels.toDF(column, "new_label"), column, row_id=row_id)
+    return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

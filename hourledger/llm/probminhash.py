@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from hourledger.llm.arrays import GOLDEN_GAMMA, mix
+from hourledger.llm.arrays import GOLDEN_GAMMA, mix, owners
 from hourledger.llm.words import Shingles
 
 
+class WeightedSet(NamedTuple):
+    """One text's shingles, by ascending hash."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, self.counts[place], 0)
+
+
 def signatures(shingles: Shingles, texts: int, registers: int) -> np.ndarray:
     """One row of ``registers`` shingle hashes per text.
 
@@ -37,20 +50,30 @@ def signatures(shingles: Shingles, texts: int, registers: int) -> np.ndarray:
     return winners.reshape(texts, registers)
 
 
-def probability_jaccard(
-    hashes: np.ndarray, counts: np.ndarray, other_hashes: np.ndarray, other_counts: np.ndarray
-) -> float:
-    """The exact similarity of two weighted sets, each sorted by hash.
+def probability_jaccard(one: WeightedSet, other: WeightedSet) -> float:
+    """The exact similarity of two weighted sets.
 
     It is the sum, over the shared elements i, of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
     Which of the two is greater goes by x_j / y_j, so one sort gives all the inner sums. With equal
     weights this is the plain Jaccard similarity.
     """
-    place = np.minimum(np.searchsorted(other_hashes, hashes), len(other_hashes) - 1)
-    shared = other_hashes[place] == hashes
-    x, y = counts[shared], other_counts[place[shared]]
+    y = other.counts_of(one.hashes)
+    x, y = one.counts[y > 0], y[y > 0]
     order = np.argsort(x / y, kind="stable")
     x, y = x[order], y[order]
-    where_x_leads = counts.sum() - np.cumsum(x)
-    where_y_leads = other_counts.sum() - y.sum() + np.cumsum(y)
+    where_x_leads = one.counts.sum() - np.cumsum(x)
+    where_y_leads = other.counts.sum() - y.sum() + np.cumsum(y)
     return float(np.sum(1 / (where_x_leads / x + where_y_leads / y)))
+
+
+def similarity_bounds(one: WeightedSet, others: list[WeightedSet]) -> np.ndarray:
+    """Upper bounds on the similarity to many sets at once, exact where shared weights agree.
+
+    In the inner sums, x_j / x_i stands for the maximum wherever ``one`` has the element.
+    """
+    if not others:
+        return np.zeros(0)
+    hashes, y = map(np.concatenate, zip(*others))
+    x, other = one.counts_of(hashes), owners([len(each.hashes) for each in others])
+    only_theirs = np.bincount(other, y * (x == 0))
+    return np.bincount(other, x * y / (one.counts.sum() * y + only_theirs[other] * x))

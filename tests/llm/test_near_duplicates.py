@@ -10,8 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hourledger.llm import near_duplicates as module
 from hourledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from hourledger.llm.probminhash import probability_jaccard, signatures
+from hourledger.llm.probminhash import (
+    WeightedSet,
+    probability_jaccard,
+    signatures,
+    similarity_bounds,
+)
 from hourledger.llm.queries import near_duplicates
 from hourledger.llm.words import hashed_words, shingles_of
 from tests.llm.corpora import documents, prose, sample_rows, split_words
@@ -55,9 +61,11 @@ weighted_sets = st.dictionaries(st.integers(0, 12), st.integers(1, 9), min_size=
 
 
 @given(weighted_sets, weighted_sets)
-def test_the_exact_similarity_follows_its_definition(x, y):
-    columns = [column for pairs in (x, y) for column in np.array(sorted(pairs.items())).T]
-    assert probability_jaccard(*columns) == pytest.approx(similarity_by_definition(x, y))
+def test_the_exact_similarity_and_its_bound_follow_the_definition(x, y):
+    one, other = (WeightedSet(*np.array(sorted(pairs.items())).T) for pairs in (x, y))
+    assert probability_jaccard(one, other) == pytest.approx(similarity_by_definition(x, y))
+    to_other, to_itself = similarity_bounds(one, [other, one])
+    assert to_other >= similarity_by_definition(x, y) - 1e-12 and to_itself == pytest.approx(1)
 
 
 @settings(deadline=None)
@@ -94,10 +102,27 @@ def test_no_link_is_lost_among_chains_crowds_and_shared_passages(large_spark):
     random.shuffle(texts)
     texts = dict(enumerate(texts, -20))
     table = documents(large_spark, texts.items())
-    found = near_duplicate_classes(table, Similarity(block_size=8))
+    found = near_duplicate_classes(table, Similarity(block_size=4, crowded_blocks=3))
     assert rows_of(found) == classes_by_brute_force(texts)
 
 
+def test_a_passage_that_many_share_is_not_compared_pair_by_pair(spark, monkeypatch):
+    random, compare, tiled = Random(5), module._links_in_tiles, []
+    passage = prose(random, 50)
+    texts = [f"{passage} {prose(random, 50)}" for _ in range(2000)]
+    texts += [edited(random, text, 1) for text in texts[:20]]
+
+    def watched(undecided, *others):
+        tiled.extend(row.size for row in undecided.collect())
+        return compare(undecided, *others)
+
+    monkeypatch.setattr(module, "_links_in_tiles", watched)
+    settings = Similarity(block_size=8, crowded_blocks=1)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), settings)
+    assert rows_of(found) == [(doc_id, doc_id % 2000) for doc_id in range(2020)]
+    assert sum(tiled) < 10 * len(texts)
+
+
 def test_one_of_each_class_stays_with_its_columns(spark):
     random = Random(4)
     long = prose(random, 300_000)
