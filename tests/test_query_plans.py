@@ -46,4 +46,6 @@ def test_top_projects_are_cut_down_before_the_shuffle(tables, plan_of):
 
 def test_json_is_parsed_once_per_page_and_once_per_record(tables, plan_of):
     plan = plan_of(destination_drift(tables.spark, tables.folder))
-    assert plan.count("from_json(") == 1 + 2
+    for_odd_bodies = re.findall(r"CASE WHEN RLIKE\(body.*? THEN zip_with\(.*?from_json\(", plan)
+    assert len(for_odd_bodies) == 1
+    assert plan.count("from_json(") - len(for_odd_bodies) == 1 + 2
