@@ -6,9 +6,16 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 from hourledger.llm.queries import archive_round_trip
-from hourledger.llm.warc import BrokenArchive, read_archives, resolve_revisits, write_archives
+from hourledger.llm.warc import (
+    BrokenArchive,
+    read_archives,
+    resolve_revisits,
+    write_archives,
+    writer,
+)
 from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 from tests.support import by_key, frame, rows_of
 
@@ -43,6 +50,20 @@ def test_pages_come_back_exactly_and_records_inside_payloads_do_not(
     assert revisits == dict.fromkeys(range(6, 35), found[35].record_id)
 
 
+def test_a_task_that_dies_while_writing_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    write_file = writer._write_file
+
+    def die_after_writing(*arguments):
+        yield from write_file(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is gone")
+
+    monkeypatch.setattr(writer, "_write_file", die_after_writing)
+    folder = str(tmp_path / "archives")
+    write_archives(frame(spark, PAGES, zip(range(20))).repartition(2), folder)
+    assert rows_of(read_archives(spark, folder), "page_id") == list(zip(range(20)))
+
+
 def test_an_archive_stored_inside_an_archive_stays_a_payload(spark, tmp_path):
     inner = b"".join(gzip.compress(record(b"inner")) for _ in range(30))
     blocks = {"first": b"\xff\x00", "archive": inner, "last": b""}
