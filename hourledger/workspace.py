@@ -53,16 +53,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str
     return folder
 
 
-def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write ``rows`` to a path that must not exist yet, and return what was written."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
 
-def pin(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and return the stored copy."""
-    return _pin_in(_scratch_folder.get(), rows, purpose)
+def pin(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, with any parquet ``options``; return that."""
+    return _pin_in(_scratch_folder.get(), rows, purpose, **options)
 
 
 @contextmanager
@@ -119,9 +119,9 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not publish {staged} as {target}")
 
 
-def _pin_in(folder: str | None, rows: DataFrame, purpose: str) -> DataFrame:
+def _pin_in(folder: str | None, rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     path = f"{folder}/{_unique(purpose)}" if folder else new_folder(rows.sparkSession, purpose)
-    return save(rows, path)
+    return save(rows, path, **options)
 
 
 def _unique(purpose: str) -> str:
