@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     through, unless they have one of the two new names. An empty table gives no rows. A length
     that is null, or not between 1 and ``capacity``, is refused.
     """
-    pieces = pin(pieces.drop("sequence_id", "offset"), "pieces")
+    # The pieces may carry their token ids, which only an entropy coder shrinks.
+    pieces = pin(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:

@@ -19,8 +19,6 @@ from tokenizers.models import BPE
 from hourledger.llm.arrays import binary_array, offsets_of, owners, ranges, sliced
 from hourledger.llm.words import text_or_empty
 
-TOKEN_ID = np.dtype("<u4")
-
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _IDS = pa.large_list(pa.uint32())
 _SLICE_BYTES = 6 << 20
@@ -38,20 +36,28 @@ Encoder = Callable[[pa.Array], pa.LargeListArray]
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str,
+    max_tokens: int = 2048,
+    end_id: int = 0,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Tokenize ``documents(doc_id, text)``, add ``end_id``, and cut only what is too long.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids``, as little-endian unsigned 32-bit numbers. Every piece but a document's last has
-    ``max_tokens``. The tokenizer's file is read here and sent to the tasks.
+    and ``ids``, as little-endian unsigned numbers of ``id_bytes``, which must hold the vocabulary.
+    Every piece but a document's last has ``max_tokens``. The tokenizer's file is read here and
+    sent to the tasks.
 
     A null or empty text is ``end_id`` alone. Every row is a document of its own, also if its id
     is null or repeated, as in a mix. Other columns are ignored. An empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) >> 8 * id_bytes:
+        raise ValueError(f"the token ids do not fit {id_bytes} bytes")
+    task = partial(_cut, definition, max_tokens, end_id, np.dtype(f"<u{id_bytes}"))
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(partial(_cut, definition, max_tokens, end_id), _PIECE_SCHEMA)
+    return texts.mapInArrow(task, _PIECE_SCHEMA)
 
 
 def encoder_for(tokenizer: Tokenizer) -> Encoder:
@@ -132,7 +138,11 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
 
 
 def _cut(
-    definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: str,
+    max_tokens: int,
+    end_id: int,
+    id_type: np.dtype,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -152,6 +162,6 @@ def _cut(
                 "piece": piece.astype(np.int32),
                 "start": piece * max_tokens,
                 "length": length,
-                "ids": binary_array(ids.astype(TOKEN_ID, copy=False), length),
+                "ids": binary_array(ids.astype(id_type, copy=False), length),
             }
         )

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from hourledger.llm.bin_patterns import best_fit_decreasing, plan_bins, reduce_by_dominance
 from hourledger.llm.packing import assemble_sequences, pack_pieces
 from hourledger.llm.queries import packed_pieces, tokenizer_path
-from hourledger.llm.tokens import TOKEN_ID, encoder_for, token_pieces
+from hourledger.llm.tokens import encoder_for, token_pieces
 from tests.llm.corpora import documents, prose, sample_rows, with_clashing_columns
 from tests.support import by_key, frame, rows_of, sample_dir
 
@@ -53,7 +53,7 @@ def expected_pieces(tokenizer, rows, capacity):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
-            yield doc_id, piece, start, len(part), np.array(part, TOKEN_ID).tobytes()
+            yield doc_id, piece, start, len(part), np.array(part, "<u4").tobytes()
 
 
 def sequences_without_gaps(packed, capacity):
@@ -126,6 +126,15 @@ def test_sequences_give_back_every_token(large_spark, tokenizer):
         assert assembled[number].ids == b"".join(piece.ids for piece in pieces)
 
 
+def test_ids_can_be_as_narrow_as_the_vocabulary_allows(spark, tokenizer):
+    table = documents(spark, [(1, "a zebra<|endoftext|>")])
+    (piece,) = token_pieces(table, tokenizer_path(), id_bytes=2).collect()
+    expected = tokenizer.encode(table.first().text, add_special_tokens=False).ids
+    assert np.frombuffer(piece.ids, "<u2").tolist() == [*expected, 0]
+    with pytest.raises(ValueError, match="do not fit"):
+        token_pieces(table, tokenizer_path(), id_bytes=1)
+
+
 def test_other_columns_pass_through_unless_they_are_replaced(spark):
     pieces = with_clashing_columns(frame(spark, PIECES, [(1, 0, 6), (2, 0, 4)]))
     found = rows_of(pack_pieces(pieces, 10), "doc_id", "offset", "first", "row")
