@@ -41,8 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row in pieces, each with its sequence and its offset there."""
-    return pack_pieces(token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    """The 16-bit token ids of every row in pieces, each with its sequence and its offset there."""
+    pieces = token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, id_bytes=2)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
