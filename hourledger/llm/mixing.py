@@ -18,6 +18,7 @@ from hourledger.llm.frames import attach, group_key, let, one_row_per_id, quotie
 from hourledger.llm.words import SPACE, WORD, text_or_empty, word_count, words_of
 from hourledger.operators.joins import lookup
 from hourledger.operators.ordering import in_order, split_window, sum_before, with_position
+from hourledger.session import shuffle_partitions
 from hourledger.workspace import pin
 
 _SHUFFLE_PASSES = 48
@@ -44,8 +45,9 @@ class Mix(NamedTuple):
     """A planned mix.
 
     ``sizes`` has per document ``doc_id``, ``size``, ``source``, ``source_size`` and the source's
-    ``target``. ``pieces`` says that ``length`` words from ``start`` in ``doc_id`` lie at ``offset``
-    in the block in ``slot`` of ``shard``, and in which ``epoch`` of their source they were drawn.
+    ``target``. ``pieces`` says that ``length`` of the ``size`` words of ``doc_id``, from ``start``
+    on, lie at ``offset`` in the block in ``slot`` of ``shard``, and in which ``epoch`` of their
+    source they were drawn.
     """
 
     documents: DataFrame
@@ -76,19 +78,19 @@ class Mix(NamedTuple):
     def taken_documents(self) -> DataFrame:
         """Each document once per ``epoch`` that takes from it, with ``text`` cut to what is taken.
 
-        The words keep the white space after them. ``parts`` lists their ``(start, length)``.
+        The words keep the white space after them. ``parts`` lists their ``(start, length)``, and
+        is null where the document is taken whole.
         """
 
         def cut(words: Column) -> Column:
-            taken = F.flatten(F.transform("parts", lambda part: _part_of(words, part)))
-            whole = F.size(taken) == F.size(words)
-            return F.when(whole, F.col("text")).otherwise(F.array_join(taken, ""))
+            return F.array_join(F.flatten(F.transform("parts", lambda p: _part_of(words, p))), "")
 
-        parts = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("parts")
+        listed = F.sort_array(F.collect_list(F.struct("start", "length")))
+        parts = F.when(F.sum("length") < F.max("size"), listed).alias("parts")
         by_epoch = self.pieces.groupBy("doc_id", "epoch").agg(parts)
         spaced_words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
-        joined = attach(self.documents, by_epoch, "doc_id", "inner")
-        return joined.withColumn("text", let(spaced_words, cut))
+        text = F.when(F.col("parts").isNull(), F.col("text")).otherwise(let(spaced_words, cut))
+        return attach(self.documents, by_epoch, "doc_id", "inner").withColumn("text", text)
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
@@ -108,10 +110,10 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     sizes = pin(documents.select("doc_id", "source", key, size), "sizes")
     sources = _source_targets(sizes, recipe)
 
-    drawn = _drawn_blocks(_shard_counts(sources, recipe), sources, recipe)
+    drawn = pin(_drawn_blocks(_shard_counts(sources, recipe), sources, recipe), "draws")
     pieces = _packed_blocks(sizes, recipe).join(drawn, ["key", "block"])
     trimmed = pieces.withColumn("length", F.least("length", F.col("words") - F.col("offset")))
-    columns = "shard", "slot", "offset", "doc_id", "epoch", "start", "length"
+    columns = "shard", "slot", "offset", "doc_id", "epoch", "start", "length", "size"
     described = lookup(sizes, sources, "key", "inner", row_id="doc_id", counted_in="documents")
     return Mix(
         documents,
@@ -127,13 +129,17 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
     works for any count: each pass pairs the indexes off, and a coin decides whether a pair swaps.
     """
 
-    def swap_or_not(place: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, turn), count) - place, count)
-        heads = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
-        return F.when(heads, partner).otherwise(place)
+    def shuffle(bound: Column) -> Column:
+        def swap_or_not(place: Column, turn: Column) -> Column:
+            pivot = F.shiftrightunsigned(F.xxhash64(bound[0], turn), 1)
+            partner = F.pmod(pivot - place, bound[1])
+            heads = F.xxhash64(bound[0], turn, F.greatest(place, partner)) < 0
+            return F.when(heads, partner).otherwise(place)
 
-    passes = F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES))
-    return F.aggregate(passes, index.cast("long"), swap_or_not)
+        passes = F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES))
+        return F.aggregate(passes, index.cast("long"), swap_or_not)
+
+    return let(F.array(key.cast("long"), count.cast("long")), shuffle)
 
 
 def _source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -195,6 +201,7 @@ def _packed_blocks(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         "key",
         "block",
         "doc_id",
+        "size",
         (begin - block_start).alias("offset"),
         (begin - first).alias("start"),
         (F.least(end, block_start + width) - begin).alias("length"),
@@ -214,7 +221,7 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     handfuls = sources.where("lots > 0").select(
         "key", last.alias("last"), F.explode(F.sequence(first, last, F.lit(handful))).alias("first")
     )
-    spread = handfuls.repartition(sources.sparkSession.sparkContext.defaultParallelism, "first")
+    spread = handfuls.repartition(shuffle_partitions(sources.sparkSession), "first")
     lots = F.sequence("first", F.least("last", F.col("first") + (handful - 1)))
     dealt_at = permuted(F.col("lot"), F.lit(max(total, 1)), F.lit(recipe.seed))
     return (
@@ -240,7 +247,9 @@ def _drawn_blocks(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> Data
         F.xxhash64(F.lit(recipe.seed), "key", "draw"), "key", "draw"
     )
     return (
-        described.withColumn("draw", F.explode(draws))
+        # A count is small but stands for many draws, so the tasks must not be sized by bytes.
+        described.repartition(shuffle_partitions(counts.sparkSession), "shard")
+        .withColumn("draw", F.explode(draws))
         .withColumn("epoch", quotient(F.col("draw"), F.col("blocks")))
         .withColumn("slot", F.row_number().over(interleaved) - 1)
         .select(
