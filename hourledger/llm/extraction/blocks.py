@@ -41,7 +41,7 @@ _ASIDE_WORDS = frozenset(
     " sharing social sponsor sponsored subscribe teaser widget".split()
 )
 # Class names that tell of an element's state or subject, such as "has-sidebar", mark nothing.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -64,6 +64,11 @@ class _Block(NamedTuple):
     in_header: int
     heading: int
 
+    @property
+    def may_be_headline(self) -> bool:
+        """A heading in the page's own header is the site's name."""
+        return not self.in_furniture and bool(self.article_marks or not self.in_header)
+
 
 @dataclass(slots=True)
 class _Extent:
@@ -105,18 +110,18 @@ class _Context(NamedTuple):
         names = {tag} if tag in ("html", "body", "main") else {tag, *_named(attributes)}
         frame, aside = bool(names & _FRAME_WORDS), bool(names & _ASIDE_WORDS)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        # A layout's wrapper may be named after its sidebar, and some sites wrap all in a form.
-        starts_afresh = bool(names & _ARTICLE_WORDS)
+        # An article ends the frame around it, since a wrapper may be named after its sidebar.
+        is_article = bool(names & _ARTICLE_WORDS)
         return _Context(
             extent,
             tag,
             self.block_tag if tag in _INLINE else tag,
             self.unshown or hidden or tag in _UNSHOWN,
             self.link or (tag == "a" and "href" in attributes),
-            max(self.article, starts_afresh + (tag == "article")),
-            frame or (self.frame and not starts_afresh),
+            max(self.article, is_article + (tag == "article")),
+            frame or (self.frame and not is_article),
             aside or self.aside or tag in ("nav", "footer"),
-            "header" in names or (self.header and not starts_afresh),
+            "header" in names or (self.header and not is_article),
             _HEADING_WEIGHTS.get(tag, self.heading),
         )
 
@@ -224,7 +229,7 @@ def _bulk(blocks: list[_Block], extents: list[_Extent]) -> _Extent:
     headings = [
         (block.heading, -abs(place - bulk.first), place)
         for place, block in enumerate(blocks)
-        if block.heading and place < bulk.end and not block.in_furniture
+        if block.heading and place < bulk.end and block.may_be_headline
     ]
     plain = [0, *accumulate((b.words - b.link_words) * (1 - b.in_furniture) for b in blocks)]
     headline = max(headings)[-1] if headings else None

@@ -33,6 +33,7 @@ CASES = [
     (f"<div id=a><p>{OTHER}</div><div id=b>{STORY}</div><div id=c><div><p>{OTHER}</div>", MAIN),
     (f"<div>{STORY}</div><div>{f'<p>{OTHER}' * 8}</div>", MAIN),
     (f"<div class=content-sidebar-wrap><div class=post>{STORY}{MENU}</div>{OTHER}</div>", MAIN),
+    (f"<header><h1>Site</h1></header><p>{OTHER}<div>{STORY.replace('h1', 'h2')}</div>", MAIN),
     (f"<div role=navigation>{OTHER}</div><div>{STORY}</div><div id=sidebar>{OTHER}</div>", MAIN),
     (
         "<article><p> a&amp;b\n\t<b>c</b>d&nbsp;&#x1F600;<br>e<br><br>f</i></p>"
