@@ -2,7 +2,8 @@
 
 A service that logs the whole history with every request leaves each conversation behind many
 times, one turn longer each time. A rolling hash names every prefix of every conversation, and an
-anti-join keeps the conversations whose own hash is no other's proper prefix.
+anti-join keeps the conversations whose own hash is no other's proper prefix. All of that runs on
+digests; the texts are joined in only for rendering.
 """
 
 from __future__ import annotations
@@ -44,18 +45,25 @@ def format_chats(
     what the trained role says, closing marker included. A conversation of more than
     ``turns_per_part`` turns comes as several rows, whose texts join up in the order of ``part``.
 
-    Turns go by ``turn``, null last, and ties by role and text; gaps in the numbers do not matter.
+    Turns go by ``turn``, null last, and ties by role and the text's SHA-256; gaps do not matter.
     A null text is empty and a null role is the template's ``missing_role``. Repeated rows count
     once, rows without a ``conv_id`` are left out, and other columns are ignored. Texts are never
     cut. An empty table gives no rows.
     """
-    hashed = _with_prefix_hashes(turns, template)
-    maximal = pin(_maximal(hashed), "maximal")
-    kept = lookup(hashed, maximal, "conv_id", "inner", row_id="position")
+    role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
+    said = (
+        turns.where(F.col("conv_id").isNotNull())
+        .select("conv_id", "turn", role, text_or_empty().alias("text"))
+        .withColumn("key", _turn_key())
+    )
+    hashed = _with_prefix_hashes(said, template)
+    kept = lookup(hashed, _maximal(hashed), "conv_id", "inner", row_id="position")
+    places = pin(kept.select("conv_id", "key", "position", "start", "n_copies"), "places")
 
     part = quotient(F.col("position"), turns_per_part).cast("int").alias("part")
-    in_turn = F.sort_array(F.collect_list(F.struct("position", "start", "role", "text")))
-    parts = kept.groupBy("conv_id", "n_copies", part).agg(in_turn.alias("turns"))
+    in_turn = F.sort_array(F.collect_set(F.struct("position", "start", "role", "text")))
+    placed = said.join(places, ["conv_id", "key"])
+    parts = placed.groupBy("conv_id", "n_copies", part).agg(in_turn.alias("turns"))
     rendered = F.transform("turns", lambda turn: _rendered(turn["role"], turn["text"], template))
     trained = F.filter("turns", lambda turn: turn["role"] == template.trained_role)
     return parts.select(
@@ -68,22 +76,26 @@ def format_chats(
     )
 
 
-def _with_prefix_hashes(turns: DataFrame, template: Template) -> DataFrame:
+def _turn_key() -> Column:
+    """What orders the turns of a conversation, and tells them apart."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    return F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", digest)
+
+
+def _with_prefix_hashes(said: DataFrame, template: Template) -> DataFrame:
     """Per turn: its ``position``, rendered ``start``, own ``term`` and the hash ``before`` it."""
-    role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
-    cleaned = turns.where(F.col("conv_id").isNotNull())
-    cleaned = cleaned.select("conv_id", "turn", role, text_or_empty().alias("text")).distinct()
+    size = F.length(_rendered(F.col("role"), F.col("text"), template)).alias("size")
     placed = split_window(
-        in_order(cleaned, "conv_id", F.asc_nulls_last("turn"), "role", "text"),
+        in_order(said.select("conv_id", "key", size).distinct(), "conv_id", "key"),
         "conv_id",
         position=sum_before(F.lit(1)),
-        start=sum_before(F.length(_rendered(F.col("role"), F.col("text"), template))),
+        start=sum_before(F.col("size")),
     )
-    high, low = (F.xxhash64(F.lit(seed), "position", "role", "text") for seed in (1, 2))
+    high, low = (F.xxhash64(F.lit(seed), "position", "key.role", "key.digest") for seed in (1, 2))
     term = high.cast("decimal(20,0)") * _EXTRA_HASH_VALUES + F.pmod(low, F.lit(_EXTRA_HASH_VALUES))
     termed = pin(placed.withColumn("term", term), "turns")
     hashed = split_window(termed, "conv_id", before=sum_before(F.col("term")))
-    return hashed.select("conv_id", "position", "start", "role", "text", "term", "before")
+    return pin(hashed.select("conv_id", "key", "position", "start", "term", "before"), "prefixes")
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:

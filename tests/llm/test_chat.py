@@ -1,6 +1,7 @@
 """Collapsing snapshots against comparing all conversations. Every chat here is made up."""
 
 from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 from hourledger.llm.chat import Template, format_chats
@@ -45,9 +46,10 @@ def test_nulls_ties_repeats_and_the_order_of_turns(spark):
     rows = [(1, None, "bot", "é😀"), (1, 0, None, None), (1, 1, "me", "b"), (1, 1, "me", "a")]
     rows += [rows[2], (None, 0, "me", "lost"), (4, 0, "m", "ea")]
     rows += [(2, 0, "me", "a"), (2, 1, "me", "b"), (3, 0, "me", "b"), (3, 1, "me", "a")]
+    first, second = sorted("ab", key=lambda text: sha256(text.encode()).digest())
     found = format_chats(turns_of(spark, rows), PLAIN)
     assert rows_of(found, "conv_id", "text", "trained_spans") == [
-        (1, "[unknown];[me]a;[me]b;[bot]é😀;", [(27, 30)]),
+        (1, f"[unknown];[me]{first};[me]{second};[bot]é😀;", [(27, 30)]),
         (2, "[me]a;[me]b;", []),
         (3, "[me]b;[me]a;", []),
         (4, "[m]ea;", []),
