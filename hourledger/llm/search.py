@@ -49,7 +49,7 @@ def top_inner_products(
     exclude_own_id: bool = True,
     block_size: int = 8,
     shard_size: int = 16_384,
-    group_size: int = 512,
+    group_size: int = 8192,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
@@ -62,9 +62,9 @@ def top_inner_products(
         raise ValueError("k must be positive")
     queries = pin(queries.select("vec_id", "vector"), "queries")
     vectors = pin(vectors.select("vec_id", "vector"), "vectors")
-    groups = max(1, math.ceil(queries.count() / group_size))
-    shards = max(1, math.ceil(vectors.count() / shard_size))
     tasks = shuffle_partitions(vectors.sparkSession)
+    groups = max(1, math.ceil(queries.count() / group_size))
+    shards = max(math.ceil(tasks / groups), math.ceil(vectors.count() / shard_size))
 
     def tiled(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(owned)).cast("int"))
