@@ -3,17 +3,18 @@
 A service that logs the whole history with every request leaves each conversation behind many
 times, one turn longer each time. A rolling hash names every prefix of every conversation, and an
 anti-join keeps the conversations whose own hash is no other's proper prefix. All of that runs on
-digests; the texts are joined in only for rendering.
+digests; the texts are shuffled only for rendering. A conversation that is too long for one task
+is hashed in slices, to the same values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourledger.llm.frames import quotient
+from hourledger.llm.frames import let, quotient, stepwise
 from hourledger.llm.words import text_or_empty
 from hourledger.operators.joins import lookup
 from hourledger.operators.ordering import in_order, split_window, sum_before
@@ -21,6 +22,7 @@ from hourledger.workspace import pin
 
 # A turn hashes to 88 bits, so a sum over 10**11 turns still fits 38 decimal digits.
 _EXTRA_HASH_VALUES = 1 << 24
+_PREFIX = "conv_id", "position", "term", "before"
 
 
 @dataclass(frozen=True)
@@ -51,51 +53,77 @@ def format_chats(
     cut. An empty table gives no rows.
     """
     role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
-    said = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", "turn", role, text_or_empty().alias("text"))
-        .withColumn("key", _turn_key())
+    said = F.struct("turn", role, text_or_empty().alias("text"))
+    rows = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", said.alias("said"), _turn_key(said).alias("key")
     )
-    hashed = _with_prefix_hashes(said, template)
-    kept = lookup(hashed, _maximal(hashed), "conv_id", "inner", row_id="position")
-    places = pin(kept.select("conv_id", "key", "position", "start", "n_copies"), "places")
-
     part = quotient(F.col("position"), turns_per_part).cast("int").alias("part")
-    in_turn = F.sort_array(F.collect_set(F.struct("position", "start", "role", "text")))
-    placed = said.join(places, ["conv_id", "key"])
-    parts = placed.groupBy("conv_id", "n_copies", part).agg(in_turn.alias("turns"))
-    rendered = F.transform("turns", lambda turn: _rendered(turn["role"], turn["text"], template))
-    trained = F.filter("turns", lambda turn: turn["role"] == template.trained_role)
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        "n_copies",
-        F.array_join(rendered, "").alias("text"),
-        F.transform(trained, lambda turn: _span(turn, template)).alias("trained_spans"),
+    with stepwise(turns.sparkSession) as keep:
+        sizes = rows.groupBy("conv_id").count()
+        long_ids = keep(sizes.where(F.col("count") > turns_per_part), "long-chats")
+        short, long = (
+            lookup(rows, long_ids, "conv_id", how, row_id="key", counted_in="count")
+            for how in ("left_anti", "left_semi")
+        )
+        sliced = _hashed_in_slices(long)
+        hashed = pin(_hashed_whole(short).union(sliced.select(*_PREFIX)), "prefixes")
+        openings = hashed.where(F.col("position") % turns_per_part == 0).select("conv_id", part)
+        kept = keep(lookup(openings, _maximal(hashed), "conv_id", "inner", row_id="part"), "kept")
+        places = keep(sliced.select("conv_id", "key", part), "places")
+
+    cut = long.dropDuplicates(["conv_id", "key"]).join(places, ["conv_id", "key"])
+    # The join and the grouping have the same keys, so that they share one shuffle of the texts.
+    parts = (
+        short.withColumn("part", F.lit(0))
+        .unionByName(cut)
+        .join(kept, ["conv_id", "part"])
+        .groupBy("conv_id", "part")
+        .agg(F.max("n_copies").alias("n_copies"), F.collect_set("said").alias("turns"))
     )
+    rendered = let(_in_turn(F.col("turns")), lambda ordered: _rendered(ordered, template))
+    n_turns = F.size("turns").cast("long").alias("n_turns")
+    return parts.select("conv_id", "part", n_turns, "n_copies", F.inline(F.array(rendered)))
 
 
-def _turn_key() -> Column:
+def _turn_key(said: Column) -> Column:
     """What orders the turns of a conversation, and tells them apart."""
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    return F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", digest)
-
-
-def _with_prefix_hashes(said: DataFrame, template: Template) -> DataFrame:
-    """Per turn: its ``position``, rendered ``start``, own ``term`` and the hash ``before`` it."""
-    size = F.length(_rendered(F.col("role"), F.col("text"), template)).alias("size")
-    placed = split_window(
-        in_order(said.select("conv_id", "key", size).distinct(), "conv_id", "key"),
-        "conv_id",
-        position=sum_before(F.lit(1)),
-        start=sum_before(F.col("size")),
+    return F.struct(
+        said["turn"].isNull().alias("unnumbered"),
+        said["turn"].alias("turn"),
+        said["role"].alias("role"),
+        F.unhex(F.sha2(said["text"], 256)).alias("digest"),
+    )
+
+
+def _term() -> Column:
+    """What a turn adds to the rolling hash."""
+    placed = F.col("position").cast("long"), "key.role", "key.digest"
+    high, low = (F.xxhash64(F.lit(seed), *placed) for seed in (1, 2))
+    return high.cast("decimal(20,0)") * _EXTRA_HASH_VALUES + F.pmod(low, F.lit(_EXTRA_HASH_VALUES))
+
+
+def _hashed_whole(rows: DataFrame) -> DataFrame:
+    """Per turn: its ``position``, own ``term`` and the hash ``before`` it, in one shuffle."""
+    in_turn = Window.partitionBy("conv_id").orderBy("key")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.select("conv_id", "key")
+        .repartition("conv_id")
+        .distinct()
+        .withColumn("position", F.count("*").over(earlier))
+        .withColumn("term", _term())
+        .withColumn("before", F.zeroifnull(F.sum("term").over(earlier)))
+        .select(*_PREFIX)
     )
-    high, low = (F.xxhash64(F.lit(seed), "position", "key.role", "key.digest") for seed in (1, 2))
-    term = high.cast("decimal(20,0)") * _EXTRA_HASH_VALUES + F.pmod(low, F.lit(_EXTRA_HASH_VALUES))
-    termed = pin(placed.withColumn("term", term), "turns")
+
+
+def _hashed_in_slices(rows: DataFrame) -> DataFrame:
+    """Like ``_hashed_whole``, with each turn's ``key``, for conversations of any length."""
+    ordered = in_order(rows.select("conv_id", "key").distinct(), "conv_id", "key")
+    placed = split_window(ordered, "conv_id", position=sum_before(F.lit(1)))
+    termed = pin(placed.withColumn("term", _term()), "turns")
     hashed = split_window(termed, "conv_id", before=sum_before(F.col("term")))
-    return pin(hashed.select("conv_id", "key", "position", "start", "term", "before"), "prefixes")
+    return pin(hashed.select(*_PREFIX, "key"), "sliced")
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
@@ -110,13 +138,31 @@ def _maximal(hashed: DataFrame) -> DataFrame:
     return wholes.join(prefixes, ["length", "hash"], "left_anti").select("conv_id", "n_copies")
 
 
-def _rendered(role: Column, text: Column, template: Template) -> Column:
-    opening = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
-    return F.concat(opening, text, F.lit(template.after_content))
+def _in_turn(turns: Column) -> Column:
+    keyed = F.transform(turns, lambda said: F.struct(_turn_key(said), said.alias("said")))
+    return F.sort_array(keyed)["said"]
+
+
+def _rendered(turns: Column, template: Template) -> Column:
+    """The ``text`` and ``trained_spans`` of turns that are in order."""
+
+    def opening(said: Column) -> Column:
+        return F.concat(F.lit(template.before_role), said["role"], F.lit(template.after_role))
+
+    def content(said: Column) -> Column:
+        return F.concat(said["text"], F.lit(template.after_content))
+
+    def progress(end: Column, spans: Column) -> Column:
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
+    def advance(done: Column, said: Column) -> Column:
+        start = done["end"] + F.length(opening(said))
+        end = start + F.length(content(said))
+        more = F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end")))
+        is_trained = said["role"] == template.trained_role
+        return progress(end, F.when(is_trained, more).otherwise(done["spans"]))
 
-def _span(turn: Column, template: Template) -> Column:
-    opening = len(template.before_role) + F.length(turn["role"]) + len(template.after_role)
-    start = turn["start"] - F.col("turns")[0]["start"] + opening
-    end = start + F.length(turn["text"]) + len(template.after_content)
-    return F.struct(start.alias("start"), end.alias("end"))
+    text = F.array_join(F.transform(turns, lambda said: F.concat(opening(said), content(said))), "")
+    outset = progress(F.lit(0).cast("long"), F.array().cast("array<struct<start:long,end:long>>"))
+    spans = F.aggregate(turns, outset, advance)["spans"]
+    return F.struct(text.alias("text"), spans.alias("trained_spans"))

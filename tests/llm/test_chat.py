@@ -68,6 +68,19 @@ def test_a_huge_conversation_is_hashed_across_tasks_and_comes_in_parts(large_spa
     assert trained == [f"{text};" for role, text in turns if role == "bot"]
 
 
+def test_short_and_long_conversations_collapse_into_each_other(large_spark):
+    turns = [(place, "bot" if place % 2 else "me", f"t{place}") for place in range(6)]
+    other = [(0, "me", "x"), (1, "bot", "y"), (2, "me", "z")]
+    # Repeated rows make 3 and 5 long, although they have few turns.
+    chats = {1: turns[:3], 2: turns, 3: other[:2] * 9, 4: other, 5: other * 9}
+    rows = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat]
+    assert rows_of(format_chats(turns_of(large_spark, rows), PLAIN, turns_per_part=4)) == [
+        (2, 0, 4, 1, "[me]t0;[bot]t1;[me]t2;[bot]t3;", [(12, 15), (27, 30)]),
+        (2, 1, 2, 1, "[me]t4;[bot]t5;", [(12, 15)]),
+        (4, 0, 3, 2, "[me]x;[bot]y;[me]z;", [(11, 13)]),
+    ]
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert format_chats(turns_of(spark, [])).isEmpty()
 
