@@ -9,13 +9,14 @@ knows each term's maximum. How much is pruned depends on the data; the result ne
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import owners, ranges
+from hourledger.llm.arrays import owners, ranges, runs_of
 from hourledger.llm.frames import one_row_per_id
 from hourledger.session import shuffle_partitions
 from hourledger.workspace import pin
@@ -24,6 +25,8 @@ _HIT_SCHEMA = "query_id long, vec_id long, score long"
 # Vectors below this squared norm have inner products that fit a signed 64-bit integer.
 _MOST_SQUARED_NORM = 9e18
 _EXACT_IN_DOUBLES = 2**53
+_BEYOND_ANY_SCORE = 2**63 - 1
+_WAVE_GROWTH = 4
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -47,7 +50,7 @@ def top_inner_products(
     k: int,
     *,
     exclude_own_id: bool = True,
-    block_size: int = 8,
+    block_size: int = 32,
     shard_size: int = 16_384,
     group_size: int = 8192,
 ) -> DataFrame:
@@ -56,7 +59,7 @@ def top_inner_products(
     Both tables come from ``quantize``. Ties go to the smaller id, and a query with fewer than ``k``
     candidates gets them all. A shorter vector counts as padded with zeros. If either table is
     empty there are no rows. The sizes only shape the work: each vector is sent once per group of
-    queries, and each query once per shard.
+    queries and each query once per shard, and a task holds one bound per query and block.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -83,53 +86,92 @@ def top_inner_products(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class Leaders:
+    """The ``k`` best ``ids`` and ``scores`` that each query has met so far, best first."""
+
+    def __init__(self, queries: int, k: int):
+        self.ids = np.zeros((queries, k), np.int64)
+        self.scores = np.full((queries, k), -_BEYOND_ANY_SCORE)
+
+    def would_admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        kth = self.scores[queries, -1]
+        return (scores > kth) | ((scores == kth) & (ids < self.ids[queries, -1]))
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a row of ``scores`` for each of the ``queries``, with a column for each id."""
+        improved = self.would_admit(queries, ids.min(), scores.max(axis=1))
+        queries, scores = queries[improved], scores[improved]
+        if len(queries):
+            ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
+            scores = np.hstack([self.scores[queries], scores])
+            best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
+            self.ids[queries] = np.take_along_axis(ids, best, axis=1)
+            self.scores[queries] = np.take_along_axis(scores, best, axis=1)
+
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, id and score of every place that is taken."""
+        taken = self.scores > -_BEYOND_ANY_SCORE
+        return np.nonzero(taken)[0], self.ids[taken], self.scores[taken]
+
+
 class BlockIndex:
     """The blocks of one shard: their ids, forward index and term maxima."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
         order = _by_likeness(vectors, np.argsort(ids), block_size)
-        # The last block is filled up with copies of its last vector, which are never reported.
-        places = np.arange(math.ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
-        rows = order[np.minimum(places, len(ids) - 1)]
-        self._is_real, self._ids, self._forward = places < len(ids), ids[rows], vectors[rows]
-        self._least_ids = self._ids.min(axis=1)
-        self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
+        ids, vectors, starts = ids[order], vectors[order], np.arange(0, len(ids), block_size)
+        self._ids, self._forward = np.split(ids, starts[1:]), np.split(vectors, starts[1:])
+        self._least_ids = np.minimum.reduceat(ids, starts)
+        self._maxima = np.maximum.reduceat(np.hstack([vectors, -vectors]), starts)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, excluded: int | None) -> list[tuple[int, int]]:
-        """The best ``(id, score)``. Blocks go by falling bound, in steps that double in length."""
-        bounds = self._maxima @ np.concatenate([np.maximum(query, 0), np.maximum(-query, 0)])
-        waiting = np.argsort(-bounds)
-        ids, scores, step = self._least_ids[:0], bounds[:0], 1
-        while len(waiting):
-            blocks, waiting = waiting[:step], waiting[step:]
-            self.blocks_scored += len(blocks)
-            found = self._forward[blocks].reshape(-1, len(query)) @ query
-            found_ids = self._ids[blocks].ravel()
-            wanted = self._is_real[blocks].ravel() & (found_ids != excluded)
-            if len(ids) == k:
-                wanted &= found >= scores[-1]
-            ids, scores = np.append(ids, found_ids[wanted]), np.append(scores, found[wanted])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, step = ids[best], scores[best], step * 2
-            if len(ids) == k:
-                bound, could_win_tie = bounds[waiting], self._least_ids[waiting] < ids[-1]
-                waiting = waiting[(bound > scores[-1]) | ((bound == scores[-1]) & could_win_tie)]
-        return [(int(vec_id), int(score)) for vec_id, score in zip(ids, scores)]
+    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None) -> Leaders:
+        """The best vectors for each row of ``queries``, apart from the id ``excluded`` for it.
+
+        Every query takes the blocks by its own falling bounds, in waves of growing length, until a
+        bound is below its kth score. The queries that reach a block in the same wave are scored
+        in one matrix product.
+        """
+        weights = np.maximum(np.hstack([queries, -queries]), 0)
+        bounds = np.minimum(weights @ self._maxima.T, _BEYOND_ANY_SCORE).astype(np.int64)
+        order = np.argsort(-bounds, axis=1)
+        leaders, active = Leaders(len(queries), k), np.arange(len(queries))
+        done, end = 0, 1
+        while len(active) and done < len(self._ids):
+            wave = order[active, done:end]
+            for block, asking in _by_block(active, wave):
+                bound = bounds[asking, block]
+                asking = asking[leaders.would_admit(asking, self._least_ids[block], bound)]
+                self.blocks_scored += len(asking)
+                scores = (queries[asking] @ self._forward[block].T).astype(np.int64)
+                if excluded is not None:
+                    scores[excluded[asking, None] == self._ids[block]] = -_BEYOND_ANY_SCORE
+                leaders.offer(asking, self._ids[block], scores)
+            active = active[bounds[active, wave[:, -1]] >= leaders.scores[active, -1]]
+            done, end = end, end * _WAVE_GROWTH
+        return leaders
+
+
+def _by_block(queries: np.ndarray, wave: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Turn a row of blocks for each query into the queries of each block."""
+    order = np.argsort(wave, axis=None)
+    blocks = wave.ravel()[order]
+    starts, _ = runs_of(blocks)
+    return zip(blocks[starts], np.split(queries[order // wave.shape[1]], starts[1:]))
 
 
 def _search_tile(
     group: pa.Table, shard: pa.Table, k: int, block_size: int, exclude_own_id: bool
 ) -> pa.Table:
-    hits = []
+    columns = [np.zeros(0, np.int64)] * 3
     if len(group) and len(shard):
         both = _matrix(pa.chunked_array(group["vector"].chunks + shard["vector"].chunks))
         index = BlockIndex(shard["vec_id"].to_numpy(), both[len(group) :], block_size)
-        for query_id, query in zip(group["vec_id"].to_pylist(), both):
-            found = index.search(query, k, query_id if exclude_own_id else None)
-            hits += [(query_id, *hit) for hit in found]
-    columns = np.array(hits, np.int64).reshape(-1, 3).T.copy()
-    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+        query_ids = group["vec_id"].to_numpy()
+        leaders = index.search(both[: len(group)], k, query_ids if exclude_own_id else None)
+        queries, ids, scores = leaders.hits()
+        columns = [query_ids[queries], ids, scores]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

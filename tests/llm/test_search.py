@@ -63,10 +63,21 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     vectors = (np.repeat(centres, 128, axis=0) + random.integers(-3, 4, (4096, 16))).astype(float)
     ids = random.permutation(4096)
     index = BlockIndex(ids, vectors, block_size=8)
-    scores = vectors @ vectors[0]
-    best = np.lexsort((ids, -scores))[:5]
-    assert index.search(vectors[0], 5, None) == list(zip(ids[best], scores[best]))
-    assert index.blocks_scored < 512 / 5
+    queries = vectors[::128]
+    leaders = index.search(queries, 5)
+    for query, found_ids, found_scores in zip(queries, leaders.ids, leaders.scores):
+        scores = vectors @ query
+        best = np.lexsort((ids, -scores))[:5]
+        assert list(zip(found_ids, found_scores)) == list(zip(ids[best], scores[best]))
+    assert index.blocks_scored < len(queries) * 512 / 5
+
+
+def test_ties_among_many_copies_are_settled_from_a_few_blocks():
+    ids = np.random.default_rng(1).permutation(4096)
+    index = BlockIndex(ids, np.ones((4096, 4)), block_size=8)
+    leaders = index.search(np.ones((2, 4)), 3, excluded=np.array([1, 4000]))
+    assert leaders.ids.tolist() == [[0, 2, 3], [0, 1, 2]]
+    assert index.blocks_scored < 2 * 512 / 20
 
 
 def test_the_sample_embeddings(spark):
