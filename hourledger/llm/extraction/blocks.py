@@ -35,10 +35,11 @@ _FRAME_WORDS = frozenset(
     "banner breadcrumb breadcrumbs contentinfo copyright footer form login masthead menu nav navbar"
     " navigation pager pagination search sidebar signup toolbar topbar".split()
 )
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside comment comments complementary consent cookie"
-    " cookies dialog modal newsletter notice popup promo recommended related replies reply share"
-    " sharing social sponsor sponsored subscribe teaser widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle adslot advert advertisement adverts".split())
+_ASIDE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside comment commentlist comments complementary consent cookie cookies dialog disqus"
+    " gdpr modal newsletter notice paywall popup promo recommended related replies reply respond"
+    " share sharing social sponsor sponsored subscribe teaser widget".split()
 )
 # Class names that tell of an element's state or subject, such as "has-sidebar", mark nothing.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S+")
@@ -47,11 +48,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # Prose right under a headline outweighs several times as much elsewhere, such as in comments.
 _HEADLINE_BONUS = 6
+# A heading with no more words than this beside it may be a site's name and its motto.
+_MOTTO_WORDS = 20
 
 _COUNTS = "words link_words article_marks in_furniture in_header heading beside_bulk".split()
 BLOCKS_TYPE = f"array<struct<text:string,{','.join(f'{name}:int' for name in _COUNTS)}>>"
 _BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(_COUNTS, pa.int32())))
 
+_Attributes = dict[str, str | None]
+
 
 class _Block(NamedTuple):
     """``article_marks`` is 2 inside an article element, and 1 inside one that is named like it."""
@@ -93,7 +98,10 @@ class _Extent:
 
 
 class _Context(NamedTuple):
-    """What the open elements say about the text inside the innermost, ``tag``."""
+    """What the open elements say about the text inside the innermost, ``tag``.
+
+    ``region`` is the number of the innermost element that is marked as furniture, or 0.
+    """
 
     extent: _Extent
     tag: str = ""
@@ -105,11 +113,19 @@ class _Context(NamedTuple):
     aside: bool = False
     header: bool = False
     heading: int = 0
+    region: int = 0
 
-    def entering(self, tag: str, attributes: dict[str, str | None], extent: _Extent) -> _Context:
-        names = {tag} if tag in ("html", "body", "main") else {tag, *_named(attributes)}
+    @property
+    def in_furniture(self) -> bool:
+        return self.frame or self.aside
+
+    def entering(
+        self, tag: str, attributes: _Attributes, names: set[str], extent: _Extent, number: int
+    ) -> _Context:
         frame, aside = bool(names & _FRAME_WORDS), bool(names & _ASIDE_WORDS)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        # An advert inside a sentence has no block of its own that could be classified.
+        hidden |= tag in _INLINE and bool(names & _ADVERT_WORDS)
         # An article ends the frame around it, since a wrapper may be named after its sidebar.
         is_article = bool(names & _ARTICLE_WORDS)
         return _Context(
@@ -120,15 +136,21 @@ class _Context(NamedTuple):
             self.link or (tag == "a" and "href" in attributes),
             max(self.article, is_article + (tag == "article")),
             frame or (self.frame and not is_article),
-            aside or self.aside or tag in ("nav", "footer"),
+            aside or (self.aside and tag != "main") or tag in ("nav", "footer"),
             "header" in names or (self.header and not is_article),
             _HEADING_WEIGHTS.get(tag, self.heading),
+            number if frame or aside else self.region,
         )
 
 
 class _Flattener(HTMLParser):
-    def __init__(self):
+    """Elements are numbered from 1 as they open. Those in ``wrappers`` are not furniture."""
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__()
+        self._wrappers = wrappers
+        self._outer_regions = [0]
+        self._block_regions: list[int] = []
         self.blocks: list[_Block] = []
         self.extents = [_Extent(None, 0)]
         self._open = [_Context(self.extents[0])]
@@ -136,6 +158,7 @@ class _Flattener(HTMLParser):
         self._parts: list[str] = []
         self._link_words = 0
         self._context: _Context | None = None
+        self._context_words = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -153,10 +176,15 @@ class _Flattener(HTMLParser):
             if tag not in _INLINE:
                 self.extents.append(_Extent(outer.extent, len(self.blocks), outer.article > 1))
             extent = outer.extent if tag in _INLINE else self.extents[-1]
-            self._open.append(outer.entering(tag, dict(attrs), extent))
+            attributes, number = dict(attrs), len(self._outer_regions)
+            names = self._names(tag, attributes, number)
+            self._open.append(outer.entering(tag, attributes, names, extent, number))
+            self._outer_regions.append(outer.region)
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p" and not self._depths[tag]:
+            self._end_block()
         while self._depths[tag]:
             closed = self._open.pop()
             self._depths[closed.tag] -= 1
@@ -173,14 +201,47 @@ class _Flattener(HTMLParser):
             return
         self._parts.append(data)
         if data and not data.isspace():
-            self._context, self._after_break = self._context or context, False
-            self._link_words += len(data.split()) if context.link else 0
+            # A block lies where its longest run of text does, so one marked word cannot move it.
+            words, self._after_break = len(data.split()), False
+            if words > self._context_words:
+                self._context, self._context_words = context, words
+            self._link_words += words if context.link else 0
 
     def close(self) -> None:
         super().close()
         del self._open[1:]
         self._end_block()
 
+    def misnamed_wrappers(self) -> frozenset[int]:
+        """The elements that look like furniture but hold the article, as a page-wide form does.
+
+        They are looked for only if the furniture leaves no heading and no article over. They lie
+        around a headline that has more prose beside it than the rest of the page has.
+        """
+        if any(b.may_be_headline and (b.heading or b.article_marks) for b in self.blocks):
+            return frozenset()
+        prose, headed = Counter(), []
+        for block, region in zip(self.blocks, self._block_regions):
+            if block.heading == _HEADING_WEIGHTS["h1"]:
+                headed.append((region, 0 if block.article_marks > 1 else _MOTTO_WORDS))
+            else:
+                prose[region] += block.words - block.link_words
+        wordy = [region for region, least in headed if prose[region] > max(prose[0], least)]
+        region, wrappers = max(wordy, key=prose.get, default=0), set()
+        while region:
+            wrappers.add(region)
+            region = self._outer_regions[region]
+        return frozenset(wrappers)
+
+    def _names(self, tag: str, attributes: _Attributes, number: int) -> set[str]:
+        """What marks an element. Classes within code are colours, and a heading's id its text."""
+        if tag in ("html", "body", "main") or self._depths["pre"] or self._depths["code"]:
+            return {tag}
+        names = set(_named(attributes | {"id": None} if tag in _HEADING_WEIGHTS else attributes))
+        if number in self._wrappers:
+            return (names - _FRAME_WORDS - _ASIDE_WORDS) | ({tag} - {"form"})
+        return names | {tag}
+
     def _line_break(self) -> None:
         """One break is white space, and two in a row end the block."""
         if self._after_break:
@@ -194,12 +255,13 @@ class _Flattener(HTMLParser):
         if place := self._context:
             words = "".join(self._parts).split()
             linked = min(self._link_words, len(words))
-            furniture = int(place.frame or place.aside)
+            furniture = int(place.in_furniture)
             marks = place.article, furniture, int(place.header), place.heading
             self.blocks.append(_Block(" ".join(words), len(words), linked, *marks))
+            self._block_regions.append(place.region if furniture else 0)
             if not furniture:
                 place.extent.credit(self.blocks[-1], len(self.blocks) - 1)
-        self._parts, self._link_words, self._context = [], 0, None
+        self._parts, self._link_words, self._context, self._context_words = [], 0, None, 0
 
 
 def flatten_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,16 +272,24 @@ def flatten_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _blocks_of(html: str) -> list[tuple]:
-    flattener = _Flattener()
     # The standard parser refuses unknown marked sections and endless character numbers. Browsers
     # read the first as comments, and the second as the replacement character.
     html = re.sub(r"&#0*[1-9][0-9]{7,};?", "\ufffd", re.sub(r"&#0{2,}", "&#0", html))
-    flattener.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
-    flattener.close()
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    flattener = _parsed(html)
+    if wrappers := flattener.misnamed_wrappers():
+        flattener = _parsed(html, wrappers)
     blocks, bulk = flattener.blocks, _bulk(flattener.blocks, flattener.extents)
     return [(*block, int(not bulk.first <= n < bulk.end)) for n, block in enumerate(blocks)]
 
 
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Flattener:
+    flattener = _Flattener(wrappers)
+    flattener.feed(html)
+    flattener.close()
+    return flattener
+
+
 def _bulk(blocks: list[_Block], extents: list[_Extent]) -> _Extent:
     """The element with the most prose, widened until it holds the headline that leads to it.
 
@@ -244,7 +314,7 @@ def _bulk(blocks: list[_Block], extents: list[_Extent]) -> _Extent:
     return bulk
 
 
-def _named(attributes: dict[str, str | None]) -> list[str]:
+def _named(attributes: _Attributes) -> list[str]:
     names = [attributes.get(name) for name in ("class", "id", "role", "itemprop")]
     if not any(names):
         return []

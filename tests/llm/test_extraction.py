@@ -40,6 +40,20 @@ CASES = [
         "g<li>&lt;p&gt;<![x]>",
         "a&b cd 😀 e\nf\ng\n<p>",
     ),
+    (f"<div class='page modal-open'>{MENU}<article>{STORY}</article></div>", MAIN),
+    (f"<div class=ad-supported>{MENU}<main>{STORY}</main><footer>{OTHER}</footer></div>", MAIN),
+    (f"<article class='post comments-open'>{STORY}</article><div id=comments><p>{OTHER}", MAIN),
+    (f"<form><div>{MENU}</div><div>{STORY}</div><div id=footer>{OTHER}</div></form>", MAIN),
+    (f"<div class=sidebar-right><div>{STORY}</div><div id=sidebar>{OTHER}</div></div>", MAIN),
+    (f"<div class=masthead><h1>Site</h1><p>News of the coast</div><footer>{OTHER}</footer>", ""),
+    (f"<aside><h1>About us</h1><p>{OTHER}<p>{OTHER}</aside>", ""),
+    (f"<div class=cookie><h1>Privacy</h1>{f'<p>{OTHER}' * 5}</div><article>{STORY}", MAIN),
+    (f"<div>{STORY}<ol class=commentlist><li>{OTHER}</ol><div class=gdpr>{OTHER}</div>", MAIN),
+    (f"<article>{STORY.replace('The', '<span class=search-hit>The</span>')}", MAIN),
+    (f"<article>{STORY}<span class=ad>Buy now</span><p><span class=share>Tell a friend", MAIN),
+    (f"<article>{STORY}<h2 id=related-work>Related</h2>{FIRST}", f"{MAIN}\nRelated\n{FIRST}"),
+    (f"<article>{STORY}<pre><span class=comment># a sum</span> n</pre>", f"{MAIN}\n# a sum n"),
+    (f"<article><h1>Harbour reopens</h1>{FIRST}</p>{SECOND}</article>", MAIN),
     (f"<article><p>&#{'9' * 5000};", "�"),
     ("<article>" + f"<div><p>{FIRST}" * 20_000, "\n".join([FIRST] * 20_000)),
 ]
