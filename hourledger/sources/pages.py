@@ -165,10 +165,10 @@ class Scan:
 def land_scan(fetches: DataFrame, folder: str) -> Scan:
     """Store the records of raw fetches in ``folder`` by entity, and set the unreadable aside.
 
-    Pages are chosen and numbered from a narrow table, so the bodies are shuffled at most once.
+    Each body is parsed once. Pages are chosen and numbered from the narrow columns of the stored
+    result, so their records are shuffled at most once.
     """
-    fetches = of_synced_entities(fetches)
-    verdicts = parse_fetches(fetches).select(
+    verdicts = parse_fetches(of_synced_entities(fetches)).select(
         *PAGE,
         "fetch_id",
         "page_token",
@@ -176,6 +176,7 @@ def land_scan(fetches: DataFrame, folder: str) -> Scan:
         "http_status",
         "problem",
         F.size("records").alias("size"),
+        F.when(readable(), F.col("records")).alias("records"),
         F.when(~readable(), F.col("body")).alias("body"),
     )
     verdicts = save(verdicts, f"{folder}/fetches")
@@ -185,10 +186,11 @@ def land_scan(fetches: DataFrame, folder: str) -> Scan:
         *(F.max_by(name, usable_id).alias(name) for name in ("size", "page_token", "next_token")),
     )
     read = pages.select(*PAGE, "fetch_id", "size").dropna()
+    unreadable = verdicts.where(~readable()).drop("size", "records")
     records, quarantine = concurrently(
         fetches.sparkSession,
-        lambda: save(_scanned_records(fetches, read), f"{folder}/records", "entity"),
-        lambda: save(verdicts.where(~readable()).drop("size"), f"{folder}/quarantine"),
+        lambda: save(_scanned_records(verdicts, read), f"{folder}/records", "entity"),
+        lambda: save(unreadable, f"{folder}/quarantine"),
     )
     return Scan(records, quarantine, _faults(pages))
 
@@ -209,9 +211,9 @@ def _faults(pages: DataFrame) -> DataFrame:
     )
 
 
-def _scanned_records(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+def _scanned_records(parsed: DataFrame, pages: DataFrame) -> DataFrame:
     starts = split_window(in_order(pages, *PAGE), "entity", first_pos=sum_before(F.col("size")))
-    used = parse_fetches(fetches.join(starts.select("fetch_id", "first_pos"), "fetch_id"))
+    used = parsed.join(starts.select("fetch_id", "first_pos"), "fetch_id")
     placed = used.select("*", F.posexplode("records").alias("place", "record")).select(
         "entity", (F.col("first_pos") + F.col("place")).alias("scan_pos"), "page_no", "record"
     )
