@@ -6,6 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED_WIDTH = T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType
+_LEAST_LONG = -(2**63)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **totals: Column) -> DataFrame:
@@ -27,9 +31,18 @@ def _choose(
     by: Sequence[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(
-        pick(values, F.struct(*by)).alias("_chosen"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return chosen.select(*keys, "_chosen.*", *totals)
+    names = [name for name in rows.columns if name not in keys]
+    summed = [total.alias(name) for name, total in totals.items()]
+    if names and _fits_hash_table(rows.schema, names, by):
+        # Every column sees the same rows in the same order, so all of them settle a tie alike.
+        rank = F.coalesce(F.col(by[0]).cast("long"), F.lit(_LEAST_LONG))
+        picked = [pick(F.col(name), rank).alias(name) for name in names]
+        return rows.groupBy(*keys).agg(*picked, *summed)
+    chosen = pick(F.struct(*names), F.struct(*by)).alias("_chosen")
+    return rows.groupBy(*keys).agg(chosen, *summed).select(*keys, "_chosen.*", *totals)
+
+
+def _fits_hash_table(schema: T.StructType, names: Sequence[str], by: Sequence[str]) -> bool:
+    """Spark aggregates values of fixed width in place; for a struct it sorts the rows twice."""
+    is_counter = len(by) == 1 and isinstance(schema[by[0]].dataType, T.IntegralType)
+    return is_counter and all(isinstance(schema[name].dataType, _FIXED_WIDTH) for name in names)

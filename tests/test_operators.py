@@ -13,6 +13,7 @@ from hourledger.operators.bloom import build_filter, probe_filter
 from hourledger.operators.components import connected_components
 from hourledger.operators.frequent import frequent_values
 from hourledger.operators.joins import is_small, lookup
+from hourledger.operators.latest import earliest, latest
 from hourledger.operators.matching import client_rows, match_records
 from hourledger.operators.ordering import (
     first_after,
@@ -167,3 +168,16 @@ def test_a_numeric_key_column_is_matched_by_its_digits(spark):
     rows = client_rows(frame(spark, "src_clients", [(7,), (8,), (2 * 10**10,)]))
     matched = rows_of(match_records(rows, records, CLIENTS), "source_id", "record_id")
     assert matched == [(7, "recA"), (8, None), (2 * 10**10, "recC")]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_the_chosen_row_is_whole_despite_ties_and_nulls(large_spark, kind):
+    rows = [(1, None, 1, 1), (1, -4, None, 2), (2, None, 3, None), (None, 1, 4, 4)]
+    rows += [(3, 7, n, n) for n in range(500)]
+    table = frame(large_spark, "key long, version int, a long, b long", rows).repartition(5)
+    table = table.withColumn("b", F.col("b").cast(kind))
+    for choose, of_first_key in ((latest, rows[1]), (earliest, rows[0])):
+        chosen = choose(table, ["key"], ["version"], n=F.count("*"))
+        *settled, tied = rows_of(chosen.withColumn("b", F.col("b").cast("long")))
+        assert settled == [(*rows[3], 1), (*of_first_key, 2), (*rows[2], 1)]
+        assert tied[:4] in rows[4:] and tied[4] == 500

@@ -6,6 +6,7 @@ import pytest
 
 from hourledger.audits.scans import destination_drift
 from hourledger.entities import PROJECTS
+from hourledger.operators.balances import change_versions, newest_versions
 from hourledger.operators.financials import roll_up
 from hourledger.plans.extract import source_rows
 from hourledger.reports.clients import top_projects_per_client
@@ -44,6 +45,11 @@ def test_top_projects_are_cut_down_before_the_shuffle(tables, plan_of):
     assert "row_number(), 3, Partial" in plan
 
 
+def test_the_newest_version_of_each_entry_is_found_without_sorting(tables, plan_of):
+    plan = plan_of(newest_versions(change_versions(tables.entry_changes)))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_json_is_parsed_once_per_page_and_once_per_record(tables, plan_of):
     plan = plan_of(destination_drift(tables.spark, tables.folder))
     for_odd_bodies = re.findall(r"CASE WHEN RLIKE\(body.*? THEN zip_with\(.*?from_json\(", plan)
