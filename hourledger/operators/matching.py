@@ -29,10 +29,13 @@ def client_rows(clients: DataFrame) -> DataFrame:
 
 
 def project_rows(projects: DataFrame) -> DataFrame:
-    """The source rows of the project table, from synced projects with or without totals."""
-    return projects.withColumn("source_id", F.col("project_id")).withColumns(
-        {"project_id": key_text("project_id"), "client_id": key_text("client_id")}
-    )
+    """The source rows of the project table, from synced projects with or without totals.
+
+    ``source_id`` and ``source_client_id`` are the two ids in the source's own type.
+    """
+    ids = {"source_id": F.col("project_id"), "source_client_id": F.col("client_id")}
+    keys = {"project_id": key_text("project_id"), "client_id": key_text("client_id")}
+    return projects.withColumns(ids).withColumns(keys)
 
 
 def visible(records: DataFrame) -> DataFrame:
@@ -91,9 +94,12 @@ def changes_only(compared: DataFrame, entity: Entity) -> DataFrame:
     return compared.where(needed).withColumn("changed", changed).drop("stored")
 
 
+def client_links(client_records: DataFrame) -> DataFrame:
+    """For each ``client_id`` that matches a record, that record as ``client_record_id``."""
+    index = key_index(client_records, CLIENTS)
+    return index.select("client_id", F.col("record_id").alias("client_record_id"))
+
+
 def with_client_links(rows: DataFrame, client_records: DataFrame) -> DataFrame:
     """Add ``client_record_id``: the record that each project's client matches, else null."""
-    links = key_index(client_records, CLIENTS).select(
-        "client_id", F.col("record_id").alias("client_record_id")
-    )
-    return lookup(rows, links, "client_id", row_id="source_id")
+    return lookup(rows, client_links(client_records), "client_id", row_id="source_id")

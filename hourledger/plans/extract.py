@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.entities import CLIENTS, ENTITIES, PROJECT_DETAILS, PROJECTS, Entity
@@ -44,6 +44,12 @@ def source_rows(tables: Tables, entity: Entity) -> DataFrame:
     return project_rows(projects)
 
 
+def written_id(tables: Tables, entity: Entity, key: str) -> Column:
+    """The source id behind a ``key`` that the run wrote itself. A text id is its own key."""
+    source = tables.clients if entity is CLIENTS else tables.projects
+    return F.col(key).cast(source.schema["id"].dataType)
+
+
 def check_source(tables: Tables, *entities: Entity) -> None:
     """Fail if a table behind the entities lacks a column, or repeats a client or project id."""
     names = sorted({name for entity in entities for name in _TABLES_READ[entity]})

@@ -8,39 +8,26 @@ again: it reads the destination anew, so it finds what was created and creates t
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.entities import CLIENTS, CREATE, UPDATE, Entity, per_entity, with_common_names
 from hourledger.errors import CallBudgetSpent, KeylessRecords
-from hourledger.operators.matching import (
-    changes_only,
-    compare_records,
-    match_records,
-    visible,
-    with_client_links,
-)
+from hourledger.operators.matching import changes_only, compare_records, match_records, visible
 from hourledger.operators.mutations import BATCH_SIZE, Mutations
 from hourledger.plans.extract import Source
 from hourledger.session import concurrently
-from hourledger.workspace import save
+from hourledger.sinks.destination import Destination
+from hourledger.workspace import literal_table, save
 
 log = logging.getLogger(__name__)
 
 
-class Destination(Protocol):
-    def read(self, entity: Entity) -> DataFrame:
-        """The entity's records as they are now. Later writes must not alter the DataFrame."""
-
-    def write(self, mutations: Mutations) -> None:
-        """Apply the updates, then the creates, and return when both are done."""
-
-
 @dataclass(frozen=True)
 class SyncOptions:
     """How a run behaves.
@@ -91,21 +78,24 @@ def sync(
     planners = [partial(plan_entity, source[e], e, destination, options) for e in entities]
     if options.link_new_clients:
         # Lazily, so that the projects are planned after the clients are written.
-        plans = (plan() for plan in planners)
+        stages = ([plan()] for plan in planners)
     else:
-        plans = concurrently(spark, *planners)
-
-    reports, calls = [], 0
-    for mutations in plans:
-        name = mutations.entity.name
-        if options.max_calls is not None and calls + mutations.calls() > options.max_calls:
-            destination.write(mutations.first_calls(options.max_calls - calls))
-            raise CallBudgetSpent(f"stopped within the {name} after {options.max_calls} calls")
-        destination.write(mutations)
-        calls += mutations.calls()
-        updates, creates = mutations.counts[UPDATE], mutations.counts[CREATE]
-        reports.append(EntityReport(**census[name].asDict(), updates=updates, creates=creates))
-        log.info("synced %s", reports[-1])
+        stages = [concurrently(spark, *planners)]
+
+    reports, room = [], math.inf if options.max_calls is None else options.max_calls
+    for plans in stages:
+        affordable = []
+        for mutations in plans:
+            fits = mutations.calls() <= room
+            affordable.append(mutations if fits else mutations.first_calls(max(room, 0)))
+            room -= mutations.calls()
+        destination.write_all(affordable)
+        if room < 0:
+            raise CallBudgetSpent(f"stopped after {options.max_calls} calls")
+        for mutations in plans:
+            written = {"updates": mutations.counts[UPDATE], "creates": mutations.counts[CREATE]}
+            reports.append(EntityReport(**census[mutations.entity.name].asDict(), **written))
+            log.info("synced %s", reports[-1])
     return reports
 
 
@@ -118,26 +108,26 @@ def save_report(
         records = with_common_names(visible(destination.read(entity)), entity)
         return records.where(F.col("record_key").isNull()).select("record_id", "scan_pos", "name")
 
-    def as_row(report: EntityReport) -> Column:
-        counts = asdict(report)
-        entity = F.lit(counts.pop("entity")).alias("entity")
-        return F.struct(entity, *(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
-
-    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_row, reports))))
     concurrently(
         spark,
-        lambda: save(rows, f"{folder}/counts"),
+        lambda: save_counts(spark, reports, folder),
         lambda: save(per_entity(keyless), f"{folder}/skipped"),
     )
 
 
+def save_counts(spark: SparkSession, reports: list[EntityReport], folder: str) -> None:
+    """Write the part of a run's report that needs no read of the destination."""
+    schema = "entity string, records_read bigint, keyless bigint, updates bigint, creates bigint"
+    save(literal_table(spark, schema, [astuple(report) for report in reports]), f"{folder}/counts")
+
+
 def plan_entity(
     rows: DataFrame, entity: Entity, destination: Destination, options: SyncOptions = SyncOptions()
 ) -> Mutations:
     """Decide the update or create of each source row against the destination as it is now."""
     if entity.links_to_clients:
-        rows = with_client_links(rows, destination.read(CLIENTS))
-    records = destination.read(entity)
+        rows = destination.with_links(rows)
+    records = destination.candidates(entity)
     if options.changed_only:
         matched = changes_only(compare_records(rows, records, entity), entity)
     else:

@@ -7,7 +7,6 @@ to a stand-in, which has no rate limit to wait for.
 from __future__ import annotations
 
 import logging
-import time
 from functools import reduce
 from itertools import count
 
@@ -18,22 +17,24 @@ from hourledger.entities import CLIENTS, PROJECT_DETAILS, TOTALS
 from hourledger.errors import IncompleteScan
 from hourledger.operators.mutations import Mutations
 from hourledger.plans.dry_runs import planned_rows
-from hourledger.plans.extract import extract
+from hourledger.plans.extract import extract, written_id
 from hourledger.plans.run import LENIENT, SyncOptions, save_report, sync
+from hourledger.plans.sending import save_outcomes
 from hourledger.remote.pacing import CALL_INTERVAL_MS, UNPACED, Pace
 from hourledger.remote.rehearsal import AcceptingTransport, FolderTransport, LinkCheckingTransport
 from hourledger.remote.transport import REFUSED, Transport
 from hourledger.session import concurrently
+from hourledger.sinks.outbox import with_last_reply
 from hourledger.sinks.store_api import (
     FAILED,
     WRITTEN,
     RemoteStore,
     accepted,
-    as_write_log,
     no_results,
-    send_calls,
+    outbox_of,
     write_calls,
 )
+from hourledger.sources.chains import land_chains
 from hourledger.sources.database import Database, land_source
 from hourledger.sources.pages import Scan, fetch_pages, land_scan, parse_records
 from hourledger.sources.tables import Tables
@@ -43,6 +44,11 @@ log = logging.getLogger(__name__)
 
 REJECTED = "rejected"
 
+_SCANNED = (
+    "entity scan_pos page_no record_id record_key name is_active client_id client_record_id"
+    " total_cost total_billing notes"
+).split()
+
 
 def sync_live(
     spark: SparkSession,
@@ -76,9 +82,10 @@ def sync_pages(
 
     Returns the outcome of every mutation. ``folder`` gets those ``results`` and the table
     ``write_calls`` even if the run stops midway, and a ``report`` once it has finished.
+    ``send_planned`` takes up a run that stopped while it was sending.
     Raises ``IncompleteScan``, and sends nothing, if a page is lost or a chain of tokens broken.
     """
-    spark, run_id = tables.spark, int(time.time())
+    spark = tables.spark
 
     def complete_scan() -> Scan:
         scan = land_scan(tables.fetches, f"{folder}/scan")
@@ -87,8 +94,7 @@ def sync_pages(
 
     source, scan = concurrently(spark, lambda: extract(tables), complete_scan)
     store = RemoteStore(spark, scan.of, transport, folder, pace)
-    log_path = Tables(spark, folder).path("write_calls")
-    outputs = [store.save_results, lambda: save(as_write_log(store.calls(), run_id), log_path)]
+    outputs = [lambda: save_outcomes(spark, folder)]
     try:
         reports = sync(spark, source, store, options)
         outputs.append(lambda: save_report(spark, reports, store, f"{folder}/report"))
@@ -100,19 +106,20 @@ def sync_pages(
 def destination_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed records of the store's raw pages, numbered per entity in scan order."""
     scan = land_scan(Tables(spark, data_dir).fetches, output_folder(spark, out_dir, "scan"))
-    return scan.records.select(
-        "entity",
-        "scan_pos",
-        "page_no",
-        "record_id",
-        "record_key",
-        "name",
-        "is_active",
-        "client_id",
-        "client_record_id",
-        *TOTALS,
-        "notes",
-    )
+    return scan.records.select(*_SCANNED)
+
+
+def token_chain_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order the store's replies by their tokens alone; name breaks, cycles and abandoned pages."""
+    return land_chains(Tables(spark, data_dir).replies, output_folder(spark, out_dir, "scan")).pages
+
+
+def token_chain_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The typed records of the replies that a chain of tokens reaches, in scan order."""
+    chains = land_chains(Tables(spark, data_dir).replies, output_folder(spark, out_dir, "scan"))
+    return chains.scan.records.select(*_SCANNED)
 
 
 def paged_store_sync(
@@ -128,16 +135,15 @@ def paged_store_sync(
     A rehearsal keeps the requests in a folder. After an incomplete scan there are no rows.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
-    transport, pace = _or_stand_in(transport, pace, FolderTransport(f"{folder}/requests"))
+    transport, pace = or_stand_in(transport, pace, FolderTransport(f"{folder}/requests"))
     try:
         results = sync_pages(tables, transport, folder, LENIENT, pace)
     except IncompleteScan as failure:
         log.error("the run failed and sent nothing: %s; see %s/scan/quarantine", failure, folder)
         results = no_results(spark)
-    sent = parse_records(results.withColumnRenamed("record_key", "source_key"), "payload")
-    return sent.select(
+    return read_back(results).select(
         "entity",
-        F.col("source_key").alias("record_key"),
+        "record_key",
         "action",
         "record_id",
         "call_no",
@@ -158,7 +164,7 @@ def paced_write(
 ) -> DataFrame:
     """Send names, flags and links; return each call with its start under the store's limit."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
-    transport, pace = _or_stand_in(transport, pace, AcceptingTransport())
+    transport, pace = or_stand_in(transport, pace, AcceptingTransport())
     store = RemoteStore(spark, tables.records, transport, folder, pace)
     sync(spark, extract(tables, CLIENTS, PROJECT_DETAILS), store, LENIENT)
     return store.calls().select(
@@ -182,10 +188,10 @@ def write_results(
 ) -> DataFrame:
     """Send a whole run and return each mutation's outcome. The stand-in refuses unset links."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
-    transport, pace = _or_stand_in(transport, pace, LinkCheckingTransport())
+    transport, pace = or_stand_in(transport, pace, LinkCheckingTransport())
     store = RemoteStore(spark, tables.records, transport, folder, pace)
     sync(spark, extract(tables), store, LENIENT)
-    return store.save_results().drop("call_no", "payload")
+    return store.save_results().drop("call_no", "place", "payload")
 
 
 def isolate_rejected_records(
@@ -198,10 +204,10 @@ def isolate_rejected_records(
 ) -> DataFrame:
     """Send the projects, halving refused calls; return the last call that held each project."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
-    transport, pace = _or_stand_in(transport, pace, LinkCheckingTransport())
+    transport, pace = or_stand_in(transport, pace, LinkCheckingTransport())
     mutations = Mutations.plan(planned_rows(tables, PROJECT_DETAILS), PROJECT_DETAILS)
     return send_halving(mutations, transport, folder, pace).select(
-        F.col("record_key").cast("long").alias("project_id"),
+        written_id(tables, PROJECT_DETAILS, "record_key").alias("project_id"),
         "action",
         "batch_no",
         "status",
@@ -226,8 +232,11 @@ def send_halving(
     to_halve = refused & (size > 1)
 
     calls, settled = write_calls(mutations), []
+    outbox = outbox_of(calls.sparkSession, folder)
     for round_no in count(1):
-        replies = send_calls(calls, transport, pace, f"{folder}/calls/{round_no}")
+        outbox.add({f"halved-{round_no - 1}-times": calls})
+        outbox.send(transport, pace)
+        replies = with_last_reply(outbox.lists()[-1].answered())
         settled.append(replies.where(~to_halve).withColumn("round_no", F.lit(round_no)))
         divisible = replies.where(to_halve)
         if divisible.isEmpty():
@@ -247,9 +256,17 @@ def send_halving(
     return records
 
 
-def _or_stand_in(
+def read_back(results: DataFrame) -> DataFrame:
+    """Add to a run's results the values that a store reads from each ``payload``."""
+    sent = results.withColumns({"source_key": F.col("record_key"), "sent": F.col("payload")})
+    parsed = parse_records(sent, "sent")
+    return parsed.drop("record_key").withColumnRenamed("source_key", "record_key")
+
+
+def or_stand_in(
     transport: Transport | None, pace: Pace | None, stand_in: Transport
 ) -> tuple[Transport, Pace]:
+    """A real transport keeps the store's pace unless told otherwise, and a stand-in none."""
     if transport is None:
         return stand_in, pace or UNPACED
     return transport, pace or Pace()

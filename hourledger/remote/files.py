@@ -24,3 +24,36 @@ def as_uri(location: str) -> str:
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop path, and the path within it."""
     return fs.FileSystem.from_uri(as_uri(location))
+
+
+class TaskFolder:
+    """A shared folder of small files, through which tasks leave word for one another."""
+
+    def __init__(self, location: str):
+        self._system, self._path = locate(location)
+        self._system.create_dir(self._path)
+
+    def names(self) -> list[str]:
+        return [file.base_name for file in self._system.get_file_info(fs.FileSelector(self._path))]
+
+    def holds(self, name: str) -> bool:
+        return self._system.get_file_info(f"{self._path}/{name}").is_file
+
+    def read(self, name: str) -> bytes | None:
+        try:
+            with self._system.open_input_stream(f"{self._path}/{name}") as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Return once the content is stored: a remote store has it on closing, a disk on fsync."""
+        path = f"{self._path}/{name}"
+        with self._system.open_output_stream(path) as stream:
+            stream.write(content)
+        if content and isinstance(self._system, fs.LocalFileSystem):
+            with open(path, "rb") as written:
+                os.fsync(written)
+
+    def remove(self, name: str) -> None:
+        self._system.delete_file(f"{self._path}/{name}")

@@ -1,10 +1,15 @@
-"""One call rate for all writers, without any messages between them.
+"""One call rate for all writers, which falls when the store throttles and then recovers.
 
-Wall-clock time is cut into turns, dealt to the writers in rotation. A turn is one interval plus a
-short grace, and a writer calls only within the grace at the start of its own turns. A missed turn
-is never made up, so neither a late task, nor a retried one, nor the next job can cause a burst.
+Time is cut into turns, dealt to the writers in rotation. A turn is one interval plus a short
+grace, and a writer calls only within the grace at the start of its own turns. A missed turn is
+never made up, so neither a late task, nor a retried one, nor the next job can cause a burst.
 Calls leave in order unless a writer misses a turn, which puts it one rotation behind. The
 executors' clocks must agree to within a millisecond, or the interval be longer by the difference.
+
+A writer that is throttled posts a new schedule in a shared folder: it starts after the wait that
+the store asked for, at a fraction of the rate, and speeds up steadily from there. Every writer
+looks into that folder just before its turn, so one refusal holds all of them. Since a schedule
+states its own recovery, nothing is posted while the store accepts.
 """
 
 from __future__ import annotations
@@ -12,8 +17,11 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from typing import NamedTuple
 
+from hourledger.remote.files import TaskFolder
+
 # The store allows five calls a second.
 CALL_INTERVAL_MS = 200
 
@@ -21,18 +29,39 @@ _GRACE_SHARE = 0.06
 _LEAST_GRACE_MS = 4
 _CLOCK_ERROR_MS = 1
 
+# A refusal multiplies the rate by the first number, down to the second as a share of the full
+# rate. Growing from nothing to the full rate takes the time of so many turns.
+_DECREASE = 0.75
+_LEAST_SHARE = 1 / 64
+_RECOVERY_TURNS = 300
+
+
+class Clock:
+    """The wall clock, in seconds. Each task works with a pickled copy of its own."""
+
+    def now(self) -> float:
+        return time.time()
+
+    def sleep(self, seconds: float) -> None:
+        time.sleep(seconds)
+
+    def shared(self, job: str, writer: int, writers: int) -> AbstractContextManager:
+        """Surrounds a writer's task, for a clock whose copies must be kept in step."""
+        return nullcontext()
+
 
 class Pace(NamedTuple):
     """The least time between two calls, and how many tasks share the calls.
 
-    The full rate is reached while a reply takes less than ``writers`` intervals. An interval of
-    zero turns pacing off, and every partition then sends at once. A write that the store throttles
-    was surely not made, so it alone may be sent again, up to ``throttle_retries`` times.
+    The full rate is reached while a reply takes less than ``writers`` intervals. With an interval
+    of zero the writers wait only when the store asks them to. A write that the store throttles
+    was surely not made, so it alone is sent again, up to ``throttle_retries`` times.
     """
 
     interval_ms: float = CALL_INTERVAL_MS
     writers: int = 8
-    throttle_retries: int = 0
+    throttle_retries: int = 30
+    clock: Clock = Clock()
 
     @property
     def grace_seconds(self) -> float:
@@ -47,26 +76,59 @@ class Pace(NamedTuple):
         return self._replace(writers=max(1, min(self.writers, writers)))
 
 
-UNPACED = Pace(interval_ms=0)
+UNPACED = Pace(interval_ms=0, writers=4096)
+
+
+class Schedule(NamedTuple):
+    """Turns from ``start`` on, at a ``share`` of the full rate that grows linearly to all of it."""
+
+    start: float
+    share: float = 1.0
+    first_writer: int = 0
+
+    @classmethod
+    def named(cls, name: str) -> Schedule:
+        start, share, first_writer = name.split("_")
+        return cls(float(start), float(share), int(first_writer))
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(repr, self))
+
+    def share_at(self, moment: float, turn_seconds: float) -> float:
+        return min(1.0, self.share + max(moment - self.start, 0) / turn_seconds / _RECOVERY_TURNS)
+
+    def turns_until(self, moment: float, turn_seconds: float) -> float:
+        elapsed = (moment - self.start) / turn_seconds
+        slow = min(max(elapsed, 0), (1 - self.share) * _RECOVERY_TURNS)
+        return slow * (self.share + slow / (2 * _RECOVERY_TURNS)) + (elapsed - slow)
+
+    def time_of(self, turn: int, turn_seconds: float) -> float:
+        """The inverse of ``turns_until``."""
+        slow_turns = min(turn, (1 - self.share**2) * _RECOVERY_TURNS / 2)
+        reached = math.sqrt(self.share**2 + 2 * slow_turns / _RECOVERY_TURNS)
+        elapsed = (reached - self.share) * _RECOVERY_TURNS + (turn - slow_turns)
+        return self.start + elapsed * turn_seconds
 
 
 class Turns:
-    """The turns of one writer. The first rotation starts at ``not_before``, with writer 0."""
+    """The turns of one writer. The first rotation starts at ``not_before``, with writer 0.
+
+    Writers that share a folder of ``schedules`` slow down together, also from one job to the next.
+    """
 
     def __init__(
-        self,
-        pace: Pace,
-        writer: int,
-        clock: Callable[[], float] = time.time,
-        sleep: Callable[[float], None] = time.sleep,
-        not_before: float = 0,
+        self, pace: Pace, writer: int, not_before: float = 0, schedules: TaskFolder | None = None
     ):
+        self.clock = pace.clock
         self._pace = pace
         self._writer = writer
-        self._clock = clock
-        self._sleep = sleep
-        self._first_turn = math.ceil(not_before / pace.turn_seconds)
-        self._rotation = -1
+        self._schedules = schedules
+        self._opening = math.ceil(not_before / pace.turn_seconds) * pace.turn_seconds
+        self._newest = Schedule(-math.inf)
+        self._posted: Schedule | None = None
+        self._rotation: int | None = None
+        self._lead_seconds = pace.turn_seconds / 2
 
     def attempts(self, most: int) -> Iterator[int]:
         """Count attempts at one call, letting twice as many turns pass before each further one."""
@@ -75,16 +137,62 @@ class Turns:
                 self.wait()
             yield attempt
 
-    def wait(self) -> None:
-        """Return at the start of the writer's next turn; one that it oversleeps is given up."""
-        pace = self._pace
-        while pace.interval_ms:
-            now = self._clock()
+    def wait(self, last_check: Callable[[], None] = lambda: None) -> None:
+        """Return at the start of the writer's next turn; one that it oversleeps is given up.
+
+        ``last_check`` runs shortly before the turn, and may raise to call it off.
+        """
+        if not self._pace.interval_ms:
+            while self._look(last_check) or self._newest.start > self.clock.now():
+                self._sleep_until(self._newest.start + _CLOCK_ERROR_MS / 1000)
+            return
+        while True:
+            due = self._next_turn()
+            self._sleep_until(due - self._lead_seconds)
+            if not self._look(last_check):
+                self._sleep_until(due)
+                if self.clock.now() - due <= self._pace.grace_seconds:
+                    return
+
+    def slow_down(self, retry_after_ms: float | None) -> None:
+        """Answer a refusal: hold all writers, lower the rate, and take the first turn after."""
+        now, turn_seconds = self.clock.now(), self._pace.turn_seconds
+        share = max(self._newest.share_at(now, turn_seconds) * _DECREASE, _LEAST_SHARE)
+        asked = ((retry_after_ms or 0) + _CLOCK_ERROR_MS) / 1000
+        slower = Schedule(now + max(asked, 2 * turn_seconds / share), share, self._writer)
+        self._adopt(slower)
+        if self._schedules and slower == self._newest:
+            self._schedules.write(slower.name)
+            if self._posted:
+                self._schedules.remove(self._posted.name)
+            self._posted = slower
+
+    def _look(self, last_check: Callable[[], None]) -> bool:
+        """Whether there is a newer schedule. A slow folder is looked into earlier next time."""
+        began = self.clock.now()
+        last_check()
+        posted = map(Schedule.named, self._schedules.names() if self._schedules else [])
+        changed = self._adopt(max(posted, default=self._newest))
+        self._lead_seconds = max(self._pace.turn_seconds / 2, 2 * (self.clock.now() - began))
+        return changed
+
+    def _adopt(self, schedule: Schedule) -> bool:
+        if is_newer := schedule > self._newest:
+            self._newest, self._rotation = schedule, -1
+        return is_newer
+
+    def _next_turn(self) -> float:
+        pace, schedule = self._pace, self._newest
+        if schedule.start < self._opening:
+            schedule = Schedule(self._opening, schedule.share_at(self._opening, pace.turn_seconds))
+        place = (self._writer - schedule.first_writer) % pace.writers
+        passed = schedule.turns_until(self.clock.now(), pace.turn_seconds)
+        if self._rotation is None:
             # A writer joins only at the start of a rotation, so that it cannot overtake the others.
-            due = self._first_turn + (self._writer if self._rotation >= 0 else 0)
-            in_reach = math.ceil((now / pace.turn_seconds - due) / pace.writers)
-            self._rotation = max(self._rotation + 1, in_reach)
-            turn = self._first_turn + self._rotation * pace.writers + self._writer
-            self._sleep(max(turn * pace.turn_seconds - now, 0))
-            if self._clock() - turn * pace.turn_seconds <= pace.grace_seconds:
-                return
+            self._rotation = max(0, math.ceil(passed / pace.writers))
+        else:
+            self._rotation = max(self._rotation + 1, math.ceil((passed - place) / pace.writers))
+        return schedule.time_of(self._rotation * pace.writers + place, pace.turn_seconds)
+
+    def _sleep_until(self, moment: float) -> None:
+        self.clock.sleep(max(moment - self.clock.now(), 0))

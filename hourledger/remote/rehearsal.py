@@ -33,8 +33,8 @@ class LinkCheckingTransport(AcceptingTransport):
 class FolderTransport(AcceptingTransport):
     """Accepts every call and keeps the requests in a shared folder, as lines of JSON.
 
-    Each task writes one file, named for its first request, so a retried task leaves no copy.
-    The folder is made at once, so that one out of reach stops a run before its first call.
+    Each task writes one file, named for its first request. The folder is made at once, so that
+    one out of reach stops a run before its first call.
     """
 
     def __init__(self, folder: str):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from datetime import UTC, datetime
@@ -13,6 +12,8 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark import TaskContext
 
+from hourledger.remote.files import TaskFolder
+from hourledger.remote.journal import Journal, Lease
 from hourledger.remote.pacing import Pace, Turns
 from hourledger.remote.transport import OK, THROTTLED, PageRequest, Reply, Transport, WriteRequest
 
@@ -34,29 +35,47 @@ class Stretch(NamedTuple):
     entity: str
     name: str | None
     first_page_no: int
+    view: str | None = None
 
 
-def send_requests(
-    transport: Transport, pace: Pace, not_before: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each row's request, and give the row back with the reply in place of the request."""
-    turns = Turns(pace, TaskContext.get().partitionId(), not_before=not_before)
+class Dispatch(NamedTuple):
+    """The folders through which the writers of one job work together, and when they begin."""
 
-    def send(request: WriteRequest) -> dict[str, Any]:
-        for _ in turns.attempts(1 + pace.throttle_retries):
-            reply = _call(transport.send, request, turns)
-            if reply["http_status"] != THROTTLED:
-                break
-        return reply
+    journal: str
+    leases: str
+    term: int
+    schedules: str
+    not_before: float
 
-    with closing(transport):
+
+def send_requests(
+    transport: Transport, pace: Pace, dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``body`` by the ``tries`` at sending it, those in the journal first."""
+    task, journal = TaskContext.get(), Journal(dispatch.journal)
+    writer = task.partitionId()
+    lease = Lease(dispatch.leases, dispatch.term, writer, task.taskAttemptId())
+    turns = Turns(pace, writer, dispatch.not_before, TaskFolder(dispatch.schedules))
+
+    def is_settled(tries: list[dict[str, Any]]) -> bool:
+        is_answered = bool(tries) and tries[-1]["http_status"] != THROTTLED
+        return is_answered or len(tries) > pace.throttle_retries
+
+    def deliver(batch_no: int, request: WriteRequest) -> list[dict[str, Any]]:
+        tries = journal.tries(batch_no, request.idempotency_key)
+        while not is_settled(tries):
+            turns.wait(lease.check)
+            answer = _call(transport.send, request, turns)
+            journal.record(batch_no, request.idempotency_key, len(tries), answer)
+            tries.append(answer)
+        return tries
+
+    with closing(transport), pace.clock.shared(f"stage-{task.stageId()}", writer, pace.writers):
         for batch in batches:
-            rows = batch.select(WriteRequest._fields).to_pylist()
-            replies = [send(WriteRequest(**row)) for row in rows]
-            answered = batch.drop_columns(["body", "idempotency_key"])
-            for name, kind in _REPLY_FIELDS:
-                answered = answered.append_column(name, pa.array([r[name] for r in replies], kind))
-            yield answered
+            rows = batch.select(["batch_no", *WriteRequest._fields]).to_pylist()
+            tries = [deliver(row.pop("batch_no"), WriteRequest(**row)) for row in rows]
+            column = pa.array(tries, pa.list_(pa.struct(_REPLY_FIELDS)))
+            yield batch.drop_columns(["body"]).append_column("tries", column)
 
 
 def fetch_stretches(
@@ -64,11 +83,12 @@ def fetch_stretches(
     stretches: list[Stretch],
     pace: Pace,
     attempts: int,
+    schedules: str,
     reader_numbers: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Page through this reader's share of the stretches, giving back each fetch as it is made."""
     (reader,) = [number for batch in reader_numbers for number in batch["id"].to_pylist()]
-    turns = Turns(pace, reader)
+    turns = Turns(pace, reader, schedules=TaskFolder(schedules))
     schema = pa.schema([*_PAGE_FIELDS, *_REPLY_FIELDS])
     with closing(transport):
         for stretch in stretches[reader :: pace.writers]:
@@ -88,38 +108,48 @@ def follow_tokens(
     for page_no in count(stretch.first_page_no):
         asked = {"entity": stretch.entity, "page_no": page_no, "page_token": token}
         if token in seen:
-            yield {**asked, "sent_at": _now(), "reply": "the page tokens run in a circle"}
+            noticed_at = _timestamp(turns.clock.now())
+            yield {**asked, "sent_at": noticed_at, "reply": "the page tokens run in a circle"}
             return
         seen.add(token)
+        request = PageRequest(stretch.entity, stretch.name, token, stretch.view)
         for _ in turns.attempts(attempts):
-            fetch = _call(transport.fetch, PageRequest(stretch.entity, stretch.name, token), turns)
+            turns.wait()
+            fetch = _call(transport.fetch, request, turns)
             yield asked | fetch
-            if page := _readable_page(fetch):
+            if page := readable_page(fetch):
                 break
         if not page or page.get("offset") is None:
             return
         token = str(page["offset"])
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
-def _call(method: Callable[[Any], Reply], request: Any, turns: Turns) -> dict[str, Any]:
-    turns.wait()
-    sent_at, started = _now(), time.monotonic()
-    try:
-        status, body = method(request)
-    except OSError as error:
-        status, body = None, repr(error)
-    latency_ms = None if status is None else round((time.monotonic() - started) * 1000)
-    return {"sent_at": sent_at, "latency_ms": latency_ms, "http_status": status, "reply": body}
-
-
-def _readable_page(fetch: dict[str, Any]) -> dict[str, Any] | None:
+def readable_page(fetch: dict[str, Any]) -> dict[str, Any] | None:
+    """The parsed body of a fetch, if it is a good one."""
     try:
         page = json.loads(fetch["reply"] or "")
     except ValueError:
         return None
     has_records = isinstance(page, dict) and isinstance(page.get("records"), list)
-    return page if fetch["http_status"] == OK and has_records else None
+    return page if has_records and fetch["http_status"] == OK else None
+
+
+def _call(method: Callable[[Any], Reply], request: Any, turns: Turns) -> dict[str, Any]:
+    began = turns.clock.now()
+    try:
+        reply = method(request)
+    except OSError as error:
+        reply = Reply(None, repr(error))
+    latency_ms = None if reply.status is None else round((turns.clock.now() - began) * 1000)
+    if reply.status == THROTTLED:
+        turns.slow_down(reply.retry_after_ms)
+    return {
+        "sent_at": _timestamp(began),
+        "latency_ms": latency_ms,
+        "http_status": reply.status,
+        "reply": reply.body,
+    }
+
+
+def _timestamp(seconds: float) -> datetime:
+    return datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)

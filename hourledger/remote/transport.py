@@ -20,18 +20,26 @@ class WriteRequest(NamedTuple):
 
 
 class PageRequest(NamedTuple):
-    """One page of a stretch of the entity's view; the first page has no ``token``."""
+    """One page of a stretch of a view; the first page has no ``token``.
+
+    Without a ``view``, the transport lists what it was set up to list.
+    """
 
     entity: str
     stretch: str | None
     token: str | None
+    view: str | None = None
 
 
 class Reply(NamedTuple):
-    """The store's answer; ``status`` is None if there was none."""
+    """The store's answer; ``status`` is None if there was none.
+
+    With a throttled call the store may say how long to wait before the next.
+    """
 
     status: int | None
     body: str | None
+    retry_after_ms: float | None = None
 
 
 class Transport:

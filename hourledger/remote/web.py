@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -18,8 +20,9 @@ _METHODS = {"update": "PATCH", "create": "POST"}
 class WebTransport(Transport):
     """Lists with GET, updates with PATCH and creates with POST, at ``base_url/<table>``.
 
-    ``tables`` gives the store's table name for each entity, and ``view`` the view to read.
-    ``filters`` may give an entity query strings that cut its view into disjoint stretches.
+    ``tables`` gives the store's table name for each entity, and ``view`` the view to read unless a
+    request names one. ``filters`` may give an entity query strings that cut its view into disjoint
+    stretches.
     """
 
     base_url: str
@@ -36,7 +39,7 @@ class WebTransport(Transport):
         return self._exchange(Request(url, request.body.encode(), headers, method=method))
 
     def fetch(self, request: PageRequest) -> Reply:
-        given = {"view": self.view, "offset": request.token}
+        given = {"view": request.view or self.view, "offset": request.token}
         query = urlencode({name: value for name, value in given.items() if value is not None})
         query = "&".join(filter(None, [query, request.stretch]))
         return self._exchange(Request(f"{self._url(request.entity)}?{query}"))
@@ -53,6 +56,19 @@ class WebTransport(Transport):
             with self.open_url(request, timeout=self.timeout_seconds) as response:
                 return Reply(response.status, response.read().decode(errors="replace"))
         except HTTPError as refusal:
-            return Reply(refusal.code, refusal.read().decode(errors="replace"))
+            body = refusal.read().decode(errors="replace")
+            return Reply(refusal.code, body, _wait_ms(refusal.headers.get("Retry-After", "")))
         except HTTPException as broken:
             raise ConnectionError(repr(broken)) from broken
+
+
+def _wait_ms(retry_after: str) -> float | None:
+    """The header holds whole seconds or a date. Anything else names no wait."""
+    if retry_after.strip().isdecimal():
+        return 1000.0 * int(retry_after)
+    try:
+        until = parsedate_to_datetime(retry_after)
+    except ValueError:
+        return None
+    left = until.replace(tzinfo=until.tzinfo or UTC) - datetime.now(UTC)
+    return 1000 * max(left.total_seconds(), 0)

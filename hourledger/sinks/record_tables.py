@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,13 +12,14 @@ from hourledger.entities import CREATE, KEEP, UPDATE, Entity
 from hourledger.functions.keys import new_record_id
 from hourledger.operators.matching import matchable
 from hourledger.operators.mutations import Mutations
+from hourledger.sinks.destination import Destination
 from hourledger.sinks.versions import Versions
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
 from hourledger.workspace import empty_table
 
 
-class RecordTables:
+class RecordTables(Destination):
     """The client and project tables, kept in ``folder`` with one version per write.
 
     Until its first write a table is as in ``snapshot``, which is only read, or else empty.
@@ -46,18 +47,11 @@ class RecordTables:
 
     def write(self, mutations: Mutations) -> None:
         """Apply the updates, then the creates. Delivering a plan twice changes nothing more."""
-        if not mutations.calls():
-            return
-        entity = mutations.entity
-        stored = self.read(entity)
-        records = stored.withColumn("action", F.lit(KEEP))
-        if mutations.counts[UPDATE]:
-            records = apply_updates(records, mutations.rows(UPDATE), entity.value_columns)
-        if mutations.counts[CREATE]:
-            present = matchable(stored, entity).select(entity.key).distinct()
-            missing = mutations.rows(CREATE).join(present, entity.key, "left_anti")
-            created = new_records(missing, stored, entity, entity.value_columns)
-            records = records.unionByName(created, allowMissingColumns=True)
+        if mutations.calls():
+            self.store(next_state(self.read(mutations.entity), mutations), mutations.entity)
+
+    def store(self, records: DataFrame, entity: Entity) -> None:
+        """Write the table's next version. One that fails midway is never read."""
         versions = self._versions(entity)
         versions.write(records, versions.next_number(), whole=True)
 
@@ -65,6 +59,20 @@ class RecordTables:
         return Versions(self.spark, f"{self.folder}/{entity.table}")
 
 
+def next_state(stored: DataFrame, mutations: Mutations) -> DataFrame:
+    """The ``stored`` records after a plan, and in ``action`` what it did to each."""
+    entity = mutations.entity
+    records = stored.withColumn("action", F.lit(KEEP))
+    if mutations.counts[UPDATE]:
+        records = apply_updates(records, mutations.rows(UPDATE), entity.value_columns)
+    if mutations.counts[CREATE]:
+        present = matchable(stored, entity).select(entity.key).distinct()
+        missing = mutations.rows(CREATE).join(present, entity.key, "left_anti")
+        created = new_records(missing, stored, entity, entity.value_columns)
+        records = records.unionByName(created, allowMissingColumns=True)
+    return records
+
+
 def apply_updates(records: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` of the records that ``updates`` address by id. Nulls overwrite too."""
     values = F.struct(*columns, F.lit(UPDATE).alias("action"))
@@ -80,8 +88,7 @@ def new_records(
     creates: DataFrame, stored: DataFrame, entity: Entity, columns: Sequence[str]
 ) -> DataFrame:
     """Visible records for ``creates``, scanned after all ``stored`` ones in ``position`` order."""
-    last_scan_pos = stored.agg(F.coalesce(F.max("scan_pos"), F.lit(-1))).scalar()
-    return creates.withColumn("scan_pos", last_scan_pos + F.col("position")).select(
+    return creates.withColumn("scan_pos", scan_pos_after(stored, F.col("position"))).select(
         new_record_id(entity.name, F.col(entity.key), F.col("scan_pos")).alias("record_id"),
         "scan_pos",
         F.lit(True).alias("in_view"),
@@ -89,3 +96,8 @@ def new_records(
         *columns,
         F.lit(CREATE).alias("action"),
     )
+
+
+def scan_pos_after(stored: DataFrame, position: Column) -> Column:
+    """The place in a scan that lies ``position`` steps after the last ``stored`` record."""
+    return stored.agg(F.coalesce(F.max("scan_pos"), F.lit(-1))).scalar() + position

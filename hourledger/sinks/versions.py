@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.workspace import child_names, exists
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _NAME = re.compile(r"\d+/v(?P<number>\d+)-(?P<attempt>\d+)-(?P<kind>whole|part)")
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Versions are shelved in subfolders, so that finding the newest stays quick as they pile up.
 _VERSIONS_PER_SHELF = 100
 
@@ -31,11 +32,15 @@ class Versions:
 
     def write(self, rows: DataFrame, number: int, *partition_by: str, whole: bool) -> str:
         """Store a version and return its path. Storing a number again replaces that version."""
-        name = f"v{number:08d}-{time.time_ns()}-{'whole' if whole else 'part'}"
-        path = f"{self.folder}/{number // _VERSIONS_PER_SHELF:06d}/{name}"
-        rows.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
+        path = self.new_path(number, whole=whole)
+        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
         return path
 
+    def new_path(self, number: int, *, whole: bool) -> str:
+        """Where to write another attempt at a version, with the options ``MARK_SUCCESS``."""
+        name = f"v{number:08d}-{time.time_ns()}-{'whole' if whole else 'part'}"
+        return f"{self.folder}/{number // _VERSIONS_PER_SHELF:06d}/{name}"
+
     def next_number(self) -> int:
         return 1 + next((int(name["number"]) for name in self._attempts()), 0)
 

@@ -23,7 +23,7 @@ from hourledger.remote.tasks import FETCH_SCHEMA, Stretch, fetch_stretches
 from hourledger.remote.transport import OK, Transport
 from hourledger.session import concurrently, task_slots
 from hourledger.sources.schemas import SCHEMAS
-from hourledger.workspace import save
+from hourledger.workspace import new_folder, save
 
 PAGE = ["entity", "page_no"]
 
@@ -53,12 +53,11 @@ def fetch_pages(
         for entity in ENTITIES
         for place, name in enumerate(transport.stretches(entity.name) or [None])
     ]
-    readers = len(stretches)
-    if pace.interval_ms:
-        readers = pace.at_most(min(readers, task_slots(spark))).writers
-    task = partial(fetch_stretches, transport, stretches, pace._replace(writers=readers), attempts)
+    pace = pace.at_most(min(len(stretches), task_slots(spark)))
+    schedules = new_folder(spark, "schedules")
+    task = partial(fetch_stretches, transport, stretches, pace, attempts, schedules)
     named = (
-        spark.range(readers, numPartitions=readers)
+        spark.range(pace.writers, numPartitions=pace.writers)
         .mapInArrow(task, FETCH_SCHEMA)
         .withColumnsRenamed({"sent_at": "fetched_at", "reply": "body"})
         .withColumn("fetch_id", F.monotonically_increasing_id())
@@ -133,13 +132,23 @@ def parse_records(rows: DataFrame, json: str) -> DataFrame:
     return parsed.withColumns(typed).drop(json, "parsed")
 
 
+def as_destination_table(records: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's parsed and placed ``records``. One without an id counts as keyless."""
+    renamed = {
+        entity.key: F.when(F.col("record_id").isNotNull(), F.col("record_key")),
+        entity.name_column: F.col("name"),
+    }
+    own = records.where(F.col("entity") == entity.name)
+    return own.withColumns(renamed).select(*SCHEMAS[entity.table].names)
+
+
 @dataclass(frozen=True)
 class Scan:
     """A stored scan of both views.
 
     ``records`` has the columns of ``parse_records``, ``entity``, ``page_no`` and ``scan_pos``.
     ``faults`` names the pages that are ``lost``, having no readable fetch, and those where the
-    chain is ``broken``, since no page was read with the token that they give.
+    chain is ``broken``, since the token that they give leads to no further page.
     """
 
     records: DataFrame
@@ -147,14 +156,8 @@ class Scan:
     faults: DataFrame
 
     def of(self, entity: Entity) -> DataFrame:
-        """One entity as a destination table. A record without an id counts as keyless."""
-        renamed = {
-            entity.key: F.when(F.col("record_id").isNotNull(), F.col("record_key")),
-            entity.name_column: F.col("name"),
-            "in_view": F.lit(True),
-        }
-        own = self.records.where(F.col("entity") == entity.name)
-        return own.withColumns(renamed).select(*SCHEMAS[entity.table].names)
+        """One entity as a destination table."""
+        return as_destination_table(self.records.withColumn("in_view", F.lit(True)), entity)
 
     def require_complete(self) -> None:
         if faults := self.faults.take(5):
@@ -168,8 +171,22 @@ def land_scan(fetches: DataFrame, folder: str) -> Scan:
     Each body is parsed once. Pages are chosen and numbered from the narrow columns of the stored
     result, so their records are shuffled at most once.
     """
+    verdicts = store_verdicts(fetches, folder, *PAGE)
+    pages = chosen_fetches(verdicts, *PAGE)
+    return land_records(verdicts, _in_page_order(pages), _faults(pages), folder)
+
+
+def raw_records(fetches: DataFrame, folder: str) -> DataFrame:
+    """Like the records of ``land_scan``, but with the JSON ``record`` in place of its values."""
+    verdicts = store_verdicts(fetches, folder, *PAGE)
+    _quarantine(verdicts, folder)
+    return _placed_records(verdicts, _in_page_order(chosen_fetches(verdicts, *PAGE)))
+
+
+def store_verdicts(fetches: DataFrame, folder: str, *place: str) -> DataFrame:
+    """Store each fetch with its ``place``, and with its ``records`` or else its ``problem``."""
     verdicts = parse_fetches(of_synced_entities(fetches)).select(
-        *PAGE,
+        *place,
         "fetch_id",
         "page_token",
         "next_token",
@@ -179,20 +196,32 @@ def land_scan(fetches: DataFrame, folder: str) -> Scan:
         F.when(readable(), F.col("records")).alias("records"),
         F.when(~readable(), F.col("body")).alias("body"),
     )
-    verdicts = save(verdicts, f"{folder}/fetches")
+    return save(verdicts, f"{folder}/fetches")
+
+
+def chosen_fetches(verdicts: DataFrame, *page: str) -> DataFrame:
+    """Per ``page``, the ``fetch_id``, ``size`` and tokens of its last readable fetch, else null."""
     usable_id = F.when(readable(), F.col("fetch_id"))
-    pages = verdicts.groupBy(*PAGE).agg(
+    details = [name for name in ("size", "page_token", "next_token") if name not in page]
+    return verdicts.groupBy(*page).agg(
         F.max(usable_id).alias("fetch_id"),
-        *(F.max_by(name, usable_id).alias(name) for name in ("size", "page_token", "next_token")),
-    )
-    read = pages.select(*PAGE, "fetch_id", "size").dropna()
-    unreadable = verdicts.where(~readable()).drop("size", "records")
-    records, quarantine = concurrently(
-        fetches.sparkSession,
-        lambda: save(_scanned_records(verdicts, read), f"{folder}/records", "entity"),
-        lambda: save(unreadable, f"{folder}/quarantine"),
+        *(F.max_by(name, usable_id).alias(name) for name in details),
     )
-    return Scan(records, quarantine, _faults(pages))
+
+
+def land_records(verdicts: DataFrame, pages: DataFrame, faults: DataFrame, folder: str) -> Scan:
+    """Store the records of ``pages(fetch_id, page_no, first_pos)``, and the unreadable fetches."""
+
+    def store_records() -> DataFrame:
+        typed = parse_records(_placed_records(verdicts, pages), "record")
+        return save(typed, f"{folder}/records", "entity")
+
+    stored = concurrently(pages.sparkSession, store_records, lambda: _quarantine(verdicts, folder))
+    return Scan(*stored, faults)
+
+
+def _quarantine(verdicts: DataFrame, folder: str) -> DataFrame:
+    return save(verdicts.where(~readable()).drop("size", "records"), f"{folder}/quarantine")
 
 
 def _faults(pages: DataFrame) -> DataFrame:
@@ -211,13 +240,17 @@ def _faults(pages: DataFrame) -> DataFrame:
     )
 
 
-def _scanned_records(parsed: DataFrame, pages: DataFrame) -> DataFrame:
-    starts = split_window(in_order(pages, *PAGE), "entity", first_pos=sum_before(F.col("size")))
-    used = parsed.join(starts.select("fetch_id", "first_pos"), "fetch_id")
-    placed = used.select("*", F.posexplode("records").alias("place", "record")).select(
+def _in_page_order(pages: DataFrame) -> DataFrame:
+    read = pages.select(*PAGE, "fetch_id", "size").dropna()
+    return split_window(in_order(read, *PAGE), "entity", first_pos=sum_before(F.col("size")))
+
+
+def _placed_records(verdicts: DataFrame, pages: DataFrame) -> DataFrame:
+    starts = pages.select("fetch_id", "page_no", "first_pos").dropna()
+    used = verdicts.select("entity", "fetch_id", "records").join(starts, "fetch_id")
+    return used.select("*", F.posexplode("records").alias("place", "record")).select(
         "entity", (F.col("first_pos") + F.col("place")).alias("scan_pos"), "page_no", "record"
     )
-    return parse_records(placed, "record")
 
 
 def _without_quoted_objects(records: Column) -> Column:

@@ -52,6 +52,12 @@ SYNCED_COLUMNS = {
     "time_entries": ["id", "project_id", "hours", "cost_rate", "billable_rate"],
 }
 
+# The feed of each source table that has one, and the feed's name for each of the table's ids.
+FEEDS = {
+    "src_projects": ("project_changes", {"id": "project_id", "client_id": "client_id"}),
+    "time_entries": ("entry_changes", {"id": "entry_id", "project_id": "project_id"}),
+}
+
 SCHEMAS = {
     "src_clients": _schema(id=_LONG, name=_TEXT, is_active=_FLAG, created_at=_TIME),
     "src_projects": _schema(id=_LONG, **_PROJECT, is_billable=_FLAG, budget_hours=_NUMBER),
@@ -83,6 +89,14 @@ SCHEMAS = {
         http_status=_INT,
         body=_TEXT,
     ),
+    "store_replies": _schema(
+        fetch_id=_LONG,
+        entity=_TEXT,
+        stretch_no=_LONG,
+        page_token=_TEXT,
+        http_status=_INT,
+        body=_TEXT,
+    ),
     "write_calls": _schema(
         call_id=_LONG,
         run_id=_LONG,
@@ -104,4 +118,5 @@ def source_type(table: str, column: str, stored: DataType) -> DataType:
     is_text_id = declared == _LONG and stored == _TEXT
     is_decimal_amount = declared == _NUMBER and isinstance(stored, DecimalType)
     is_synced = column in SYNCED_COLUMNS.get(table, ())
-    return stored if is_synced and (is_text_id or is_decimal_amount) else declared
+    is_fed_id = any(table == feed and column in ids.values() for feed, ids in FEEDS.values())
+    return stored if (is_synced or is_fed_id) and (is_text_id or is_decimal_amount) else declared

@@ -9,8 +9,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from hourledger.entities import CLIENTS, PROJECTS, Entity
 from hourledger.errors import SchemaMismatch
+from hourledger.functions.keys import key_text
 from hourledger.session import concurrently
-from hourledger.sources.schemas import SCHEMAS, SYNCED_COLUMNS, source_type
+from hourledger.sources.schemas import FEEDS, SCHEMAS, SYNCED_COLUMNS, source_type
 from hourledger.workspace import exists
 
 # An extraction publishes the three source tables at once, as a subfolder of this name.
@@ -44,6 +45,20 @@ class Tables:
         """The destination's snapshot of one entity, hidden records included."""
         return self.read(entity.table)
 
+    def changes_to(self, table: str) -> DataFrame:
+        """The feed of a source table, with its ids as text wherever the table has them so.
+
+        Spark would compare a text with a number as numbers, and so take '035' for 35.
+        """
+        name, ids = FEEDS[table]
+        feed, kinds = self.read(name), dict(self.read(table).dtypes)
+        for own, fed in ids.items():
+            if kinds[own] == "string":
+                feed = feed.withColumn(fed, key_text(fed))
+            elif dict(feed.dtypes)[fed] == "string":
+                raise SchemaMismatch(f"{name}.{fed} is text but {table}.{own} is not")
+        return feed
+
     @property
     def clients(self) -> DataFrame:
         return self.read("src_clients")
@@ -76,6 +91,10 @@ class Tables:
     def fetches(self) -> DataFrame:
         return self.read("dest_pages")
 
+    @property
+    def replies(self) -> DataFrame:
+        return self.read("store_replies")
+
     @property
     def write_calls(self) -> DataFrame:
         return self.read("write_calls")

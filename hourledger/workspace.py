@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -41,14 +41,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, filed under the application's id."""
     application = spark.sparkContext.applicationId
-    return _qualified(spark, f"{shared_root(spark)}/hourledger/{application}/{_unique(purpose)}")
+    return qualified(spark, f"{shared_root(spark)}/hourledger/{application}/{_unique(purpose)}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     """Where a job keeps what it writes: the new ``out_dir``, or else in the shared folder."""
     if out_dir and exists(spark, out_dir):
         raise FileExistsError(f"{out_dir} exists already")
-    folder = _qualified(spark, out_dir) if out_dir else new_folder(spark, purpose)
+    folder = qualified(spark, out_dir) if out_dir else new_folder(spark, purpose)
     log.info("writing %s to %s", purpose, folder)
     return folder
 
@@ -98,11 +98,25 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A few rows as constants of the plan, so that reading them starts no Python worker."""
+    if not rows:
+        return empty_table(spark, schema)
+    listed = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme, which means the same everywhere."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -128,11 +142,6 @@ def _unique(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
-    return system.makeQualified(path).toString()
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

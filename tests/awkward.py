@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 NAN, INF = float("nan"), float("inf")
 
@@ -77,6 +78,7 @@ class _Maker:
             "dest_projects": project_records,
             "dest_pages": self.fetches(client_records, project_records),
             "write_calls": self.with_copies([self.call(number) for number in range(150)]),
+            "store_replies": self.replies(client_records, project_records),
         }
 
     def skewed(self, values: list):
@@ -210,6 +212,27 @@ class _Maker:
         self.dice.shuffle(fetches)
         return [{"fetch_id": number, **fetch} for number, fetch in enumerate(fetches)]
 
+    def replies(self, client_records: list[dict], project_records: list[dict]) -> list[dict]:
+        """Chains that end, break or circle, with the same tokens in every stretch."""
+        replies = []
+        stores = {"clients": client_records, "projects": project_records, "tasks": client_records}
+        lengths = {-3: 1, 0: 2, 1: 40, 4: 5, 5: 3, 6: 8, 7: 4, 2**40: 9}
+        for (entity, records), (stretch_no, length) in product(stores.items(), lengths.items()):
+            tokens = [None, "", "t", "T", " t", *map(str, range(40))][:length]
+            ending = self.pick([None, None, "unknown", tokens[-1], self.pick(tokens)])
+            links = list(zip(tokens, [*tokens[1:], ending]))
+            links += [("stray", self.pick([*tokens, "nowhere"])), ("loop", "loop")]
+            for token, offset in links[stretch_no == 5 :]:
+                page = {"entity": entity, "stretch_no": stretch_no, "page_token": token}
+                for _ in range(self.pick([1, 1, 2])):
+                    served = self.dice.choices(records, k=self.pick([0, 1, 3]))
+                    body = {"records": [self.served(record) for record in served], "offset": offset}
+                    replies.append({**page, **self.bad_reply(json.dumps(body))})
+                    if (stretch_no, token) != (6, "T"):
+                        replies.append({**page, "http_status": 200, "body": json.dumps(body)})
+        self.dice.shuffle(replies)
+        return [{"fetch_id": number, **reply} for number, reply in enumerate(replies)]
+
     def bad_reply(self, good: str) -> dict:
         bodies = [None, "", "null", "<html>", good[:-1], good[: len(good) // 2], good + "}"]
         bodies += [f"[{good}]", '{"records": {}}', '{"records": null}', "{'records': []}"]

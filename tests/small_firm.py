@@ -47,3 +47,8 @@ DESTINATION = {
     ],
 }
 TABLES = SOURCE | DESTINATION
+
+
+def clients(count: int) -> dict[str, list[tuple]]:
+    """A source of nothing but so many clients, whose names sort like their ids."""
+    return {"src_clients": [(number, f"Client {number:03d}", True) for number in range(count)]}

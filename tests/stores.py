@@ -2,12 +2,14 @@
 
 import json
 import sys
+import time
+import uuid
 from pathlib import Path
 
 from pyspark import TaskContext, cloudpickle
 
 from hourledger.remote.rehearsal import AcceptingTransport, FolderTransport
-from hourledger.remote.transport import Reply
+from hourledger.remote.transport import Reply, Transport
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,7 +35,7 @@ class PagedStore(AcceptingTransport):
         return sorted({name for owner, name, _ in self.script if owner == entity and name})
 
     def fetch(self, request):
-        replies = self.script.get(tuple(request), [Reply(200, page())])
+        replies = self.script.get(request[:3], [Reply(200, page())])
         return replies.pop(0) if len(replies) > 1 else replies[0]
 
 
@@ -70,3 +72,59 @@ class BusyStore(AcceptingTransport):
     def send(self, request):
         self.calls += 1
         return Reply(429, "slow down") if self.calls <= 2 else super().send(request)
+
+
+class Logged(Transport):
+    """Notes each request in a local folder, with its time, before another transport gets it."""
+
+    def __init__(self, inner: Transport, folder: Path):
+        folder.mkdir(exist_ok=True)
+        self.inner = inner
+        self.folder = folder
+
+    def send(self, request):
+        return self.inner.send(self._noted(request))
+
+    def fetch(self, request):
+        return self.inner.fetch(self._noted(request))
+
+    def stretches(self, entity):
+        return self.inner.stretches(entity)
+
+    def requests(self) -> list[dict]:
+        noted = [json.loads(path.read_text()) for path in self.folder.glob("*.json")]
+        return sorted(noted, key=lambda request: request["at"])
+
+    def _noted(self, request):
+        draft = self.folder / uuid.uuid4().hex
+        draft.write_text(json.dumps(request._asdict() | {"at": time.time()}))
+        draft.rename(draft.with_suffix(".json"))
+        return request
+
+
+class DeadlyStore(AcceptingTransport):
+    """Takes the writer down on the call that holds ``marker``, in so many attempts of its task."""
+
+    def __init__(self, marker: str, attempts: int = 99, latency_seconds: float = 0):
+        self.marker = marker
+        self.attempts = attempts
+        self.latency_seconds = latency_seconds
+
+    def send(self, request):
+        time.sleep(self.latency_seconds)
+        if self.marker in request.body and TaskContext.get().attemptNumber() < self.attempts:
+            raise RuntimeError("the executor is gone")
+        return super().send(request)
+
+
+class PausingStore(AcceptingTransport):
+    """Throttles the call that holds ``marker`` once, and asks for a wait."""
+
+    def __init__(self, marker: str, wait_ms: int):
+        self.marker = marker
+        self.replies = [Reply(429, "slow down", wait_ms)]
+
+    def send(self, request):
+        if self.marker in request.body and self.replies:
+            return self.replies.pop()
+        return super().send(request)

@@ -63,6 +63,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def rows_read_by(spark: SparkSession, action: Callable[[], str | None]) -> int:
     """The input rows of all jobs that ``action`` runs, or of the job group that it returns."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], None]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], str | None]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -73,7 +81,7 @@ def rows_read_by(spark: SparkSession, action: Callable[[], str | None]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager

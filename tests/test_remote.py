@@ -1,5 +1,7 @@
 """Pacing against a simulated clock, and the web transport against a simulated connection."""
 
+from datetime import UTC, datetime, timedelta
+from email.utils import format_datetime
 from http.client import IncompleteRead
 from io import BytesIO
 from itertools import pairwise
@@ -9,8 +11,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hourledger.remote.files import as_uri
-from hourledger.remote.pacing import UNPACED, Pace, Turns
+from hourledger.remote.files import TaskFolder, as_uri
+from hourledger.remote.pacing import UNPACED, Clock, Pace, Schedule, Turns
 from hourledger.remote.transport import PageRequest, Reply, WriteRequest
 from hourledger.remote.web import WebTransport
 
@@ -18,27 +20,32 @@ from hourledger.remote.web import WebTransport
 TOKEN = "not-a-real-token"
 
 
-class Clock:
-    def __init__(self, now, oversleeps=()):
-        self.now = now
+class SetClock(Clock):
+    def __init__(self, time, oversleeps=()):
+        self.time = time
         self.oversleeps = list(oversleeps)
 
-    def read(self):
-        return self.now
+    def now(self):
+        return self.time
 
     def sleep(self, seconds):
-        self.now += seconds + (self.oversleeps.pop() if self.oversleeps else 0)
+        self.time += seconds + (self.oversleeps.pop() if self.oversleeps else 0)
 
 
 def call_times(pace, writer, clock, latencies):
-    turns, times = Turns(pace, writer, clock.read, clock.sleep), []
+    turns, times = Turns(pace._replace(clock=clock), writer), []
     for latency in latencies:
         turns.wait()
-        times.append(clock.now)
-        clock.now += latency
+        times.append(clock.time)
+        clock.time += latency
     return times
 
 
+def next_call(turns):
+    turns.wait()
+    return turns.clock.now()
+
+
 seconds = st.floats(0, 3)
 
 
@@ -48,14 +55,14 @@ def test_calls_stay_an_interval_apart_however_late_or_slow_writers_are(writers):
     times = [
         time
         for writer, (start, oversleeps, latencies) in enumerate(writers)
-        for time in call_times(pace, writer, Clock(1e9 + start, oversleeps), latencies)
+        for time in call_times(pace, writer, SetClock(1e9 + start, oversleeps), latencies)
     ]
     assert all(later - time > 0.2 for time, later in pairwise(sorted(times)))
 
 
 def test_several_writers_reach_the_full_rate_despite_slow_replies():
     pace = Pace(writers=5)
-    times = [t for writer in range(5) for t in call_times(pace, writer, Clock(1000), [0.9] * 10)]
+    times = [t for writer in range(5) for t in call_times(pace, writer, SetClock(1000), [0.9] * 10)]
     assert max(times) - min(times) == pytest.approx(49 * pace.turn_seconds)
     assert pace.turn_seconds < 1.07 * 0.2
 
@@ -63,12 +70,74 @@ def test_several_writers_reach_the_full_rate_despite_slow_replies():
 def test_a_list_starts_with_the_first_writer_whenever_each_is_ready():
     pace, starts = Pace(writers=4), []
     for writer, ready_at in enumerate([1000.9, 1000.0, 1000.5, 1000.1]):
-        clock = Clock(ready_at)
-        Turns(pace, writer, clock.read, clock.sleep, not_before=1001).wait()
-        starts.append(clock.now)
+        turns = Turns(pace._replace(clock=SetClock(ready_at)), writer, not_before=1001)
+        starts.append(next_call(turns))
     assert [later - start for start, later in pairwise(starts)] == pytest.approx([0.213] * 3)
 
 
+@given(st.floats(0.01, 1), st.integers(0, 1000))
+def test_a_schedule_speeds_up_but_never_beyond_the_full_rate(share, turn):
+    schedule = Schedule(50.0, share)
+    first, second, third = (schedule.time_of(turn + step, 0.2) for step in range(3))
+    assert second - first + 1e-9 >= third - second >= 0.2 - 1e-9
+    assert schedule.turns_until(first, 0.2) == pytest.approx(turn, abs=1e-6)
+
+
+def test_one_refusal_holds_and_slows_every_writer_and_the_next_job(tmp_path):
+    def writer(number, not_before):
+        pace = Pace(writers=2, clock=SetClock(not_before))
+        return Turns(pace, number, not_before, TaskFolder(str(tmp_path)))
+
+    other, refused = writer(0, 100), writer(1, 100)
+    next_call(other)
+    refused_at = next_call(refused)
+    refused.slow_down(30_000)
+
+    again, after = next_call(refused), next_call(other)
+    assert again == pytest.approx(refused_at + 30.001)
+    assert after - again == pytest.approx(0.213 / 0.75, rel=0.01)
+    assert next_call(writer(0, 101)) == after
+    later, much_later = writer(0, 135), writer(0, 200)
+    assert -(next_call(later) - next_call(later)) > 1.15 * 2 * 0.213
+    assert -(next_call(much_later) - next_call(much_later)) == pytest.approx(2 * 0.213)
+
+
+def test_refusals_leave_one_file_per_writer(tmp_path):
+    turns = Turns(Pace(clock=SetClock(0)), 0, schedules=TaskFolder(str(tmp_path)))
+    for _ in range(5):
+        turns.wait()
+        turns.slow_down(None)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_the_rate_settles_below_a_lowered_limit_and_recovers_when_it_is_lifted():
+    turns, accepted, refusals = Turns(Pace(writers=1, clock=SetClock(0)), 0), [-9, -9], 0
+    while (now := next_call(turns)) < 400:
+        if now < 300 and now - accepted[-2] < 1:
+            refusals += 1
+            turns.slow_down(1000)
+        else:
+            accepted.append(now)
+    while_limited = sum(0 <= at < 300 for at in accepted)
+    assert while_limited > 0.75 * 2 * 300 and refusals < while_limited / 10
+    assert accepted[-1] - accepted[-2] == pytest.approx(0.213)
+
+
+def test_a_slow_shared_folder_costs_no_turns():
+    turns = Turns(Pace(writers=4, clock=SetClock(0)), 0)
+    times = []
+    for _ in range(4):
+        turns.wait(last_check=lambda: turns.clock.sleep(0.3))
+        times.append(turns.clock.now())
+    assert [later - time for time, later in pairwise(times)] == pytest.approx([4 * 0.213] * 3)
+
+
+def test_without_an_interval_the_stores_wait_is_still_kept():
+    turns = Turns(UNPACED._replace(clock=SetClock(10)), 0)
+    turns.slow_down(5000)
+    assert next_call(turns) == next_call(turns) == pytest.approx(15, abs=0.01)
+
+
 @pytest.mark.parametrize(
     ("location", "uri"),
     [
@@ -83,7 +152,7 @@ def test_hadoop_paths_become_uris(location, uri):
 
 
 def test_without_an_interval_nobody_waits():
-    assert call_times(UNPACED, 3, Clock(1000.1), [0, 0]) == [1000.1, 1000.1]
+    assert call_times(UNPACED, 3, SetClock(1000.1), [0, 0]) == [1000.1, 1000.1]
 
 
 class Response(BytesIO):
@@ -127,11 +196,27 @@ def test_a_fetch_names_the_view_the_token_and_the_stretch(open_url, opened):
     assert opened[0].full_url.endswith("?view=All+rows&offset=a%2Fb&part=2")
 
 
-def test_a_refusal_is_a_reply():
+def refusal_with(headers):
     def refuse(request, timeout):
-        raise HTTPError(request.full_url, 429, "Too Many Requests", {}, BytesIO(b"slow down"))
+        raise HTTPError(request.full_url, 429, "Too Many Requests", headers, BytesIO(b"slow down"))
+
+    return transport_with(refuse).fetch(PageRequest("clients", None, None))
+
+
+def test_a_refusal_is_a_reply():
+    assert refusal_with({}) == Reply(429, "slow down")
+
+
+def test_a_refusal_names_its_wait_in_seconds_or_as_a_date():
+    soon = format_datetime(datetime.now(UTC) + timedelta(seconds=60), usegmt=True)
+    waits = {"30": 30_000, soon: pytest.approx(60_000, abs=5000), "-1": None, "later": None}
+    for header, wait_ms in (waits | {"Thu, 01 Jan 1970 00:00:00 GMT": 0}).items():
+        assert refusal_with({"Retry-After": header}).retry_after_ms == wait_ms
+
 
-    assert transport_with(refuse).fetch(PageRequest("clients", None, None)) == (429, "slow down")
+def test_a_request_may_name_another_view(open_url, opened):
+    transport_with(open_url, view="All rows").fetch(PageRequest("clients", None, None, "Mine"))
+    assert opened[0].full_url.endswith("?view=Mine")
 
 
 def test_a_reply_that_breaks_off_counts_as_none():

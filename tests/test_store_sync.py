@@ -13,10 +13,10 @@ from hourledger.plans.run import SyncOptions, plan_entity, sync
 from hourledger.plans.store_sync import paged_store_sync, send_halving, sync_pages
 from hourledger.remote.pacing import UNPACED, Pace
 from hourledger.remote.rehearsal import AcceptingTransport, FolderTransport, LinkCheckingTransport
-from hourledger.sinks import store_api
+from hourledger.sinks import outbox
 from hourledger.sinks.store_api import RemoteStore, as_write_log
 from hourledger.sources.tables import Tables
-from tests.small_firm import SOURCE, TABLES
+from tests.small_firm import SOURCE, TABLES, clients
 from tests.stores import BusyStore, DyingWriter, TouchyStore, page, recorded_requests
 from tests.support import rows_of, write_tables
 
@@ -34,10 +34,6 @@ def send(spark, tmp_path):
     return run
 
 
-def clients(count):
-    return {"src_clients": [(number, f"Client {number:03d}", True) for number in range(count)]}
-
-
 def records_by_list(folder):
     return {(sent["entity"], sent["action"]): sent["records"] for sent in recorded_requests(folder)}
 
@@ -148,7 +144,7 @@ def test_writers_share_one_rate_and_finish_each_list_first(send):
 
 
 def test_more_writers_than_slots_keep_the_limit_the_order_and_the_rate(send, monkeypatch):
-    monkeypatch.setattr(store_api, "task_slots", lambda spark: 4)
+    monkeypatch.setattr(outbox, "task_slots", lambda spark: 4)
     store = send(AcceptingTransport(), clients(400), pace=Pace())
 
     calls = store.calls().orderBy("sent_at").collect()
