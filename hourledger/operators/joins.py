@@ -44,23 +44,41 @@ def lookup(
         return rows.join(table, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
-    partitions = shuffle_partitions(rows.sparkSession)
-    share = max(0.25 / partitions, _LEAST_HOT_SHARE)
-    # At most 2 / _LEAST_HOT_SHARE hashes, however large the table is.
     if counted_in:
-        hot = _counted_shares(table, key_hash, counted_in, share)
+        hot = _counted_shares(table, key_hash, counted_in)
     else:
-        found = frequent_values(rows, key_hash, share).collect()
-        hot = {key.value: key.estimate / key.total for key in found}
+        hot = _estimated_shares(rows, key_hash)
     if not hot:
         return rows.join(table, keys, how)
 
-    pieces = _pieces(key_hash, hot, partitions)
+    pieces = _pieces(key_hash, hot, shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, *, row_id: str) -> DataFrame:
+    """A left ``lookup`` that keeps the partitioning of a ``table`` with one row per text ``key``.
+
+    Salting would shuffle the table. Instead the hot keys, of which there are only so many, get
+    their table rows by broadcast, and their rows pass the main join under other, even keys.
+    """
+    is_plain = is_small(table) or is_small(rows)
+    hot = [] if is_plain else list(_estimated_shares(rows, F.xxhash64(key)))
+    if not hot:
+        return rows.join(table, key, "left")
+
+    is_hot, values = F.xxhash64(key).isin(hot), F.struct(*table.drop(key).columns)
+    route = F.when(is_hot, F.col(row_id).cast("string")).otherwise(F.col(key))
+    return (
+        rows.withColumn("_route", route)
+        .join(table.select(F.col(key).alias("_route"), values.alias("_met")), "_route", "left")
+        .join(F.broadcast(table.where(is_hot).select(key, values.alias("_sent"))), key, "left")
+        .withColumn("_found", F.when(is_hot, F.col("_sent")).otherwise(F.col("_met")))
+        .select(*rows.columns, "_found.*")
+    )
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,11 +86,19 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
-def _counted_shares(
-    table: DataFrame, key_hash: Column, counted_in: str, share: float
-) -> dict[int, float]:
+def _hot_share(rows: DataFrame) -> float:
+    """Fewer than ``2 / _LEAST_HOT_SHARE`` keys count as hot, however large the table is."""
+    return max(0.25 / shuffle_partitions(rows.sparkSession), _LEAST_HOT_SHARE)
+
+
+def _estimated_shares(rows: DataFrame, key_hash: Column) -> dict[int, float]:
+    found = frequent_values(rows, key_hash, _hot_share(rows)).collect()
+    return {key.value: key.estimate / key.total for key in found}
+
+
+def _counted_shares(table: DataFrame, key_hash: Column, counted_in: str) -> dict[int, float]:
     total = table.agg(F.sum(counted_in)).first()[0] or 0
-    hot = table.where(F.col(counted_in) > total * share).select(key_hash, counted_in)
+    hot = table.where(F.col(counted_in) > total * _hot_share(table)).select(key_hash, counted_in)
     return {value: count / total for value, count in hot.collect()}
 
 

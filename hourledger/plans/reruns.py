@@ -23,9 +23,10 @@ from hourledger.entities import (
 from hourledger.errors import CallBudgetSpent, SyncError
 from hourledger.operators.matching import differs, key_index
 from hourledger.plans.dry_runs import count_writes
-from hourledger.plans.extract import Source, extract
+from hourledger.plans.extract import Source, extract, written_id
 from hourledger.plans.run import LENIENT, SyncOptions, sync
 from hourledger.plans.table_sync import just_written, linked_projects, sync_tables, working_copy
+from hourledger.sinks.destination import Destination
 from hourledger.sinks.record_tables import RecordTables
 from hourledger.sources.tables import Tables
 from hourledger.workspace import output_folder, pin
@@ -39,7 +40,12 @@ _RUNS_TO_SETTLE = 3
 def full_sync_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync twice, which links projects to new clients; return each project's final record."""
     tables = Tables(spark, data_dir)
-    source, destination = _totalled_once(tables), working_copy(tables, out_dir)
+    return sync_twice(tables, working_copy(tables, out_dir))
+
+
+def sync_twice(tables: Tables, destination: Destination) -> DataFrame:
+    """Each project's record after two runs, with the run that linked it to its client."""
+    spark, source = tables.spark, _totalled_once(tables)
     sync(spark, source, destination, LENIENT)
     first_run = just_written(destination, PROJECTS).select(
         "record_id",
@@ -51,7 +57,7 @@ def full_sync_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = No
         linked_projects(destination)
         .join(first_run, "record_id")
         .select(
-            F.col("project_id").cast("long"),
+            written_id(tables, PROJECTS, "project_id"),
             "old_record_id",
             "link_run",
             "linked_client_key",
@@ -90,11 +96,12 @@ def full_sync_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
             entity.key, F.col("records").alias("visible_records")
         )
         counted = final[entity].join(copies, entity.key).withColumn("created_in", created_in)
-        return with_common_names(counted, entity)
+        source_id = written_id(tables, entity, entity.key)
+        return with_common_names(counted.withColumn("source_id", source_id), entity)
 
     return per_entity(traced).select(
         "entity",
-        F.col("record_key").cast("long").alias("source_id"),
+        "source_id",
         "created_in",
         "visible_records",
         "name",

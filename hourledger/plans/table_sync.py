@@ -25,13 +25,23 @@ from hourledger.entities import (
 )
 from hourledger.operators.joins import lookup
 from hourledger.operators.mutations import BATCH_SIZE
-from hourledger.plans.extract import extract
-from hourledger.plans.run import LENIENT, EntityReport, SyncOptions, plan_entity, save_report, sync
+from hourledger.plans.extract import extract, written_id
+from hourledger.plans.run import (
+    LENIENT,
+    EntityReport,
+    SyncOptions,
+    plan_entity,
+    save_counts,
+    save_report,
+    sync,
+)
 from hourledger.session import concurrently
+from hourledger.sinks.control_totals import CountedTables
+from hourledger.sinks.destination import Destination
 from hourledger.sinks.record_tables import RecordTables
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.workspace import output_folder
+from hourledger.workspace import output_folder, save
 
 _RECORD_TABLES = [entity.table for entity in ENTITIES]
 _SYNCED_VALUES = ("name", "is_active", "client_id", "client_record_id", *TOTALS)
@@ -64,6 +74,18 @@ def sync_tables(
     return destination, reports
 
 
+def sync_counted(
+    tables: Tables,
+    destination: CountedTables,
+    report_dir: str,
+    options: SyncOptions = SyncOptions(),
+) -> DataFrame:
+    """Sync into tables that count what they write; return the report's ``control_totals``."""
+    reports = sync(tables.spark, extract(tables), destination, options)
+    save_counts(tables.spark, reports, report_dir)
+    return save(destination.control_totals(), f"{report_dir}/control_totals")
+
+
 def full_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all clients, then all projects; return every record of both tables afterwards."""
     folder = output_folder(spark, out_dir, "destination")
@@ -97,7 +119,7 @@ def same_run_links(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = output_folder(spark, out_dir, "destination")
     destination, _ = sync_tables(spark, data_dir, folder, data_dir, options)
     return linked_projects(destination).select(
-        F.col("project_id").cast("long"),
+        written_id(Tables(spark, data_dir), PROJECTS, "project_id"),
         "action",
         F.when(F.col("action") == UPDATE, F.col("record_id")).alias("old_record_id"),
         (F.col("linked_client_action") == CREATE).alias("client_is_new"),
@@ -137,7 +159,7 @@ def working_copy(snapshot: Tables, out_dir: str | None = None) -> RecordTables:
     return RecordTables(snapshot.spark, folder, snapshot)
 
 
-def all_records(destination: RecordTables) -> DataFrame:
+def all_records(destination: Destination) -> DataFrame:
     """The records of both tables, each with what the last run did to it."""
     records = per_entity(lambda e: with_common_names(with_ref(destination.read(e), e), e))
     return records.select(
@@ -152,12 +174,12 @@ def with_ref(records: DataFrame, entity: Entity) -> DataFrame:
     return records.select("action", ref.alias("ref"), *others)
 
 
-def just_written(destination: RecordTables, entity: Entity) -> DataFrame:
+def just_written(destination: Destination, entity: Entity) -> DataFrame:
     """The records that the last write updated or created."""
     return destination.read(entity).where(F.col("action") != KEEP)
 
 
-def linked_projects(destination: RecordTables) -> DataFrame:
+def linked_projects(destination: Destination) -> DataFrame:
     """The project records just written, each with the client record that its link points to."""
     clients = destination.read(CLIENTS).select(
         F.col("record_id").alias("client_record_id"),
