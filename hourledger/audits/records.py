@@ -61,7 +61,7 @@ def reconcile_totals(project_rows: DataFrame, project_records: DataFrame) -> Dat
     }
     return (
         compare_records(project_rows, project_records, _PROJECT_TOTALS)
-        .groupBy(F.col("client_id").cast("long").alias("client_id"))
+        .groupBy(F.col("source_client_id").alias("client_id"))
         .agg(
             F.count("*").alias("projects"),
             F.count_if(F.col("record_id").isNull()).alias("unsynced"),

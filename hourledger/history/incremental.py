@@ -28,7 +28,7 @@ def entry_changes_merge(
 ) -> DataFrame:
     """Write the time entries with the feed's inserts, edits and deletes, and return them."""
     tables = Tables(spark, data_dir)
-    merged = merge_feed(tables.entries, tables.entry_changes, "entry_id")
+    merged = merge_feed(tables.entries, tables.changes_to("time_entries"), "entry_id")
     return save(merged, output_folder(spark, out_dir, "merged-entries"))
 
 
@@ -59,9 +59,8 @@ def incremental_project_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan writes for only those projects whose synced values the two feeds alter."""
     tables = Tables(spark, data_dir)
     ledger, corrections = _ledger_and_corrections(tables, new_folder(spark, "balances"))
-    altered = altered_projects(
-        tables.clients, tables.projects, tables.project_changes, ledger.opening, corrections
-    )
+    projects, changes = tables.projects, tables.changes_to("src_projects")
+    altered = altered_projects(tables.clients, projects, changes, ledger.opening, corrections)
     linked = with_client_links(project_rows(altered), tables.client_records)
     action = F.when(F.col("reason") == "removed", "none").otherwise(F.col("action"))
     return match_records(linked, tables.project_records, PROJECTS).select(
@@ -71,7 +70,7 @@ def incremental_project_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id",
         "project_name",
         "is_active",
-        F.col("client_id").cast("long"),
+        F.col("source_client_id").alias("client_id"),
         "client_record_id",
         *TOTALS,
     )
@@ -125,9 +124,10 @@ def altered_projects(
 
 
 def _ledger_and_corrections(tables: Tables, folder: str) -> tuple[Ledger, DataFrame]:
+    entries, changes = tables.entries, tables.changes_to("time_entries")
     ledger, corrections = concurrently(
         tables.spark,
-        lambda: Ledger(folder, opening_balances(tables.entries)),
-        lambda: pin(feed_balances(tables.entries, tables.entry_changes), "corrections"),
+        lambda: Ledger(folder, opening_balances(entries)),
+        lambda: pin(feed_balances(entries, changes), "corrections"),
     )
     return ledger, corrections

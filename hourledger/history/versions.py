@@ -32,14 +32,14 @@ _TRACKED = ("name", "is_active", "client_id")
 def project_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every version of each project's name, status and client with its period."""
     tables = Tables(spark, data_dir)
-    history = project_versions(tables.projects, tables.project_changes)
+    history = project_versions(tables.projects, tables.changes_to("src_projects"))
     return save(history, output_folder(spark, out_dir, "project-history"))
 
 
 def financials_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that a nightly sync would have seen, for each day on which they moved."""
     tables = Tables(spark, data_dir)
-    return totals_by_load_date(tables.entries, tables.entry_changes)
+    return totals_by_load_date(tables.entries, tables.changes_to("time_entries"))
 
 
 def project_versions(projects: DataFrame, changes: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def project_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("source_id").alias("project_id"),
         "action",
         "record_id",
-        F.col("client_id").cast("long"),
+        F.col("source_client_id").alias("client_id"),
         "client_record_id",
         "project_name",
         "is_active",

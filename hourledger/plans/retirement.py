@@ -21,8 +21,8 @@ def retire_deleted_projects(
     The archive is written before the next project table, so a run that stops loses no record.
     """
     tables = Tables(spark, data_dir)
-    records = tables.project_records
-    judged = pin(mark_retired(records, tables.projects, tables.project_changes), "retirements")
+    records, changes = tables.project_records, tables.changes_to("src_projects")
+    judged = pin(mark_retired(records, tables.projects, changes), "retirements")
 
     written = Tables(spark, output_folder(spark, out_dir, "retirement"))
     archive = save(judged.where("retired").drop("retired"), written.path("archived_projects"))
@@ -40,7 +40,8 @@ def mark_retired(records: DataFrame, projects: DataFrame, changes: DataFrame) ->
     """Add ``retired`` to the project records, and ``deleted_at`` where the feed has the delete.
 
     Only a visible record whose key is a well-formed id can be retired. A hidden record, or one with
-    a mistyped key, is people's business.
+    a mistyped key, is people's business. Where ids are text no key looks mistyped, so only those
+    are retired whose delete the feed has.
     """
     listed = projects.select(F.col("id").alias("project_id"), F.lit(False).alias("is_deleted"))
     changed = changes.select("project_id", "change_id", "is_deleted", "changed_at")
@@ -49,8 +50,10 @@ def mark_retired(records: DataFrame, projects: DataFrame, changes: DataFrame) ->
     fates = latest(states, ["project_id"], ["change_id"]).select(
         key_text("project_id").alias(PROJECTS.key), "is_deleted", "changed_at"
     )
-    is_gone = ~F.col("is_deleted").eqNullSafe(False)
-    retired = (F.col("in_view") & is_id_text(F.col(PROJECTS.key)) & is_gone).eqNullSafe(True)
+    is_gone = F.col("is_deleted")
+    if dict(projects.dtypes)["id"] != "string":
+        is_gone = F.coalesce(is_gone, is_id_text(F.col(PROJECTS.key)))
+    retired = (F.col("in_view") & is_gone).eqNullSafe(True)
     return lookup(records, fates, PROJECTS.key, row_id="record_id").select(
         *records.columns,
         retired.alias("retired"),

@@ -126,7 +126,9 @@ def record_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client record that each synced project would link to; null if there is none yet."""
     return linked_rows(Tables(spark, data_dir), PROJECT_DETAILS).select(
-        F.col("source_id").alias("project_id"), F.col("client_id").cast("long"), "client_record_id"
+        F.col("source_id").alias("project_id"),
+        F.col("source_client_id").alias("client_id"),
+        "client_record_id",
     )
 
 
