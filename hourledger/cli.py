@@ -8,20 +8,25 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.catalog import all_jobs, all_streams
 from hourledger.entities import CLIENTS, ENTITIES, PROJECTS
 from hourledger.errors import SyncError
+from hourledger.plans.bucketed_sync import sync_bucketed
 from hourledger.plans.run import SyncOptions
+from hourledger.plans.sending import send_planned
 from hourledger.plans.store_sync import sync_live
-from hourledger.plans.table_sync import sync_tables
+from hourledger.plans.table_sync import sync_counted, sync_tables
 from hourledger.remote.pacing import Pace
 from hourledger.remote.rehearsal import ReadOnlyTransport
 from hourledger.remote.web import WebTransport
 from hourledger.session import build_session
+from hourledger.sinks.control_totals import CountedTables
 from hourledger.sinks.store_api import FAILED
-from hourledger.sources.database import Database
+from hourledger.sources.database import Database, repair_source
+from hourledger.sources.repair import RANGE_WIDTH
 from hourledger.sources.tables import Tables
 from hourledger.streaming.job import read_feed
 from hourledger.workspace import output_folder
@@ -77,8 +82,20 @@ def _run_stream(given: argparse.Namespace) -> None:
 
 
 def _sync_tables(given: argparse.Namespace) -> None:
+    spark, options = build_session(), _options(given)
     folders = given.source, given.destination, given.snapshot
-    sync_tables(build_session(), *folders, _options(given), given.report)
+    if given.buckets:
+        if given.control_totals or not given.snapshot:
+            raise SyncError("--buckets needs a --snapshot, and does not go with --control-totals")
+        sync_bucketed(spark, *folders, options, given.report, given.buckets)
+    elif given.control_totals:
+        if not given.report:
+            raise SyncError("--control-totals needs a --report to go into")
+        snapshot = Tables(spark, given.snapshot) if given.snapshot else None
+        destination = CountedTables(spark, given.destination, snapshot)
+        sync_counted(Tables(spark, given.source), destination, given.report, options)
+    else:
+        sync_tables(spark, *folders, options, given.report)
 
 
 def _sync_store(given: argparse.Namespace) -> None:
@@ -86,10 +103,29 @@ def _sync_store(given: argparse.Namespace) -> None:
     folder = output_folder(spark, given.run_folder, "store-run")
     if given.dry_run:
         transport = ReadOnlyTransport(transport, f"{folder}/requests")
-    pace = Pace(given.interval_ms, given.writers, given.retries)
-    results = sync_live(spark, _database(given), transport, folder, _options(given), pace)
+    results = sync_live(spark, _database(given), transport, folder, _options(given), _pace(given))
+    _require_written(results, folder)
+
+
+def _resume_store(given: argparse.Namespace) -> None:
+    results = send_planned(build_session(), given.run_folder, _web_transport(given), _pace(given))
+    _require_written(results, given.run_folder)
+
+
+def _repair_snapshot(given: argparse.Namespace) -> None:
+    spark = build_session()
+    folder = output_folder(spark, given.output, "snapshot")
+    repair = repair_source(Tables(spark, given.snapshot), _database(given), folder, given.width)
+    repair.report.show()
+
+
+def _require_written(results: DataFrame, folder: str) -> None:
     if failed := results.where(F.col("status") == FAILED).count():
-        raise SyncError(f"{failed} records were not written; see {folder}/results")
+        raise SyncError(f"{failed} records were not written; see the results in {folder}")
+
+
+def _pace(given: argparse.Namespace) -> Pace:
+    return Pace(given.interval_ms, given.writers, given.retries)
 
 
 def _database(given: argparse.Namespace) -> Database:
@@ -131,6 +167,24 @@ def _parser() -> argparse.ArgumentParser:
     add("--changed-only", action="store_true", help="write only the values that differ")
     add("--max-calls", type=int, help="stop after this many batches")
 
+    database = argparse.ArgumentParser(add_help=False)
+    add = database.add_argument
+    add("--jdbc-url", required=True)
+    add("--schema", required=True, help="the schema of clients, projects and time_entries")
+    add("--connections", type=int, default=Database.pieces, help="parallel reads per table")
+
+    store = argparse.ArgumentParser(add_help=False)
+    add, usual = store.add_argument, Pace()
+    add("--store-url", required=True, help="the address below which the store's tables lie")
+    add("--clients-table", required=True)
+    add("--projects-table", required=True)
+    add("--view", help="the view that records are matched in")
+    for entity in ENTITIES:
+        add(f"--{entity.name}-filters", nargs="*", help="query strings that cut the view in parts")
+    add("--interval-ms", type=float, default=usual.interval_ms, help="least time between calls")
+    add("--writers", type=int, default=usual.writers, help="tasks that share the calls")
+    add("--retries", type=int, default=usual.throttle_retries, help="of a throttled write")
+
     command("jobs", _list_jobs, "list the jobs")
 
     add = command("run", _run_job, "run one job over a folder of tables")
@@ -151,20 +205,20 @@ def _parser() -> argparse.ArgumentParser:
     add("--destination", required=True, help="the folder that keeps the synced tables")
     add("--snapshot", help="the folder of records that the first run starts from")
     add("--report", help="a new folder for the run's counts and the records that it skipped")
+    add("--buckets", type=int, help="keep the tables in buckets, which later runs do not shuffle")
+    add("--control-totals", action="store_true", help="report the records and money written")
 
-    add = command("sync-store", _sync_store, "sync a database into a record store", [shared])
-    add("--jdbc-url", required=True)
-    add("--schema", required=True, help="the schema of clients, projects and time_entries")
-    add("--connections", type=int, default=Database.pieces, help="parallel reads per table")
-    add("--store-url", required=True, help="the address below which the store's tables lie")
-    add("--clients-table", required=True)
-    add("--projects-table", required=True)
-    add("--view", help="the view that records are matched in")
-    for entity in ENTITIES:
-        add(f"--{entity.name}-filters", nargs="*", help="query strings that cut the view in parts")
+    description = "sync a database into a record store"
+    add = command("sync-store", _sync_store, description, [shared, database, store])
     add("--run-folder", required=True, help="a new folder for what the run reads and sends")
     add("--dry-run", action="store_true", help="keep the requests in that folder; send none")
-    add("--interval-ms", type=float, default=Pace().interval_ms, help="least time between calls")
-    add("--writers", type=int, default=Pace().writers, help="tasks that share the calls")
-    add("--retries", type=int, default=4, help="how often a throttled write is sent again")
+
+    add = command("resume-store", _resume_store, "make the calls that a run has left", [store])
+    add("--run-folder", required=True, help="the folder of the stopped run")
+
+    description = "bring a landed source up to date"
+    add = command("repair-snapshot", _repair_snapshot, description, [database])
+    add("--snapshot", required=True, help="the folder of the source tables as they were landed")
+    add("--output", required=True, help="a new folder for the repaired tables")
+    add("--width", type=int, default=RANGE_WIDTH, help="ids per range that is compared")
     return parser
