@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from hourledger.workspace import scratch
 
+# Parquet options for rows of megabytes each. Spark reads up to a whole row group at a time.
+LARGE_ROWS = {"parquet.block.row.count.limit": "4", "compression": "zstd"}
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
