@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.llm.alignment import TokenizerPair, align_tokenizers
 from hourledger.llm.chat import format_chats
 from hourledger.llm.extraction import extract_main_text
+from hourledger.llm.lexical import rank_documents
 from hourledger.llm.mixing import Recipe, mix_sources
 from hourledger.llm.near_duplicates import near_duplicate_classes
+from hourledger.llm.near_vectors import link_near_vectors
 from hourledger.llm.packing import pack_pieces
 from hourledger.llm.quality_classifier import classify_quality
 from hourledger.llm.quality_rules import apply_quality_rules
@@ -24,6 +27,7 @@ from hourledger.workspace import output_folder
 RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 QUERY_EVERY = 50
 
 
@@ -31,9 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer's file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokenizers(folder: str | None = None) -> TokenizerPair:
+    return TokenizerPair.read(*(tokenizer_path(folder, name) for name in ALIGNED_TOKENIZER_FILES))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,3 +124,22 @@ def packed_pieces(
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93, and the one to keep."""
+    return link_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that score highest for its terms."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(documents, items, k=50)
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairs are."""
+    documents = read_table(spark, data_dir, "documents")
+    return align_tokenizers(documents, aligned_tokenizers(tokenizer_dir)).documents()
