@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourledger.llm.arrays import owners, ranges, runs_of
@@ -22,25 +22,30 @@ from hourledger.session import shuffle_partitions
 from hourledger.workspace import pin
 
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
-# Vectors below this squared norm have inner products that fit a signed 64-bit integer.
-_MOST_SQUARED_NORM = 9e18
 _EXACT_IN_DOUBLES = 2**53
 _BEYOND_ANY_SCORE = 2**63 - 1
+# A score that does not fit is carried as this, which keeps its place among those that do.
+_OVERFLOWN = _BEYOND_ANY_SCORE - 1
 _WAVE_GROWTH = 4
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, in which each x of ``embedding`` is floor(scale * x).
 
-    Left out are null vectors, those with a null or non-finite component, those so huge that their
-    scores could overflow 64 bits, and rows without an id. Rows that share an id count once, and
-    other columns are ignored.
+    Left out are null vectors, those with a null or non-finite component, and rows without an id.
+    Rows that share an id count once, and other columns are ignored. A component whose floor does
+    not fit 64 bits fails the query, since it could only be dropped or falsified.
     """
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        refusal = F.raise_error(f"a component times {scale} does not fit 64 bits")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(refusal)
+
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return rows.where(squared_norm < _MOST_SQUARED_NORM).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    is_finite = F.forall("embedding", lambda x: (F.abs(x) < math.inf).eqNullSafe(True))
+    return rows.where(is_finite).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector")
     )
 
 
@@ -58,8 +63,11 @@ def top_inner_products(
 
     Both tables come from ``quantize``. Ties go to the smaller id, and a query with fewer than ``k``
     candidates gets them all. A shorter vector counts as padded with zeros. If either table is
-    empty there are no rows. The sizes only shape the work: each vector is sent once per group of
-    queries and each query once per shard, and a task holds one bound per query and block.
+    empty there are no rows. Scores are exact at any magnitude, and the query fails only if one
+    that it should return does not fit 64 bits.
+
+    The sizes only shape the work: each vector is sent once per group of queries and each query
+    once per shard, and a task holds one bound per query and block.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -83,7 +91,10 @@ def top_inner_products(
         .applyInArrow(search, _HIT_SCHEMA)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    fitting = F.when(F.abs("score") < _OVERFLOWN, F.col("score"))
+    refusal = F.raise_error("a score does not fit 64 bits")
+    return best.withColumn("score", fitting.otherwise(refusal))
 
 
 class Leaders:
@@ -133,7 +144,7 @@ class BlockIndex:
         in one matrix product.
         """
         weights = np.maximum(np.hstack([queries, -queries]), 0)
-        bounds = np.minimum(weights @ self._maxima.T, _BEYOND_ANY_SCORE).astype(np.int64)
+        bounds = _as_longs(weights @ self._maxima.T)
         order = np.argsort(-bounds, axis=1)
         leaders, active = Leaders(len(queries), k), np.arange(len(queries))
         done, end = 0, 1
@@ -143,7 +154,7 @@ class BlockIndex:
                 bound = bounds[asking, block]
                 asking = asking[leaders.would_admit(asking, self._least_ids[block], bound)]
                 self.blocks_scored += len(asking)
-                scores = (queries[asking] @ self._forward[block].T).astype(np.int64)
+                scores = _as_longs(queries[asking] @ self._forward[block].T)
                 if excluded is not None:
                     scores[excluded[asking, None] == self._ids[block]] = -_BEYOND_ANY_SCORE
                 leaders.offer(asking, self._ids[block], scores)
@@ -152,6 +163,12 @@ class BlockIndex:
         return leaders
 
 
+def _as_longs(products: np.ndarray) -> np.ndarray:
+    if products.dtype == object:
+        products = products.clip(-_OVERFLOWN, _OVERFLOWN)
+    return products.astype(np.int64)
+
+
 def _by_block(queries: np.ndarray, wave: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Turn a row of blocks for each query into the queries of each block."""
     order = np.argsort(wave, axis=None)

@@ -4,6 +4,8 @@ import math
 from random import Random
 
 import numpy as np
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 from hourledger.llm.queries import nearest_vectors
 from hourledger.llm.search import BlockIndex, quantize, top_inner_products
@@ -34,7 +36,7 @@ def test_ties_copies_and_ragged_vectors_across_many_tiles(large_spark):
         (vec_id, [random.randint(-2, 2) / 256 for _ in range(random.choice([0, 2, 4, 4, 4]))])
         for vec_id in range(-100, 200)
     ] + [(vec_id, [0.01, -0.01, 0.0, 0.0]) for vec_id in range(200, 350)]
-    unusable = [None, [None, 1.0], [math.nan], [-math.inf], [1e300]]
+    unusable = [None, [None, 1.0], [math.nan], [-math.inf], [1e300, math.nan]]
     odd = [*enumerate(unusable, 700), (None, [9.0]), rows[0]]
     vectors = vectors_of(large_spark, rows + odd)
     found = top_inner_products(
@@ -51,6 +53,20 @@ def test_huge_scores_stay_exact_and_few_candidates_are_all_returned(spark):
     assert rows_of(found) == list(best_by_brute_force(rows, [1, 2, 3], 5))
 
 
+def test_huge_vectors_take_part_as_long_as_their_returned_scores_fit(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2e7, 0.0]), (50, [0.0, 2e7]), (7, [0.0, -1e16])]
+    vectors = vectors_of(spark, rows)
+    found = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 3)
+    assert rows_of(found) == list(best_by_brute_force(rows, [0, 50], 3))
+
+
+@pytest.mark.parametrize(("x", "what"), [(1e300, "component"), (1e9, "score"), (-1e9, "score")])
+def test_what_does_not_fit_a_long_is_refused(spark, x, what):
+    vectors = vectors_of(spark, [(1, [1e9]), (2, [x])])
+    with pytest.raises(SparkRuntimeException, match=f"{what} .*does not fit 64 bits"):
+        top_inner_products(vectors, vectors, 1).collect()
+
+
 def test_no_candidates_give_no_rows(spark):
     lone, none = vectors_of(spark, [(1, [1.0])]), vectors_of(spark, [])
     for queries, vectors in ((lone, lone), (lone, none), (none, lone)):
