@@ -37,15 +37,21 @@ class Template:
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = 1024
+    turns: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = 1024,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Render the maximal conversations of ``turns(conv_id, turn, role, text)``.
 
     A conversation goes if its roles and texts, in order, begin a longer one. Of equal ones the
-    least ``conv_id`` stays, with their number in ``n_copies``. Returns ``conv_id``, ``part``,
-    ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``: the ``(start, end)`` code points of
-    what the trained role says, closing marker included. A conversation of more than
-    ``turns_per_part`` turns comes as several rows, whose texts join up in the order of ``part``.
+    least ``conv_id`` stays, with their number in ``n_copies``. Returns one row per conversation:
+    ``conv_id``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``, the ``(start, end)``
+    code points of what the trained role says, closing marker included.
+
+    A long conversation is hashed and rendered in parts of ``turns_per_part`` turns, which are then
+    joined. For conversations too long for one row, ``in_parts`` leaves them apart instead: each
+    has a row, a number in ``part``, and spans that count from its own start.
 
     Turns go by ``turn``, null last, and ties by role and the text's SHA-256; gaps do not matter.
     A null text is empty and a null role is the template's ``missing_role``. Repeated rows count
@@ -72,11 +78,15 @@ def format_chats(
         places = keep(sliced.select("conv_id", "key", part), "places")
 
     cut = long.dropDuplicates(["conv_id", "key"]).join(places, ["conv_id", "key"])
+    singles = _rendered_parts(short.withColumn("part", F.lit(0)), kept, template)
+    parts = _rendered_parts(cut, kept, template)
+    return singles.union(parts) if in_parts else singles.drop("part").union(_joined(parts))
+
+
+def _rendered_parts(rows: DataFrame, kept: DataFrame, template: Template) -> DataFrame:
     # The join and the grouping have the same keys, so that they share one shuffle of the texts.
     parts = (
-        short.withColumn("part", F.lit(0))
-        .unionByName(cut)
-        .join(kept, ["conv_id", "part"])
+        rows.join(kept, ["conv_id", "part"])
         .groupBy("conv_id", "part")
         .agg(F.max("n_copies").alias("n_copies"), F.collect_set("said").alias("turns"))
     )
@@ -85,6 +95,27 @@ def format_chats(
     return parts.select("conv_id", "part", n_turns, "n_copies", F.inline(F.array(rendered)))
 
 
+def _joined(parts: DataFrame) -> DataFrame:
+    """One row per conversation, in which each part's spans lie behind the texts before it."""
+
+    def advance(starts: Column, text: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + F.length(text))
+
+    def moved(spans: Column, by: Column) -> Column:
+        edges = "start", "end"
+        return F.transform(spans, lambda span: F.struct(*((span[e] + by).alias(e) for e in edges)))
+
+    in_turn = F.sort_array(F.collect_list(F.struct("part", "text", "trained_spans")))
+    starts = F.aggregate("parts.text", F.array(F.lit(0).cast("long")), advance)
+    spans = F.zip_with("parts.trained_spans", F.slice(starts, 1, F.size("parts")), moved)
+    return (
+        parts.groupBy("conv_id", "n_copies")
+        .agg(F.sum("n_turns").alias("n_turns"), in_turn.alias("parts"))
+        .withColumns({"text": F.array_join("parts.text", ""), "trained_spans": F.flatten(spans)})
+        .select(*parts.drop("part").columns)
+    )
+
+
 def _turn_key(said: Column) -> Column:
     """What orders the turns of a conversation, and tells them apart."""
     return F.struct(

@@ -56,25 +56,39 @@ def test_nulls_ties_repeats_and_the_order_of_turns(spark):
     ]
 
 
-def test_a_huge_conversation_is_hashed_across_tasks_and_comes_in_parts(large_spark):
+def test_a_huge_conversation_is_hashed_across_tasks_and_may_come_in_parts(large_spark):
     turns = [("bot" if place % 2 else "me", f"t{place}") for place in range(999)]
     turns.append(("bot", "long " * 200_000))
     rows = [(1, place, *turn) for place, turn in enumerate(turns[:700])]
     rows += [(2, place, *turn) for place, turn in enumerate(turns)]
-    parts = sorted(format_chats(turns_of(large_spark, rows), PLAIN, turns_per_part=300).collect())
+    parts = sorted(format_chats(turns_of(large_spark, rows), PLAIN, 300, in_parts=True).collect())
     assert [part[:3] for part in parts] == [(2, 0, 300), (2, 1, 300), (2, 2, 300), (2, 3, 100)]
     assert "".join(part.text for part in parts) == "".join(f"[{r}]{t};" for r, t in turns)
     trained = [part.text[start:end] for part in parts for start, end in part.trained_spans]
     assert trained == [f"{text};" for role, text in turns if role == "bot"]
 
 
+def test_a_conversation_is_one_row_however_many_turns_it_has(spark):
+    lengths = {1: 1024, 2: 1026, 3: 2500}
+    chats = {
+        conv_id: [("bot" if n % 2 else "me", f"é{conv_id}.{n}") for n in range(length)]
+        for conv_id, length in lengths.items()
+    }
+    rows = [(conv_id, n, *turn) for conv_id, chat in chats.items() for n, turn in enumerate(chat)]
+    found = rows_of(format_chats(turns_of(spark, rows), PLAIN))
+    assert [row[:3] for row in found] == [(*sized, 1) for sized in lengths.items()]
+    for (*_, text, spans), chat in zip(found, chats.values()):
+        assert text == "".join(f"[{role}]{said};" for role, said in chat)
+        assert [text[start:end] for start, end in spans] == [f"{said};" for _, said in chat[1::2]]
+
+
 def test_short_and_long_conversations_collapse_into_each_other(large_spark):
     turns = [(place, "bot" if place % 2 else "me", f"t{place}") for place in range(6)]
     other = [(0, "me", "x"), (1, "bot", "y"), (2, "me", "z")]
     # Repeated rows make 3 and 5 long, although they have few turns.
     chats = {1: turns[:3], 2: turns, 3: other[:2] * 9, 4: other, 5: other * 9}
     rows = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat]
-    assert rows_of(format_chats(turns_of(large_spark, rows), PLAIN, turns_per_part=4)) == [
+    assert rows_of(format_chats(turns_of(large_spark, rows), PLAIN, 4, in_parts=True)) == [
         (2, 0, 4, 1, "[me]t0;[bot]t1;[me]t2;[bot]t3;", [(12, 15), (27, 30)]),
         (2, 1, 2, 1, "[me]t4;[bot]t5;", [(12, 15)]),
         (4, 0, 3, 2, "[me]x;[bot]y;[me]z;", [(11, 13)]),
