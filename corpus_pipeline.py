@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All
-but the last return the columns of the documents.
+but the last return the columns of the documents. They pass any further column through unchanged,
+whatever its name, except that ``n_chars`` is counted anew where a text is cut. Given an empty
+table, every stage returns one.
 """
 
 from __future__ import annotations
@@ -18,30 +20,54 @@ from hourledger.llm.repeats import remove_repeats
 from hourledger.llm.tokens import token_pieces
 from hourledger.workspace import output_folder, save, scratch
 
+# What the stages that cut texts need of a document. The other columns travel under private names.
+_WORKED_ON = "doc_id", "text", "source", "n_chars"
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, or whose source mostly does."""
+    """Drop the documents that fail a quality rule, or whose source mostly does.
+
+    Null and empty texts fail, and long ones are judged whole. Rows without an id go, and rows that
+    share one count once.
+    """
     return drop_rejected(docs, host="source")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Null and empty texts form one class, and long ones are compared whole. Rows without an id go,
+    and rows that share one count once.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 100 earlier bytes. A document that this leaves empty goes."""
-    cut = remove_repeats(docs)
+    """Cut out what repeats 100 earlier bytes. A document that this leaves empty goes.
+
+    A passage stays where the id is least. Null and empty texts stay as they are, and long ones are
+    read whole. Rows without an id go, and rows that share one count once.
+    """
+    cut = remove_repeats(docs.toDF(*_private_names(docs)))
     return _shaped_like(docs, cut.where((F.size("repeated_spans") == 0) | (F.col("text") != "")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """What the mix takes of each document. One that it takes twice comes twice, under its id."""
-    return _shaped_like(docs, mix_sources(docs, RECIPE).taken_documents())
+    """What the mix takes of each document. One that it takes twice comes twice, under its id.
+
+    Null and empty texts are never taken, and a long one may be taken in part. Null sources are one
+    source. Rows without an id go, and rows that share one count once.
+    """
+    mixed = mix_sources(docs.toDF(*_private_names(docs)), RECIPE)
+    return _shaped_like(docs, mixed.taken_documents())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The 16-bit token ids of every row in pieces, each with its sequence and its offset there."""
+    """The 16-bit token ids of every row in pieces, each with its sequence and its offset there.
+
+    A null or empty text is its end token alone, and a long one is cut into pieces. Every row is
+    packed, also if it is repeated or has no id. Other columns are left behind.
+    """
     pieces = token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, id_bytes=2)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
@@ -65,7 +91,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _private_names(docs: DataFrame) -> list[str]:
+    return [c if c.lower() in _WORKED_ON else f"_carried_{n}" for n, c in enumerate(docs.columns)]
+
+
 def _shaped_like(docs: DataFrame, edited: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` counted anew."""
+    """The columns of ``docs`` under their own names again, with ``n_chars`` counted anew."""
     recounted = edited.withColumn("n_chars", F.length("text").cast("long"))
-    return recounted.drop(*(set(recounted.columns) - set(docs.columns)))
+    return recounted.select(*_private_names(docs)).toDF(*docs.columns)
