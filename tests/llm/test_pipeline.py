@@ -1,6 +1,7 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hourledger.llm.queries import tokenizer_path
-from tests.llm.corpora import prose
+from tests.llm.corpora import documents, prose
 from tests.support import frame
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -73,3 +74,43 @@ def test_all_stages_but_the_last_return_documents(stages):
 
 def test_a_corpus_of_which_nothing_is_kept_runs_through(spark, tmp_path):
     assert [len(table) for table in run_on(spark, tmp_path, {1: None})] == [0] * 5
+
+
+@pytest.fixture(scope="module")
+def odd_input(spark):
+    """Null, empty, equal and very long texts, a repeated row, no id, and clashing columns."""
+    random = Random(17)
+    twin, long, stray = (prose(random, words) for words in (300, 60_000, 50))
+    rows = [(1, None), (2, ""), (3, twin, "a"), (4, twin, "a"), (5, long), (None, stray)]
+    return documents(spark, [*rows, rows[2]])
+
+
+@pytest.fixture(scope="module")
+def odd_output(spark, odd_input):
+    def run(stage):
+        return stage(spark, odd_input, "").toArrow()
+
+    names, stages = zip(*corpus_pipeline.STAGES)
+    with ThreadPoolExecutor(len(stages)) as pool:
+        return dict(zip(names, pool.map(run, stages)))
+
+
+@pytest.mark.parametrize(
+    ("stage", "doc_ids"),
+    [("quality_rules", [3, 4, 5]), ("near_dedup", [1, 3, 5]), ("suffix_dedup", [1, 2, 3, 5])],
+)
+def test_a_filter_keeps_odd_rows_whole_or_not_at_all(odd_input, odd_output, stage, doc_ids):
+    given = {row["doc_id"]: row for row in odd_input.toArrow().to_pylist()}
+    assert odd_output[stage].sort_by("doc_id").to_pylist() == [given[n] for n in doc_ids]
+
+
+def test_the_mix_takes_odd_rows_by_their_words_and_keeps_extra_columns(odd_input, odd_output):
+    mixed = odd_output["source_mixing"]
+    assert mixed.column_names == odd_input.columns
+    assert sorted(mixed["doc_id"].to_pylist()) == [3, 3, 4, 4, 5, 5]
+    assert all(mixed[name].unique().to_pylist() == ["extra"] for name in odd_input.columns[4:])
+
+
+def test_every_odd_row_is_packed(odd_output):
+    pieces = Counter(odd_output["packing"]["doc_id"].to_pylist())
+    assert pieces.pop(5) > 30 and pieces == {1: 1, 2: 1, 3: 2, 4: 1, None: 1}
