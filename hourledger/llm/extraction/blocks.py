@@ -1,25 +1,24 @@
-"""Flattening HTML into blocks of text, each with its word counts and its place in the page."""
+"""Flattening HTML into blocks of text, each with its word counts and the element it lies in."""
 
 from __future__ import annotations
 
-import math
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
-
-from hourledger.llm.arrays import sliced
-
-# Elements that do not end a block, that have no content, and whose content is never shown as text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr"
-    " q rb ruby s samp small span strike strong sub sup time tt u var wbr".split()
+# The elements that structure text, and those that only group other elements. Each of them ends a
+# block. Any other element, known or not, is part of its line.
+TEXT_TAGS = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li"
+    " menu ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
+_BLOCK_TAGS = TEXT_TAGS | frozenset(
+    "article aside body center details dialog div fieldset footer form header html main nav search"
+    " section".split()
+)
+# Elements that have no content, and those whose content is never shown as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
@@ -27,220 +26,163 @@ _UNSHOWN = frozenset(
 )
 _HEADING_WEIGHTS = {"h1": 6, "h2": 5, "h3": 4, "h4": 3, "h5": 2, "h6": 1}
 # Elements whose end tag may be left out before the next of their kind.
-_ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
+_ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
-# Element names, roles and words of class names that mark a region of the page.
+# The elements and roles that are defined as lying outside a page's main content.
+_ASIDE_TAGS = frozenset("aside dialog footer nav search".split())
+_ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
+# Words of class names and ids: for the article, for furniture, and those that have other uses too.
 _ARTICLE_WORDS = frozenset("article articlebody entry main post story".split())
-_FRAME_WORDS = frozenset(
-    "banner breadcrumb breadcrumbs contentinfo copyright footer form login masthead menu nav navbar"
-    " navigation pager pagination search sidebar signup toolbar topbar".split()
-)
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle adslot advert advertisement adverts".split())
-_ASIDE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert aside comment commentlist comments complementary consent cookie cookies dialog disqus"
-    " gdpr modal newsletter notice paywall popup promo recommended related replies reply respond"
-    " share sharing social sponsor sponsored subscribe teaser widget".split()
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs comment commentlist comments cookie cookies disqus footer gdpr login"
+    " masthead nav navbar newsletter pager pagination popup promo replies sidebar signup sponsored"
+    " toolbar topbar".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    "alert aside banner consent copyright dialog form menu modal navigation notice recommended"
+    " related reply respond search share sharing social sponsor subscribe teaser widget".split()
 )
 # Class names that tell of an element's state or subject, such as "has-sidebar", mark nothing.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Prose right under a headline outweighs several times as much elsewhere, such as in comments.
-_HEADLINE_BONUS = 6
-# A heading with no more words than this beside it may be a site's name and its motto.
-_MOTTO_WORDS = 20
-
-_COUNTS = "words link_words article_marks in_furniture in_header heading beside_bulk".split()
-BLOCKS_TYPE = f"array<struct<text:string,{','.join(f'{name}:int' for name in _COUNTS)}>>"
-_BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(_COUNTS, pa.int32())))
-
 _Attributes = dict[str, str | None]
 
 
-class _Block(NamedTuple):
-    """``article_marks`` is 2 inside an article element, and 1 inside one that is named like it."""
-
-    text: str
-    words: int
-    link_words: int
-    article_marks: int
-    in_furniture: int
-    in_header: int
-    heading: int
-
-    @property
-    def may_be_headline(self) -> bool:
-        """A heading in the page's own header is the site's name."""
-        return not self.in_furniture and bool(self.article_marks or not self.in_header)
+class Element:
+    """An element, with the blocks from ``first`` to ``end`` and what it inherits.
 
+    ``named``, ``hinted`` and ``header`` are the innermost elements around it, itself included, that
+    are named as furniture, named ambiguously, and a header. ``box`` is the innermost that ends a
+    block. ``article`` is 2 inside an article element, and 1 inside one that is named like it.
+    ``path`` stands for the tags that lead to its box.
+    """
 
-@dataclass(slots=True)
-class _Extent:
-    """The blocks of an element. ``prose`` weighs the plain words in it and in its children."""
-
-    parent: _Extent | None
-    first: int
-    is_part_of_article: bool = False
-    end: float = math.inf
-    prose: int = 0
-    has_headline: bool = False
+    __slots__ = (
+        "parent tag first end box path unshown link heading article aside named hinted header"
+    ).split()
 
-    def credit(self, block: _Block, place: int) -> None:
-        """Count a block of this element. Its first one counts for the parent too."""
-        for extent in (self, self.parent) if self.parent and place == self.first else (self,):
-            extent.prose += (block.words - block.link_words) * (1 + block.article_marks)
-            extent.has_headline |= block.heading == _HEADING_WEIGHTS["h1"] and extent is not self
+    def __init__(self, parent: Element | None = None, tag: str = "", first: int = 0):
+        self.parent, self.tag, self.first, self.end = parent, tag, first, sys.maxsize
+        if parent is None:
+            self.box, self.named, self.hinted, self.header = self, None, None, None
+            self.path = self.heading = self.article = 0
+            self.unshown = self.link = self.aside = False
 
-    def weight(self) -> int:
-        is_headed = self.has_headline and self.end - self.first > 2
-        return self.prose * (_HEADLINE_BONUS if is_headed else 1)
+    def child(self, tag: str, attributes: _Attributes, names: set[str], first: int) -> Element:
+        new, is_block = Element(self, tag, first), tag in _BLOCK_TAGS
+        new.box, new.path = (new, hash((self.path, tag))) if is_block else (self.box, self.path)
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        # An advert inside a sentence has no block of its own that could be classified.
+        hidden |= not is_block and bool(names & _ADVERT_WORDS)
+        new.unshown = self.unshown or hidden or tag in _UNSHOWN
+        new.link = self.link or (tag == "a" and "href" in attributes)
+        new.heading = _HEADING_WEIGHTS.get(tag, self.heading)
 
+        is_article = tag in _ARTICLE_WORDS or bool(names & _ARTICLE_WORDS)
+        new.article = max(self.article, is_article + (tag == "article"))
+        new.aside = self.aside or tag in _ASIDE_TAGS or attributes.get("role") in _ASIDE_ROLES
+        new.named = new if tag == "form" or names & _FURNITURE_WORDS else self.named
+        new.hinted = new if names & _AMBIGUOUS_WORDS else self.hinted
+        new.header = new if tag == "header" or "header" in names else self.header
+        return new
 
-class _Context(NamedTuple):
-    """What the open elements say about the text inside the innermost, ``tag``.
 
-    ``region`` is the number of the innermost element that is marked as furniture, or 0.
-    """
+class Block(NamedTuple):
+    """A block lies in the ``element`` of its longest run of text, so one word cannot move it."""
 
-    extent: _Extent
-    tag: str = ""
-    block_tag: str = ""
-    unshown: bool = False
-    link: bool = False
-    article: int = 0
-    frame: bool = False
-    aside: bool = False
-    header: bool = False
-    heading: int = 0
-    region: int = 0
+    text: str
+    words: int
+    link_words: int
+    element: Element
 
     @property
-    def in_furniture(self) -> bool:
-        return self.frame or self.aside
+    def plain_words(self) -> int:
+        return self.words - self.link_words
 
-    def entering(
-        self, tag: str, attributes: _Attributes, names: set[str], extent: _Extent, number: int
-    ) -> _Context:
-        frame, aside = bool(names & _FRAME_WORDS), bool(names & _ASIDE_WORDS)
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        # An advert inside a sentence has no block of its own that could be classified.
-        hidden |= tag in _INLINE and bool(names & _ADVERT_WORDS)
-        # An article ends the frame around it, since a wrapper may be named after its sidebar.
-        is_article = bool(names & _ARTICLE_WORDS)
-        return _Context(
-            extent,
-            tag,
-            self.block_tag if tag in _INLINE else tag,
-            self.unshown or hidden or tag in _UNSHOWN,
-            self.link or (tag == "a" and "href" in attributes),
-            max(self.article, is_article + (tag == "article")),
-            frame or (self.frame and not is_article),
-            aside or (self.aside and tag != "main") or tag in ("nav", "footer"),
-            "header" in names or (self.header and not is_article),
-            _HEADING_WEIGHTS.get(tag, self.heading),
-            number if frame or aside else self.region,
-        )
+
+def flatten(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks of a page that hold a word, and its elements, each after its parent."""
+    # The standard parser refuses unknown marked sections and endless character numbers. Browsers
+    # read the first as comments, and the second as the replacement character.
+    html = re.sub(r"&#0*[1-9][0-9]{7,};?", "\ufffd", re.sub(r"&#0{2,}", "&#0", html))
+    flattener = _Flattener()
+    flattener.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    flattener.close()
+    return flattener.blocks, flattener.elements
 
 
 class _Flattener(HTMLParser):
-    """Elements are numbered from 1 as they open. Those in ``wrappers`` are not furniture."""
-
-    def __init__(self, wrappers: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__()
-        self._wrappers = wrappers
-        self._outer_regions = [0]
-        self._block_regions: list[int] = []
-        self.blocks: list[_Block] = []
-        self.extents = [_Extent(None, 0)]
-        self._open = [_Context(self.extents[0])]
+        self.blocks: list[Block] = []
+        self.elements = [Element()]
+        self._open = self.elements[0]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_words = 0
-        self._context: _Context | None = None
-        self._context_words = 0
+        self._longest_run: tuple[int, Element | None] = 0, None
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._line_break()
-        elif tag not in _INLINE and tag not in _UNSHOWN:
-            innermost = self._open[-1].block_tag
+        elif tag in _BLOCK_TAGS:
+            innermost = self._open.box.tag
             if innermost == "p" or (innermost == tag and tag in _ENDED_BY_SIBLING):
-                self.handle_endtag(innermost)
+                if self._open.unshown == self._open.box.unshown:
+                    self.handle_endtag(innermost)
             self._end_block()
         elif tag == "a":
             self.handle_endtag(tag)
         if tag not in _VOID:
-            outer = self._open[-1]
-            if tag not in _INLINE:
-                self.extents.append(_Extent(outer.extent, len(self.blocks), outer.article > 1))
-            extent = outer.extent if tag in _INLINE else self.extents[-1]
-            attributes, number = dict(attrs), len(self._outer_regions)
-            names = self._names(tag, attributes, number)
-            self._open.append(outer.entering(tag, attributes, names, extent, number))
-            self._outer_regions.append(outer.region)
+            attributes = dict(attrs)
+            names = self._names(tag, attributes)
+            self._open = self._open.child(tag, attributes, names, len(self.blocks))
+            self.elements.append(self._open)
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and not self._depths[tag]:
             self._end_block()
-        while self._depths[tag]:
-            closed = self._open.pop()
-            self._depths[closed.tag] -= 1
-            if closed.tag not in _INLINE:
-                if closed.tag not in _UNSHOWN:
-                    self._end_block()
-                closed.extent.end = len(self.blocks)
-            if closed.tag == tag:
-                break
+        while self._depths[tag] and self._close_innermost() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
-        context = self._open[-1]
-        if context.unshown:
+        if self._open.unshown:
             return
         self._parts.append(data)
         if data and not data.isspace():
-            # A block lies where its longest run of text does, so one marked word cannot move it.
             words, self._after_break = len(data.split()), False
-            if words > self._context_words:
-                self._context, self._context_words = context, words
-            self._link_words += words if context.link else 0
+            if words > self._longest_run[0]:
+                self._longest_run = words, self._open
+            self._link_words += words if self._open.link else 0
 
     def close(self) -> None:
         super().close()
-        del self._open[1:]
+        while self._open.parent:
+            self._close_innermost()
         self._end_block()
+        self._open.end = len(self.blocks)
 
-    def misnamed_wrappers(self) -> frozenset[int]:
-        """The elements that look like furniture but hold the article, as a page-wide form does.
-
-        They are looked for only if the furniture leaves no heading and no article over. They lie
-        around a headline that has more prose beside it than the rest of the page has.
-        """
-        if any(b.may_be_headline and (b.heading or b.article_marks) for b in self.blocks):
-            return frozenset()
-        prose, headed = Counter(), []
-        for block, region in zip(self.blocks, self._block_regions):
-            if block.heading == _HEADING_WEIGHTS["h1"]:
-                headed.append((region, 0 if block.article_marks > 1 else _MOTTO_WORDS))
-            else:
-                prose[region] += block.words - block.link_words
-        wordy = [region for region, least in headed if prose[region] > max(prose[0], least)]
-        region, wrappers = max(wordy, key=prose.get, default=0), set()
-        while region:
-            wrappers.add(region)
-            region = self._outer_regions[region]
-        return frozenset(wrappers)
-
-    def _names(self, tag: str, attributes: _Attributes, number: int) -> set[str]:
-        """What marks an element. Classes within code are colours, and a heading's id its text."""
-        if tag in ("html", "body", "main") or self._depths["pre"] or self._depths["code"]:
-            return {tag}
-        names = set(_named(attributes | {"id": None} if tag in _HEADING_WEIGHTS else attributes))
-        if number in self._wrappers:
-            return (names - _FRAME_WORDS - _ASIDE_WORDS) | ({tag} - {"form"})
-        return names | {tag}
+    def _close_innermost(self) -> str:
+        closed, self._open = self._open, self._open.parent
+        self._depths[closed.tag] -= 1
+        if closed.box is closed:
+            self._end_block()
+        closed.end = len(self.blocks)
+        return closed.tag
+
+    def _names(self, tag: str, attributes: _Attributes) -> set[str]:
+        """The words of an element's names. Classes in code are colours, a heading's id its text."""
+        if not attributes or tag in ("html", "body") or self._depths["pre"] or self._depths["code"]:
+            return set()
+        naming = ["class", "itemprop"] + ["id"] * (tag not in _HEADING_WEIGHTS)
+        telling = _DESCRIPTIVE_NAME.sub("", " ".join(filter(None, map(attributes.get, naming))))
+        words = {word.lower() for word in _NAME_WORD.findall(telling)}
+        return words | ({attributes.get("role")} & _ARTICLE_WORDS)
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row end the block."""
@@ -250,73 +192,10 @@ class _Flattener(HTMLParser):
         self._after_break = True
 
     def _end_block(self) -> None:
-        if self._open[-1].unshown:
+        if self._open.unshown:
             return
-        if place := self._context:
+        if element := self._longest_run[1]:
             words = "".join(self._parts).split()
             linked = min(self._link_words, len(words))
-            furniture = int(place.in_furniture)
-            marks = place.article, furniture, int(place.header), place.heading
-            self.blocks.append(_Block(" ".join(words), len(words), linked, *marks))
-            self._block_regions.append(place.region if furniture else 0)
-            if not furniture:
-                place.extent.credit(self.blocks[-1], len(self.blocks) - 1)
-        self._parts, self._link_words, self._context, self._context_words = [], 0, None, 0
-
-
-def flatten_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the non-null column ``html`` by ``blocks``, the page's blocks that hold a word."""
-    for batch in sliced(batches, "html"):
-        blocks = pa.array(map(_blocks_of, batch["html"].to_pylist()), _BLOCKS)
-        yield batch.drop_columns(["html"]).append_column("blocks", blocks)
-
-
-def _blocks_of(html: str) -> list[tuple]:
-    # The standard parser refuses unknown marked sections and endless character numbers. Browsers
-    # read the first as comments, and the second as the replacement character.
-    html = re.sub(r"&#0*[1-9][0-9]{7,};?", "\ufffd", re.sub(r"&#0{2,}", "&#0", html))
-    html = html.removeprefix("\ufeff").replace("<![", "<! [")
-    flattener = _parsed(html)
-    if wrappers := flattener.misnamed_wrappers():
-        flattener = _parsed(html, wrappers)
-    blocks, bulk = flattener.blocks, _bulk(flattener.blocks, flattener.extents)
-    return [(*block, int(not bulk.first <= n < bulk.end)) for n, block in enumerate(blocks)]
-
-
-def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Flattener:
-    flattener = _Flattener(wrappers)
-    flattener.feed(html)
-    flattener.close()
-    return flattener
-
-
-def _bulk(blocks: list[_Block], extents: list[_Extent]) -> _Extent:
-    """The element with the most prose, widened until it holds the headline that leads to it.
-
-    Without a headline it must hold most of the page's plain words. An article is never divided.
-    """
-    bulk = max(extents, key=_Extent.weight)
-    headings = [
-        (block.heading, -abs(place - bulk.first), place)
-        for place, block in enumerate(blocks)
-        if block.heading and place < bulk.end and block.may_be_headline
-    ]
-    plain = [0, *accumulate((b.words - b.link_words) * (1 - b.in_furniture) for b in blocks)]
-    headline = max(headings)[-1] if headings else None
-
-    def is_wide_enough(extent: _Extent) -> bool:
-        if headline is not None:
-            return extent.first <= headline
-        return 2 * (plain[min(extent.end, len(blocks))] - plain[extent.first]) >= plain[-1]
-
-    while bulk.is_part_of_article or not is_wide_enough(bulk):
-        bulk = bulk.parent
-    return bulk
-
-
-def _named(attributes: _Attributes) -> list[str]:
-    names = [attributes.get(name) for name in ("class", "id", "role", "itemprop")]
-    if not any(names):
-        return []
-    telling = _DESCRIPTIVE_NAME.sub("", " ".join(filter(None, names)))
-    return [word.lower() for word in _NAME_WORD.findall(telling)]
+            self.blocks.append(Block(" ".join(words), len(words), linked, element))
+        self._parts, self._link_words, self._longest_run = [], 0, (0, None)

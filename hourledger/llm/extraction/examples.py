@@ -1,57 +1,148 @@
 """The small labelled table that the block classifier learns from, unless it is given another.
 
 The pages are made up: common layouts, filled with articles of many shapes. The classifier sees
-only counts, so the words are placeholders.
+only counts, so the words are placeholders. In a layout, the fields in capitals belong to the main
+text. Names are as on the web: furniture may be named plainly, ambiguously or not at all, and parts
+of an article may bear the ambiguous names too. So the counts must often decide.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import count
 from random import Random
 
 import pyarrow as pa
 
-# Layouts whose markup shows where the article is.
-_MARKED_LAYOUTS = (
-    "<header>{label}<nav>{menu}</nav></header><article>{headline}{body}</article>"
-    "<aside><h3>{label}</h3>{prose}{menu}</aside><footer>{line}</footer>",
-    "<div>{prose}</div>{menu}<main><article><header>{headline}<p>{label}</p></header>{body}"
-    "<div class='share'>{links}</div><footer>{line}</footer></article>"
-    "<section id='comments'><h2>{label}</h2>{prose}{prose}</section></main><div>{line}</div>",
-    "<div class='header'><h1>{label}</h1>{prose}</div><div class='post'>{headline}"
-    "<div class='ad'>{line}</div>{body}<form>{line}</form></div>"
-    "<div><h4>{label}</h4>{prose}</div><div>{links}</div>",
-    "<article>{headline}{body}</article>",
-    "<article>{menu}{headline}{body}{menu}</article>",
-    "<article>{headline}{body}<aside>{prose}</aside>{more}<div class='related'>{menu}</div>"
-    "<div class='comments'><article>{prose}</article></div></article><article>{prose}</article>",
-    "<article><section>{body}</section><section>{more}</section></article><div>{prose}</div>",
-    "<main><div>{line}</div><article>{headline}{body}{more}</article><div>{prose}</div></main>",
-    "<main>{headline}{body}{more}</main><article><h3>{label}</h3>{prose}</article>",
+_LAYOUTS = (
+    "<header>{label}<nav>{menu}</nav></header><article>{TOP}{TEXT}{tail}</article>{aside}{footer}",
+    "<div>{prose}</div>{menu}<main><article>{TOP}{TEXT}{footer}"
+    "</article><section {any}><h2>{label}</h2>{prose}{prose}</section></main>{legal}",
+    "<div class='header'><h1>{label}</h1>{prose}</div><div class='post'>{H1}{insert}{TEXT}"
+    "<form>{line}</form></div><div><h4>{label}</h4>{prose}</div><div>{links}</div>",
+    "<article>{TOP}{TEXT}{CREDIT}{TEXT}{CREDIT}</article>",
+    "<article>{menu}{TOP}{TEXT}{MISNAMED}{TEXT}{tail}</article>",
+    "<article>{TOP}{TEXT}{aside}{TEXT}{tail}<div {plain}><article>{prose}</article></div></article>"
+    "<article>{prose}</article>",
+    "<article><section>{TEXT}</section><section {vague}>{TEXT}</section></article>{legal}",
+    "<main><div>{line}</div><article>{TOP}{TEXT}{CREDIT}</article><div>{prose}</div></main>",
+    "<main>{H1}{TEXT}{comments}</main><article><h3>{label}</h3>{prose}</article>",
+    "{menu}<article>{H1}<div {vague}>{TEXT}</div><div {vague}>{TEXT}</div>{tail}</article>",
+    "<nav>{links}</nav><article>{H1}{PROSE}{MISNAMED}{PROSE}{PART}</article>",
+    "<article>{TOP}{TEXT}{PART}{tail}{aside}</article>{legal}",
+    "<div {any}>{prose}</div><article>{TOP}{TEXT}{CREDIT}{comments}</article>{footer}",
+    "<article>{H1}{BARE}{CREDIT}{BARE}{H2}{BARE}{tail}</article>{menu}",
+    "<article>{TOP}{TEXT}{BOX}</article>{tail}",
+    "<div><h1>{label}</h1></div>{menu}<div>{H2}{TEXT}{tail}</div><div>{links}</div>{legal}",
+    "<table><tr><td>{links}</td></tr><tr><td>{menu}</td><td>{H1}{TEXT}</td></tr>"
+    "<tr><td>{line}</td></tr></table>",
+    "<header><h1>{label}</h1></header><div {any}>{prose}</div><nav>{menu}</nav>{H1}{TEXT}"
+    "<div {plain}>{prose}{prose}</div>{aside}{footer}",
+    "<div>{label}</div>{menu}{H1}{TEXT}{tail}<p>© {line}</p>",
+    "<div>{prose}</div><div>{menu}</div><div>{H1}{TEXT}{MISNAMED}{PROSE}</div>"
+    "<div><h3>{label}</h3><div>{prose}</div><div>{prose}</div></div>{legal}",
+    "{menu}{TEXT}<p>© {line}</p>{menu}",
+    "<header><p>{label}<p>{line}</header><p>{links}</p>{H1}{TEXT}<p>© {line}</p>",
+    "{insert}{H1}{TEXT}{tail}<p>© {line}</p>",
+    "{TEXT}",
+    "{menu}{H1}{TEXT}{menu}",
+    "<header><h1>{label}</h1></header><div {vague}>{H2}{TEXT}{PROSE}{tail}</div>"
+    "<div {vague}><h4>{label}</h4>{menu}</div><div {vague}><h4>{label}</h4><p>{line}</p></div>",
+    "<form>{menu}<div>{H1}<div>{BARE}{BARE}{BARE}</div>{comments}</div>{legal}</form>",
+    "<div {plain}><div>{H1}{BOX}{BOX}{BOX}{aside}</div><div {any}>{prose}</div></div>",
+    "<div>{links}</div><div>{H1}{TEXT}{PART}</div>{menu}",
+    "{menu}<div>{H1}{DIV}{DIV}{H2}{DIV}{DIV}<div {plain}>{prose}{prose}</div></div>{aside}",
+    "<article>{H1}{DIV}{DIV}{DIV}<div {plain}>{line}</div>{DIV}</article>{footer}",
+    "<nav>{menu}</nav>{aside}<footer>{prose}</footer>",
 )
-# Layouts in which only the blocks themselves tell.
-_UNMARKED_LAYOUTS = (
-    "<div>{label}</div>{menu}<div>{headline}{body}</div><div>{links}</div><div>{label}</div>",
-    "<table><tr><td>{links}</td></tr><tr><td>{menu}</td><td>{headline}{body}</td></tr>"
-    "<tr><td>{links}</td></tr><tr><td>{line}</td></tr></table>",
-    "<header><h1>{label}</h1></header><div class='cookie'>{prose}</div><nav>{menu}</nav>"
-    "{headline}{body}<div class='comments'>{prose}</div><footer>{line}</footer>",
-    "{menu}{headline}{body}{menu}<h4>{label}</h4>{menu}<div>{line}</div>",
-    "<div>{prose}</div><div>{menu}</div><div>{headline}{body}{more}</div>"
-    "<div><h3>{label}</h3><div>{prose}</div><div>{prose}</div></div><div>{line}</div>",
-    "{menu}{body}{more}{menu}",
-    "{headline}{body}",
-    "{body}",
-)
-_PAGES_PER_LAYOUT = 16
+_PAGES_PER_LAYOUT = 24
+_FIELD = re.compile(r"\{(\w+)\}")
+
+# What a field may become. Each is filled in turn, until only words are left.
+_SHAPES = {
+    "H1": [
+        *["<h1>{TITLE}</h1>"] * 4,
+        "<h1><a href='/'>{TITLE}</a></h1>",
+        "<div {vague}><h1>{TITLE}</h1></div>",
+    ],
+    "TOP": ["{H1}", "<header>{H1}<p>{line}</p></header>", "<header>{H1}{label}</header>"],
+    "H2": ["<h2>{SHORT}</h2>"] * 3 + ["<div {vague}><h2>{SHORT}</h2></div>"],
+    "TEXT": ["{PROSE}" + "{BLOCK}" * blocks for blocks in range(7)],
+    "BLOCK": [
+        *["{PROSE}"] * 8,
+        *["<p>{LONG} <a href='/'>{SHORT}</a></p>", "<p>{SHORT}</p>"] * 2,
+        *["{H2}{PROSE}", "{insert}{PROSE}", "{insert}{PROSE}"] * 2,
+        "{BOX}",
+        "{BARE}",
+        "{MISNAMED}{PROSE}",
+        "<p {vague}>{LONG}</p>",
+        "<p>{SHORT} <a href='/'>{TITLE}</a></p>",
+        "<div><pre>{TITLE}</pre></div>",
+        "{H2}<ul><li>{SHORT}<li>{TITLE}<li>{SHORT}</ul>",
+        "<blockquote><p>{TITLE}</p></blockquote>",
+        "<table><tr><td>{SHORT}<td>{SHORT}</table>",
+    ],
+    "PROSE": ["<p>{LONG}</p>"],
+    "PART": ["<section {vague}>{H2}{TEXT}</section>", "<div {vague}>{PROSE}{TEXT}</div>", "{BOX}"],
+    "MISNAMED": ["<div {plain}>{PROSE}{PROSE}{PROSE}</div>", "<p {plain}>{LONG} {LONG} {LONG}</p>"],
+    "BOX": ["<div {vague}>{PROSE}</div>"],
+    "DIV": ["<div {vague}>{LONG}</div>"] * 3 + ["<div>{SHORT}</div>"],
+    "BARE": ["{LONG}<br><br>", "{LONG}<br><br>", "{SHORT}<br><br>"],
+    "CREDIT": ["<p><a href='/'>{SHORT}</a></p>", "<p>{TITLE} ©</p>", "<p>{LONG} ©</p>"],
+    "prose": ["<p>{long}</p>"],
+    "legal": ["<div>© {line}</div>", "<p>{line}</p>", ""],
+    "footer": ["<footer>{line}</footer>", "<footer>{prose}</footer>", ""],
+    "links": [" | ".join(["{link}"] * links) for links in range(2, 7)],
+    "menu": [f"<ul>{'<li>{link}' * links}</ul>" for links in range(2, 6)],
+    "link": ["<a href='/'>{label}</a>", "<a href='/'>{label}</a>", "<a href='/'>{line}</a>"],
+    "insert": [
+        "<div {any}>{line}</div>",
+        "<div {any}>{line} {line}</div>",
+        *["<div {any}><p>{label} {label}</p></div>"] * 2,
+        "<div {plain}><p>{line} {line}</p></div>",
+        "<div {plain}><h3>{label}</h3><p>{line} {line}</p></div>",
+        "<div {plain}>{long}</div>",
+        "<p {plain}>{line}</p>",
+        "<p {marked}>{label}</p>",
+        "<div {vague}><h3>{label}</h3>{menu}</div>",
+        "{aside}",
+    ],
+    "tail": [
+        "",
+        *["<p {marked}>{short}</p>", "{menu}"] * 2,
+        "<div {vague}>{links}</div>",
+        "<div {vague}>{label}</div>",
+        "<div {vague}><h3>{label}</h3>{menu}</div>",
+        "<div {plain}>{prose}</div>",
+        "<div {plain}><h2>{label}</h2>" + "{prose}" * 7 + "</div>",
+        "{comments}",
+    ],
+    "aside": [
+        "<aside>{prose}</aside>",
+        "<aside><h3>{label}</h3>{prose}{prose}</aside>",
+        "<aside><h3>{label}</h3>{menu}</aside>",
+    ],
+    "comments": [
+        f"<section {{any}}>{heading}{comment * times}</section>"
+        for heading in ("", "<h3>{label}</h3>")
+        for comment in ("<div><p>{label}</p>{prose}</div>", "<div>{prose}</div>")
+        for times in (2, 3)
+    ],
+    "plain": ["class='promo'"],
+    "vague": ["class='widget'", ""],
+    "marked": ["{plain}", "class='widget'"],
+    "any": ["{plain}", "class='widget'", ""],
+}
+# The least and the most words of each kind of text.
+_LENGTHS = {"label": (1, 4), "short": (1, 8), "title": (1, 14), "line": (4, 14), "long": (9, 120)}
 
 
 def labelled_pages() -> pa.Table:
-    """``html`` and its main ``text``. Every call gives the same table."""
+    """``html``, its main ``text`` and the number of its ``layout``, the same on every call."""
     writer = _Writer()
     pages = [
-        writer.page(layout, is_marked=layout in _MARKED_LAYOUTS)
-        for layout in _MARKED_LAYOUTS + _UNMARKED_LAYOUTS
+        writer.page(layout) | {"layout": number}
+        for number, layout in enumerate(_LAYOUTS)
         for _ in range(_PAGES_PER_LAYOUT)
     ]
     return pa.Table.from_pylist(pages)
@@ -60,40 +151,20 @@ def labelled_pages() -> pa.Table:
 class _Writer:
     def __init__(self):
         self._random, self._numbers = Random(0), count()
+        self._main_words: set[str] = set()
 
-    def page(self, layout: str, is_marked: bool) -> dict[str, str]:
-        headline = self._words(1, 14)
-        body, more = (
-            [self._block(is_marked) for _ in range(self._random.randint(1, 9))] for _ in range(2)
-        )
-        html = layout.format(
-            headline=f"<h1>{headline}</h1>",
-            body="".join(markup for markup, _ in body),
-            more="".join(markup for markup, _ in more),
-            label=self._words(1, 4),
-            line=self._words(4, 14),
-            prose=f"<p>{self._words(8, 70)}</p>",
-            links=" | ".join(self._links()),
-            menu=f"<ul><li>{'<li>'.join(self._links())}</ul>",
-        )
-        blocks = body + more * ("{more}" in layout)
-        lines = [headline] * ("{headline}" in layout) + [text for _, text in blocks]
-        return {"html": html, "text": "\n".join(lines)}
-
-    def _block(self, is_marked: bool) -> tuple[str, str]:
-        """The markup and text of one block of an article."""
-        short, long = self._words(1, 8), self._words(10, 120)
-        shapes = [
-            (f"<p>{long}</p>", long),
-            (f"<p>{long} <a href='/'>{short}</a></p>", f"{long} {short}"),
-            (f"<p>{short}</p>", short),
-            (f"<h2>{short}</h2>", short),
-            (f"<p><a href='/'>{short}</a></p>", short),
-        ]
-        return self._random.choices(shapes, weights=(12, 4, 4, 2, is_marked))[0]
-
-    def _links(self) -> list[str]:
-        return [f"<a href='/'>{self._words(1, 6)}</a>" for _ in range(self._random.randint(2, 6))]
+    def page(self, layout: str) -> dict[str, str]:
+        html = _FIELD.sub(self._filled, layout)
+        lines = re.split("<[^>]*>", re.sub("</?a( [^>]*)?>", "", html))
+        main = [line for line in lines if line.partition(" ")[0] in self._main_words]
+        return {"html": html, "text": "\n".join(main)}
 
-    def _words(self, least: int, most: int) -> str:
-        return " ".join([f"w{next(self._numbers)}"] * self._random.randint(least, most))
+    def _filled(self, field: re.Match[str]) -> str:
+        name = field[1]
+        if name in _SHAPES:
+            return _FIELD.sub(self._filled, self._random.choice(_SHAPES[name]))
+        word, (least, most) = f"w{next(self._numbers)}", _LENGTHS[name.lower()]
+        if name.isupper():
+            self._main_words.add(word)
+        # Shorter texts are the more common.
+        return " ".join([word] * round(least * (most / least) ** self._random.random()))

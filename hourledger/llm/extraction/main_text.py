@@ -1,9 +1,9 @@
 """Telling a page's article from its boilerplate by shallow features of its blocks.
 
 After Kohlschütter, Fankhauser and Nejdl (2010), a decision tree looks at the word count and link
-density of each block and of its two neighbours. It also sees the region that the markup puts the
-block in, since an advert or a reader's comment can have just the shape of a paragraph. Python only
-flattens the HTML; features, tree and text are SQL over each page's array, without a shuffle.
+density of each block and of its two neighbours. It also sees the block's place in the page, since
+an advert or a reader's comment can have just the shape of a paragraph. No feature decides by
+itself. Python flattens the HTML; the tree and the text are SQL over each page's array of blocks.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.extraction.blocks import BLOCKS_TYPE, flatten_pages
 from hourledger.llm.extraction.examples import labelled_pages
+from hourledger.llm.extraction.places import BLOCKS_TYPE, COUNTS, flatten_pages
 from hourledger.llm.extraction.tree import Tree, fit_tree, predict
-from hourledger.llm.frames import let
 from hourledger.llm.words import text_or_empty
 
 
@@ -31,37 +30,37 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
     if classifier is None:
         classifier = train_block_classifier(pages.sparkSession.createDataFrame(labelled_pages()))
 
-    def main_blocks(page_marks: Column) -> Column:
-        return F.filter("blocks", lambda _, at: predict(classifier, _features(at, page_marks)))
-
-    text = F.array_join(let(_page_marks(), main_blocks)["text"], "\n")
+    main_blocks = F.filter("blocks", lambda _, at: predict(classifier, _features(at)))
+    text = F.array_join(main_blocks["text"], "\n")
     extracted = _flattened(pages, "page_id", "url").select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def train_block_classifier(
-    labelled: DataFrame, max_depth: int = 10, max_examples: int = 100_000
+    labelled: DataFrame, max_depth: int = 12, max_examples: int = 100_000
 ) -> Tree:
     """Fit the tree on pages ``labelled(html, text)``; a block is main if it is a line of ``text``.
 
     At most ``max_examples`` blocks, chosen by a hash, are collected for the fit.
     """
-
-    def examples(page_marks: Column) -> Column:
-        def example(block: Column, at: Column) -> Column:
-            features = [value.alias(name) for name, value in _features(at, page_marks).items()]
-            is_main = F.array_contains(F.split(text_or_empty(), "\n"), block["text"])
-            return F.struct(F.xxhash64(block, at).alias("lot"), is_main.alias("is_main"), *features)
-
-        return F.transform("blocks", example)
-
-    blocks = _flattened(labelled, "text").select(F.inline(let(_page_marks(), examples)))
-    table = blocks.orderBy("lot").limit(max_examples).drop("lot").toArrow()
+    table = block_examples(labelled).orderBy("lot").limit(max_examples).drop("lot").toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_main")
     return fit_tree(features, labels, max_depth)
 
 
+def block_examples(labelled: DataFrame, *carried: str) -> DataFrame:
+    """A row per block: any ``carried`` columns, a random ``lot``, ``is_main`` and its features."""
+
+    def example(block: Column, at: Column) -> Column:
+        features = [value.alias(name) for name, value in _features(at).items()]
+        is_main = F.array_contains(F.split(text_or_empty(), "\n"), block["text"])
+        return F.struct(F.xxhash64(block, at).alias("lot"), is_main.alias("is_main"), *features)
+
+    pages = _flattened(labelled, "text", *carried)
+    return pages.select(*carried, F.inline(F.transform("blocks", example)))
+
+
 def _flattened(pages: DataFrame, *carried: str) -> DataFrame:
     fields = [f"{name} {kind}" for name, kind in pages.select(*carried).dtypes]
     schema = ", ".join([*fields, f"blocks {BLOCKS_TYPE}"])
@@ -69,27 +68,13 @@ def _flattened(pages: DataFrame, *carried: str) -> DataFrame:
     return pages.select(*carried, html).mapInArrow(flatten_pages, schema)
 
 
-def _page_marks() -> Column:
-    """How clearly the markup calls the bulk of the page an article."""
-    bulk = F.filter("blocks", lambda b: b["beside_bulk"] + b["in_furniture"] + b["in_header"] == 0)
-    return F.zeroifnull(F.array_max(bulk["article_marks"]))
-
-
-def _features(at: Column, page_marks: Column) -> dict[str, Column]:
+def _features(at: Column) -> dict[str, Column]:
     """The features of the block at an index. A neighbour that is missing has no words."""
-    block = F.get("blocks", at)
-    marks, is_heading = block["article_marks"], block["heading"] > 0
-    features = {
-        "in_furniture": block["in_furniture"],
-        "in_header": F.when(is_heading & (marks > 0), 0).otherwise(block["in_header"]),
-        "article_marks": marks,
-        "marks_beyond_page": marks - page_marks,
-        "beside_bulk": block["beside_bulk"],
-        "is_heading": is_heading.cast("int"),
-    }
+    features = {}
     for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
         near = F.get("blocks", at + step)
         link_density = near["link_words"] / near["words"]
         features[f"{prefix}link_density"] = F.coalesce(link_density, F.lit(0.0))
         features[f"{prefix}words"] = F.coalesce(near["words"], F.lit(0))
-    return features
+    place = [name for name in COUNTS if name not in ("words", "link_words")]
+    return features | {name: F.get("blocks", at)[name] for name in place}

@@ -3,8 +3,13 @@
 import html
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from hourledger.llm.extraction import extract_main_text, train_block_classifier
 from hourledger.llm.extraction.examples import labelled_pages
+from hourledger.llm.extraction.main_text import block_examples
+from hourledger.llm.extraction.tree import fit_tree
 from hourledger.llm.queries import page_texts
 from tests.llm.corpora import sample_rows, with_clashing_columns
 from tests.support import by_key, frame, rows_of, sample_dir
@@ -14,7 +19,8 @@ FIRST = "The harbour reopened on Monday after a winter of repairs to its norther
 SECOND = "Fishing crews said that the longer quay would let them land their catch at any tide."
 OTHER = "I have lived here for forty years and I never thought that I would see this work finished."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>Local news</a><li><a href=/c>Contact</a></ul>"
-STORY = f"<h1>Harbour reopens</h1><p>{FIRST}<p>{SECOND}"
+HEADLINE = "<h1>Harbour reopens</h1>"
+STORY = f"{HEADLINE}<p>{FIRST}<p>{SECOND}"
 MAIN = f"Harbour reopens\n{FIRST}\n{SECOND}"
 
 CASES = [
@@ -54,11 +60,27 @@ CASES = [
     (f"<article>{STORY}<h2 id=related-work>Related</h2>{FIRST}", f"{MAIN}\nRelated\n{FIRST}"),
     (f"<article>{STORY}<pre><span class=comment># a sum</span> n</pre>", f"{MAIN}\n# a sum n"),
     (f"<article><h1>Harbour reopens</h1>{FIRST}</p>{SECOND}</article>", MAIN),
+    (f"<article>{HEADLINE}<div class=builder-widget-box><p>{FIRST}<p>{SECOND}</div>", MAIN),
+    (f"<div class='widget Diary'>{STORY.replace('h1', 'h3')}</div><div class=widget>{MENU}", MAIN),
+    (f"<article>{HEADLINE}<p>{FIRST}<div class=market-share><p>{SECOND}</div></article>", MAIN),
+    (f"<article>{HEADLINE}<p class=social-cost>{FIRST}<p>{SECOND}<div class=social>Like", MAIN),
+    (f"<div>{STORY}<section id=tree-search><h2>How</h2><p>{OTHER}", f"{MAIN}\nHow\n{OTHER}"),
+    (f"<article>{STORY}<div class=avis>{f'<div><div>Ann</div><p>{OTHER}</div>' * 3}</div>", MAIN),
+    (f"<main>{STORY}<section id=debatt><h3>Debatt</h3>{f'<div><p>{OTHER}</div>' * 2}", MAIN),
+    (f"<article>{HEADLINE}<p>{FIRST}<div class=reklam>Half price today</div><p>{SECOND}", MAIN),
+    (f"{MENU}{STORY}<p>&copy; 2024 The Coast Courier. All rights reserved.", MAIN),
+    (f"<article>{STORY.replace('Monday', '<week-day>Monday</week-day>')}", MAIN),
     (f"<article><p>&#{'9' * 5000};", "�"),
     ("<article>" + f"<div><p>{FIRST}" * 20_000, "\n".join([FIRST] * 20_000)),
 ]
 
 
+def verdict_of(tree, block):
+    while not isinstance(tree, bool):
+        tree = tree.low if block[tree.feature] <= tree.threshold else tree.high
+    return tree
+
+
 def test_articles_are_found_whole_and_nothing_else(spark):
     rows = [(page_id, None, page) for page_id, (page, _) in enumerate(CASES)]
     found = by_key(extract_main_text(with_clashing_columns(frame(spark, PAGES, rows))), "page_id")
@@ -67,7 +89,7 @@ def test_articles_are_found_whole_and_nothing_else(spark):
 
 
 def test_blocks_of_held_out_pages_are_classified(spark):
-    pages = labelled_pages().to_pylist()
+    pages = labelled_pages().drop_columns(["layout"]).to_pylist()
     classifier = train_block_classifier(frame(spark, "html string, text string", pages[::2]))
     held_out = frame(spark, PAGES, [(n, None, page["html"]) for n, page in enumerate(pages[1::2])])
     texts = extract_main_text(held_out, classifier).collect()
@@ -76,6 +98,38 @@ def test_blocks_of_held_out_pages_are_classified(spark):
     assert len(found & expected) > 0.93 * len(found | expected)
 
 
+def test_layouts_that_were_held_out_whole_are_classified(spark):
+    labelled = spark.createDataFrame(labelled_pages())
+    unnamed = labelled.withColumn("html", F.regexp_replace("html", "class='[a-z]+'", ""))
+    named_blocks, unnamed_blocks = (
+        block_examples(pages, "layout").drop("lot").toPandas() for pages in (labelled, unnamed)
+    )
+    trees = {}
+    for layout in set(named_blocks.layout):
+        others = named_blocks[named_blocks.layout != layout].drop(columns="layout")
+        features = {name: column.to_numpy() for name, column in others.items()}
+        trees[layout] = fit_tree(features, features.pop("is_main"), max_depth=12)
+
+    def precision_and_recall(blocks):
+        kept = [verdict_of(trees[block["layout"]], block) for block in blocks.to_dict("records")]
+        right = (blocks.is_main & np.array(kept)).sum()
+        return right / sum(kept), right / blocks.is_main.sum()
+
+    assert min(precision_and_recall(named_blocks)) > 0.95
+    assert min(precision_and_recall(unnamed_blocks)) > 0.85
+
+
+def test_word_counts_decide_what_a_name_leaves_open(spark):
+    def page(name, inserted):
+        return f"<article>{HEADLINE}<p>{FIRST}<p class={name}>{inserted}<p>{SECOND}</article>"
+
+    long = " ".join([OTHER] * 4)
+    cases = [("share", "Share this"), ("share", OTHER), ("cookie", OTHER), ("cookie", long)]
+    pages = frame(spark, PAGES, [(n, None, page(*case)) for n, case in enumerate(cases)])
+    texts = rows_of(extract_main_text(pages), "page_id", "text")
+    assert [cases[n][1] in text for n, text in texts] == [False, True, False, True]
+
+
 def test_the_labels_decide_what_is_extracted(spark):
     labelled = [(f"{MENU}{STORY}", "Home\nLocal news\nContact")] * 5 + [(None, None)]
     classifier = train_block_classifier(frame(spark, "html string, text string", labelled))
