@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-The vectors are dealt into shards, and the queries into groups; each task meets one group with one
-shard, so nothing is broadcast and no task grows with either side. Within a shard, like vectors are
-put next to each other and cut into blocks. A dimension's two signs act as two terms, and a block
-knows each term's maximum. How much is pruned depends on the data; the result never does.
+The vectors lie in shards of like ones. A query first visits its most promising shard, and then only
+those that could reach the kth score that it found there. Each task meets one group of queries with
+one shard, so no task grows with either side. Within a shard, like vectors are put next to each
+other and cut into blocks. A dimension's two signs act as two terms, and a block knows each term's
+maximum. How much is pruned depends on the data; the result never does.
 """
 
 from __future__ import annotations
@@ -13,19 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import owners, ranges, runs_of
-from hourledger.llm.frames import one_row_per_id
+from hourledger.llm.arrays import runs_of
+from hourledger.llm.frames import one_row_per_id, quotient_up
+from hourledger.llm.search_regions import BEYOND_ANY_SCORE, OVERFLOWN, Regions, as_longs, matrices
+from hourledger.operators.joins import lookup
 from hourledger.session import shuffle_partitions
-from hourledger.workspace import pin
+from hourledger.workspace import empty_table, pin
 
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
-_EXACT_IN_DOUBLES = 2**53
-_BEYOND_ANY_SCORE = 2**63 - 1
-# A score that does not fit is carried as this, which keeps its place among those that do.
-_OVERFLOWN = _BEYOND_ANY_SCORE - 1
 _WAVE_GROWTH = 4
 
 
@@ -66,43 +65,62 @@ def top_inner_products(
     empty there are no rows. Scores are exact at any magnitude, and the query fails only if one
     that it should return does not fit 64 bits.
 
-    The sizes only shape the work: each vector is sent once per group of queries and each query
-    once per shard, and a task holds one bound per query and block.
+    The sizes only shape the work: a shard is sent once per group of the queries that visit it, and
+    a task holds one bound per query and block.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries = pin(queries.select("vec_id", "vector"), "queries")
     vectors = pin(vectors.select("vec_id", "vector"), "vectors")
-    tasks = shuffle_partitions(vectors.sparkSession)
-    groups = max(1, math.ceil(queries.count() / group_size))
-    shards = max(math.ceil(tasks / groups), math.ceil(vectors.count() / shard_size))
-
-    def tiled(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(owned)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return copied.repartition(tasks, "group", "shard").groupBy("group", "shard")
+    if not (count := vectors.count()):
+        return _ranked(empty_table(vectors.sparkSession, _HIT_SCHEMA), k)
+    regions = Regions.of(vectors, count, shard_size)
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(group, shard, k, block_size, exclude_own_id)
 
-    hits = (
-        tiled(queries, "group", groups, "shard", shards)
-        .cogroup(tiled(vectors, "shard", shards, "group", groups))
-        .applyInArrow(search, _HIT_SCHEMA)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-    fitting = F.when(F.abs("score") < _OVERFLOWN, F.col("score"))
+    def hits(visits: DataFrame) -> DataFrame:
+        groups, shards = _tiles(visits, regions.vectors, group_size)
+        return groups.cogroup(shards).applyInArrow(search, _HIT_SCHEMA)
+
+    lowest = F.lit(-OVERFLOWN)
+    unbounded = queries.withColumn("floor", lowest)
+    opening = pin(_ranked(hits(regions.visits(unbounded, first=True)), k), "first-hits")
+    kth = opening.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    bounded = queries.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("floor", lowest))
+    best = _ranked(hits(regions.visits(bounded, first=False)).union(opening.drop("rank")), k)
+
+    fitting = F.when(F.abs("score") < OVERFLOWN, F.col("score"))
     refusal = F.raise_error("a score does not fit 64 bits")
     return best.withColumn("score", fitting.otherwise(refusal))
 
 
+def _tiles(visits: DataFrame, vectors: DataFrame, group_size: int) -> list[GroupedData]:
+    """Deal the visitors of each shard into groups, and give each group a copy of the shard."""
+    visitors = pin(visits.groupBy("shard").count(), "visitors")
+    groups = quotient_up(F.col("count"), group_size)
+    dealt = lookup(visits, visitors, "shard", "inner", row_id="vec_id", counted_in="count")
+    each_group = F.explode(F.sequence(F.lit(0), groups - 1))
+    sides = (
+        dealt.withColumn("group", F.pmod(F.xxhash64("shard", "vec_id"), groups)),
+        vectors.join(visitors, "shard").withColumn("group", each_group),
+    )
+    tasks, tile = shuffle_partitions(vectors.sparkSession), ("group", "shard")
+    return [side.drop("count").repartition(tasks, *tile).groupBy(*tile) for side in sides]
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 class Leaders:
-    """The ``k`` best ``ids`` and ``scores`` that each query has met so far, best first."""
+    """The ``k`` best ``ids`` and ``scores`` that each query has met from its floor up."""
 
-    def __init__(self, queries: int, k: int):
-        self.ids = np.zeros((queries, k), np.int64)
-        self.scores = np.full((queries, k), -_BEYOND_ANY_SCORE)
+    def __init__(self, floors: np.ndarray, k: int):
+        self._vacant = floors[:, None] - 1
+        self.ids = np.zeros((len(floors), k), np.int64)
+        self.scores = self._vacant.repeat(k, axis=1)
 
     def would_admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
         kth = self.scores[queries, -1]
@@ -121,7 +139,7 @@ class Leaders:
 
     def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, id and score of every place that is taken."""
-        taken = self.scores > -_BEYOND_ANY_SCORE
+        taken = self.scores > self._vacant
         return np.nonzero(taken)[0], self.ids[taken], self.scores[taken]
 
 
@@ -136,17 +154,23 @@ class BlockIndex:
         self._maxima = np.maximum.reduceat(np.hstack([vectors, -vectors]), starts)
         self.blocks_scored = 0
 
-    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None) -> Leaders:
+    def search(
+        self,
+        queries: np.ndarray,
+        k: int,
+        excluded: np.ndarray | None = None,
+        floors: np.ndarray | int = -OVERFLOWN,
+    ) -> Leaders:
         """The best vectors for each row of ``queries``, apart from the id ``excluded`` for it.
 
         Every query takes the blocks by its own falling bounds, in waves of growing length, until a
-        bound is below its kth score. The queries that reach a block in the same wave are scored
-        in one matrix product.
+        bound is below its floor or its kth score. The queries that reach a block in the same wave
+        are scored in one matrix product.
         """
         weights = np.maximum(np.hstack([queries, -queries]), 0)
-        bounds = _as_longs(weights @ self._maxima.T)
+        bounds = as_longs(weights @ self._maxima.T)
         order = np.argsort(-bounds, axis=1)
-        leaders, active = Leaders(len(queries), k), np.arange(len(queries))
+        leaders, active = Leaders(np.full(len(queries), floors), k), np.arange(len(queries))
         done, end = 0, 1
         while len(active) and done < len(self._ids):
             wave = order[active, done:end]
@@ -154,21 +178,15 @@ class BlockIndex:
                 bound = bounds[asking, block]
                 asking = asking[leaders.would_admit(asking, self._least_ids[block], bound)]
                 self.blocks_scored += len(asking)
-                scores = _as_longs(queries[asking] @ self._forward[block].T)
+                scores = as_longs(queries[asking] @ self._forward[block].T)
                 if excluded is not None:
-                    scores[excluded[asking, None] == self._ids[block]] = -_BEYOND_ANY_SCORE
+                    scores[excluded[asking, None] == self._ids[block]] = -BEYOND_ANY_SCORE
                 leaders.offer(asking, self._ids[block], scores)
             active = active[bounds[active, wave[:, -1]] >= leaders.scores[active, -1]]
             done, end = end, end * _WAVE_GROWTH
         return leaders
 
 
-def _as_longs(products: np.ndarray) -> np.ndarray:
-    if products.dtype == object:
-        products = products.clip(-_OVERFLOWN, _OVERFLOWN)
-    return products.astype(np.int64)
-
-
 def _by_block(queries: np.ndarray, wave: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Turn a row of blocks for each query into the queries of each block."""
     order = np.argsort(wave, axis=None)
@@ -182,25 +200,15 @@ def _search_tile(
 ) -> pa.Table:
     columns = [np.zeros(0, np.int64)] * 3
     if len(group) and len(shard):
-        both = _matrix(pa.chunked_array(group["vector"].chunks + shard["vector"].chunks))
-        index = BlockIndex(shard["vec_id"].to_numpy(), both[len(group) :], block_size)
-        query_ids = group["vec_id"].to_numpy()
-        leaders = index.search(both[: len(group)], k, query_ids if exclude_own_id else None)
+        asked, held = matrices(group["vector"].combine_chunks(), shard["vector"].combine_chunks())
+        index = BlockIndex(shard["vec_id"].to_numpy(), held, block_size)
+        query_ids, floors = group["vec_id"].to_numpy(), group["floor"].to_numpy()
+        leaders = index.search(asked, k, query_ids if exclude_own_id else None, floors)
         queries, ids, scores = leaders.hits()
         columns = [query_ids[queries], ids, scores]
     return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows: of doubles where every bound is exact in them, else of Python ints."""
-    vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(1, lengths.max())), np.int64)
-    matrix[owners(lengths), ranges(np.zeros_like(lengths), lengths)] = vectors.flatten().to_numpy()
-    greatest_bound = int(np.abs(matrix).max()) ** 2 * matrix.shape[1]
-    return matrix.astype(np.float64 if greatest_bound < _EXACT_IN_DOUBLES else object)
-
-
 def _by_likeness(vectors: np.ndarray, rows: np.ndarray, block_size: int) -> np.ndarray:
     """Halve the rows along their most varied dimension, over and over, which tightens maxima."""
     if len(rows) <= block_size:

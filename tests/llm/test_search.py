@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from hourledger.llm import search
 from hourledger.llm.queries import nearest_vectors
 from hourledger.llm.search import BlockIndex, quantize, top_inner_products
 from tests.llm.corpora import sample_rows, with_clashing_columns
@@ -73,6 +74,23 @@ def test_no_candidates_give_no_rows(spark):
         assert top_inner_products(queries, vectors, 5).isEmpty()
 
 
+def test_a_query_visits_few_shards_of_clustered_vectors(spark, monkeypatch):
+    random, tile, visits = np.random.default_rng(2), search._tiles, []
+    points = random.normal(size=(30, 16)).repeat(100, axis=0) + random.normal(0, 0.03, (3000, 16))
+    rows = list(zip(random.permutation(3000).tolist(), points.tolist()))
+
+    def watched(visiting, vectors, group_size):
+        visits.append((visiting.count(), vectors.select("shard").distinct().count()))
+        return tile(visiting, vectors, group_size)
+
+    monkeypatch.setattr(search, "_tiles", watched)
+    vectors = vectors_of(spark, rows)
+    found = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5, shard_size=64)
+    assert rows_of(found) == list(best_by_brute_force(rows, range(0, 3000, 50), 5))
+    (first, shards), (later, _) = visits
+    assert first == 60 and first + later < 60 * shards / 10
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     random = np.random.default_rng(0)
     centres = random.integers(-100, 100, (32, 16))
