@@ -39,3 +39,10 @@ def sample_rows(table: str, scale: str = "sf0.001") -> list[dict]:
 
 def split_words(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
+
+
+def prior_by_moments(groups: list[tuple[int, float, float]]) -> float:
+    """The strength of a beta prior, between 2 and 1000, for ``(rows, hits, expected rate)``."""
+    excess = sum((hits - n * p) ** 2 / n - p * (1 - p) for n, hits, p in groups)
+    scale = sum((n - 1) * p * (1 - p) for n, _, p in groups)
+    return min(max(scale / excess - 1, 2), 1000) if scale and excess > 0 else 1000

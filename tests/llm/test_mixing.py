@@ -1,11 +1,13 @@
 """Targets against exact fractions, and the blocks against the texts."""
 
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, islice, product
 from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hourledger.llm.mixing import Recipe, mix_sources, permuted
@@ -28,6 +30,52 @@ def exact_targets(sizes):
         weights = {name: weight for name, weight in weights.items() if name not in capped}
 
 
+def spark_hash(layout, *values):
+    """Spark's xxhash64 of ints (i), longs (q) and strings (s), each of which seeds the next."""
+    state = 42
+    for kind, value in zip(layout, values):
+        data = value.encode() if kind == "s" else struct.pack(f"<{kind}", value)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def shuffled(place, count, key):
+    for turn in range(1, 49):
+        partner = (spark_hash("qi", key, turn) % 2**64 // 2 - place) % count
+        place = partner if spark_hash("qiq", key, turn, max(place, partner)) < 0 else place
+    return place
+
+
+def blocks_drawn_plainly(rows, width, per_shard):
+    """Each source's blocks in the order of its draws, dealt to the shards as the urn says."""
+    words = defaultdict(list)
+    for _, text, source in sorted(rows, key=lambda row: spark_hash("iq", 0, row[0])):
+        words[source] += split_words(text)
+    targets = exact_targets(Counter({source: len(own) for source, own in words.items()}))
+
+    draws = {}
+    for source in sorted(words, key=lambda name: (name is None, name)):
+        key, own = "1" if source is None else f"0{source}", words[source]
+        left, full, draws[key] = int(targets[source] + Fraction(1, 2)), len(own) // width, []
+        for epoch, index in product(range(2), range(-(-len(own) // width))):
+            order = spark_hash("isq", 0, key, epoch)
+            block = shuffled(index, full, order) if index < full else index
+            if taken := own[block * width :][: min(width, left)]:
+                draws[key].append((source, taken))
+                left -= len(taken)
+
+    total, shards = sum(map(len, draws.values())), defaultdict(list)
+    urn = (shuffled(lot, total, 0) // per_shard for lot in range(total))
+    for key, blocks in draws.items():
+        for draw, (shard, block) in enumerate(zip(sorted(islice(urn, len(blocks))), blocks)):
+            shards[shard].append((spark_hash("isq", 0, key, draw), block))
+    return [
+        (shard, slot, *block)
+        for shard in sorted(shards)
+        for slot, (_, block) in enumerate(sorted(shards[shard]))
+    ]
+
+
 def assert_meets_targets(usage, rows):
     sizes, taken = Counter(), Counter()
     for doc_id, text, source in rows:
@@ -69,6 +117,10 @@ def test_every_source_gives_its_capped_target(usage, corpus):
     assert_meets_targets(usage, corpus)
 
 
+def test_every_slot_holds_the_block_that_plain_python_draws(mix, corpus):
+    assert rows_of(mix.blocks()) == blocks_drawn_plainly(corpus, width=16, per_shard=50)
+
+
 def test_shards_are_full_mixed_and_hold_the_words_taken(mix, usage):
     blocks = mix.blocks().collect()
     places = sorted((block.shard, block.slot) for block in blocks)

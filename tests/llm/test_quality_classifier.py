@@ -1,12 +1,15 @@
 """Accuracy on held-out labels, and the pull of hosts and paths."""
 
+import math
+from collections import defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourledger.llm.quality_classifier import classify_quality, url_host, url_section
 from hourledger.llm.queries import quality_scores, read_table
-from tests.llm.corpora import documents, prose, sample_rows
+from tests.llm.corpora import documents, prior_by_moments, prose, sample_rows
 from tests.support import by_key, frame, rows_of, sample_dir
 
 LABELS = "doc_id long, quality int"
@@ -49,6 +52,47 @@ def test_one_text_scores_by_its_site_and_a_sparse_site_inherits(large_spark):
     assert abs(at["new", "new"].path_prior - 0.6) < 0.03
 
 
+def test_priors_and_scores_equal_plain_python(spark):
+    random = Random(12)
+    shares = {tuple(site): random.random() for site in "ax ay az bx by cx cy cz dx ey".split()}
+    sites = random.choices(list(shares), k=400)
+    good = [random.random() < shares[site] for site in sites]
+    rows = [(n, prose(random, 60 if good[n] else 15, 20), *sites[n]) for n in range(400)]
+    labels = [(n, int(good[n] != (n % 5 == 0))) for n in range(400)]
+    tables = documents(spark, rows), frame(spark, LABELS, labels)
+    found = by_key(classify_quality(*tables, "source", "lang"), "doc_id")
+
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for n, site in enumerate(sites):
+        hosts[site[0]].append(found[n].text_score)
+        paths[site].append(found[n].text_score)
+
+    def shrunk(group, expected, strength, without=()):
+        hits, size = sum(group) - sum(without), len(group) - len(without)
+        return (hits + expected * strength) / (size + strength)
+
+    def log_odds(chance):
+        return math.log(chance / (1 - chance))
+
+    overall = (sum(map(sum, hosts.values())) + 1) / 402
+    of_hosts = prior_by_moments([(len(group), sum(group), overall) for group in hosts.values()])
+    of_paths = prior_by_moments(
+        [
+            (len(group), sum(group), shrunk(hosts[host], overall, of_hosts))
+            for (host, _), group in paths.items()
+            if len(group) < len(hosts[host])
+        ]
+    )
+    base = log_odds((sum(label for _, label in labels) + 1) / 402)
+    for n, site in enumerate(sites):
+        own = [found[n].text_score]
+        host_prior = shrunk(hosts[site[0]], overall, of_hosts, own)
+        path_prior = shrunk(paths[site], host_prior, of_paths, own)
+        score = 1 / (1 + math.exp(base - log_odds(*own) - log_odds(path_prior)))
+        given = found[n].host_prior, found[n].path_prior, found[n].score
+        assert given == pytest.approx((host_prior, path_prior, score), abs=1e-4)
+
+
 def test_odd_rows_and_labels_get_scores(spark):
     rows = [(1, None), (2, ""), (3, prose(Random(1), 400_000)), (4, "a"), (4, "b"), (None, "c")]
     labels = frame(spark, LABELS, [(1, 0), (1, 0), (3, 1), (2, None), (4, 0), (4, 1), (None, 1)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourledger.llm.quality_rules import apply_quality_rules, drop_rejected
 from hourledger.llm.queries import quality_verdicts
 from hourledger.llm.shrinkage import MOST_STRENGTH, prior_strength
-from tests.llm.corpora import documents, prose, sample_rows, split_words
+from tests.llm.corpora import documents, prior_by_moments, prose, sample_rows, split_words
 from tests.support import by_key, frame, rows_of, sample_dir
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -58,6 +58,25 @@ def test_a_bad_host_loses_its_good_documents_and_a_tiny_one_does_not(large_spark
     assert 0 < rates[""] < 49 / 302 < rates["tiny"] < 0.5 < rates["farm"] < 0.9
 
 
+def test_host_rates_and_verdicts_equal_plain_python(spark):
+    random = Random(11)
+    rates = {f"host{n}": random.betavariate(1, 2) for n in range(40)} | {None: 0.9}
+    hosts = random.choices(list(rates), [1 / n for n in range(41, 0, -1)], k=900)
+    failed = [random.random() < rates[host] for host in hosts]
+    rows = [(n, "short" if failed[n] else prose(random, 30), hosts[n]) for n in range(900)]
+
+    sizes, failures = Counter(hosts), Counter(host for host, fails in zip(hosts, failed) if fails)
+    overall = sum(failed) / 900
+    strength = prior_by_moments([(n, failures[host], overall) for host, n in sizes.items()])
+    shrunk = [(failures[host] + overall * strength) / (sizes[host] + strength) for host in hosts]
+
+    judged = apply_quality_rules(documents(spark, rows))
+    found = rows_of(judged, "doc_id", "host_failure_rate", "kept")
+    assert [rate for _, rate, _ in found] == pytest.approx(shrunk, abs=1e-9)
+    assert [kept for *_, kept in found] == [r <= 0.5 and not f for r, f in zip(shrunk, failed)]
+    assert sum(kept for *_, kept in found) < failed.count(False)
+
+
 def test_the_strength_of_a_known_prior_is_recovered(spark):
     random = Random(7)
     sizes = [random.randint(1, 80) for _ in range(3000)]
