@@ -31,7 +31,6 @@ _PLACE_BITS = 16
 _NUMBERS = "doc_id", "n_a", "n_b", "n_groups", "n_links"
 _DESCRIBED = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"groups_sha256": pa.string()})
 _RUN = pa.list_(pa.binary())
-_SLICE_BYTES = 2 << 20
 
 
 def spill(
@@ -39,12 +38,14 @@ def spill(
 ) -> Batches:
     """Align the documents ``(doc_id, text)``, and give a row whenever the buffer is full."""
     aligner, buffer = None, _Buffer()
-    for batch in sliced(batches, "text", limit=_SLICE_BYTES):
+    for batch in sliced(batches, "text"):
         aligner = aligner or Aligner(tokenizers)
         if buffer.records >= most_records or (buffer.documents + len(batch)) >> _PLACE_BITS:
             yield buffer.spilled(partitions)
             buffer = _Buffer()
         buffer.add(batch["doc_id"].to_numpy().copy(), aligner(batch["text"]))
+        # The remembered words outgrow their buffers with each slice, and Arrow would keep those.
+        pa.default_memory_pool().release_unused()
     if buffer.documents:
         yield buffer.spilled(partitions)
 
