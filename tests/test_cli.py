@@ -1,7 +1,12 @@
+from hourledger import cli
 from hourledger.catalog import all_jobs
 from hourledger.cli import main
 from hourledger.entities import PROJECTS
+from hourledger.plans.sending import plan_send
+from hourledger.remote.rehearsal import AcceptingTransport
+from hourledger.sinks.bucketed_tables import BucketedTables
 from hourledger.sinks.record_tables import RecordTables
+from hourledger.sources.tables import Tables
 from tests.small_firm import SOURCE, TABLES
 from tests.support import by_key, frame, write_tables
 
@@ -43,3 +48,27 @@ def test_a_stopped_sync_fails_the_command_until_it_is_told_to_go_on(spark, tmp_p
     assert main(command) == 1
     assert main([*command, "--skip-keyless"]) == 0
     assert RecordTables(spark, folder).read(PROJECTS).count() == 5
+
+
+def test_tables_can_be_bucketed_or_counted(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "firm", **TABLES)
+    command = ["sync-tables", "--source", data_dir, "--snapshot", data_dir, "--destination"]
+
+    assert main([*command, f"{tmp_path}/bucketed", "--buckets=2"]) == 0
+    assert BucketedTables(spark, f"{tmp_path}/bucketed").read(PROJECTS).count() == 6
+    counted = [*command, f"{tmp_path}/counted", "--control-totals"]
+    assert main(counted) == 1
+    assert main([*counted, f"--report={tmp_path}/report"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/report/control_totals").count() == 6
+
+
+def test_a_planned_run_is_sent_from_its_folder(spark, tmp_path, monkeypatch):
+    run = str(tmp_path / "run")
+    outbox = plan_send(Tables(spark, write_tables(tmp_path / "firm", **SOURCE)), run)
+    monkeypatch.setattr(cli, "WebTransport", lambda *settings: AcceptingTransport())
+    # The token and the address are made up for this test.
+    monkeypatch.setenv(cli.STORE_TOKEN, "not-a-real-token")
+    store = ["--store-url=https://store.invalid", "--clients-table=C", "--projects-table=P"]
+
+    assert main(["resume-store", *store, f"--run-folder={run}", "--interval-ms=0"]) == 0
+    assert outbox.answered().count() == 2
