@@ -189,9 +189,12 @@ def write_results(
     """Send a whole run and return each mutation's outcome. The stand-in refuses unset links."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "store-run")
     transport, pace = or_stand_in(transport, pace, LinkCheckingTransport())
-    store = RemoteStore(spark, tables.records, transport, folder, pace)
-    sync(spark, extract(tables), store, LENIENT)
-    return store.save_results().drop("call_no", "place", "payload")
+    source, store = extract(tables), RemoteStore(spark, tables.records, transport, folder, pace)
+    try:
+        sync(spark, source, store, LENIENT)
+    finally:
+        results = store.save_results()
+    return results.drop("call_no", "place", "payload")
 
 
 def isolate_rejected_records(

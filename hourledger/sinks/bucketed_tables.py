@@ -9,6 +9,7 @@ rows to the buckets, and merges each bucket into its next version in one task.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from hourledger.sinks.record_tables import new_records
 from hourledger.sinks.versions import MARK_SUCCESS, Versions
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.workspace import child_names, qualified
+from hourledger.workspace import child_names, exists, publish, qualified
 
 _BUCKETS = "buckets-"
 
@@ -42,13 +43,20 @@ class BucketedTables(Destination):
 
     @classmethod
     def create(cls, snapshot: Tables, folder: str, buckets: int | None = None) -> BucketedTables:
-        """Lay out a snapshot's records in a new folder, which shuffles them for the last time.
+        """Lay out the tables that ``folder`` lacks from a snapshot: their last shuffle.
 
-        One task handles a bucket, so choose enough of them for what the tables will grow to.
+        A table appears only once it is complete, so this can be repeated after a crash. One task
+        handles a bucket, so choose enough of them for what the tables will grow to.
         """
         tables, buckets = cls(snapshot.spark, folder), buckets or shuffle_partitions(snapshot.spark)
-        loads = [partial(tables._load, snapshot.records(e), e, buckets) for e in ENTITIES]
-        concurrently(snapshot.spark, *loads)
+        staging = cls(snapshot.spark, f"{folder}/staged/{uuid.uuid4().hex}")
+
+        def lay_out(entity: Entity) -> None:
+            if not exists(tables.spark, target := f"{folder}/{entity.table}"):
+                staging._load(snapshot.records(entity), entity, buckets)
+                publish(tables.spark, f"{staging.folder}/{entity.table}", target)
+
+        concurrently(snapshot.spark, *(partial(lay_out, entity) for entity in ENTITIES))
         return tables
 
     def read(self, entity: Entity) -> DataFrame:
@@ -90,6 +98,7 @@ class BucketedTables(Destination):
         self._store(picked.select(*records.columns, F.lit(KEEP).alias("action")), entity, buckets)
         idle = records.join(self.candidates(entity), "record_id", "left_anti")
         idle.write.parquet(self._idle_path(entity))
+        self.spark.sql(f"DROP TABLE {self.table_name(entity)}")
 
     def _merged(self, mutations: Mutations) -> DataFrame:
         entity, columns = mutations.entity, mutations.entity.value_columns

@@ -67,6 +67,18 @@ def test_the_options_of_a_run_work_as_on_plain_tables(spark, tmp_path):
     assert (stored(bucketed), reports) == (stored(plain), plain_reports)
 
 
+def test_a_first_run_that_crashed_is_simply_repeated(spark, tmp_path, monkeypatch):
+    firm, folder = write_tables(tmp_path / "firm", **TABLES), str(tmp_path / "bucketed")
+
+    def crash(*_):
+        raise OSError("the storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(BucketedTables, "_idle_path", crash)
+        sync_bucketed(spark, firm, folder, firm)
+    assert sync_bucketed(spark, firm, folder, firm)[0].read(CLIENTS).count() == 9
+
+
 def test_a_plan_delivered_twice_changes_nothing_more(spark, tmp_path):
     tables = Tables(spark, write_tables(tmp_path / "firm", **TABLES))
     destination = BucketedTables.create(tables, str(tmp_path / "bucketed"), buckets=2)
