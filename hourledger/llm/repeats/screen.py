@@ -17,17 +17,23 @@ from pyspark.sql import DataFrame
 from hourledger.llm.arrays import parcels, runs_of, unpack
 from hourledger.llm.repeats.corpus import Corpus
 from hourledger.llm.repeats.grams import Grams, gram_hashes, sliding_minimum
+from hourledger.llm.repeats.stripes import Overloaded
 from hourledger.workspace import pin
 
 _TEXT_PER_BUCKET = 32 << 20
+_MOST_BUCKET_BYTES = 64 << 20
 _MARKED = np.dtype([("mark", "<u8"), ("address", "<i8"), ("length", "<i4")])
+_MARKS = "bucket long, marks binary"
 _RANGES = "address long, length int"
 
 
 def possible_repeats(corpus: Corpus, window: int, gram: int) -> DataFrame:
     """Ranges ``(address, length)`` that hold the start of every window that occurs twice."""
     task = partial(_mark_windows, window, gram, corpus.buckets(_TEXT_PER_BUCKET))
-    marked = pin(corpus.texts().mapInArrow(task, "bucket long, marks binary"), "marks")
+    marked = pin(corpus.texts().mapInArrow(task, _MARKS), "marks")
+    if hot := Overloaded.among(marked.dropna(), "marks", _MOST_BUCKET_BYTES):
+        reduced = hot.striped(marked).groupBy("bucket", "stripe").applyInArrow(_reduced, _MARKS)
+        marked = hot.others(marked).union(pin(reduced, "marks"))
     nearby = marked.where("bucket IS NULL").mapInArrow(_all_ranges, _RANGES)
     elsewhere = marked.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_shared, _RANGES)
     return nearby.unionByName(elsewhere)
@@ -39,14 +45,10 @@ def _mark_windows(
     """Send each mark of a slice to its bucket once. Those that repeat within it need no bucket."""
     for batch in batches:
         for windows in Grams.of(batch, window).slices():
-            marked = _marked(windows, gram)
-            _, firsts, which, copies = np.unique(marked["mark"], True, True, True)
-            nearby = _joined(marked[copies[which] > 1])
+            nearby, sent = _each_mark_once(_marked(windows, gram))
             keys, marks = parcels(np.zeros(len(nearby), np.int64), nearby)
             yield pa.record_batch({"bucket": pa.nulls(len(keys), pa.int64()), "marks": marks})
 
-            sent = marked[firsts]
-            sent["length"][copies > 1] = 0
             bucket, marks = parcels(((sent["mark"] >> 8) % buckets).astype(np.int64), sent)
             yield pa.record_batch({"bucket": bucket, "marks": marks})
 
@@ -63,6 +65,19 @@ def _marked(windows: Grams, gram: int) -> np.ndarray:
     return marked
 
 
+def _each_mark_once(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges whose mark repeats here, and a record per mark, which keeps a lone range."""
+    _, firsts, which, copies = np.unique(marked["mark"], True, True, True)
+    sent = marked[firsts]
+    sent["length"][copies > 1] = 0
+    return _joined(marked[(copies[which] > 1) & (marked["length"] > 0)]), sent
+
+
+def _reduced(stripe: pa.Table) -> pa.Table:
+    parts = [part.tobytes() for part in _each_mark_once(unpack(stripe["marks"], _MARKED))]
+    return pa.table({"bucket": [None, stripe["bucket"][0].as_py()], "marks": parts})
+
+
 def _joined(marked: np.ndarray) -> np.ndarray:
     """Make one range of neighbours that touch."""
     heads, _ = runs_of(marked["address"] + marked["length"] - np.cumsum(marked["length"]))

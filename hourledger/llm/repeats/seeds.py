@@ -29,9 +29,11 @@ from hourledger.llm.arrays import (
 from hourledger.llm.repeats.corpus import Corpus
 from hourledger.llm.repeats.grams import Grams, gram_hashes, sliding_minimum
 from hourledger.llm.repeats.runs import RUN_LAYOUT, RUN_SCHEMA, Runs
+from hourledger.llm.repeats.stripes import Overloaded
 from hourledger.workspace import pin
 
 _TEXT_PER_BUCKET = 1 << 20
+_MOST_BUCKET_BYTES = 16 << 20
 _ROUTING_BYTES = 12
 _CROWDED_TIMES_MEAN = 3
 _MOST_CROWDED_BUCKETS = 100_000
@@ -49,9 +51,15 @@ def seed_ranks(corpus: Corpus, suffixes: DataFrame, depth: int) -> DataFrame:
     firsts = slices.where("data IS NOT NULL").drop("runs")
     route = partial(_route, depth, corpus.buckets(_TEXT_PER_BUCKET))
 
-    trial = firsts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(partial(route, []), _BUCKET_SCHEMA)
-    routed = firsts.mapInArrow(partial(route, _crowded_buckets(trial)), _BUCKET_SCHEMA)
-    between = routed.groupBy("bucket").applyInArrow(
+    sample = firsts.sample(_LOAD_SAMPLE, seed=0)
+    loads = _crowded_buckets(sample.mapInArrow(partial(route, []), _BUCKET_SCHEMA))
+    route = partial(route, list(loads))
+    trial, routed = (rows.mapInArrow(route, _BUCKET_SCHEMA) for rows in (sample, firsts))
+    most_sampled, groups = _MOST_BUCKET_BYTES * _LOAD_SAMPLE, routed.groupBy("bucket")
+    if max(loads.values(), default=0) > most_sampled:
+        if hot := Overloaded.among(trial, "data", most_sampled):
+            groups = _in_stripes(routed, hot, depth).groupBy("bucket", "stripe")
+    between = groups.applyInArrow(
         lambda bucket: _rank_bucket(depth, bucket), "slice long, runs binary"
     )
     within = slices.where("runs IS NOT NULL").select("slice", "runs", F.lit(True).alias("within"))
@@ -59,12 +67,25 @@ def seed_ranks(corpus: Corpus, suffixes: DataFrame, depth: int) -> DataFrame:
     return both.groupBy("slice").applyInArrow(_combine, RUN_SCHEMA)
 
 
-def _crowded_buckets(routed: DataFrame) -> list[int]:
-    """The buckets that a frequent substring fills. This only balances the tasks."""
+def _crowded_buckets(routed: DataFrame) -> dict[int, int]:
+    """The bytes in the buckets that a frequent substring fills. This only balances the tasks."""
     loads = pin(routed.groupBy("bucket").agg(F.sum(F.octet_length("data")).alias("load")), "loads")
     mean = loads.agg(F.avg("load")).first()[0] or 0
     crowded = loads.where(F.col("load") > _CROWDED_TIMES_MEAN * mean).orderBy(F.desc("load"))
-    return [row.bucket for row in crowded.take(_MOST_CROWDED_BUCKETS)]
+    return dict(crowded.take(_MOST_CROWDED_BUCKETS))
+
+
+def _in_stripes(routed: DataFrame, hot: Overloaded, depth: int) -> DataFrame:
+    """Add ``stripe``. Each stripe also gets its bucket's first grams, and so can rank by itself."""
+
+    def first_grams(rows: pa.Table) -> pa.Table:
+        return _first_grams(depth, rows)
+
+    striped = pin(hot.striped(routed), "stripes")
+    of_stripes = striped.groupBy("bucket", "stripe").applyInArrow(first_grams, _BUCKET_SCHEMA)
+    of_buckets = of_stripes.groupBy("bucket").applyInArrow(first_grams, _BUCKET_SCHEMA)
+    unsplit = hot.others(routed).withColumn("stripe", F.lit(0))
+    return unsplit.union(striped).union(hot.in_every_stripe(pin(of_buckets, "first-grams")))
 
 
 def _rank_slices(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +155,32 @@ def _by_bucket(grams: Grams, buckets: int, crowded: list[int]) -> tuple[Grams, n
 
 
 def _rank_bucket(depth: int, bucket: pa.Table) -> pa.Table:
-    segments = unpack(bucket["segments"], _SEGMENT)
-    data, _ = byte_view(bucket["data"])
+    origin, runs, rank = _matched(depth, bucket)
+    later = rank != runs.address
+    records = Runs(runs.address[later], runs.count[later], rank[later]).records()
+    slices, packed = parcels(origin[later], records)
+    return pa.table({"slice": slices, "runs": packed})
+
+
+def _first_grams(depth: int, rows: pa.Table) -> pa.Table:
+    """Rows of one bucket as a single row, with only the first of equal grams."""
+    origin, runs, rank = _matched(depth, rows)
+    is_first = rank == runs.address
+    firsts = runs.take(is_first).compacted()
+    segments = np.rec.fromarrays([firsts.address, firsts.count, origin[is_first]], _SEGMENT)
+    parcel = {"segments": [segments.tobytes()], "data": [firsts.data.tobytes()]}
+    return pa.table({"bucket": rows["bucket"][:1], **parcel})
+
+
+def _matched(depth: int, rows: pa.Table) -> tuple[np.ndarray, Grams, np.ndarray]:
+    """``first_occurrences`` of routed grams, with the slice that each run came from."""
+    segments = unpack(rows["segments"], _SEGMENT)
+    data, _ = byte_view(rows["data"])
     start = offsets_of(segments["count"] + (depth - 1))[:-1]
     grams = Grams(data, depth, start, segments["address"], segments["count"])
     order = np.argsort(grams.address)
     segment, runs, rank = grams.take(order).first_occurrences()
-    later = rank != runs.address
-    records = Runs(runs.address[later], runs.count[later], rank[later]).records()
-    slices, packed = parcels(segments["slice"][order[segment[later]]], records)
-    return pa.table({"slice": slices, "runs": packed})
+    return segments["slice"][order[segment]], runs, rank
 
 
 def _combine(one_slice: pa.Table) -> pa.Table:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourledger.llm.queries import repeated_passages
-from hourledger.llm.repeats import grams, kept_bytes, mark_repeats, remove_repeats, seeds
+from hourledger.llm.repeats import grams, kept_bytes, mark_repeats, remove_repeats, screen, seeds
+from hourledger.llm.repeats.stripes import Overloaded
 from tests.llm.corpora import documents, prose, sample_rows
-from tests.support import by_key, rows_of, sample_dir
+from tests.support import by_key, rows_of, sample_dir, session_with
 
 
 def spans_by_brute_force(texts, window):
@@ -69,6 +70,26 @@ def test_copies_overlaps_long_texts_and_far_apart_ids(spark):
     assert_right_spans(spark, texts, 100, 32)
 
 
+def test_a_passage_in_every_slice_is_spread_over_stripes(spark, monkeypatch):
+    random, stripe, spread = Random(2), Overloaded.striped, {}
+    passage = prose(random, 12)
+    texts = {doc_id: f"{prose(random, 4)} {passage} {prose(random, 4)}" for doc_id in range(300)}
+
+    def watched(hot, rows):
+        sizes = stripe(hot, rows).groupBy("bucket", "stripe").count()
+        spread[rows.columns[-1]] = sizes.agg(F.max("count")).first()[0]
+        return stripe(hot, rows)
+
+    monkeypatch.setattr(Overloaded, "striped", watched)
+    monkeypatch.setattr(screen, "_MOST_BUCKET_BYTES", 1000)
+    monkeypatch.setattr(seeds, "_MOST_BUCKET_BYTES", 2000)
+    monkeypatch.setattr(seeds, "_LOAD_SAMPLE", 0.5)
+    # Each document is then a slice of its own.
+    one_by_one = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    assert_right_spans(one_by_one, texts, 40, 32)
+    assert spread.keys() == {"marks", "data"} and max(spread.values()) < len(texts) / 3
+
+
 def test_cut_texts_stay_valid_and_odd_rows_are_settled(spark):
     # "é" and "è" share their first byte, and "é" and "ĩ" their last.
     rows = [(1, "é12345678é"), (2, "aĩ12345678èz"), (3, None), (None, "gone"), (4, "b"), (4, "a")]
