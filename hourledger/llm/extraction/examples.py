@@ -54,6 +54,7 @@ _LAYOUTS = (
     "{menu}<div>{H1}{DIV}{DIV}{H2}{DIV}{DIV}<div {plain}>{prose}{prose}</div></div>{aside}",
     "<article>{H1}{DIV}{DIV}{DIV}<div {plain}>{line}</div>{DIV}</article>{footer}",
     "<nav>{menu}</nav>{aside}<footer>{prose}</footer>",
+    "{menu}<div>{H1}{TEXT}<p>{LONG} © {LONG}</p>{TEXT}</div>{legal}",
 )
 _PAGES_PER_LAYOUT = 24
 _FIELD = re.compile(r"\{(\w+)\}")
