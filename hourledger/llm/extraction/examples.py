@@ -55,6 +55,8 @@ _LAYOUTS = (
     "<article>{H1}{DIV}{DIV}{DIV}<div {plain}>{line}</div>{DIV}</article>{footer}",
     "<nav>{menu}</nav>{aside}<footer>{prose}</footer>",
     "{menu}<div>{H1}{TEXT}<p>{LONG} © {LONG}</p>{TEXT}</div>{legal}",
+    "<article>{H1}<div>{LONG} {LONG}</div>{PROSE}{TEXT}{TEXT}</article>{legal}",
+    "<div>{H1}{TEXT}{TEXT}<div {vague}>{LONG} {LONG}</div>{TEXT}</div>{footer}",
 )
 _PAGES_PER_LAYOUT = 24
 _FIELD = re.compile(r"\{(\w+)\}")

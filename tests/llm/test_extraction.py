@@ -70,6 +70,7 @@ CASES = [
     (f"<article>{HEADLINE}<p>{FIRST}<div class=reklam>Half price today</div><p>{SECOND}", MAIN),
     (f"{MENU}{STORY}<p>&copy; 2024 The Coast Courier. All rights reserved.", MAIN),
     (f"{MENU}{STORY}<p>{OTHER} © {FIRST}", f"{MAIN}\n{OTHER} © {FIRST}"),
+    (f"<article>{STORY}<div>{OTHER}</div><div><p>Half price today</div>", f"{MAIN}\n{OTHER}"),
     (f"<article>{STORY.replace('Monday', '<week-day>Monday</week-day>')}", MAIN),
     (f"<article><p>&#{'9' * 5000};", "�"),
     ("<article>" + f"<div><p>{FIRST}" * 20_000, "\n".join([FIRST] * 20_000)),
