@@ -75,7 +75,10 @@ def _run_job(given: argparse.Namespace) -> None:
 def _run_stream(given: argparse.Namespace) -> None:
     spark = build_session()
     job = all_streams()[given.job].over(Tables(spark, given.data), given.folder)
-    streams = [read_feed(spark, table, f"{given.inbox}/{table}") for table in job.feeds]
+    streams = [
+        read_feed(spark, table, f"{given.inbox}/{table}", text_ids=given.text_ids)
+        for table in job.feeds
+    ]
     job.start(*streams, every=given.every).awaitTermination()
     if given.output:
         job.result().write.parquet(given.output)
@@ -197,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--data", required=True, help="the folder of the tables that stay fixed")
     add("--inbox", required=True, help="where files land, in a subfolder named for their table")
     add("--folder", required=True, help="the folder that keeps the job's tables and progress")
+    add("--text-ids", action="store_true", help="the files that land keep their ids as text")
     add("--every", help="keep running, as in '1 minute'; else stop once caught up")
     add("--output", help="a new folder for the job's result once it has caught up")
 

@@ -120,3 +120,8 @@ def source_type(table: str, column: str, stored: DataType) -> DataType:
     is_synced = column in SYNCED_COLUMNS.get(table, ())
     is_fed_id = any(table == feed and column in ids.values() for feed, ids in FEEDS.values())
     return stored if (is_synced or is_fed_id) and (is_text_id or is_decimal_amount) else declared
+
+
+def with_text_ids(table: str) -> StructType:
+    """The table's schema where the source keeps its ids as text."""
+    return _schema(**{name: source_type(table, name, _TEXT) for name in SCHEMAS[table].names})

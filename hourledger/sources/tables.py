@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,18 +47,9 @@ class Tables:
         return self.read(entity.table)
 
     def changes_to(self, table: str) -> DataFrame:
-        """The feed of a source table, with its ids as text wherever the table has them so.
-
-        Spark would compare a text with a number as numbers, and so take '035' for 35.
-        """
+        """The feed of a source table, with its ids as text wherever the table has them so."""
         name, ids = FEEDS[table]
-        feed, kinds = self.read(name), dict(self.read(table).dtypes)
-        for own, fed in ids.items():
-            if kinds[own] == "string":
-                feed = feed.withColumn(fed, key_text(fed))
-            elif dict(feed.dtypes)[fed] == "string":
-                raise SchemaMismatch(f"{name}.{fed} is text but {table}.{own} is not")
-        return feed
+        return with_source_ids(self.read(name), name, self.read(table), ids)
 
     @property
     def clients(self) -> DataFrame:
@@ -128,6 +120,22 @@ class Tables:
         return StructType([StructField(name, kind) for name, kind in kinds.items()])
 
 
+def with_source_ids(
+    feed: DataFrame, name: str, source: DataFrame, ids: Mapping[str, str]
+) -> DataFrame:
+    """The ``feed`` with text ids wherever ``source`` has them. ``ids`` gives the feed's names.
+
+    Spark would compare a text with a number as numbers, and so take '035' for 35. For the same
+    reason a text id is refused where the source has a number.
+    """
+    for own, fed in ids.items():
+        if dict(source.dtypes)[own] == "string":
+            feed = feed.withColumn(fed, key_text(fed))
+        elif dict(feed.dtypes)[fed] == "string":
+            raise SchemaMismatch(f"{name}.{fed} is text but the source's {own} is not")
+    return feed
+
+
 def _reads_as(stored: DataType, wanted: DataType) -> bool:
     names = stored.simpleString(), wanted.simpleString()
     widenings = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}

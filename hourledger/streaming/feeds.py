@@ -15,7 +15,7 @@ from hourledger.operators.latest import earliest
 from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, drop_copies, each_increment, replay
+from hourledger.streaming.job import StreamJob, drop_copies, each_increment, ids_like, replay
 from hourledger.streaming.totals import CHANGE_COLUMNS
 from hourledger.workspace import empty_table, exists, output_folder, save
 
@@ -85,7 +85,11 @@ class ChangeLanding(StreamJob):
         nothing = self._dated(empty_table(self.spark, SCHEMAS["entry_changes"]))
         if not exists(self.spark, self.path):
             return nothing
-        return self.spark.read.schema(nothing.schema).parquet(self.path)
+        if self.spark.read.schema(nothing.schema).parquet(self.path).isEmpty():
+            return nothing
+        # Only the files tell whether the ids came as numbers or as text.
+        stored = self._dated(self.spark.read.parquet(self.path))
+        return self.spark.read.schema(stored.schema).parquet(self.path)
 
     @staticmethod
     def _dated(changes: DataFrame) -> DataFrame:
@@ -98,12 +102,13 @@ class EntriesWithProjects(StreamJob):
     A project appears in the fixed table ``projects``, or else with its earliest loaded change.
     An entry may wait without limit, and is released anew should an earlier change of its project
     turn up. A stream-stream join can do neither, so both sides are kept as tables.
+    ``entry_id_type`` is ``string`` for a source that keeps the ids of its entries as text.
     """
 
     feeds = ("entry_changes", "project_changes")
     _ENTRY = ("change_id", "entry_id", "project_id", "loaded_at")
 
-    def __init__(self, folder: str, projects: DataFrame):
+    def __init__(self, folder: str, projects: DataFrame, entry_id_type: str = "long"):
         super().__init__(folder)
         # Null sorts first, so no change is ever earlier than a row of the fixed table.
         fixed = projects.select(
@@ -114,19 +119,23 @@ class EntriesWithProjects(StreamJob):
         )
         no_entries = empty_table(
             projects.sparkSession,
-            "change_id long, entry_id long, project_id long, loaded_at timestamp_ntz, "
+            f"change_id long, entry_id {entry_id_type}, project_id long, loaded_at timestamp_ntz, "
             "client_id long, released_at timestamp_ntz",
         )
+        no_entries = ids_like(no_entries, fixed, "project_id", "client_id")
+        self._ids = no_entries.select("entry_id", "project_id", "client_id")
         project = ["project_id"]
         self.arrivals = KeyedTable(f"{folder}/projects", project, fixed, found_by=project)
         self.entries = KeyedTable(f"{folder}/entries", ["change_id"], no_entries, found_by=project)
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
-        return cls(folder, tables.projects)
+        return cls(folder, tables.projects, dict(tables.entries.dtypes)["id"])
 
     def writer(self, entry_changes: DataFrame, project_changes: DataFrame) -> DataStreamWriter:
         live = ~F.col("is_deleted") & F.col("project_id").isNotNull()
+        entry_changes = ids_like(entry_changes, self._ids, "entry_id", "project_id")
+        project_changes = ids_like(project_changes, self._ids, "project_id", "client_id")
         entries = entry_changes.where(live).select(*self._ENTRY)
         projects = project_changes.where(live).select(*self.arrivals.columns)
         both = entries.unionByName(projects, allowMissingColumns=True)

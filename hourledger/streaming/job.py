@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hourledger.sources.schemas import SCHEMAS
-from hourledger.sources.tables import Tables
+from hourledger.sources.schemas import SCHEMAS, with_text_ids
+from hourledger.sources.tables import Tables, with_source_ids
 from hourledger.workspace import exists, new_folder, publish, scratch
 
 _COPY_SPREAD = 64
@@ -61,12 +61,20 @@ def each_increment(
     return stream.writeStream.foreachBatch(apply_in_scratch)
 
 
-def read_feed(spark: SparkSession, table: str, folder: str, max_bytes: int = 2**36) -> DataFrame:
+def read_feed(
+    spark: SparkSession, table: str, folder: str, max_bytes: int = 2**36, text_ids: bool = False
+) -> DataFrame:
     """Stream the parquet files that land in ``folder``, at most ``max_bytes`` per increment."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes)
+    schema = with_text_ids(table) if text_ids else SCHEMAS[table]
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     return reader.option("recursiveFileLookup", "true").parquet(folder)
 
 
+def ids_like(stream: DataFrame, fixed: DataFrame, *ids: str) -> DataFrame:
+    """The stream with its ``ids`` in the types of the fixed table that it will meet."""
+    return with_source_ids(stream, "stream", fixed, dict(zip(ids, ids)))
+
+
 def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame:
     """Feed landed tables to a job as streams, and return its result.
 

@@ -38,7 +38,7 @@ from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sinks.record_tables import RecordTables, new_records
 from hourledger.sinks.versions import Versions
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, each_increment, replay
+from hourledger.streaming.job import StreamJob, each_increment, ids_like, replay
 from hourledger.streaming.totals import CHANGE_COLUMNS, CorrectedTotals
 from hourledger.workspace import output_folder
 
@@ -145,6 +145,7 @@ class ProjectSync(_RecordSync):
         self, folder: str, project_records: DataFrame, clients: DataFrame, client_records: DataFrame
     ):
         super().__init__(folder, PROJECT_DETAILS, project_records)
+        self._ids = clients.select(F.col("id").alias("client_id"))
         self.clients = KeyedTable(f"{folder}/clients", ["id"], clients.select("id"), ["id"])
         self.client_records = _record_table(f"{folder}/client-records", client_records, CLIENTS)
 
@@ -161,7 +162,7 @@ class ProjectSync(_RecordSync):
             "created_at",
             F.col("change_id").alias("last_change_id"),
         )
-        return each_increment(states, self.apply)
+        return each_increment(ids_like(states, self._ids, "client_id"), self.apply)
 
     def apply(self, states: DataFrame, step: int) -> None:
         named = states.select(F.col("client_id").alias("id")).distinct()

@@ -33,7 +33,7 @@ from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sinks.ledger import Ledger
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
-from hourledger.streaming.job import StreamJob, each_increment, replay
+from hourledger.streaming.job import StreamJob, each_increment, ids_like, replay
 from hourledger.workspace import cached, empty_table, output_folder, pin
 
 CHANGE_COLUMNS = ("change_id", "entry_id", "is_deleted", *PRICING_COLUMNS)
@@ -78,14 +78,14 @@ class ProjectTotals(StreamJob):
         super().__init__(folder)
         self.projects = projects
         no_entries = empty_table(projects.sparkSession, SCHEMAS["time_entries"])
-        self.totals = KeyedTable(f"{folder}/totals", ["project_id"], project_totals(no_entries))
+        self.totals = KeyedTable(f"{folder}/totals", _PROJECT, self._per_project(no_entries))
 
     @classmethod
     def over(cls, tables: Tables, folder: str) -> Self:
         return cls(folder, synced_projects(tables.projects, tables.clients))
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        moved = project_totals(entries).writeStream.outputMode("update")
+        moved = self._per_project(entries).writeStream.outputMode("update")
         return moved.foreachBatch(self.totals.upsert)
 
     def result(self) -> DataFrame:
@@ -93,6 +93,9 @@ class ProjectTotals(StreamJob):
         projects = self.projects.select("project_id", "client_id", "project_name")
         return projects.join(totals, "project_id", "left").fillna({"entries": 0})
 
+    def _per_project(self, entries: DataFrame) -> DataFrame:
+        return project_totals(ids_like(entries, self.projects, "project_id"))
+
 
 class DailyTotals(StreamJob):
     """Sums a stream of new time entries per client and booking day.
@@ -106,6 +109,7 @@ class DailyTotals(StreamJob):
 
     def __init__(self, folder: str, owners: DataFrame):
         super().__init__(folder)
+        self._ids = owners.select("project_id")
         self.owners = KeyedTable(f"{folder}/owners", _PROJECT, owners, found_by=_PROJECT)
         no_entries = empty_table(owners.sparkSession, SCHEMAS["time_entries"])
         no_days = self._per_client(self._per_project(no_entries).join(owners, "project_id"))
@@ -131,7 +135,7 @@ class DailyTotals(StreamJob):
 
     def _per_project(self, entries: DataFrame) -> DataFrame:
         day = F.col("created_at").cast("date").alias("booked_date")
-        return entries.groupBy("project_id", day).agg(*entry_sums())
+        return ids_like(entries, self._ids, "project_id").groupBy("project_id", day).agg(*entry_sums())
 
     def _per_client(self, subtotals: DataFrame) -> DataFrame:
         return subtotals.groupBy(*self._KEY).agg(*sums_of("entries", *MEASURES))
@@ -152,6 +156,7 @@ class CorrectedTotals(StreamJob):
         self.ledger = Ledger(f"{folder}/balances", opening_balances(entries), many_steps=True)
         nothing = F.when(F.lit(False), F.struct(*CONTRIBUTION))
         first_versions = entry_versions(entries).withColumn("replaced", nothing)
+        self._ids = first_versions.select("entry_id", "project_id")
         self.versions = KeyedTable(f"{folder}/versions", _ENTRY, first_versions, found_by=_ENTRY)
 
     @classmethod
@@ -159,7 +164,8 @@ class CorrectedTotals(StreamJob):
         return cls(folder, tables.entries)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return each_increment(change_versions(changes), self.correct)
+        versions = change_versions(ids_like(changes, self._ids, "entry_id", "project_id"))
+        return each_increment(versions, self.correct)
 
     def correct(self, versions: DataFrame, step: int) -> DataFrame:
         """Apply one increment, and return the new balances of the projects that it touched."""

@@ -12,6 +12,8 @@ from hourledger.errors import SchemaMismatch
 from hourledger.sources.repair import repair_snapshot
 from hourledger.sources.schemas import SCHEMAS
 from hourledger.sources.tables import Tables
+from hourledger.streaming.job import read_feed
+from hourledger.streaming.totals import CorrectedTotals
 from tests.support import arrow_table, rows_of, write_tables
 
 IDS = ["#10", "035", "35"]
@@ -26,6 +28,17 @@ ID_COLUMNS = {
     "full_sync_restart": ["source_id"],
     "totals_reconciliation": ["client_id"],
 }
+STREAMED_ID_COLUMNS = {
+    "stream_totals_sync": ["project_id"],
+    "stream_project_sync": ["project_id", "client_id"],
+    "stream_entries_with_projects": ["entry_id", "project_id", "client_id"],
+    "stream_corrected_financials": ["project_id"],
+    "stream_client_sync": ["client_id"],
+    "stream_daily_totals": ["client_id"],
+    "stream_project_financials": ["project_id", "client_id"],
+    "stream_change_landing": ["entry_id", "project_id"],
+}
+NOON = datetime(2025, 1, 10, 12)
 
 
 def write_with_text_ids(folder, **tables):
@@ -97,3 +110,70 @@ def test_a_snapshot_with_text_ids_is_repaired(spark, tmp_path):
     repair = repair_snapshot(old, new.read, str(tmp_path / "repaired"))
     assert rows_of(repair.snapshot.clients, "id", "name") == list(zip(IDS, "axc"))
     assert rows_of(repair.report)[0] == ("src_clients", 3, 1, 1)
+
+
+@pytest.fixture(scope="module")
+def streamed(spark, tmp_path_factory):
+    """Project number n starts with a cost of n, which the feed makes ten times as much."""
+    numbered = list(enumerate(IDS, 1))
+    delivery = {"is_deleted": False, "changed_at": NOON, "loaded_at": NOON}
+    booking = {"cost_rate": 1.0, "created_at": NOON}
+    data_dir = write_with_text_ids(
+        tmp_path_factory.mktemp("streamed-text-ids"),
+        src_clients=[(key, "Client", True) for key in IDS],
+        src_projects=[(key, "Project", True, key) for key in IDS],
+        time_entries=[booking | {"id": key, "project_id": key, "hours": n} for n, key in numbered],
+        entry_changes=[
+            booking | delivery | dict(change_id=n, entry_id=key, project_id=key, hours=10 * n)
+            for n, key in numbered
+        ],
+        project_changes=[
+            delivery | {"change_id": n, "project_id": key, "client_id": key} for n, key in numbered
+        ],
+        dest_clients=[("recC", 0, True, "35")],
+        dest_projects=[("recP", 0, True, "035")],
+    )
+    jobs = all_jobs()
+    with ThreadPoolExecutor(len(STREAMED_ID_COLUMNS)) as pool:
+        yield {name: pool.submit(jobs[name], spark, data_dir) for name in STREAMED_ID_COLUMNS}
+
+
+@pytest.mark.parametrize("name", STREAMED_ID_COLUMNS)
+def test_streamed_ids_come_back_unchanged_and_once_each(streamed, name):
+    columns = STREAMED_ID_COLUMNS[name]
+    assert rows_of(streamed[name].result(), *columns) == [(key,) * len(columns) for key in IDS]
+
+
+@pytest.mark.parametrize(
+    "name, key, costs",
+    [
+        ("stream_project_financials", "project_id", [1, 2, 3]),
+        ("stream_daily_totals", "client_id", [1, 2, 3]),
+        ("stream_corrected_financials", "project_id", [10, 20, 30]),
+        ("stream_totals_sync", "project_id", [10, 20, 30]),
+    ],
+)
+def test_streamed_money_stays_with_its_own_id(streamed, name, key, costs):
+    assert rows_of(streamed[name].result(), key, "total_cost") == list(zip(IDS, costs))
+
+
+@pytest.mark.parametrize("changed", ["35", 35], ids=["text feed", "number feed"])
+def test_a_streamed_change_corrects_only_the_entry_of_its_own_id(spark, tmp_path, changed):
+    entries = [(key, key, 1.0, 1.0) for key in IDS]
+    tables = Tables(spark, write_with_text_ids(tmp_path / "source", time_entries=entries))
+    text_ids, inbox = isinstance(changed, str), tmp_path / "inbox"
+    inbox.mkdir()
+    changes = read_feed(spark, "entry_changes", str(inbox), text_ids=text_ids)
+    change = (1, changed, False, changed, 5.0, 1.0)
+    pq.write_table(arrow_table(changes.schema, [change]), inbox / "0.parquet")
+
+    job = CorrectedTotals.over(tables, str(tmp_path / "job"))
+    job.start(changes).awaitTermination()
+    assert rows_of(job.result(), "project_id", "total_cost") == list(zip(IDS, [1, 1, 5]))
+
+
+def test_a_text_stream_is_refused_for_a_source_of_numbers(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "source"))
+    job = CorrectedTotals.over(tables, str(tmp_path / "job"))
+    with pytest.raises(SchemaMismatch, match="stream.entry_id is text"):
+        job.start(read_feed(spark, "entry_changes", str(tmp_path), text_ids=True))
