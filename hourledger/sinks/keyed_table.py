@@ -24,7 +24,8 @@ class KeyedTable:
 
     A step stores only its own rows, except that every ``compact_every``-th folds all earlier
     steps in. A step must be computed from ``read(before=step)``: a retry then replaces its earlier
-    attempt, which gives a stream exactly-once results.
+    attempt, which gives a stream exactly-once results. A running job removes its folded steps at
+    the next fold, so a read stays valid for ``compact_every`` more steps at least.
 
     ``found_by`` names columns that an upsert never changes, and that rows are looked up by. The
     steps, and a copy of ``initial`` made when the folder is new, are then partitioned by a hash of
@@ -44,7 +45,7 @@ class KeyedTable:
         self._spark = initial.sparkSession
         self._found_by = list(found_by)
         self._initial = self._stamped(initial, -1)
-        self._versions = Versions(self._spark, f"{folder}/steps")
+        self._versions = Versions(self._spark, f"{folder}/steps", tidy=True)
         self._compact_every = compact_every
         if found_by:
             copies = Versions(self._spark, f"{folder}/initial")

@@ -2,8 +2,8 @@
 
 Plain parquet cannot be changed in place, and a job that is killed midway leaves half a folder.
 So every attempt writes a folder of its own, and only one with Spark's success marker counts.
-One job at a time may write. Nothing is removed here, but no new reader needs the folders that
-are older than the newest finished whole version.
+One job at a time may write. No new reader needs the folders that are older than the newest
+finished whole version.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourledger.workspace import child_names, exists
+from hourledger.workspace import OwnTables, child_names, exists
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -24,16 +24,24 @@ _VERSIONS_PER_SHELF = 100
 
 
 class Versions:
-    """The versions of one table. A *whole* one supersedes all before it; a *part* adds to them."""
+    """The versions of one table. A *whole* one supersedes all before it; a *part* adds to them.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``tidy``, writing a whole version removes the older ones that this object wrote, but for
+    those that a retry of it would read. What earlier runs wrote always stays.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tidy: bool = False):
         self.spark = spark
         self.folder = folder
+        self._tidy = tidy
+        self._written = OwnTables(spark)
 
     def write(self, rows: DataFrame, number: int, *partition_by: str, whole: bool) -> str:
         """Store a version and return its path. Storing a number again replaces that version."""
         path = self.new_path(number, whole=whole)
-        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
+        self._written.write(rows, path, *partition_by, **MARK_SUCCESS)
+        if whole and self._tidy:
+            self._written.keep_only([path, *self.current(before=number)])
         return path
 
     def new_path(self, number: int, *, whole: bool) -> str:

@@ -82,7 +82,7 @@ class _RecordSync(StreamJob):
         )
         self.records = _record_table(f"{folder}/records", untouched, entity)
         # Version n holds the greatest scan position before step n.
-        self._scan_ends = Versions(records.sparkSession, f"{folder}/scan-ends")
+        self._scan_ends = Versions(records.sparkSession, f"{folder}/scan-ends", tidy=True)
         if not self._scan_ends.current():
             self._note_scan_end(records, 0)
 

@@ -1,8 +1,8 @@
 """The shared folder that holds intermediate tables, and small file system helpers.
 
 Lineage is cut by writing parquet below ``spark.checkpoint.dir``, so that a lost executor costs
-only its running tasks. Nothing here overwrites a file, and only ``scratch`` removes any: the
-folder that it made itself.
+only its running tasks. Nothing here overwrites a file. Only ``scratch`` and ``OwnTables`` remove
+any, and only the folders that they made themselves.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -82,6 +82,24 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
         system.delete(path, True)
 
 
+class OwnTables:
+    """Writes tables to new folders and remembers those, so that it can remove them and no other."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def write(self, rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
+        rows.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(path)
+        self._made.add(path)
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        for made in self._made.difference(needed):
+            system, path = _resolve(self._spark, made)
+            system.delete(path, True)
+            self._made.remove(made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a moment. What a lost one held is computed again."""

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from hourledger.session import concurrently
 from hourledger.sinks.keyed_table import KeyedTable
 from hourledger.sinks.versions import Versions
-from hourledger.workspace import exists, pin, save, scratch, shared_root
+from hourledger.workspace import OwnTables, exists, pin, save, scratch, shared_root
 from tests.support import frame, rows_of
 
 
@@ -90,3 +90,27 @@ def test_a_retried_step_replaces_its_earlier_attempt(pairs, tmp_path):
     table.upsert(pairs((1, "lost attempt"), (2, "lost attempt")), 0)
     table.upsert(pairs((1, "retry")), 0)
     assert rows_of(table.read()) == [(1, "retry")]
+
+
+def test_a_long_run_removes_its_superseded_steps_and_can_still_retry(pairs, tmp_path):
+    def stored_steps():
+        return sorted(int(path.name[1:9]) for path in tmp_path.glob("steps/*/v*"))
+
+    earlier_run, table = (KeyedTable(str(tmp_path), ["key"], pairs(), (), 3) for _ in range(2))
+    earlier_run.upsert(pairs((0, "first")), 0)
+    for step in range(1, 9):
+        table.upsert(pairs((step, "first")), step)
+    assert stored_steps() == [0, 5, 6, 7, 8]
+
+    table.upsert(pairs((8, "retry")), 8)
+    assert stored_steps() == [0, 5, 6, 7, 8]
+    assert rows_of(table.read()) == [*((step, "first") for step in range(8)), (8, "retry")]
+
+
+def test_a_folder_that_was_there_before_is_never_taken_for_ones_own(spark, tmp_path):
+    (tmp_path / "precious").write_text("keep")
+    written = OwnTables(spark)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        written.write(spark.range(1), str(tmp_path))
+    written.keep_only([])
+    assert (tmp_path / "precious").read_text() == "keep"
