@@ -57,6 +57,11 @@ def quotient_up(dividend: Column, divisor: int) -> Column:
     return quotient(dividend + (divisor - 1), divisor)
 
 
+def scan_task_bytes(spark: SparkSession) -> int:
+    """How much the session lets one task read from files."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Like ``scratch``, and each step's shuffle files are freed as soon as it has been stored."""

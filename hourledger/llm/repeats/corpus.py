@@ -8,10 +8,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourledger.llm.arrays import numbers, whole_groups
+from hourledger.llm.frames import scan_task_bytes
 from hourledger.llm.words import text_or_empty
 from hourledger.operators.ordering import with_position
 from hourledger.session import shuffle_partitions
@@ -71,6 +72,18 @@ class Corpus:
         least = _LEAST_BUCKETS_PER_PARTITION * shuffle_partitions(self._texts.sparkSession)
         return max(least, math.ceil(self.total_bytes / bytes_each))
 
+    def dealt(self, rows: DataFrame, *keys: str, times_text: float) -> GroupedData:
+        """Group rows by numbered ``keys``, and deal the groups out to the tasks in turn.
+
+        A task gets only a few groups, so hashing would give some twice their share. The rows
+        weigh about ``times_text`` as much as the corpus, which sets how many tasks there are.
+        """
+        spark = rows.sparkSession
+        needed = math.ceil(self.total_bytes * times_text / scan_task_bytes(spark))
+        tasks = max(shuffle_partitions(spark), needed)
+        turn = F.pmod(sum(map(F.col, keys)), F.lit(tasks)).cast("int")
+        return rows.withColumn("turn", turn).repartitionById(tasks, "turn").groupBy("turn", *keys)
+
     def in_text_order(self, rows: DataFrame, task: Task, schema: str) -> DataFrame:
         """Run ``task`` over rows sorted by ``address``, with each ``document`` in one partition."""
         placed = rows.withColumn("document", self.document_of("address"))

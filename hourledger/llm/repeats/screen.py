@@ -35,8 +35,8 @@ def possible_repeats(corpus: Corpus, window: int, gram: int) -> DataFrame:
         reduced = hot.striped(marked).groupBy("bucket", "stripe").applyInArrow(_reduced, _MARKS)
         marked = hot.others(marked).union(pin(reduced, "marks"))
     nearby = marked.where("bucket IS NULL").mapInArrow(_all_ranges, _RANGES)
-    elsewhere = marked.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_shared, _RANGES)
-    return nearby.unionByName(elsewhere)
+    buckets = corpus.dealt(marked.where("bucket IS NOT NULL"), "bucket", times_text=1)
+    return nearby.unionByName(buckets.applyInArrow(_shared, _RANGES))
 
 
 def _mark_windows(

@@ -35,6 +35,8 @@ from hourledger.workspace import pin
 _TEXT_PER_BUCKET = 1 << 20
 _MOST_BUCKET_BYTES = 16 << 20
 _ROUTING_BYTES = 12
+# Each routed piece repeats the end of the piece before it, and carries its address.
+_ROUTED_TIMES_TEXT = 2
 _CROWDED_TIMES_MEAN = 3
 _MOST_CROWDED_BUCKETS = 100_000
 _LOAD_SAMPLE = 0.05
@@ -55,11 +57,11 @@ def seed_ranks(corpus: Corpus, suffixes: DataFrame, depth: int) -> DataFrame:
     loads = _crowded_buckets(sample.mapInArrow(partial(route, []), _BUCKET_SCHEMA))
     route = partial(route, list(loads))
     trial, routed = (rows.mapInArrow(route, _BUCKET_SCHEMA) for rows in (sample, firsts))
-    most_sampled, groups = _MOST_BUCKET_BYTES * _LOAD_SAMPLE, routed.groupBy("bucket")
+    most_sampled, keys = _MOST_BUCKET_BYTES * _LOAD_SAMPLE, ["bucket"]
     if max(loads.values(), default=0) > most_sampled:
         if hot := Overloaded.among(trial, "data", most_sampled):
-            groups = _in_stripes(routed, hot, depth).groupBy("bucket", "stripe")
-    between = groups.applyInArrow(
+            routed, keys = _in_stripes(routed, hot, depth), ["bucket", "stripe"]
+    between = corpus.dealt(routed, *keys, times_text=_ROUTED_TIMES_TEXT).applyInArrow(
         lambda bucket: _rank_bucket(depth, bucket), "slice long, runs binary"
     )
     within = slices.where("runs IS NOT NULL").select("slice", "runs", F.lit(True).alias("within"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hourledger.llm.queries import repeated_passages
 from hourledger.llm.repeats import grams, kept_bytes, mark_repeats, remove_repeats, screen, seeds
+from hourledger.llm.repeats.corpus import Corpus
 from hourledger.llm.repeats.stripes import Overloaded
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import by_key, rows_of, sample_dir, session_with
@@ -135,3 +136,14 @@ def test_the_sample_documents(spark):
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert rows_of(repeated_passages(spark, sample_dir("sf0.001"))) == expected
+
+
+def test_buckets_are_dealt_evenly_to_as_many_tasks_as_the_corpus_needs(spark):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    corpus = Corpus(documents(session, [(1, "x" * 6000)]))
+    rows = session.range(480).selectExpr("id % 48 AS bucket")
+    buckets = corpus.dealt(rows, "bucket", times_text=2).applyInArrow(
+        lambda bucket: bucket.select(["bucket"]).slice(0, 1), "bucket long"
+    )
+    per_task = buckets.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(per_task) == [(task, 4) for task in range(12)]
