@@ -5,7 +5,9 @@ Everything is built-in SQL. Each text is measured within its own row, so only co
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,34 +99,52 @@ def _measures(text: Column, window: int) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    def count(windows: Column) -> Column:
+    """Windows are spelled out and compared only where their hashes repeat."""
+
+    def count(hashes: Column) -> Column:
         # Most texts repeat no window, which a hash set shows without sorting.
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(_repeated_starts(windows), covered))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        suspects = _with_twin(F.sequence(F.lit(0), F.size(hashes) - 1), lambda at: hashes[at])
+        repeated = F.sort_array(_with_twin(suspects, spelled))
+        return F.when(all_differ, 0).otherwise(let(repeated, covered))
+
+    def spelled(start: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, width), " ")
 
     def covered(starts: Column) -> Column:
         news = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
-    all_windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - width),
-        lambda start: F.concat_ws(" ", *(words[start + place] for place in range(width))),
-    )
-    return F.when(F.size(words) > width, let(all_windows, count)).otherwise(0)
+    return F.when(F.size(words) > width, let(_window_hashes(words, width), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window. Every pass joins those of two windows into one of twice the width."""
+
+    def widened(step: int, shift: int, hashes: Column) -> Column:
+        later = F.slice(hashes, step + 1, F.size(hashes) - step)
+        return F.transform(later, lambda end, at: hashes[at].bitwiseXOR(F.shiftleft(end, shift)))
+
+    hashes, reached = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while reached < width:
+        step = min(reached, width - reached)
+        hashes = let(hashes, partial(widened, step, reached))
+        reached += step
+    return hashes
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The ascending places of the windows that equal a neighbour once they are sorted."""
+def _with_twin(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """Those ``starts`` whose ``key`` equals a neighbour's once they are sorted by it."""
 
-    def with_twin(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda entry, i: (entry["window"] == F.get(ordered, i - 1)["window"])
-            | (entry["window"] == F.get(ordered, i + 1)["window"]),
+            lambda entry, i: (entry["key"] == F.get(ordered, i - 1)["key"])
+            | (entry["key"] == F.get(ordered, i + 1)["key"]),
         )
 
-    placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-    return F.sort_array(let(F.sort_array(placed), with_twin)["start"])
+    keyed = F.transform(starts, lambda at: F.struct(key(at).alias("key"), at.alias("start")))
+    return let(F.sort_array(keyed), twins)["start"]
 
 
 def _failures(rules: Rules) -> dict[str, Column]:

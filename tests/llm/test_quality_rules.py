@@ -6,7 +6,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hourledger.llm.quality_rules import apply_quality_rules, drop_rejected
+from hourledger.llm import quality_rules
+from hourledger.llm.quality_rules import Rules, apply_quality_rules, drop_rejected
 from hourledger.llm.queries import quality_verdicts
 from hourledger.llm.shrinkage import MOST_STRENGTH, prior_strength
 from tests.llm.corpora import documents, prior_by_moments, prose, sample_rows, split_words
@@ -15,12 +16,12 @@ from tests.support import by_key, frame, rows_of, sample_dir
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
 
-def measures_by_brute_force(text):
+def measures_by_brute_force(text, width=8):
     words = split_words(text)
     lines = [line for line in (text or "").split("\n") if split_words(line)]
-    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
     times = Counter(windows)
-    repeated = {at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    repeated = {at + k for at, run in enumerate(windows) if times[run] > 1 for k in range(width)}
     return (
         len(words),
         sum(map(len, words)),
@@ -41,6 +42,21 @@ def test_measures_of_odd_and_long_texts(spark):
     assert rows_of(found, "doc_id", *MEASURES) == expected
 
 
+@pytest.mark.parametrize("width, colliding", [(1, False), (5, False), (8, True)])
+def test_repeats_are_exact_at_any_width_and_rest_on_no_hash(spark, monkeypatch, width, colliding):
+    def all_alike(words, width):
+        return F.array_repeat(F.lit(0), F.size(words) - width + 1)
+
+    if colliding:
+        monkeypatch.setattr(quality_rules, "_window_hashes", all_alike)
+    random = Random(9)
+    texts = [prose(random, size, variety) for size in range(1, 60) for variety in (2, 50)]
+    rules = Rules(repeat_window=width)
+    found = apply_quality_rules(documents(spark, enumerate(texts)), rules=rules)
+    expected = [(n, *measures_by_brute_force(text, width)) for n, text in enumerate(texts)]
+    assert rows_of(found, "doc_id", *MEASURES) == expected
+
+
 def test_a_bad_host_loses_its_good_documents_and_a_tiny_one_does_not(large_spark):
     random = Random(6)
     # Per host, how many of its documents are good and how many fail.
