@@ -1,14 +1,17 @@
 """Sends that are killed, resumed and throttled: what is repeated, and what is remembered."""
 
+import os
 from collections import Counter
+from contextlib import closing
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
 from hourledger.plans.sending import plan_send, send_planned
 from hourledger.plans.store_sync import sync_pages
-from hourledger.remote.journal import Journal, Lease, Superseded, new_term
+from hourledger.remote.journal import Journal, Lease, Superseded, new_term, open_journal
 from hourledger.remote.pacing import Pace
 from hourledger.remote.rehearsal import AcceptingTransport
 from hourledger.sinks.store_api import each_try, outbox_of
@@ -128,6 +131,54 @@ def test_an_entry_that_was_cut_off_counts_as_a_call_in_flight(tmp_path):
     assert journal.tries(0, "other") == []
 
 
+def test_the_journal_takes_a_file_per_writer_and_not_per_call(spark, planned, run):
+    planned(clients(1000)).send(AcceptingTransport(), Pace(0, writers=2))
+    files = Path(run).glob("**/journal/*/*")
+    assert [len(file.read_bytes().splitlines()) for file in files] == [50, 50]
+
+
+def test_each_appended_reply_is_on_disk_before_the_next(tmp_path, monkeypatch):
+    synced = []
+
+    def sync(file):
+        synced.append(Path(file.name).read_bytes())
+
+    monkeypatch.setattr(os, "fdatasync", sync, raising=False)
+    with closing(open_journal(str(tmp_path), 0, 0, 0)) as journal:
+        for batch_no in range(3):
+            journal.record(batch_no, f"key-{batch_no}", 0, {"sent_at": datetime(2025, 1, 1)})
+    assert [content.count(b"\n") for content in synced] == [1, 2, 3]
+
+
+def test_successors_find_every_whole_reply_on_any_shelf(tmp_path):
+    folder, answer = str(tmp_path), {"sent_at": datetime(2025, 1, 1), "http_status": 429}
+    Journal(folder).record(4, "single", 0, answer)
+    with closing(open_journal(folder, term=0, writer=1, attempt=7)) as journal:
+        for entry in [(5, "early", 0), (12_345, "late", 0), (12_345, "late", 1)]:
+            journal.record(*entry, answer)
+        assert journal.tries(12_345, "late") == [answer] * 2
+    (last,) = tmp_path.glob("1/*")
+    last.write_bytes(last.read_bytes()[:-3])
+
+    for successor in (open_journal(folder, 0, 1, 8), open_journal(folder, 2, 0, 0)):
+        for call in [(4, "single"), (5, "early"), (12_345, "late")]:
+            assert successor.tries(*call) == [answer]
+        assert successor.tries(12_346, "unsent") == []
+
+
+def test_a_try_that_two_attempts_recorded_counts_once_as_the_later(spark, planned):
+    outbox = planned(clients(10))
+    (calls,), key = outbox.lists(), outbox.planned().first().idempotency_key
+    folder, later = f"{calls.folder}/journal", {"sent_at": datetime(2025, 1, 2), "http_status": 200}
+    first, second = (open_journal(folder, 0, 0, attempt) for attempt in (0, 1))
+    # The files are read while still open, and so as killed writers leave them.
+    with closing(first), closing(second):
+        second.record(0, key, 0, later)
+        first.record(0, key, 0, {"sent_at": datetime(2025, 1, 1), "http_status": 429})
+        assert open_journal(folder, 2, 0, 0).tries(0, key) == [later]
+        assert rows_of(each_try(outbox.answered()), "try_no", "http_status") == [(0, 200)]
+
+
 def test_a_lease_ends_with_a_later_attempt_or_a_new_term(tmp_path):
     folder = str(tmp_path)
     term = new_term(folder)

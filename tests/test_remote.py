@@ -123,6 +123,28 @@ def test_the_rate_settles_below_a_lowered_limit_and_recovers_when_it_is_lifted()
     assert accepted[-1] - accepted[-2] == pytest.approx(0.213)
 
 
+def test_a_writer_that_passes_on_names_its_next_sleep_and_keeps_its_turns():
+    class NotingClock(SetClock):
+        def will_sleep(self, seconds):
+            notes.append(seconds)
+
+        def sleep(self, seconds):
+            notes.append(seconds)
+            super().sleep(seconds)
+
+    plain, passing = (Turns(Pace(writers=4, clock=kind(0)), 1) for kind in (SetClock, NotingClock))
+    notes = []
+    assert next_call(passing) == next_call(plain)
+    for is_refused in (False, True, False):
+        if is_refused:
+            plain.slow_down(1000)
+            passing.slow_down(1000)
+        notes.clear()
+        passing.pass_on()
+        assert next_call(passing) == next_call(plain)
+        assert notes[0] == notes[1] > 0
+
+
 def test_a_slow_shared_folder_costs_no_turns():
     turns = Turns(Pace(writers=4, clock=SetClock(0)), 0)
     times = []
