@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.money import finite
 from hourledger.models.evaluation import TRAIN, repeatable, split_of
+from hourledger.operators.joins import is_small
 from hourledger.sources.tables import Tables
-from hourledger.workspace import cached, new_folder, save
+from hourledger.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,19 +35,21 @@ def predict_billable(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "project_id", "task", "notes", "hours", "billable"
     ).withColumn("split", split_of("id", F.col("billable"), "missing"))
     flagged = with_project_flag(entries, tables.projects)
-    by_split = save(flagged, new_folder(spark, "flagged-entries"), "split")
-    model = BillableModel.fit(by_split.where(F.col("split") == TRAIN))
-    scored = model.score(by_split.where(F.col("split") != TRAIN))
+    model = BillableModel.fit(flagged.where(F.col("split") == TRAIN))
+    scored = model.score(flagged.where(F.col("split") != TRAIN))
     return scored.select(F.col("id").alias("entry_id"), "split", "billable", "score")
 
 
 def with_project_flag(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """Add the project's ``is_billable``, null if the project is unknown.
 
-    Both sides come straight from scans, so adaptive execution splits a hot project by itself.
+    A task holds only its share of the projects, and the entries stream past them unsorted, however
+    many one project has. Both sides come straight from scans, so adaptive execution splits a hot
+    project once it is large.
     """
     flags = projects.select(F.col("id").alias("project_id"), "is_billable")
-    return entries.join(flags, "project_id", "left")
+    hashed = flags if is_small(flags) else flags.hint("shuffle_hash")
+    return entries.join(hashed, "project_id", "left")
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ class BillableModel:
         converged = classifier.stages[-1].summary.totalIterations < max_iterations
         if not converged:
             log.warning("the billable model did not converge in %d iterations", max_iterations)
-        return cls(base_rate, classifier, converged)
+        return cls(base_rate, _without_summary(flagged.sparkSession, classifier), converged)
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1."""
@@ -93,6 +96,13 @@ class BillableModel:
         return scored.select(*entries.columns, score.alias("score"))
 
 
+def _without_summary(spark: SparkSession, classifier: PipelineModel) -> PipelineModel:
+    """The model as it is stored. Its training summary holds the session, which no task can take."""
+    folder = new_folder(spark, "billable-model")
+    classifier.save(folder)
+    return PipelineModel.load(folder)
+
+
 def _terms() -> Column:
     facts = {
         "task": F.col("task"),

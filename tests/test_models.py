@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hourledger.models.billable import BillableModel, predict_billable, with_project_flag
@@ -94,6 +95,25 @@ def test_a_model_makes_few_passes_over_the_entries(large_spark, sample, job):
     assert 1 <= rows_read_by(large_spark, run) / len(table(sample, "time_entries")) <= 3
 
 
+def test_the_entries_of_a_hot_project_get_their_flag_unsorted(large_spark, tmp_path, capsys):
+    projects = [{"id": 1, "is_billable": True}, {"id": 2, "is_billable": False}]
+    entries = list(enumerate([1] * 500 + [2, 3, None]))
+    data_dir = write_tables(tmp_path, src_projects=projects, time_entries=entries)
+    tables = Tables(large_spark, data_dir)
+    flagged = with_project_flag(tables.entries, tables.projects)
+    flagged.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert rows_of(flagged.groupBy("is_billable").count()) == [(None, 2), (False, 1), (True, 500)]
+
+
+def test_entries_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    entries = [{"id": 1, "billable": True}, {"id": 2, "billable": False}, {"id": 3}]
+    scored = predict_billable(session, write_tables(tmp_path, time_entries=entries))
+    assert rows_of(scored) == [(3, "missing", None, 0.5)]
+
+
 def test_scores_exist_even_if_all_known_entries_are_billable(spark, tmp_path):
     entries = [{"id": 1, "billable": True}, {"id": 2, "billable": True}, {"id": 3}]
     scored = predict_billable(spark, write_tables(tmp_path, time_entries=entries))
