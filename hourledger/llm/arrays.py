@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -109,6 +111,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.T
         yield pa.Table.from_batches(unfinished)
 
 
+def then_release(
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Run ``task``, and then give the memory that it has freed back to the system.
+
+    Spark keeps a worker for later jobs, and its allocators would stay at their peak all that time.
+    """
+    yield from task(batches)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def parcels(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Each distinct key, with its records as one binary value, which is cheap to shuffle."""
     order = np.argsort(keys)

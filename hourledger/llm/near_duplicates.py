@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.llm import near_tasks
-from hourledger.llm.frames import one_row_per_id, quotient, quotient_up, stepwise
+from hourledger.llm.frames import one_row_per_id, quotient, quotient_up, small_batches, stepwise
 from hourledger.llm.near_tasks import TILE, Similarity
 from hourledger.llm.words import text_or_empty
 from hourledger.operators.components import connected_components
@@ -49,7 +49,7 @@ def near_duplicate_classes(
     texts = one_row_per_id(documents, "doc_id", "text").select(
         F.col("doc_id").cast("long"), text_or_empty().alias("text")
     )
-    with stepwise(documents.sparkSession) as keep:
+    with small_batches(documents.sparkSession), stepwise(documents.sparkSession) as keep:
         signed = _signed(texts, similarity)
         copies = pin(_with_first(signed.select("doc_id", "digest"), "digest"), "copies")
         originals = signed.join(copies, "doc_id", "left_anti")

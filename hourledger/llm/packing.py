@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.llm.bin_patterns import Pattern, plan_bins
-from hourledger.llm.frames import quotient
+from hourledger.llm.frames import quotient, small_batches
 from hourledger.workspace import pin
 
 _LEAST_LANES = 256
@@ -32,8 +32,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     through, unless they have one of the two new names. An empty table gives no rows. A length
     that is null, or not between 1 and ``capacity``, is refused.
     """
-    # The pieces may carry their token ids, which only an entropy coder shrinks.
-    pieces = pin(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
+    # The pieces may still have to be tokenized, and only an entropy coder shrinks their ids.
+    with small_batches(pieces.sparkSession):
+        pieces = pin(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:

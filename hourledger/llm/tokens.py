@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from hourledger.llm.arrays import binary_array, offsets_of, owners, ranges, sliced
+from hourledger.llm.arrays import binary_array, offsets_of, owners, ranges, sliced, then_release
 from hourledger.llm.words import text_or_empty
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -57,7 +57,7 @@ def token_pieces(
         raise ValueError(f"the token ids do not fit {id_bytes} bytes")
     task = partial(_cut, definition, max_tokens, end_id, np.dtype(f"<u{id_bytes}"))
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(task, _PIECE_SCHEMA)
+    return texts.mapInArrow(partial(then_release, task), _PIECE_SCHEMA)
 
 
 def encoder_for(tokenizer: Tokenizer) -> Encoder:
